@@ -152,29 +152,26 @@ def _verdict_steps() -> dict[str, str]:
     steps = {}
     for side, label in _VERDICT_LABELS.items():
         shaper, min_burst, max_burst, shaping_rate, median_rate = _verdict_fields(side).values()
-        line, following = f"{side}_line", f"{side}_following"
-        sizes = f"{label} Burst size: ([0-9]+)(?:-([0-9]+))? "
-        shaped = sizes + "[Kk][Bb]; Shaping rate: ([0-9]+) "
-        smallest, largest, rate = (capture(line, shaped, group) for group in (1, 2, 3))
-        largest = f"coalesce(nullif({largest}, ''), {smallest})"
-        median = capture(following, f"{_MEDIAN_LABEL}: ([0-9]+) ")
+        line, following, numbers = f"{side}_line", f"{side}_following", f"{side}_numbers"
+        sizes = f"{label} Burst size: [0-9]+(?:-[0-9]+)? "
+        statement = capture(line, sizes + "[Kk][Bb]; Shaping rate: [0-9]+ ", group=0)
         steps |= {
             f"{side}_lines": _first_line("body", label, and_next=True),
             line: rf"substring_index({side}_lines, '\n', 1)",
-            following: rf"split_part({side}_lines, '\n', 2)",
             shaper: f"""CASE
                 WHEN contains({line}, {text(_NO_SHAPER)}) THEN false
                 WHEN {starts_like(line, sizes)} THEN true END""",
-            min_burst: f"if({shaper}, {cast_unless(smallest, '', 'int')}, NULL)",
-            max_burst: f"if({shaper}, {cast_unless(largest, '', 'int')}, NULL)",
-            shaping_rate: f"if({shaper}, {cast_unless(rate, '', 'int')}, NULL)",
-            median_rate: f"if(NOT {shaper}, {cast_unless(median, '', 'int')}, NULL)",
-            f"{side}_malformed": f"""CASE
-                WHEN {shaper}
-                    THEN {min_burst} IS NULL OR {max_burst} IS NULL OR {shaping_rate} IS NULL
-                WHEN NOT {shaper}
-                    THEN {median_rate} IS NULL AND contains({following}, {text(_MEDIAN_LABEL)})
-                ELSE false END""",
+            # One or two burst sizes, then the rate.
+            numbers: f"""if({shaper},
+                try_cast(regexp_extract_all({statement}, '[0-9]+', 0) AS array<int>), NULL)""",
+            min_burst: f"get({numbers}, 0)",
+            max_burst: f"get({numbers}, array_size({numbers}) - 2)",
+            shaping_rate: f"get({numbers}, array_size({numbers}) - 1)",
+            following: f"if(NOT {shaper}, substr({side}_lines, length({line}) + 2), '')",
+            median_rate: cast_unless(capture(following, f"{_MEDIAN_LABEL}: ([0-9]+) "), "", "int"),
+            f"{side}_malformed": f"""if({shaper},
+                {min_burst} IS NULL OR {max_burst} IS NULL OR {shaping_rate} IS NULL,
+                {median_rate} IS NULL AND contains({following}, {text(_MEDIAN_LABEL)}))""",
         }
     return steps
 

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 
 from throttlescope.operators.frames import aggregate, derive, project
 
-# A band holds at most 2^18 distinct values, and a 32-bit measure has under 2^21 bands.
-BAND_BITS = 18
+# A band holds at most 2^15 distinct values. Plausible capacities fill under 1000 bands, and no
+# 32-bit measure can fill more than 2^24.
+BAND_BITS = 15
 
 
 def value_counts(values: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -38,7 +39,7 @@ def running_totals(
         **{w: f"sum({w}) OVER (PARTITION BY {group} ORDER BY band) - {w}" for w in weights},
         **{f"{w}_carried": f"sum({w}) OVER (PARTITION BY {group})" for w in weights},
     )
-    so_far = f"OVER (PARTITION BY {group}, band ORDER BY value ROWS UNBOUNDED PRECEDING)"
+    so_far = f"OVER (PARTITION BY band, {group} ORDER BY value ROWS UNBOUNDED PRECEDING)"
     return project(
         banded.unionByName(openings, allowMissingColumns=True),
         *counts.columns,
