@@ -113,8 +113,11 @@ def make_ranges(spark: SparkSession, ranges: Iterable[tuple]) -> DataFrame:
 
 
 def make_geography(spark: SparkSession, code: str = "XA") -> Geography:
-    """One country in the zone of Paris that holds 192.0.2.0 to 192.0.2.255."""
-    zones = [{"zone_id": 1, "country_code": code, "timezone": "Europe/Paris"}]
+    """XA on Paris time and XB on Tokyo time. The given one holds 192.0.2.0 to 192.0.2.255."""
+    zones = [
+        {"zone_id": 1, "country_code": "XA", "timezone": "Europe/Paris"},
+        {"zone_id": 2, "country_code": "XB", "timezone": "Asia/Tokyo"},
+    ]
     ranges = make_ranges(spark, [(3221225984, 3221226239, code)])
     return Geography(ranges, frame(spark, schemas.TIME_ZONES, zones))
 

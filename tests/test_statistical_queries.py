@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -19,12 +20,13 @@ TWO_SAMPLE = {
     "ks_two_sample_test": "d",
 }
 ASSOCIATION = {"chi_square_test": "statistic", "fisher_exact_test": None, "correlation_test": "t"}
+REPORTS = {"build_report": "0001-01-01", "build_recent_report": "2015-01-20"}
 MODELS = ["capacity_regression", "shaping_glm", "shaping_glm_country", "shaping_glm_isp"]
 
 
 @pytest.fixture(scope="module", autouse=True)
 def prepare(sample):
-    slowest = ["build_report", "build_extended_report", "isp_tree", "cluster_tests"]
+    slowest = [*REPORTS, "build_extended_report", "isp_tree", "cluster_tests", "read_published"]
     sketches = ["approx_deciles", "approx_capacity_trend", "kernel_density"]
     sample.prepare([*slowest, *MODELS, *TWO_SAMPLE, *ASSOCIATION, *sketches])
 
@@ -204,6 +206,7 @@ def best_single_split(tests) -> float:
 def test_tree_has_disjoint_leaves_that_predict_their_majority(sample, large_isp_tests):
     found = {row["test_id"]: row for row in sample["isp_tree"]}
     assert len(sample["isp_tree"]) == len(large_isp_tests)
+    assert all(found[test["test_id"]]["isp_name"] == test["isp_name"] for test in large_isp_tests)
     tests = [test | found[test["test_id"]] for test in large_isp_tests]
     leaves = grouped(tests, lambda test: test["leaf_id"]).values()
     assert len(leaves) <= 32
@@ -234,21 +237,24 @@ def test_clusters_are_nearly_as_tight_as_possible(sample, large_isp_tests):
     assert textbook.scatter(points, labels) <= 1.2 * textbook.best_scatter(points, 5)
 
 
-def test_report_returns_the_figures_of_its_tables(sample, report):
-    (summary,) = sample.plain("dataset_summary")
-    (errors,) = (row for row in sample.plain("error_rate_summary") if row["flag"] == "either")
-    (confusion,) = (row for row in sample.plain("confusion_matrix") if row["flag"] == "either")
-    pairs = complete(report, "upcapacity", "downcapacity")
+@pytest.mark.parametrize("report_name", REPORTS)
+def test_report_returns_the_figures_of_its_period(sample, report_name):
+    tests = sample.sql(f"FROM probe_tests WHERE date_test >= '{REPORTS[report_name]}'")
+    plain = partial(sample.plain, probe_tests=tests)
+    (summary,) = plain("dataset_summary")
+    (errors,) = (row for row in plain("error_rate_summary") if row["flag"] == "either")
+    (confusion,) = (row for row in plain("confusion_matrix") if row["flag"] == "either")
+    pairs = complete(plain("report_tests"), "upcapacity", "downcapacity")
     capacities = column(pairs, "upcapacity"), column(pairs, "downcapacity")
     expected = {
         **{name: value for name, value in summary.items() if name.startswith("n_")},
-        **{f"median_{row['measure']}": row["median"] for row in sample.plain("measure_summary")},
+        **{f"median_{row['measure']}": row["median"] for row in plain("measure_summary")},
         **{n: errors[n] for n in ("n_frequent_ips", "mean_error_rate", "ci_low", "ci_high")},
         "capacity_correlation": np.corrcoef(*capacities)[0, 1],
         "correction": confusion["correction"],
     }
     rows = [{"figure": figure, "value": float(value)} for figure, value in expected.items()]
-    assert_same_rows(sample["build_report"], rows)
+    assert_same_rows(sample[report_name], rows)
 
 
 def test_extended_report_returns_the_overall_tests(sample):
@@ -264,3 +270,17 @@ def test_extended_report_returns_the_overall_tests(sample):
         if row["isp_id"] is None
     ]
     assert_same_rows(sample["build_extended_report"], expected, rel=1e-7)
+
+
+def test_published_files_hold_the_results_to_three_decimals(sample):
+    def key(row):
+        return row["period"], row["tier"], row["isp_id"], row["country_code"]
+
+    exact = {key(row): row for row in sample.plain("publish_isp_results")}
+    assert len(sample["read_published"]) == len(exact)
+    for row in sample["read_published"]:
+        for name, value in exact[key(row)].items():
+            if isinstance(value, float):
+                assert row[name] == round(row[name], 3) == pytest.approx(value, abs=0.000500001)
+            else:
+                assert row[name] == value

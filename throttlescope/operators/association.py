@@ -46,21 +46,22 @@ def with_overall(tests: DataFrame, by: str | None) -> DataFrame:
 
 
 def verdict_tables(tests: DataFrame, by: str | None = None) -> DataFrame:
-    """Each group's two-by-two table over the `n` tests with both verdicts.
-
-    Each cell comes with `<cell>_expected`, its count if the directions were independent.
-    """
+    """Each group's two-by-two table over the tests with both verdicts."""
     counts = {
         cell: f"count_if(upshaper = {up} AND downshaper = {down})"
         for cell, (up, down) in _CELLS.items()
     }
-    expected = {
-        f"{cell}_expected": f"""try_divide(
-            double(if({up}, n_up, n - n_up)) * if({down}, n_down, n - n_down), n)"""
-        for cell, (up, down) in _CELLS.items()
-    }
+    return aggregate(with_overall(tests, by), group_keys(by), **counts)
+
+
+def _with_margins(tables: DataFrame) -> DataFrame:
+    """Add the totals, and as `<cell>_expected` each count if the directions were independent."""
+    expected = {}
+    for cell, (up, down) in _CELLS.items():
+        row, column = "n_up" if up else "n - n_up", "n_down" if down else "n - n_down"
+        expected[f"{cell}_expected"] = f"try_divide(double({row}) * ({column}), n)"
     return derive(
-        aggregate(with_overall(tests, by) if by else tests, group_keys(by), **counts),
+        tables,
         n=total_of(_CELLS),
         n_up="n_both + n_up_only",
         n_down="n_both + n_down_only",
@@ -89,7 +90,7 @@ def pearson_residuals(tests: DataFrame) -> DataFrame:
         for cell, (up, down) in _CELLS.items()
     )
     residual = "try_divide(observed - expected, sqrt(expected))"
-    return derive(project(verdict_tables(tests), cells), residual=residual)
+    return derive(project(_with_margins(verdict_tables(tests)), cells), residual=residual)
 
 
 def chi_square_test(tables: DataFrame, by: str | None = None) -> DataFrame:
@@ -98,7 +99,8 @@ def chi_square_test(tables: DataFrame, by: str | None = None) -> DataFrame:
         f"try_divide(pow(greatest(abs({cell} - {cell}_expected) - 0.5D, 0), 2), {cell}_expected)"
         for cell in _CELLS
     )
-    tested = derive(tables, statistic=statistic, tail=normal_two_sided("sqrt(statistic)"))
+    tail = normal_two_sided("sqrt(statistic)")
+    tested = derive(_with_margins(tables), statistic=statistic, tail=tail)
     return project(tested, *group_keys(by), "n", "statistic", p_value=reported("tail"))
 
 
@@ -111,7 +113,7 @@ def fisher_exact_test(tables: DataFrame, by: str | None = None) -> DataFrame:
     """
     keys = [*group_keys(by), *_CELLS]
     spans = derive(
-        tables,
+        _with_margins(tables),
         k_min="greatest(0, n_up + n_down - n)",
         k_max="least(n_up, n_down)",
         reach="6 * sqrt(k_max - k_min)",

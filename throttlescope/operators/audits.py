@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from throttlescope.functions.syntax import as_rows, text
 from throttlescope.operators.frames import aggregate, derive, project
-from throttlescope.operators.geo import locate_country
+from throttlescope.operators.geo import locate_city_block, locate_country
 from throttlescope.operators.joins import lookup_join
 from throttlescope.operators.networks import address_networks
+from throttlescope.operators.quality import DEFAULT_THRESHOLDS, Thresholds, grading_rules
 from throttlescope.schemas import TEST_FIELDS
 
 
@@ -35,6 +37,34 @@ def country_mismatches(tests: DataFrame, country_ranges: DataFrame, ip_as: DataF
     return agreement(addresses, "country_code", "country_code_as")
 
 
+def city_country_mismatches(
+    tests: DataFrame, country_ranges: DataFrame, city_blocks: DataFrame, city_locations: DataFrame
+) -> DataFrame:
+    """How often the country ranges and the city tables name the same country for an address.
+
+    Region names are looked up under the former, so they are wrong where the two differ.
+    """
+    located = locate_city_block(locate_country(address_activity(tests), country_ranges), city_blocks)
+    cities = project(city_locations, "loc_id", country_code_city="country_code")
+    addresses = lookup_join(located, cities, "loc_id", how="left")
+    return agreement(addresses, "country_code", "country_code_city")
+
+
+def grading_rule_counts(tests: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """How many tests meet each grading rule. A test can meet several, of both grades."""
+    counts = as_rows(
+        {
+            "data_quality": grade,
+            "rule": text(name),
+            "n_tests": f"count_if({condition})",
+            "share": f"try_divide(count_if({condition}), count(*))",
+        }
+        for grade, rules in grading_rules(thresholds).items()
+        for name, condition in rules.items()
+    )
+    return project(tests, counts)
+
+
 def unmapped_networks(
     tests: DataFrame, ip_as: DataFrame, asn_map: DataFrame, isp_names: DataFrame
 ) -> DataFrame:

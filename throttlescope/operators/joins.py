@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from throttlescope.operators.frames import aggregate, input_bytes
+from throttlescope.runtime import materialize
 
 # The columns that tell apart the rows of one key: those of tests, of addresses and of lines.
 _ROW_IDENTITY = ("test_id", "ip", "line_no")
@@ -73,4 +74,5 @@ def _busiest_keys(rows: DataFrame, key: str, count: int) -> list:
 def keep_frequent(rows: DataFrame, key: str, min_rows: int) -> DataFrame:
     """Keep the rows whose non-null `key` occurs at least `min_rows` times."""
     frequent = aggregate(rows, [key], key_rows="count(*)").where(f"key_rows >= {min_rows}")
-    return lookup_join(rows, frequent, key, "left_semi")
+    # Once written, the frequent keys have a known size, which mostly allows a broadcast.
+    return lookup_join(rows, materialize(frequent), key, "left_semi")

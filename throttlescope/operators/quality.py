@@ -55,31 +55,32 @@ def grade_quality(tests: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS)
 
     Missing measurements count neither for nor against a test.
     """
-    absurd = [
-        *_beyond(thresholds.absurd),
-        *(f"{side}shapingrate >= {capacity(side)}" for side in DIRECTIONS),
-        f"date_test < {moment(thresholds.earliest_test)}",
-    ]
-    doubtful = [
-        *_beyond(thresholds.doubtful),
-        *(f"{side}capacity >= {thresholds.doubtful_capacity}" for side in DIRECTIONS),
-    ]
-    grade = f"CASE WHEN {any_of(absurd)} THEN {ABSURD} WHEN {any_of(doubtful)} THEN {DOUBTFUL} END"
-    return derive(tests, data_quality=grade)
-
-
-def _beyond(limits: Limits) -> list[str]:
-    """The conditions of which each one puts a test beyond the limits."""
-    conditions = []
+    rules = grading_rules(thresholds)
+    cases = (f"WHEN {any_of(rules[grade].values())} THEN {grade}" for grade in (ABSURD, DOUBTFUL))
+    return derive(tests, data_quality=f"CASE {' '.join(cases)} END")
+
+
+def grading_rules(thresholds: Thresholds = DEFAULT_THRESHOLDS) -> dict[int, dict[str, str]]:
+    """For each grade, the named conditions of which any one earns it."""
+    absurd, doubtful = _beyond(thresholds.absurd), _beyond(thresholds.doubtful)
+    absurd["wrong_clock"] = f"date_test < {moment(thresholds.earliest_test)}"
+    for side in DIRECTIONS:
+        absurd[f"{side}_shaping_above_capacity"] = f"{side}shapingrate >= {capacity(side)}"
+        doubtful[f"{side}_high_capacity"] = f"{side}capacity >= {thresholds.doubtful_capacity}"
+    return {ABSURD: absurd, DOUBTFUL: doubtful}
+
+
+def _beyond(limits: Limits) -> dict[str, str]:
+    rules, mismatch = {}, number(limits.mismatch)
     for side, floor in (("up", limits.up_floor), ("down", limits.down_floor)):
         # Scaling the whole-number median rounds at most once, so a ratio on the limit stays on it.
-        conditions += [
-            f"{side}capacity <= {floor}",
-            f"least({side}medianrate, {side}shapingrate) <= {floor}",
-            f"{side}medianrate * {number(limits.mismatch)} < {capacity(side)}",
-            f"{side}medianrate / {number(limits.mismatch)} > {capacity(side)}",
-        ]
-    return conditions
+        rules |= {
+            f"{side}_low_capacity": f"{side}capacity <= {floor}",
+            f"{side}_low_rate": f"least({side}medianrate, {side}shapingrate) <= {floor}",
+            f"{side}_median_below_capacity": f"{side}medianrate * {mismatch} < {capacity(side)}",
+            f"{side}_median_above_capacity": f"{side}medianrate / {mismatch} > {capacity(side)}",
+        }
+    return rules
 
 
 def mark_repeat_testers(graded: DataFrame, min_tests: int = 3) -> DataFrame:

@@ -9,10 +9,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from throttlescope.functions.measures import SHAPED_EITHER_STRICT, speed_reduction
+from throttlescope.functions.measures import (
+    SHAPED_EITHER_STRICT,
+    burst_midpoint,
+    capacity,
+    speed_reduction,
+)
+from throttlescope.functions.syntax import as_rows, text
 from throttlescope.operators.frames import aggregate, derive, project
 from throttlescope.operators.networks import address_networks, attach_isp, attach_network
-from throttlescope.schemas import RATES
+from throttlescope.schemas import DIRECTIONS, RATES
 
 # What one test contributes to each rate; null where it says nothing about it.
 RATE_INPUTS = {
@@ -81,6 +87,28 @@ def shaping_by_isp(
     return isp_rates(attach_isp(allocated_address_rates(tests, ip_as), asn_map, isp_names))
 
 
+def shaper_settings(tests_with_isp: DataFrame) -> DataFrame:
+    """How each provider shapes each direction: the mean burst it allows and the rate that follows.
+
+    `mean_burst_seconds` is how long the burst lasts at full capacity. Only shaped tests count.
+    """
+    sides = as_rows(
+        {
+            "direction": text(side),
+            "shaped": f"{side}shaper",
+            "mean_burst_kb": burst_midpoint(side),
+            "mean_burst_seconds": f"try_divide(8 * {burst_midpoint(side)}, {capacity(side)})",
+            "mean_shaping_rate": f"{side}shapingrate",
+        }
+        for side in DIRECTIONS
+    )
+    keys = ["isp_id", "isp_name", "direction"]
+    means = {m: f"avg({m})" for m in ("mean_burst_kb", "mean_burst_seconds", "mean_shaping_rate")}
+    shaped = project(tests_with_isp, "ip", "isp_id", "isp_name", sides).where("shaped")
+    addresses = aggregate(shaped, ["ip", *keys], **means, number_tests="count(*)")
+    return aggregate(addresses, keys, **means, number_ip="count(*)", number_tests="sum(number_tests)")
+
+
 def yearly_isp_trend(
     tests: DataFrame, ip_as: DataFrame, asn_map: DataFrame, isp_names: DataFrame
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from throttlescope.plans import quarantine
 from throttlescope.runtime import concurrently, staged
 from throttlescope.schemas import DIRECTIONS, FILE_LINES, TEST_FIELDS
 from throttlescope.sources import batches
+from throttlescope.sources.archives import parse_archives
 from throttlescope.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
@@ -52,9 +53,7 @@ def archives_to_csv(store: Store, archives: DataFrame, tool: str = DEFAULT_TOOL)
     ones. Returns `ARCHIVE_ACCOUNT`, which counts each archive's logs and locates its lines.
     """
     shards = store.spark.conf.get("spark.sql.shuffle.partitions")
-    logs = derive(
-        quarantine.parse_archives(archives, tool), shard=f"pmod(hash(archive_path), {shards})"
-    )
+    logs = derive(parse_archives(archives, tool), shard=f"pmod(hash(archive_path), {shards})")
     with staged(logs) as parsed, store.run() as run:
         account, _, _ = concurrently(
             store.spark,
@@ -70,16 +69,8 @@ def archives_to_csv(store: Store, archives: DataFrame, tool: str = DEFAULT_TOOL)
 
 
 def _account(parsed: DataFrame) -> DataFrame:
-    counts = aggregate(
-        parsed,
-        ["shard", "archive_path"],
-        missing="any(state = 'missing')",
-        done="any(state = 'done')",
-        **LOG_COUNTS,
-    )
     return derive(
-        counts,
-        state="CASE WHEN done THEN 'done' WHEN missing THEN 'missing' ELSE 'corrupt_archive' END",
+        aggregate(parsed, ["shard", "archive_path"], state="max(state)", **LOG_COUNTS),
         first_line="sum(n_ok) OVER (PARTITION BY shard ORDER BY archive_path) - n_ok + 1",
     )
 

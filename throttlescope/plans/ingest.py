@@ -18,7 +18,7 @@ from throttlescope.plans import quarantine
 from throttlescope.plans.lookups import update_locations
 from throttlescope.plans.warehouse import ARCHIVE_LEDGER, BATCH_LEDGER, HISTORY, Geography
 from throttlescope.runtime import concurrently, staged
-from throttlescope.sources.archives import pending_archives
+from throttlescope.sources.archives import parse_archives, pending_archives
 from throttlescope.sources.batches import parse_lines
 from throttlescope.sources.store import Run, Store
 
@@ -52,7 +52,7 @@ def ingest_archives(
     A corrupt archive counts as finished. One without content stays pending, for the next download.
     """
     pending = pending_archives(archives.where("content IS NOT NULL"), store.read(ARCHIVE_LEDGER))
-    with staged(quarantine.parse_archives(pending, tool)) as parsed, store.run() as run:
+    with staged(parse_archives(pending, tool)) as parsed, store.run() as run:
         rejects = quarantine.archive_rejects(parsed)
         _add_delivery(run, parsed, ["archive_path", "member_no"], rejects, geography)
         run.write(ARCHIVE_LEDGER, parsed.where("state IS NOT NULL"))

@@ -45,8 +45,8 @@ def export_clean_csv(run: Run, tests: DataFrame) -> None:
     batches.write_clean_csv(tests, run.folder(CLEAN_CSV))
 
 
-def export_enriched(run: Run, enriched: DataFrame) -> DataFrame:
+def export_enriched(run: Run, enriched: DataFrame, name: str = ENRICHED_CSV) -> DataFrame:
     """Replace the compressed open data set of 25 columns. Returns it as read from its files."""
-    folder = run.folder(ENRICHED_CSV)
+    folder = run.folder(name)
     exports.write_export(enriched, ENRICHED, folder, compression="gzip")
     return exports.read_export(run.store.spark, ENRICHED, folder)

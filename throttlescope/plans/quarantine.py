@@ -1,22 +1,14 @@
 """Keeping every rejected archive, log and CSV line, with its origin and the reason."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from throttlescope.operators.frames import derive, keep_parsed, project, with_nulls
-from throttlescope.operators.logs import DEFAULT_TOOL, parse_logs
 from throttlescope.plans.warehouse import QUARANTINE
-from throttlescope.sources.archives import unpack_archives
+from throttlescope.sources.archives import parse_archives
 from throttlescope.sources.batches import parse_lines
 from throttlescope.sources.store import Run, Store
 
 
-def parse_archives(archives: DataFrame, tool: str = DEFAULT_TOOL) -> DataFrame:
-    """Unpack and parse archives. Of the logs' texts, only those of the rejected ones are kept."""
-    parsed = parse_logs(unpack_archives(archives), tool)
-    return parsed.withColumn("log_text", F.expr("if(status = 'ok', NULL, log_text)"))
-
-
 def archive_rejects(parsed_archives: DataFrame) -> DataFrame:
     """The corrupt archives and the logs that yield no test."""
     described = derive(

@@ -5,6 +5,7 @@ state of the history. Drawing them is left to other tools.
 """
 
 from collections.abc import Callable, Mapping
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -24,7 +25,7 @@ from throttlescope.operators import (
 from throttlescope.operators.frames import project
 from throttlescope.operators.joins import lookup_join
 from throttlescope.operators.networks import address_isps
-from throttlescope.operators.quality import filter_quality
+from throttlescope.operators.quality import PERIODS, filter_period, filter_quality
 from throttlescope.plans.lookups import stored_locations
 from throttlescope.plans.publish import export_enriched
 from throttlescope.plans.warehouse import HISTORY, IP_AS, stored_isp_tables
@@ -52,7 +53,7 @@ _DESCRIPTIVE = ("local_date_test", "server", "country_code", "country_name", "is
 
 
 def read_report_table(store: Store, report: str, name: str) -> DataFrame:
-    """A table of the newest `REPORT` or `EXTENDED_REPORT`."""
+    """A table of the newest edition of a report."""
     return store.spark.read.parquet(store.current(f"{report}/{name}"))
 
 
@@ -63,18 +64,26 @@ def enriched_history(store: Store, history: DataFrame) -> DataFrame:
     return lookup_join(history.drop("country_code"), addresses, "ip")
 
 
-def report_on_history(store: Store, history: DataFrame | None = None) -> DataFrame:
-    """`build_report` for the stored history, or for the given part of it, such as one period."""
-    history = store.read(HISTORY) if history is None else history
+def report_on_history(store: Store, period: str, as_of: datetime) -> DataFrame:
+    """`build_report` for one period of the stored history."""
+    history = filter_period(store.read(HISTORY), period, as_of)
     tests = filter_quality(history)
     located = lookup_join(rates.address_rates(tests), stored_locations(store), "ip")
     by_isp = rates.shaping_by_isp(tests, store.read(IP_AS), *stored_isp_tables(store))
     enriched = enriched_history(store, history)
-    return build_report(store, enriched, rates.country_rates(located), by_isp)
+    name = REPORT if PERIODS[period] is None else f"{REPORT}_{period}"
+    return build_report(store, enriched, rates.country_rates(located), by_isp, name)
+
+
+def extended_report_on_history(store: Store) -> DataFrame:
+    """`build_extended_report` for the whole stored history."""
+    providers = address_isps(store.read(IP_AS), *stored_isp_tables(store))
+    tests = lookup_join(filter_quality(store.read(HISTORY)), providers, "ip", "left_semi")
+    return build_extended_report(store, tests)
 
 
 def build_report(
-    store: Store, enriched: DataFrame, by_country: DataFrame, by_isp: DataFrame
+    store: Store, enriched: DataFrame, by_country: DataFrame, by_isp: DataFrame, name: str = REPORT
 ) -> DataFrame:
     """Export the enriched tests and both sets of rates, and compute the report from those files.
 
@@ -83,9 +92,9 @@ def build_report(
     with store.run() as run:
         wide, countries, isps = concurrently(
             store.spark,
-            lambda: export_enriched(run, enriched),
-            lambda: _exported(run, "by_country", by_country, schemas.COUNTRY_RATES),
-            lambda: _exported(run, "by_isp", by_isp, schemas.ISP_RATES),
+            lambda: export_enriched(run, enriched, f"{name}/enriched_tests"),
+            lambda: _exported(run, f"{name}/by_country", by_country, schemas.COUNTRY_RATES),
+            lambda: _exported(run, f"{name}/by_isp", by_isp, schemas.ISP_RATES),
         )
         with staged(project(filter_quality(wide), *_MEASURED, *_DESCRIPTIVE)) as tests:
             errors = _error_rates(tests)
@@ -106,8 +115,8 @@ def build_report(
                 "country_league_table": lambda: league.country_league(countries),
                 "isp_league_table": lambda: league.isp_league(isps),
             }
-            tables = _write_tables(run, REPORT, contents)
-        return _write_table(run, f"{REPORT}/headline_figures", lambda: _headline_figures(tables))
+            tables = _write_tables(run, name, contents)
+        return _write_table(run, f"{name}/headline_figures", lambda: _headline_figures(tables))
 
 
 def build_extended_report(store: Store, report_tests: DataFrame) -> DataFrame:
@@ -128,7 +137,7 @@ def build_extended_report(store: Store, report_tests: DataFrame) -> DataFrame:
 
 def _exported(run: Run, name: str, rows: DataFrame, columns: schemas.Columns) -> DataFrame:
     """Export rates in full precision, which the league tables need, and read them back."""
-    folder = run.folder(f"{REPORT}/{name}")
+    folder = run.folder(name)
     exports.write_export(rows, columns, folder)
     return exports.read_export(run.store.spark, columns, folder)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from throttlescope.operators import editions
-from throttlescope.plans import dimensions
+from throttlescope.plans import adoption, dimensions
 from throttlescope.plans.warehouse import stored_isp_tables
 from throttlescope.queries.inputs import Inputs, new_store
 from throttlescope.sources import feeds
@@ -17,7 +17,7 @@ def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_geo_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the new geolocation tables, and show how each country range changed."""
     inputs, store = Inputs(spark, data_dir), new_store(spark)
-    inputs.copy_lookup_tables(store, feeds.COUNTRY_RANGES)
+    adoption.adopt_lookup_tables(store, inputs, [feeds.COUNTRY_RANGES])
     before = store.read(feeds.COUNTRY_RANGES.table)
     dimensions.refresh_dimensions(store, inputs["feed_lines"], feeds.GEO_FEEDS)
     return editions.country_range_changes(before, store.read(feeds.COUNTRY_RANGES.table))
@@ -26,7 +26,7 @@ def refresh_geo_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_isp_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the new provider tables, and show what changed for each network."""
     inputs, store = Inputs(spark, data_dir), new_store(spark)
-    inputs.copy_lookup_tables(store, *feeds.ISP_FEEDS)
+    adoption.adopt_lookup_tables(store, inputs, feeds.ISP_FEEDS)
     before = stored_isp_tables(store)
     dimensions.refresh_dimensions(store, inputs["feed_lines"], feeds.ISP_FEEDS)
     return editions.isp_map_changes(before, stored_isp_tables(store))

@@ -5,25 +5,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from throttlescope.operators.frames import project, spread
-from throttlescope.plans import conversion, ingest, lookups, quarantine, weekly
+from throttlescope.plans import adoption, conversion, ingest, quarantine, weekly
 from throttlescope.plans.warehouse import HISTORY
 from throttlescope.queries.inputs import DEFAULT_AS_OF, Inputs, new_store
-from throttlescope.runtime import concurrently
 from throttlescope.schemas import TEST_FIELDS
-from throttlescope.sources import archives, feeds
+from throttlescope.sources import archives
 
 
 def weekly_run(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Add pending archives and registry replies to the existing data, and rebuild all results."""
     inputs, store = Inputs(spark, data_dir), new_store(spark)
-    in_use = (feeds.COUNTRY_RANGES, feeds.TIME_ZONES, *feeds.ISP_FEEDS)
-    concurrently(
-        spark,
-        lambda: ingest.import_history(store, inputs["probe_tests"], inputs.geography()),
-        lambda: ingest.import_ledger(store, inputs["archive_ledger"]),
-        lambda: lookups.import_networks(store, inputs["ip_as"]),
-        lambda: inputs.copy_lookup_tables(store, *in_use),
-    )
+    adoption.adopt_tables(store, inputs)
     return weekly.run_weekly(store, inputs["probe_archives"], inputs["whois_lines"], as_of)
 
 

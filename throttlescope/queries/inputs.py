@@ -1,14 +1,13 @@
 """The starting points that the named queries share."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from throttlescope.operators import enrich, geo, networks, quality
 from throttlescope.operators.joins import lookup_join
 from throttlescope.plans.warehouse import Geography
-from throttlescope.runtime import concurrently, new_folder
+from throttlescope.runtime import new_folder
 from throttlescope.sources import feeds
 from throttlescope.sources.store import Store
 from throttlescope.sources.tables import Tables
@@ -65,9 +64,3 @@ class Inputs(Tables):
     def edition(self, feed: feeds.Feed) -> DataFrame:
         """A lookup table as its newly downloaded file has it."""
         return feeds.load_feed(self["feed_lines"], feed)
-
-    def copy_lookup_tables(self, store: Store, *chosen: feeds.Feed) -> None:
-        """Give a store the editions of lookup tables that are in use in this folder."""
-        with store.run() as run:
-            copies = (partial(run.write, feed.table, self[feed.name]) for feed in chosen)
-            concurrently(self.spark, *copies)

@@ -38,6 +38,13 @@ def attach_isp(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(tests, "test_id", *provider, "allocated")
 
 
+def new_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses of the CSV batches that the history has never seen."""
+    inputs = Inputs(spark, data_dir)
+    known = inputs["probe_tests"].select("ip").distinct()
+    return networks.new_addresses(batches.typed_tests(inputs["batch_lines"]), known)
+
+
 def update_ip_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored countries after a run over the history and one over new batches and ranges."""
     inputs, store = Inputs(spark, data_dir), new_store(spark)

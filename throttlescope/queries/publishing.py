@@ -4,13 +4,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from throttlescope.operators import grid
+from throttlescope.operators import grid, rates
 from throttlescope.operators.frames import project, spread
-from throttlescope.operators.quality import grade_quality
+from throttlescope.operators.quality import filter_period, grade_quality, plausible
 from throttlescope.plans import publish, reports
-from throttlescope.queries import rates
 from throttlescope.queries.inputs import DEFAULT_AS_OF, Inputs, new_store
 from throttlescope.sources import batches
+from throttlescope.sources.store import Store
 
 
 def publish_country_results(
@@ -28,11 +28,14 @@ def publish_isp_results(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Store and export the rates per provider and country for every period and quality tier."""
-    inputs = Inputs(spark, data_dir)
-    graded = grade_quality(inputs["probe_tests"])
-    sums = grid.partial_sums_by_network(graded, inputs["ip_as"], as_of)
-    with new_store(spark).run() as run:
-        return publish.write_results(run, publish.BY_ISP, grid.isp_grid(sums, *inputs.isp_tables()))
+    return _publish_isp_grid(Inputs(spark, data_dir), new_store(spark), as_of)
+
+
+def read_published(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The provider results as the public gets them: from the exported files, to three decimals."""
+    store = new_store(spark)
+    _publish_isp_grid(Inputs(spark, data_dir), store, as_of)
+    return publish.read_result_files(store, publish.BY_ISP)
 
 
 def export_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,18 +48,24 @@ def export_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each test with a provider in 25 columns, and return what the files hold."""
+    inputs = Inputs(spark, data_dir)
+    enriched = inputs.enriched(grade_quality(spread(inputs["probe_tests"])))
     with new_store(spark).run() as run:
-        return publish.export_enriched(run, _enriched(Inputs(spark, data_dir)))
+        return publish.export_enriched(run, enriched)
 
 
 def build_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the exports and every table of the report, and return its headline figures."""
-    return reports.build_report(
-        new_store(spark),
-        _enriched(Inputs(spark, data_dir)),
-        rates.shaping_by_country(spark, data_dir),
-        rates.shaping_by_isp(spark, data_dir),
-    )
+    inputs = Inputs(spark, data_dir)
+    return _report_on(inputs, inputs["probe_tests"])
+
+
+def build_recent_report(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Build the report from the tests of the last six months alone."""
+    inputs = Inputs(spark, data_dir)
+    return _report_on(inputs, filter_period(inputs["probe_tests"], "last_6_months", as_of))
 
 
 def build_extended_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,5 +73,18 @@ def build_extended_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.build_extended_report(new_store(spark), Inputs(spark, data_dir).report_tests())
 
 
-def _enriched(inputs: Inputs) -> DataFrame:
-    return inputs.enriched(grade_quality(spread(inputs["probe_tests"])))
+def _publish_isp_grid(inputs: Inputs, store: Store, as_of: datetime) -> DataFrame:
+    graded = grade_quality(inputs["probe_tests"])
+    sums = grid.partial_sums_by_network(graded, inputs["ip_as"], as_of)
+    with store.run() as run:
+        return publish.write_results(run, publish.BY_ISP, grid.isp_grid(sums, *inputs.isp_tables()))
+
+
+def _report_on(inputs: Inputs, tests: DataFrame) -> DataFrame:
+    counted = plausible(tests)
+    return reports.build_report(
+        new_store(inputs.spark),
+        inputs.enriched(grade_quality(spread(tests))),
+        rates.country_rates(inputs.with_country(rates.address_rates(counted))),
+        rates.shaping_by_isp(counted, inputs["ip_as"], *inputs.isp_tables()),
+    )

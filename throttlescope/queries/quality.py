@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from throttlescope.operators import audits, quality
 from throttlescope.operators.frames import project
 from throttlescope.queries.inputs import Inputs, new_store
+from throttlescope.sources import feeds
 from throttlescope.sources.store import Table
 
 
@@ -34,6 +35,18 @@ def country_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.country_mismatches(tests, inputs["country_ranges"], inputs["ip_as"])
 
 
+def city_country_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses and tests for each pair of located country and country of the located city."""
+    inputs = Inputs(spark, data_dir)
+    cities = inputs.edition(feeds.CITY_BLOCKS), inputs.edition(feeds.CITY_LOCATIONS)
+    return audits.city_country_mismatches(inputs["probe_tests"], inputs["country_ranges"], *cities)
+
+
+def grading_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tests meet each of the rules that make a test doubtful or absurd."""
+    return audits.grading_rule_counts(Inputs(spark, data_dir)["probe_tests"])
+
+
 def unmapped_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tests that no provider result counts, by network and reason."""
     inputs = Inputs(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from throttlescope.operators import editions, league, rates
+from throttlescope.operators import editions, league, networks, quality, rates
 from throttlescope.queries import reliability
 from throttlescope.queries.inputs import Inputs
 from throttlescope.sources import feeds
@@ -29,6 +29,27 @@ def shaping_by_isp(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.shaping_by_isp(inputs.plausible_tests(), inputs["ip_as"], *inputs.isp_tables())
 
 
+def shaping_by_isp_worldwide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of shaped connections of each provider over all its countries together."""
+    inputs = Inputs(spark, data_dir)
+    addresses = rates.allocated_address_rates(inputs.plausible_tests(), inputs["ip_as"])
+    providers = networks.attach_isp(addresses, *inputs.isp_tables())
+    return rates.average_addresses(providers, ["isp_id", "isp_name"])
+
+
+def repeat_tester_country_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country rates in the strictest tier: addresses that tested at least three times."""
+    inputs = Inputs(spark, data_dir)
+    graded = quality.mark_repeat_testers(quality.grade_quality(inputs["probe_tests"]))
+    addresses = rates.address_rates(quality.filter_quality(graded, tier="0"))
+    return rates.country_rates(inputs.with_country(addresses))
+
+
+def shaper_settings_by_isp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The burst that each provider allows before it slows a connection, and the rate after it."""
+    return rates.shaper_settings(Inputs(spark, data_dir).report_tests())
+
+
 def shaping_trend_by_isp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's share of shaped connections per year, beside that of the year before."""
     inputs = Inputs(spark, data_dir)

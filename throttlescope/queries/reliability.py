@@ -3,9 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from throttlescope.operators import reliability
+from throttlescope.operators.frames import project
+from throttlescope.operators.joins import keep_frequent
 from throttlescope.queries.inputs import Inputs
 
 
+def frequent_tester_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single verdicts behind the estimates: every report test of a frequent tester."""
+    inputs = Inputs(spark, data_dir)
+    tests = inputs.with_isp(keep_frequent(inputs.plausible_tests(), "ip", reliability.MIN_TESTS))
+    return project(tests, "test_id", "ip", "date_test", "upshaper", "downshaper")
+
+
 def ip_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the verdicts of each frequent tester dissent from its own majority."""
     inputs = Inputs(spark, data_dir)

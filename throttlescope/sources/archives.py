@@ -2,9 +2,11 @@
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from throttlescope.operators.frames import aggregate, project, spread
 from throttlescope.operators.joins import lookup_join
+from throttlescope.operators.logs import DEFAULT_TOOL, parse_logs
 from throttlescope.sources import tarballs
 from throttlescope.sources.folders import Folder
 
@@ -36,13 +38,19 @@ def read_archives(archives: DataFrame) -> DataFrame:
     return unpack_archives(archives).where("state IS NULL").drop("state")
 
 
+def parse_archives(archives: DataFrame, tool: str = DEFAULT_TOOL) -> DataFrame:
+    """`unpack_archives`, with each log parsed. Only the rejected logs keep their text."""
+    parsed = parse_logs(unpack_archives(archives), tool)
+    return parsed.withColumn("log_text", F.expr("if(status = 'ok', NULL, log_text)"))
+
+
 def read_archive_folder(
     spark: SparkSession, folder: str, ledger: DataFrame | None = None
 ) -> DataFrame:
     """The archives at any depth of a folder, named by their path inside it.
 
     With a ledger, only pending archives are returned, and files that are older than all of those
-    are not even opened.
+    are not even opened. Spark passes over empty files, so these stay pending like failed downloads.
     """
     files = spark.read.format("binaryFile").options(**_ARCHIVE_FILES).load(folder)
     archives = _named_within(files, folder)

@@ -7,8 +7,8 @@ class Folder:
     """One folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._to_path(path)
+        self._jvm = spark._jvm
+        self._path = self._java("org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
@@ -20,12 +20,18 @@ class Folder:
         if not self._files.exists(self._path):
             return []
         entries = self._files.listStatus(self._path)
-        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+        # One joined text crosses from the JVM far faster than thousands of entries.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def mark(self, name: str) -> None:
         """Create an empty file, failing if it exists."""
-        self._files.create(self._to_path(self._path, name), False).close()
+        self._files.create(self._path.suffix(f"/{name}"), False).close()
 
     def remove(self) -> None:
         """Delete the folder. Only for scratch folders that the caller has just made."""
         self._files.delete(self._path, True)
+
+    def _java(self, class_name: str):
+        return getattr(self._jvm, class_name)

@@ -57,9 +57,11 @@ class Store:
         return label in self._finished().values()
 
     def versions(self, name: str) -> list[str]:
-        """The folders that finished runs wrote for a table or export, oldest first."""
+        """The folders that finished runs wrote for a table since its last `rewrite`, in order."""
+        finished = self._finished()
+        start = max((n for n in finished if finished[n] == f"rewrite-{name}"), default=0)
         present = set(Folder(self.spark, f"{self.root}/{name}").names())
-        numbers = sorted(number for number in self._finished() if f"run={number}" in present)
+        numbers = sorted(n for n in finished if n >= start and f"run={n}" in present)
         return [Run(self, number).folder(name) for number in numbers]
 
     def current(self, name: str) -> str:
@@ -84,6 +86,11 @@ class Store:
         rows = reader.option("basePath", f"{self.root}/{table.name}").parquet(*folders)
         return rows.selectExpr(*table.columns)
 
+    def rewrite(self, table: Table, rows: DataFrame) -> None:
+        """Make `rows` the whole content of a cumulative table, in place of all earlier runs."""
+        with self.run(f"rewrite-{table.name}") as run:
+            run.write(table, rows)
+
     def _finished(self) -> dict[int, str]:
         """The label of each finished run."""
         markers = (name.partition(".finished-") for name in self._markers.names())

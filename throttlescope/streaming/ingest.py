@@ -13,13 +13,16 @@ from throttlescope.streaming.triggers import start_stream
 def ingest_archive_stream(
     store: Store,
     archives: DataFrame,
-    geography: Geography,
+    geography: Geography | None = None,
     every: str | None = None,
     tool: str = DEFAULT_TOOL,
 ) -> StreamingQuery:
-    """Add each archive of a stream to the history. The ledger makes a repeated batch harmless."""
+    """Add each archive of a stream to the history. The ledger makes a repeated batch harmless.
+
+    Without a `geography`, each batch uses the lookup tables that the store has at that time.
+    """
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        ingest_archives(store, batch, geography, tool)
+        ingest_archives(store, batch, geography or Geography.stored_in(store), tool)
 
     return start_stream(archives, store, "ingest_archives", apply_batch, every)
