@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from throttlescope import schemas
+from throttlescope.operators import joins
 from throttlescope.plans.warehouse import Geography
 from throttlescope.queries import catalog
 from throttlescope.sources.store import Run
@@ -157,7 +158,7 @@ def assert_same_rows(actual: Iterable[Mapping], expected: Iterable[Mapping], rel
     """Both hold the same rows in any order. Floats may differ by rounding."""
     actual, expected = list(actual), list(expected)
     assert len(actual) == len(expected)
-    floats = {k for row in actual + expected for k, value in row.items() if isinstance(value, float)}
+    floats = {k for row in actual + expected for k, v in row.items() if isinstance(v, float)}
 
     def order(row: Mapping) -> list:
         return _nulls_first(row[name] for name in sorted(row) if name not in floats)
@@ -184,6 +185,14 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def without_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Treat every table as too large to broadcast while the block runs."""
+    with mock.patch.object(joins, "DIMENSION_BROADCAST_BYTES", 0):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            yield
+
+
 @contextmanager
 def stopped_after_writing(table_name: str) -> Iterator[None]:
     """Expect the block's job to die just after it has written the files of a table."""

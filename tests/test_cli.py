@@ -1,5 +1,6 @@
 """A store from set-up to reports, through the command line and from real files."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from tests.support import assert_same_rows, dicts, tuples
 from throttlescope.cli import main
 from throttlescope.plans import dimensions, lookups, publish, reports, weekly
 from throttlescope.plans.warehouse import HISTORY, IP_AS, WORKING_TABLES
+from throttlescope.queries.catalog import named_queries
 from throttlescope.sources import batches, feeds
 from throttlescope.sources.store import Store
 
@@ -113,3 +115,8 @@ def test_named_query_writes_its_result(spark, sample, tmp_path):
     run("query", "pending_archives", sample.folder, "--output", tmp_path / "out")
     written = spark.read.parquet(str(tmp_path / "out"))
     assert_same_rows(dicts(written), sample.plain("pending_archives"))
+
+
+def test_every_named_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE) == list(named_queries())

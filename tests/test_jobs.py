@@ -173,8 +173,8 @@ def test_converted_lines_can_be_traced_to_their_archive(spark, store, caplog):
 
 def test_refresh_replaces_changed_tables_together_and_leaves_the_others(spark, store):
     def refresh(networks, names):
-        lines = numbered("asn_map", networks) + numbered("isp_names", names)
-        return dimensions.refresh_dimensions(store, frame(spark, FEED_LINES, lines), feeds.ISP_FEEDS)
+        rows = numbered("asn_map", networks) + numbered("isp_names", names)
+        return dimensions.refresh_dimensions(store, frame(spark, FEED_LINES, rows), feeds.ISP_FEEDS)
 
     assert refresh(["1,7", "1,8"], ["1,One", "2,"]) == ["asn_map", "isp_names"]
     with stopped_after_writing("isp_names"):

@@ -7,7 +7,11 @@ import pytest
 from tests.support import dicts, frame, keyed, make_tests, tuples
 from throttlescope.models import binomial, clusters, features, least_squares, tree
 
-POINTS = {"test_id": "bigint", "isp_name": "string"} | dict.fromkeys(features.TEST_FEATURES, "double")
+POINTS = {
+    "test_id": "bigint",
+    "isp_name": "string",
+    **dict.fromkeys(features.TEST_FEATURES, "double"),
+}
 
 
 def points(spark, rows):
@@ -22,8 +26,8 @@ def test_regression_recovers_an_effect_for_each_of_thousands_of_servers(spark):
         for shaped, version in ((True, 1), (False, 1), (False, 2 + n % 3))
     ]
     found = keyed(least_squares.capacity_regression(make_tests(spark, tests)), "term", "estimate")
-    effects = {f"server=s'{n:04}": n for n in range(1, 5000)}
-    assert found == pytest.approx({"intercept": 500, "upshaper": -40, "client_version": 7} | effects)
+    planted = {"intercept": 500, "upshaper": -40, "client_version": 7}
+    assert found == pytest.approx(planted | {f"server=s'{n:04}": n for n in range(1, 5000)})
 
 
 def test_regression_without_a_unique_fit_lists_its_terms_without_values(spark):
@@ -52,8 +56,8 @@ def test_profiles_have_no_z_score_where_providers_do_not_differ(spark):
     same |= {f"{end}{side}burstsize": 9 for end in ("min", "max") for side in ("up", "down")}
     rows = [("a", 0.1, 10), ("a", 0.2, 10), ("a", 0.3, 10), ("b", 0.2, 30), ("c", None, 99)]
     tests = [{"server": s, "upcapacity": up, "downcapacity": down, **same} for s, up, down in rows]
-    profiles = features.isp_profiles(make_tests(spark, tests).withColumnRenamed("server", "isp_name"))
-    scored = profiles.where("z_score IS NOT NULL")
+    named = make_tests(spark, tests).withColumnRenamed("server", "isp_name")
+    scored = features.isp_profiles(named).where("z_score IS NOT NULL")
     assert tuples(scored, "isp_name", "feature") == [("a", "downcapacity"), ("b", "downcapacity")]
     assert keyed(scored, "isp_name", "z_score") == pytest.approx({"a": -(0.5**0.5), "b": 0.5**0.5})
 

@@ -62,8 +62,8 @@ def test_only_the_strict_tiers_need_the_network_to_be_allocated(spark):
 
 
 def test_the_trend_does_not_bridge_a_silent_year(spark):
-    verdicts = {2010: True, 2011: False, 2013: True}
-    rows = ({**UNSHAPED, "upshaper": v, "date_test": datetime(y, 6, 1)} for y, v in verdicts.items())
+    shaped = {2010: True, 2011: False, 2013: True}
+    rows = ({**UNSHAPED, "upshaper": v, "date_test": datetime(y, 6, 1)} for y, v in shaped.items())
     trend = rates.yearly_isp_trend(make_tests(spark, rows), *one_provider(spark, date(2000, 1, 1)))
     assert keyed(trend, "year", "previous_rate") == {2010: None, 2011: 1.0, 2013: None}
 

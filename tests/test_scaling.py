@@ -4,12 +4,12 @@ import re
 
 import pytest
 
-from tests.support import assert_same_rows, dicts, keyed, settings, tuples
+from tests.support import assert_same_rows, dicts, keyed, settings, tuples, without_broadcasts
 from throttlescope.operators import joins
 from throttlescope.operators.frames import aggregate, derive, spread
 from throttlescope.queries.catalog import named_queries
+from throttlescope.sources.archives import pending_archives
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_ADAPTATION = {"spark.sql.adaptive.enabled": "false"}
 
 SINGLE_PASS = [
@@ -32,9 +32,9 @@ SINGLE_PASS = [
 
 @pytest.fixture
 def plan_of(spark, data_root, capsys):
-    def plan(name: str) -> str:
+    def plan(name: str, mode: str = "formatted") -> str:
         with settings(spark, NO_ADAPTATION):
-            named_queries()[name](spark, str(data_root / "sf0.001")).explain("formatted")
+            named_queries()[name](spark, str(data_root / "sf0.001")).explain(mode)
         return capsys.readouterr().out
 
     return plan
@@ -69,6 +69,12 @@ def test_ranking_never_gathers_values_in_one_partition(plan_of, name):
     assert "SinglePartition" not in plan_of(name)
 
 
+@pytest.mark.parametrize("name", ["parse_logs", "new_ips", "read_city_locations", "report_frame"])
+def test_generated_methods_are_small_enough_to_be_compiled(plan_of, name):
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(name, "codegen"))
+    assert max(map(int, sizes)) < 8000
+
+
 def test_scans_read_only_the_columns_they_need(plan_of):
     assert "ReadSchema: struct<ip:string>" in plan_of("locate_country")
     assert "log_text" not in plan_of("extract_identity")
@@ -76,18 +82,37 @@ def test_scans_read_only_the_columns_they_need(plan_of):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(spark, skewed, lookup, how):
-    with settings(spark, NO_BROADCAST):
+    with without_broadcasts(spark):
         salted = joins.lookup_join(skewed, lookup, "ip", how)
         assert tuples(salted) == tuples(skewed.join(lookup, "ip", how), *salted.columns)
 
 
 def test_salting_spreads_a_hot_key_over_the_partitions(spark, skewed, lookup):
-    with settings(spark, NO_BROADCAST | NO_ADAPTATION | {"spark.sql.shuffle.partitions": "16"}):
-        joined = derive(joins.lookup_join(skewed, lookup, "ip", "left"), task="spark_partition_id()")
-        sizes = keyed(aggregate(joined, ["task"], n="count(*)"), "task", "n")
+    sixteen_tasks = NO_ADAPTATION | {"spark.sql.shuffle.partitions": "16"}
+    with without_broadcasts(spark), settings(spark, sixteen_tasks):
+        joined = joins.lookup_join(skewed, lookup, "ip", "left")
+        tasks = aggregate(derive(joined, task="spark_partition_id()"), ["task"], n="count(*)")
+        sizes = keyed(tasks, "task", "n")
     assert max(sizes.values()) < 2 * 60_000 / 16
 
 
+def test_a_small_delivery_is_checked_without_shuffling_the_stored_table(spark, capsys):
+    unknown = joins.without_known(spark.range(-2, 3), spark.range(2 * 10**6), ["id"])
+    unknown.explain()
+    assert "LeftSemi, BuildRight" in capsys.readouterr().out
+    assert tuples(unknown) == [(-2,), (-1,)]
+
+
+def test_archives_are_not_shuffled_when_the_ledger_is_too_long_to_broadcast(spark, capsys):
+    ledger = spark.range(2, 1000).selectExpr("string(id) AS archive_path")
+    archives = spark.range(500).selectExpr("string(id) AS archive_path", "binary('x') AS content")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
+        pending = pending_archives(archives, ledger)
+        pending.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert tuples(pending) == [("0", b"x"), ("1", b"x")]
+
+
 def test_only_lookups_of_known_small_size_are_broadcast(spark):
     assert joins.fits_broadcast(spark.range(1000).join(spark.range(10**5), "id"))
     assert not joins.fits_broadcast(spark.range(10**9))
@@ -101,6 +126,6 @@ def test_large_inputs_are_not_reshuffled_for_parallelism(spark):
 
 @pytest.mark.parametrize("name", ["report_frame", "publish_isp_results", "locate_city"])
 def test_results_are_the_same_when_no_lookup_fits_a_broadcast(spark, sample, name):
-    with settings(spark, NO_BROADCAST):
+    with without_broadcasts(spark):
         found = dicts(named_queries()[name](spark, str(sample.folder)))
     assert_same_rows(found, sample.plain(name))

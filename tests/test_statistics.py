@@ -92,7 +92,8 @@ def test_calendar_fills_a_leap_year_that_starts_on_sunday(spark):
     calendar = timeline.calendar_grid(make_tests(spark, [{"date_test": datetime(2012, 3, 1)}]))
     days = tuples(calendar, "test_date", "weekday", "week", "n_tests")
     assert len(days) == 366
-    assert (days[0], days[-1]) == ((date(2012, 1, 1), 0, 2, None), (date(2012, 12, 31), 1, 54, None))
+    assert days[0] == (date(2012, 1, 1), 0, 2, None)
+    assert days[-1] == (date(2012, 12, 31), 1, 54, None)
     assert [day for day in days if day[3] is not None] == [(date(2012, 3, 1), 4, 10, 1)]
 
 

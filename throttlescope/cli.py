@@ -91,7 +91,8 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute the tables of the report."""
-    reports.report_on_history(Store(spark, args.store), args.period, args.as_of).show(truncate=False)
+    figures = reports.report_on_history(Store(spark, args.store), args.period, args.as_of)
+    figures.show(truncate=False)
 
 
 def _extended_report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -172,4 +173,5 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     args.handler(SparkSession.getActiveSession() or build_session(), args)

@@ -63,7 +63,8 @@ def isp_shaping_models(features: DataFrame, large_above: int = LARGE_ISP_TESTS)
 
 
 def _fit(addresses: DataFrame, factor: Factor | None) -> DataFrame:
-    rows = derive(addresses.where(_USABLE), trials="n_shaped + n_unshaped", share="n_shaped / trials")
+    usable = addresses.where(_USABLE)
+    rows = derive(usable, trials="n_shaped + n_unshaped", share="n_shaped / trials")
     inputs, terms = list(ADDRESS_MEANS), list(ADDRESS_MEANS)
     if factor:
         levels = _estimable_levels(addresses, factor)

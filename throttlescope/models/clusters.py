@@ -59,8 +59,8 @@ def _standardized(tests: DataFrame) -> DataFrame:
         for name in _CAPACITIES
     }
     scores = {}
-    for name, (mean, deviation) in aggregate(tests, [], **summaries).first().asDict().items():
-        scores[f"z_{name}"] = f"({name} - {number(mean)}) / {number(deviation)}" if deviation else "0D"
+    for name, (mean, sd) in aggregate(tests, [], **summaries).first().asDict().items():
+        scores[f"z_{name}"] = f"({name} - {number(mean)}) / {number(sd)}" if sd else "0D"
     return derive(tests, **scores)
 
 
@@ -79,6 +79,7 @@ def _cells(points: DataFrame, positions: list[str]) -> DataFrame:
 
 
 def _best_fit(cells: DataFrame, clusters: int) -> KMeansModel:
-    starts = [KMeans(k=clusters, weightCol="weight", seed=seed) for seed in range(_STARTS)]
+    # The other solver fails on fewer distinct points than clusters.
+    starts = [KMeans(k=clusters, weightCol="weight", solver="row", seed=n) for n in range(_STARTS)]
     models = concurrently(cells.sparkSession, *[partial(start.fit, cells) for start in starts])
     return min(models, key=lambda model: model.summary.trainingCost)

@@ -12,8 +12,15 @@ from itertools import product
 import numpy as np
 from pyspark.sql import DataFrame, Row
 
-from throttlescope.functions.syntax import as_rows, number, text, total_of
-from throttlescope.operators.frames import aggregate, conform, derive, empty_frame, project
+from throttlescope.functions.syntax import number, text, total_of
+from throttlescope.operators.frames import (
+    aggregate,
+    conform,
+    derive,
+    empty_frame,
+    literal_rows,
+    project,
+)
 from throttlescope.runtime import checkpoint
 
 TERMS = {"term": "string", "estimate": "double", "std_error": "double", "n_tests": "bigint"}
@@ -68,12 +75,12 @@ def least_squares(
         return empty_frame(rows.sparkSession, TERMS)
 
     fit = _solve(totals, len(regressors))
-    slopes = as_rows(
+    slopes = (
         {"term": text(name), "estimate": number(slope), "std_error": f"sqrt({number(variance)})"}
         for name, slope, variance in zip(regressors, fit.slopes, np.diag(fit.covariance))
     )
     effects = _level_effects(levels, response, regressors, factor, totals.baseline, fit)
-    terms = effects.union(rows.sparkSession.sql(f"SELECT {slopes}"))
+    terms = effects.union(literal_rows(rows.sparkSession, slopes))
     return conform(derive(terms, n_tests=totals.n_rows), TERMS)
 
 

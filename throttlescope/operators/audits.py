@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from throttlescope.functions.syntax import as_rows, text
 from throttlescope.operators.frames import aggregate, derive, project
 from throttlescope.operators.geo import locate_city_block, locate_country
-from throttlescope.operators.joins import lookup_join
+from throttlescope.operators.joins import dimension_join, lookup_join
 from throttlescope.operators.networks import address_networks
 from throttlescope.operators.quality import DEFAULT_THRESHOLDS, Thresholds, grading_rules
 from throttlescope.schemas import TEST_FIELDS
@@ -44,9 +44,10 @@ def city_country_mismatches(
 
     Region names are looked up under the former, so they are wrong where the two differ.
     """
-    located = locate_city_block(locate_country(address_activity(tests), country_ranges), city_blocks)
+    located = locate_country(address_activity(tests), country_ranges)
+    placed = locate_city_block(located, city_blocks)
     cities = project(city_locations, "loc_id", country_code_city="country_code")
-    addresses = lookup_join(located, cities, "loc_id", how="left")
+    addresses = dimension_join(placed, cities, "loc_id", how="left")
     return agreement(addresses, "country_code", "country_code_city")
 
 
@@ -70,9 +71,10 @@ def unmapped_networks(
 ) -> DataFrame:
     """The tests without a provider, by network and by the link of the chain that is missing."""
     networks = project(ip_as, "ip", "as_number", looked_up=True)
+    providers = project(isp_names, "isp_id", listed=True)
     addresses = lookup_join(address_activity(tests), networks, "ip", how="left")
-    addresses = lookup_join(addresses, asn_map, "as_number", how="left")
-    addresses = lookup_join(addresses, project(isp_names, "isp_id", listed=True), "isp_id", "left")
+    addresses = dimension_join(addresses, asn_map, "as_number", how="left")
+    addresses = dimension_join(addresses, providers, "isp_id", how="left")
     explained = derive(
         addresses.where("listed IS NULL"),
         reason="""CASE

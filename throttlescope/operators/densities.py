@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from throttlescope.functions.measures import hundredths
 from throttlescope.functions.syntax import as_rows, number, text
 from throttlescope.operators import ranks
-from throttlescope.operators.frames import aggregate, derive, project
+from throttlescope.operators.frames import aggregate, derive, literal_rows, project
 from throttlescope.operators.summaries import CAPACITIES, long_values
 
 # Zoomed histograms show the capacities below these, in Kbps.
@@ -30,7 +30,7 @@ def right_closed_bin(numerator: str, denominator: str | int, bins: int) -> str:
 
 def count_bins(binned: DataFrame, groups: Sequence[Mapping[str, object]], bins: int) -> DataFrame:
     """Count (`n`) the rows in each `bin` of the listed groups, reporting empty bins too."""
-    spine = binned.sparkSession.sql(f"SELECT {as_rows(groups)}")
+    spine = literal_rows(binned.sparkSession, groups)
     empty = derive(spine, bin=f"explode(sequence(1, {bins}))", n=0)
     counted = project(binned.where("bin IS NOT NULL"), *spine.columns, "bin", n=1)
     return aggregate(counted.union(empty), [*spine.columns, "bin"], n="sum(n)")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from throttlescope.functions.syntax import text
 from throttlescope.operators.frames import aggregate, project
-from throttlescope.operators.joins import lookup_join
+from throttlescope.operators.joins import dimension_join
 
 # An edition of the provider tables: its `asn_map` and its `isp_names`.
 IspEdition = tuple[DataFrame, DataFrame]
@@ -66,6 +66,6 @@ def remap_impact(network_addresses: DataFrame, old: IspEdition, new: IspEdition)
     ):
         for name in ("old", "new"):
             measures[f"{name}_{measure}"] = expression.format(f"edition = {text(name)}")
-    mapped = lookup_join(network_addresses, maps[0].union(maps[1]), "as_number")
+    mapped = dimension_join(network_addresses, maps[0].union(maps[1]), "as_number")
     groups = mapped.withColumnRenamed("country_code_as", "country_code")
     return aggregate(groups, ["isp_id", "country_code"], **measures)

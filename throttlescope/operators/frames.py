@@ -46,10 +46,14 @@ def empty_frame(spark: SparkSession, columns: Columns) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 
+def literal_rows(spark: SparkSession, records: Iterable[Mapping[str, object]]) -> DataFrame:
+    """A few rows of constant expressions, built inside the JVM."""
+    return spark.sql(f"SELECT {as_rows(records)}")
+
+
 def with_blank_rows(frame: DataFrame, keys: Iterable[Mapping[str, object]]) -> DataFrame:
     """Add a row of nulls for each key, so that an aggregation reports empty groups too."""
-    blanks = frame.sparkSession.sql(f"SELECT {as_rows(keys)}")
-    return frame.unionByName(blanks, allowMissingColumns=True)
+    return frame.unionByName(literal_rows(frame.sparkSession, keys), allowMissingColumns=True)
 
 
 def first_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -72,6 +76,15 @@ def keep_parsed(frame: DataFrame, condition: str, columns: Iterable[str]) -> Dat
     return project(frame, f"inline(if({condition}, array(struct({', '.join(columns)})), NULL))")
 
 
+def settle(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Select `columns` in a way that ends the method which Spark generates to compute them.
+
+    A long chain of projections otherwise becomes one method, and the JVM leaves methods of over
+    8000 bytes to its far slower interpreter.
+    """
+    return keep_parsed(frame, "true", columns)
+
+
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
     """Whether two frames hold the same rows equally often, in any order."""
     signed = derive(left, side=1).unionByName(derive(right, side=-1))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from throttlescope.functions.addresses import address_number
 from throttlescope.operators.frames import aggregate, derive, first_per_key, project
 from throttlescope.operators.intervals import range_lookup
-from throttlescope.operators.joins import lookup_join
+from throttlescope.operators.joins import dimension_join
 
 # City blocks are narrower than country ranges, so they get smaller buckets.
 COUNTRY_BUCKET_BITS = 16
@@ -48,7 +48,7 @@ def locate_city_block(located: DataFrame, city_blocks: DataFrame) -> DataFrame:
 def attach_city(rows: DataFrame, city_locations: DataFrame) -> DataFrame:
     """Add the `city_name` and `region_code` of each row's `loc_id`."""
     cities = project(city_locations, "loc_id", "city_name", "region_code")
-    return lookup_join(rows, cities, "loc_id", how="left")
+    return dimension_join(rows, cities, "loc_id", how="left")
 
 
 def attach_region(rows: DataFrame, regions: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def attach_region(rows: DataFrame, regions: DataFrame) -> DataFrame:
     first_listed = first_per_key(regions, ["country_code", "region_code"], ["line_no"])
     names = project(first_listed, "region_code", "region_name", region_country="country_code")
     same_country = "country_code = region_country"
-    return lookup_join(rows, names, "region_code", "left", same_country).drop("region_country")
+    return dimension_join(rows, names, "region_code", "left", same_country).drop("region_country")
 
 
 def locate_city(
@@ -71,7 +71,7 @@ def attach_time_zone(rows: DataFrame, time_zones: DataFrame) -> DataFrame:
     """Add the `timezone` of each row's country: the usable zone with the lowest id, or null."""
     usable = time_zones.where(_USABLE_ZONE)
     zones = aggregate(usable, ["country_code"], timezone="min_by(timezone, zone_id)")
-    return lookup_join(rows, zones, "country_code", how="left")
+    return dimension_join(rows, zones, "country_code", how="left")
 
 
 def with_local_time(tests: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ from throttlescope.operators.rates import (
     EXTENT_OF_GROUPS,
     EXTENT_OF_TESTS,
     RATE_INPUTS,
+    RATE_SUMS,
+    RATES_FROM_SUMS,
     country_rates,
     isp_rates,
 )
@@ -35,8 +37,7 @@ def partial_sums(graded: DataFrame, as_of: datetime, by: Sequence[str] = ()) ->
     return aggregate(
         derive(graded, recency=recency, doubt=DOUBT, **RATE_INPUTS),
         ["ip", "recency", "doubt", *by],
-        **{f"{rate}_sum": f"sum({rate})" for rate in RATE_INPUTS},
-        **{f"{rate}_count": f"count({rate})" for rate in RATE_INPUTS},
+        **RATE_SUMS,
         **EXTENT_OF_TESTS,
     )
 
@@ -70,5 +71,5 @@ def _address_cells(sums: DataFrame, attributes: Sequence[str], rule: str = "true
     members = project(sums.repartition("ip"), "*", cells).where(
         f"recency >= min_recency AND doubt <= max_doubt AND ({rule})"
     )
-    means = {rate: f"try_divide(sum({rate}_sum), sum({rate}_count))" for rate in RATE_INPUTS}
-    return aggregate(members, ["ip", "period", "tier", *attributes], **means, **EXTENT_OF_GROUPS)
+    keys = ["ip", "period", "tier", *attributes]
+    return aggregate(members, keys, **RATES_FROM_SUMS, **EXTENT_OF_GROUPS)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from throttlescope.functions.addresses import MAX_UINT32
 from throttlescope.operators.frames import derive, project
-from throttlescope.operators.joins import lookup_join
+from throttlescope.operators.joins import dimension_join
 
 
 def range_lookup(
@@ -23,7 +23,7 @@ def range_lookup(
     Ranges run from `begin_ip_num` to `end_ip_num`, both inclusive. Among several the narrowest
     wins, then the one that starts lowest.
     """
-    return lookup_join(
+    return dimension_join(
         derive(rows, bucket=f"shiftright(ip_num, {bucket_bits})"),
         disjoint_segments(ranges, payload, bucket_bits),
         "bucket",

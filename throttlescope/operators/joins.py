@@ -1,45 +1,82 @@
-"""Joining many rows to a lookup table when a few keys may hold most of the rows."""
+"""Joins that hold up when one key has most of the rows, or one side is far larger than the other.
+
+A side is broadcast only after its size has been checked, and each join has another way beyond it.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from throttlescope.operators.frames import aggregate, input_bytes
+from throttlescope.operators.frames import aggregate, input_bytes, project
 from throttlescope.runtime import materialize
 
+# Lookup tables that do not grow with the tests are broadcast up to this stored size at least.
+DIMENSION_BROADCAST_BYTES = 32 * 2**20
+
 # The columns that tell apart the rows of one key: those of tests, of addresses and of lines.
 _ROW_IDENTITY = ("test_id", "ip", "line_no")
 
 _HOT_KEY_SAMPLE = 0.01
 _MAX_HOT_KEYS = 1000
-_SALTS_PER_PARTITION = 4
+_SALTS_PER_PARTITION = 8
 
 
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether the tables behind a lookup are together within the session's broadcast limit.
+def fits_broadcast(frame: DataFrame, allowance: int = 0) -> bool:
+    """Whether the tables behind a frame are within the session's broadcast limit or `allowance`.
 
     Spark estimates a join as the product of its inputs, and so finds out that a joined lookup is
     small only after it has shuffled the other side. Lookups here have about as many rows as the
     tables they are made of, so the sum of those is the better measure.
     """
-    settings = lookup.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(lookup) <= settings.autoBroadcastJoinThreshold()
+    settings = frame.sparkSession._jsparkSession.sessionState().conf()
+    return input_bytes(frame) <= max(settings.autoBroadcastJoinThreshold(), allowance)
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", residual: str = "true"
-) -> DataFrame:
-    """Join `rows` to a lookup on `key` and on a further `residual` condition.
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join `rows` on `key` to a lookup that grows with the data, such as a per-address table.
 
     A small lookup is broadcast, and the rows stay where they are. A large one is joined by a
     shuffle in which the busiest keys are salted, so that no task receives a whole hot key.
     `how` is "inner", "left", "left_semi" or "left_anti".
     """
+    return _join(rows, lookup, key, how, "true", fits_broadcast(lookup))
+
+
+def dimension_join(
+    rows: DataFrame, dimension: DataFrame, key: str, how: str = "inner", residual: str = "true"
+) -> DataFrame:
+    """`lookup_join` for a table that does not grow with the data, with a further condition."""
+    small = fits_broadcast(dimension, DIMENSION_BROADCAST_BYTES)
+    return _join(rows, dimension, key, how, residual, small)
+
+
+def without_known(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose `key` is not in `known`. There must be at most a few rows per key.
+
+    A small delivery is checked against a large stored table without shuffling that table.
+    """
+    known = project(known, *key)
+    if not fits_broadcast(known) and fits_broadcast(rows):
+        known = known.join(F.broadcast(project(rows, *key)), list(key), "left_semi")
+    return rows.join(known, list(key), "left_anti")
+
+
+def keep_frequent(rows: DataFrame, key: str, min_rows: int) -> DataFrame:
+    """Keep the rows whose non-null `key` occurs at least `min_rows` times."""
+    frequent = aggregate(rows, [key], key_rows="count(*)").where(f"key_rows >= {min_rows}")
+    # Once written, the frequent keys have a known size, which mostly allows a broadcast.
+    return lookup_join(rows, materialize(frequent), key, "left_semi")
+
+
+def _join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, residual: str, broadcast: bool
+) -> DataFrame:
     lookup = lookup.withColumnRenamed(key, "_key")
     condition = f"{key} = _key AND ({residual})"
-    identity = [name for name in _ROW_IDENTITY if name in rows.columns and name != key]
-    if fits_broadcast(lookup):
+    if broadcast:
         lookup = F.broadcast(lookup)
-    elif identity:
+    elif identity := [name for name in _ROW_IDENTITY if name in rows.columns and name != key]:
         rows, lookup = _salt_hot_keys(rows, lookup, key, identity[0])
         condition += " AND _salt = _copy"
     return rows.join(lookup, F.expr(condition), how).drop("_key", "_salt", "_copy")
@@ -54,7 +91,7 @@ def _salt_hot_keys(
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = _SALTS_PER_PARTITION * partitions
-    hot = _busiest_keys(rows, key, min(salts, _MAX_HOT_KEYS))
+    hot = _busiest_keys(rows, key, min(partitions, _MAX_HOT_KEYS))
     is_hot = F.col(key).isNull() | F.col(key).isin(hot)
     salt = F.when(is_hot, F.expr(f"pmod(xxhash64({identity}), {salts})")).otherwise(0)
     last_copy = F.when(F.col("_key").isin(hot), salts - 1).otherwise(0)
@@ -65,14 +102,10 @@ def _salt_hot_keys(
 
 
 def _busiest_keys(rows: DataFrame, key: str, count: int) -> list:
-    """The most frequent keys of a sample. They steer the shuffle and never affect the result."""
+    """The most frequent keys of a sample; any other key holds at most 1/count of the rows.
+
+    They steer the shuffle and never affect the result.
+    """
     sampled = aggregate(rows.select(key).sample(_HOT_KEY_SAMPLE, seed=0), [key], n="count(*)")
     busiest = sampled.where(f"{key} IS NOT NULL AND n > 1").orderBy(F.desc("n")).take(count)
     return [row[key] for row in busiest]
-
-
-def keep_frequent(rows: DataFrame, key: str, min_rows: int) -> DataFrame:
-    """Keep the rows whose non-null `key` occurs at least `min_rows` times."""
-    frequent = aggregate(rows, [key], key_rows="count(*)").where(f"key_rows >= {min_rows}")
-    # Once written, the frequent keys have a known size, which mostly allows a broadcast.
-    return lookup_join(rows, materialize(frequent), key, "left_semi")

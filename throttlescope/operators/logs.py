@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from throttlescope.functions.addresses import DOTTED_QUAD
 from throttlescope.functions.parsing import TIME, capture, cast_unless, starts_like, to_timestamp
 from throttlescope.functions.syntax import any_of, as_rows, text
-from throttlescope.operators.frames import derive, keep_parsed, project
+from throttlescope.operators.frames import derive, keep_parsed, project, settle
 from throttlescope.schemas import DIRECTIONS, TEST_FIELDS
 
 STATUSES = ("ok", "empty", "high_loss", "no_upstream", "no_downstream", "malformed")
@@ -103,13 +103,18 @@ def parse_logs(logs: DataFrame, tool: str = DEFAULT_TOOL) -> DataFrame:
 
     A verdict of unknown form keeps the test, with a null verdict and `unsupported` set.
     """
-    faults = (f"{part}_malformed" for part in ("identity", "readings", *DIRECTIONS))
+    verdicts = [name for side in DIRECTIONS for name in _verdict_fields(side).values()]
+    verdict_faults = [f"{side}_malformed" for side in DIRECTIONS]
+    half_read = settle(
+        derive(triage_logs(logs), **_verdict_steps()),
+        [*logs.columns, "body", "status", *verdicts, *verdict_faults],
+    )
+    malformed = any_of([*verdict_faults, "identity_malformed", "readings_malformed"])
     read = derive(
-        triage_logs(logs),
+        half_read,
         **_identity_steps(tool),
         **_reading_steps(),
-        **_verdict_steps(),
-        outcome=f"if(status = 'ok' AND {any_of(faults)}, 'malformed', status)",
+        outcome=f"if(status = 'ok' AND {malformed}, 'malformed', status)",
         rejected="outcome IS DISTINCT FROM 'ok'",
     )
     return project(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from throttlescope.operators.frames import aggregate, derive, project
-from throttlescope.operators.joins import lookup_join
+from throttlescope.operators.joins import dimension_join, lookup_join, without_known
 
 
 def address_networks(ip_as: DataFrame) -> DataFrame:
@@ -13,7 +13,7 @@ def address_networks(ip_as: DataFrame) -> DataFrame:
 
 def attach_isp(rows: DataFrame, asn_map: DataFrame, isp_names: DataFrame) -> DataFrame:
     """Add the `isp_id` and `isp_name` of each row's `as_number`; rows without one drop out."""
-    return lookup_join(lookup_join(rows, asn_map, "as_number"), isp_names, "isp_id")
+    return dimension_join(dimension_join(rows, asn_map, "as_number"), isp_names, "isp_id")
 
 
 def address_isps(ip_as: DataFrame, asn_map: DataFrame, isp_names: DataFrame) -> DataFrame:
@@ -36,10 +36,10 @@ def attach_network(tests: DataFrame, addresses: DataFrame, how: str = "inner") -
 
 def new_addresses(tests: DataFrame, known: DataFrame) -> DataFrame:
     """The distinct addresses of `tests` that have no row in the per-address table `known`."""
-    return tests.select("ip").distinct().join(known, "ip", "left_anti")
+    return without_known(tests.select("ip").distinct(), known, ["ip"])
 
 
 def pending_lookups(history: DataFrame, new_tests: DataFrame, ip_as: DataFrame) -> DataFrame:
     """The addresses still to be sent to the registry; `is_retry` marks those of the history."""
     seen = project(history, "ip", is_retry=True).union(project(new_tests, "ip", is_retry=False))
-    return aggregate(seen, ["ip"], is_retry="max(is_retry)").join(ip_as, "ip", "left_anti")
+    return without_known(aggregate(seen, ["ip"], is_retry="max(is_retry)"), ip_as, ["ip"])

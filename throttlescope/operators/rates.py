@@ -18,6 +18,7 @@ from throttlescope.functions.measures import (
 from throttlescope.functions.syntax import as_rows, text
 from throttlescope.operators.frames import aggregate, derive, project
 from throttlescope.operators.networks import address_networks, attach_isp, attach_network
+from throttlescope.operators.quality import REPORT_TIER, filter_quality
 from throttlescope.schemas import DIRECTIONS, RATES
 
 # What one test contributes to each rate; null where it says nothing about it.
@@ -29,6 +30,10 @@ RATE_INPUTS = {
     "down_speed_reduction_rate": speed_reduction("down"),
 }
 
+# Aggregates that take a mean in two steps: sums and counts first, and their quotient later.
+RATE_SUMS = {f"{rate}_{part}": f"{part}({rate})" for rate in RATES for part in ("sum", "count")}
+RATES_FROM_SUMS = {rate: f"try_divide(sum({rate}_sum), sum({rate}_count))" for rate in RATES}
+
 # Aggregates for how many tests there are and which days they span: over tests, and over rows that
 # already sum up several tests.
 EXTENT_OF_TESTS = {
@@ -50,23 +55,34 @@ def address_rates(tests: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def allocated_address_rates(
-    tests: DataFrame, ip_as: DataFrame, by: Sequence[str] = ()
+    graded: DataFrame, ip_as: DataFrame, by: Sequence[str] = (), tier: str = REPORT_TIER
 ) -> DataFrame:
-    """`address_rates` with each address's network, over the tests since it was allocated."""
-    allocated = attach_network(tests, address_networks(ip_as)).where("allocated")
-    return address_rates(allocated, ["as_number", "country_code_as", *by])
+    """`address_rates` with each address's network, over a tier's tests since it was allocated."""
+    tests = filter_quality(attach_network(graded, address_networks(ip_as)), tier)
+    return address_rates(tests.where("allocated"), ["as_number", "country_code_as", *by])
 
 
-def average_addresses(addresses: DataFrame, by: Sequence[str], **labels: str) -> DataFrame:
-    """Average per-address rates over each group. `labels` are aggregates that describe it."""
+def average_addresses(addresses: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Average per-address rates over each group."""
     means = {rate: f"avg({rate})" for rate in RATES}
-    return aggregate(addresses, by, **labels, **means, number_ip="count(*)", **EXTENT_OF_GROUPS)
+    return aggregate(addresses, by, **means, number_ip="count(*)", **EXTENT_OF_GROUPS)
 
 
 def country_rates(located_addresses: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Rates per country. Unlocated addresses form a group with a null code."""
+    """Rates per country code. Unlocated addresses form a group with a null code."""
     keys = [*by, "country_code"]
-    return average_addresses(located_addresses, keys, country_name="min(country_name)")
+    # Spark sorts the input of a minimum over text, so the addresses are summed up per name first.
+    spellings = aggregate(
+        located_addresses, [*keys, "country_name"], **RATE_SUMS, n="count(*)", **EXTENT_OF_GROUPS
+    )
+    return aggregate(
+        spellings,
+        keys,
+        country_name="min(country_name)",
+        **RATES_FROM_SUMS,
+        number_ip="sum(n)",
+        **EXTENT_OF_GROUPS,
+    )
 
 
 def region_rates(located_addresses: DataFrame) -> DataFrame:
@@ -81,10 +97,15 @@ def isp_rates(addresses_with_isp: DataFrame, by: Sequence[str] = ()) -> DataFram
 
 
 def shaping_by_isp(
-    tests: DataFrame, ip_as: DataFrame, asn_map: DataFrame, isp_names: DataFrame
+    graded: DataFrame,
+    ip_as: DataFrame,
+    asn_map: DataFrame,
+    isp_names: DataFrame,
+    tier: str = REPORT_TIER,
 ) -> DataFrame:
-    """From tests to rates per provider, leaving out tests from before a network's allocation."""
-    return isp_rates(attach_isp(allocated_address_rates(tests, ip_as), asn_map, isp_names))
+    """From graded tests to rates per provider, without tests from before a network's allocation."""
+    addresses = allocated_address_rates(graded, ip_as, tier=tier)
+    return isp_rates(attach_isp(addresses, asn_map, isp_names))
 
 
 def shaper_settings(tests_with_isp: DataFrame) -> DataFrame:
@@ -105,15 +126,15 @@ def shaper_settings(tests_with_isp: DataFrame) -> DataFrame:
     keys = ["isp_id", "isp_name", "direction"]
     means = {m: f"avg({m})" for m in ("mean_burst_kb", "mean_burst_seconds", "mean_shaping_rate")}
     shaped = project(tests_with_isp, "ip", "isp_id", "isp_name", sides).where("shaped")
-    addresses = aggregate(shaped, ["ip", *keys], **means, number_tests="count(*)")
-    return aggregate(addresses, keys, **means, number_ip="count(*)", number_tests="sum(number_tests)")
+    addresses = aggregate(shaped, ["ip", *keys], **means, n="count(*)")
+    return aggregate(addresses, keys, **means, number_ip="count(*)", number_tests="sum(n)")
 
 
 def yearly_isp_trend(
-    tests: DataFrame, ip_as: DataFrame, asn_map: DataFrame, isp_names: DataFrame
+    graded: DataFrame, ip_as: DataFrame, asn_map: DataFrame, isp_names: DataFrame
 ) -> DataFrame:
     """Each provider's either-direction rate per year, beside that of the year just before."""
-    addresses = allocated_address_rates(derive(tests, year="year(date_test)"), ip_as, ["year"])
+    addresses = allocated_address_rates(derive(graded, year="year(date_test)"), ip_as, ["year"])
     return project(
         average_addresses(attach_isp(addresses, asn_map, isp_names), ["isp_id", "year"]),
         "isp_id",

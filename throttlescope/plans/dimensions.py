@@ -7,13 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from throttlescope.functions.syntax import text
-from throttlescope.operators.frames import (
-    aggregate,
-    derive,
-    empty_frame,
-    same_rows,
-    with_blank_rows,
-)
+from throttlescope.operators.frames import aggregate, empty_frame, literal_rows, same_rows
 from throttlescope.plans.warehouse import WORKING_TABLES
 from throttlescope.runtime import concurrently
 from throttlescope.sources import feeds
@@ -45,41 +39,33 @@ def init_warehouse(store: Store, feed_lines: DataFrame) -> DataFrame:
     with store.run() as run:
         loads = [partial(_first_load, run, feed_lines, feed) for feed in feeds.ALL_FEEDS]
         blanks = [partial(run.write, t, empty_frame(spark, t.columns)) for t in missing]
-        tallies = concurrently(spark, *loads, *blanks)[: len(loads)]
-        account = run.write(FEED_ACCOUNT, _account(reduce(DataFrame.union, tallies)))
-    for row in account.where("n_lines = 0").collect():
-        log.warning("the lookup file %s is missing or empty", row.feed)
-    return account
-
-
-def _first_load(run: Run, feed_lines: DataFrame, feed: Feed) -> DataFrame:
-    """Load a feed unless its table has rows. Returns a row for each line at each stage it reached."""
+        accounts = concurrently(spark, *loads, *blanks)[: len(loads)]
+        return run.write(FEED_ACCOUNT, literal_rows(spark, accounts))
+
+
+def _first_load(run: Run, feed_lines: DataFrame, feed: Feed) -> dict[str, object]:
+    """Load a feed unless its table has rows, and return its entry for `FEED_ACCOUNT`."""
+    lines = aggregate(
+        feed_lines.where(f"feed = {text(feed.name)}"),
+        [],
+        total="count(*)",
+        preamble=f"count_if({feeds.is_preamble(feed)})",
+    ).first()
+    if not lines.total:
+        log.warning("the lookup file %s is missing or empty", feed.name)
     accepted = feeds.accepted_lines(feed_lines, feed)
     stored = run.store.read(feed.table)
     if not run.store.versions(feed.name) or stored.isEmpty():
         stored = run.write(feed.table, feeds.resolve_duplicates(accepted, feed))
-    lines = feed_lines.where(f"feed = {text(feed.name)}")
-    stages = (
-        (lines, f"if({feeds.is_preamble(feed)}, 'preamble', 'data')"),
-        (accepted, "'accepted'"),
-        (stored, "'loaded'"),
-    )
-    tallies = (rows.selectExpr(f"{text(feed.name)} AS feed", f"{s} AS stage") for rows, s in stages)
-    return reduce(DataFrame.union, tallies)
-
-
-def _account(tallies: DataFrame) -> DataFrame:
-    names = ({"feed": text(feed.name)} for feed in feeds.ALL_FEEDS)
-    counts = {
-        f"n_{stage}": f"count_if(stage = '{stage}')"
-        for stage in ("preamble", "data", "accepted", "loaded")
+    n_accepted, n_loaded = accepted.count(), stored.count()
+    return {
+        "feed": text(feed.name),
+        "n_lines": lines.total,
+        "n_preamble": lines.preamble,
+        "n_rejected": lines.total - lines.preamble - n_accepted,
+        "n_duplicates": n_accepted - n_loaded,
+        "n_loaded": n_loaded,
     }
-    return derive(
-        aggregate(with_blank_rows(tallies, names), ["feed"], **counts),
-        n_lines="n_preamble + n_data",
-        n_rejected="n_data - n_accepted",
-        n_duplicates="n_accepted - n_loaded",
-    )
 
 
 def refresh_dimensions(store: Store, feed_lines: DataFrame, chosen: Sequence[Feed]) -> list[str]:

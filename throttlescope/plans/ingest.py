@@ -4,7 +4,7 @@ A delivery's tests, its rejects and its ledger entries are written by one run of
 appear together or not at all. Whatever the ledger lists is skipped from then on.
 """
 
-from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +22,6 @@ from throttlescope.sources.archives import parse_archives, pending_archives
 from throttlescope.sources.batches import parse_lines
 from throttlescope.sources.store import Run, Store
 
-# New tests are dealt into this many lanes, each of which hands out its own share of the ids.
-_ID_LANES = 2**16
-
 _IMPORT = "import-history"
 
 
@@ -51,27 +48,33 @@ def ingest_archives(
 
     A corrupt archive counts as finished. One without content stays pending, for the next download.
     """
-    pending = pending_archives(archives.where("content IS NOT NULL"), store.read(ARCHIVE_LEDGER))
-    with staged(parse_archives(pending, tool)) as parsed, store.run() as run:
-        rejects = quarantine.archive_rejects(parsed)
-        _add_delivery(run, parsed, ["archive_path", "member_no"], rejects, geography)
-        run.write(ARCHIVE_LEDGER, parsed.where("state IS NOT NULL"))
+    pending = pending_archives(archives, store.read(ARCHIVE_LEDGER))
+    with _staged_delivery(parse_archives(pending, tool)) as parsed, store.run() as run:
+        _add_delivery(run, parsed, quarantine.archive_rejects(parsed), geography)
+        run.write(ARCHIVE_LEDGER, parsed.where("state != 'missing'").hint("rebalance"))
 
 
 def append_batches(store: Store, batch_lines: DataFrame, geography: Geography) -> None:
     """Ingest the CSV batches whose `file_name` the ledger lacks."""
     pending = lookup_join(batch_lines, store.read(BATCH_LEDGER), "file_name", "left_anti")
     lines = parse_lines(pending).withColumn("line", F.expr("if(status = 'ok', NULL, line)"))
-    with staged(lines) as parsed, store.run() as run:
-        rejects = quarantine.line_rejects(parsed)
-        _add_delivery(run, parsed, ["file_name", "line_no"], rejects, geography)
+    with _staged_delivery(lines) as parsed, store.run() as run:
+        _add_delivery(run, parsed, quarantine.line_rejects(parsed), geography)
         run.write(BATCH_LEDGER, parsed.select("file_name").distinct())
 
 
-def _add_delivery(
-    run: Run, parsed: DataFrame, source: Sequence[str], rejects: DataFrame, geography: Geography
-) -> None:
-    tests = _with_fresh_ids(parsed.where("status = 'ok'"), source, _highest_id(run.store) or 0)
+def _staged_delivery(parsed: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Parse a delivery once, and give its rows a `serial` number from which ids are made.
+
+    Once written, the numbers are unique and survive any retry. Hashes would collide among billions
+    of tests, and a gapless count would need a shuffle.
+    """
+    return staged(derive(parsed, serial="monotonically_increasing_id()"))
+
+
+def _add_delivery(run: Run, parsed: DataFrame, rejects: DataFrame, geography: Geography) -> None:
+    first_id = (_highest_id(run.store) or 0) + 1
+    tests = derive(parsed.where("status = 'ok'"), test_id=f"serial + {first_id}")
     concurrently(
         run.store.spark,
         lambda: _write_history(run, tests, geography),
@@ -82,20 +85,9 @@ def _add_delivery(
 def _write_history(run: Run, tests: DataFrame, geography: Geography) -> None:
     """Grade and locate tests, and write them. An address keeps the country it was first given."""
     locations = update_locations(run.store, tests, geography.country_ranges)
-    located = lookup_join(grade_quality(tests), project(locations, "ip", "country_code"), "ip")
-    timed = attach_local_time(located, geography.time_zones)
-    run.write(HISTORY, with_nulls(timed, HISTORY.columns))
-
-
-def _with_fresh_ids(tests: DataFrame, source: Sequence[str], highest_id: int) -> DataFrame:
-    """Add ids above `highest_id` that depend only on the `source` columns, which identify a test.
-
-    Hashes would collide among billions of tests, and one running number would need a single task.
-    """
-    columns = ", ".join(source)
-    turn = f"bigint(row_number() OVER (PARTITION BY lane ORDER BY {columns}) - 1)"
-    dealt = derive(tests, lane=f"pmod(xxhash64({columns}), {_ID_LANES})")
-    return derive(dealt, test_id=f"{highest_id + 1} + lane + {turn} * {_ID_LANES}")
+    located = lookup_join(tests, project(locations, "ip", "country_code"), "ip")
+    finished = grade_quality(attach_local_time(located, geography.time_zones))
+    run.write(HISTORY, with_nulls(finished, HISTORY.columns))
 
 
 def _highest_id(store: Store) -> int | None:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from throttlescope.operators.frames import derive
 from throttlescope.operators.geo import relocate_country
+from throttlescope.operators.joins import without_known
 from throttlescope.operators.networks import new_addresses
 from throttlescope.plans.warehouse import IP_AS, IP_LOCATIONS
 from throttlescope.sources import whois
@@ -55,7 +56,7 @@ def merge_whois_replies(store: Store, whois_lines: DataFrame) -> DataFrame:
 
 def _insert_networks(store: Store, networks: DataFrame) -> None:
     with store.run() as run:
-        run.write(IP_AS, networks.join(store.read(IP_AS), "ip", "left_anti"))
+        run.write(IP_AS, without_known(networks, store.read(IP_AS), ["ip"]))
 
 
 def request_lookups(store: Store, addresses: DataFrame) -> None:

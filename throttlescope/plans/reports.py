@@ -67,9 +67,9 @@ def enriched_history(store: Store, history: DataFrame) -> DataFrame:
 def report_on_history(store: Store, period: str, as_of: datetime) -> DataFrame:
     """`build_report` for one period of the stored history."""
     history = filter_period(store.read(HISTORY), period, as_of)
-    tests = filter_quality(history)
-    located = lookup_join(rates.address_rates(tests), stored_locations(store), "ip")
-    by_isp = rates.shaping_by_isp(tests, store.read(IP_AS), *stored_isp_tables(store))
+    addresses = rates.address_rates(filter_quality(history))
+    located = lookup_join(addresses, stored_locations(store), "ip")
+    by_isp = rates.shaping_by_isp(history, store.read(IP_AS), *stored_isp_tables(store))
     enriched = enriched_history(store, history)
     name = REPORT if PERIODS[period] is None else f"{REPORT}_{period}"
     return build_report(store, enriched, rates.country_rates(located), by_isp, name)
@@ -78,8 +78,8 @@ def report_on_history(store: Store, period: str, as_of: datetime) -> DataFrame:
 def extended_report_on_history(store: Store) -> DataFrame:
     """`build_extended_report` for the whole stored history."""
     providers = address_isps(store.read(IP_AS), *stored_isp_tables(store))
-    tests = lookup_join(filter_quality(store.read(HISTORY)), providers, "ip", "left_semi")
-    return build_extended_report(store, tests)
+    tests = lookup_join(store.read(HISTORY), providers, "ip", "left_semi")
+    return build_extended_report(store, filter_quality(tests))
 
 
 def build_report(

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from throttlescope.operators import association, densities, enrich, sketches, summaries, timeline
 from throttlescope.operators.frames import project
+from throttlescope.operators.quality import plausible
 from throttlescope.queries.inputs import Inputs
 
 
 def report_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report test with its place, provider, either-direction verdict and burst midpoints."""
     inputs = Inputs(spark, data_dir)
-    tests = enrich.derive_measures(inputs.enriched(inputs.plausible_tests()))
+    tests = enrich.derive_measures(plausible(inputs.enriched(inputs["probe_tests"])))
     looked_up = ("local_date_test", "country_code", "isp_id", "isp_name")
     derived = ("upordownshaper", "meanupburstsize", "meandownburstsize")
     return project(tests, "test_id", "ip", "date_test", *looked_up, *derived)
@@ -39,7 +40,7 @@ def daily_shaping_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_shaping_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shares of shaped tests in each hour of the client's local day."""
     inputs = Inputs(spark, data_dir)
-    return timeline.hourly_shaping_rate(inputs.enriched(inputs.plausible_tests()))
+    return timeline.hourly_shaping_rate(plausible(inputs.enriched(inputs["probe_tests"])))
 
 
 def calendar_grid(spark: SparkSession, data_dir: str) -> DataFrame:

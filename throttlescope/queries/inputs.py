@@ -1,5 +1,6 @@
 """The starting points that the named queries share."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,18 +13,25 @@ from throttlescope.sources import feeds
 from throttlescope.sources.store import Store
 from throttlescope.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 # The run time from which the named queries count trailing periods, unless they are given another.
 DEFAULT_AS_OF = datetime(2015, 7, 20)
 
 
 def new_store(spark: SparkSession) -> Store:
     """An empty store in the cluster's shared folder, for one call of a query that writes."""
-    return Store(spark, new_folder(spark, "store"))
+    store = Store(spark, new_folder(spark, "store"))
+    log.info("writing to the store %s", store.root)
+    return store
 
 
 class Inputs(Tables):
     """A folder of input tables, with the frames that many queries derive from them."""
 
+    def graded_tests(self) -> DataFrame:
+        return quality.grade_quality(self["probe_tests"])
+
     def plausible_tests(self) -> DataFrame:
         """The tests that are neither doubtful nor absurd."""
         return quality.plausible(self["probe_tests"])
@@ -49,12 +57,17 @@ class Inputs(Tables):
         return geo.locate_city(self.with_country(rows), *map(self.edition, city_feeds))
 
     def report_tests(self) -> DataFrame:
-        """What the reports describe: the plausible tests that have a provider."""
-        return self.with_isp(self.plausible_tests())
+        """What the reports describe: the plausible tests that have a provider.
+
+        Spark filters before it joins all the same. In this order, the join's search for hot
+        addresses reads just one column.
+        """
+        return quality.plausible(self.with_isp(self["probe_tests"]))
 
     def located_report_tests(self) -> DataFrame:
         """`report_tests` with their country, which is looked up once per address."""
-        return lookup_join(self.plausible_tests(), self.with_country(self.address_isps()), "ip")
+        addresses = self.with_country(self.address_isps())
+        return quality.plausible(lookup_join(self["probe_tests"], addresses, "ip"))
 
     def enriched(self, tests: DataFrame) -> DataFrame:
         """Those of the tests that have a provider, with that, their country and local time."""

@@ -18,7 +18,7 @@ def publish_country_results(
 ) -> DataFrame:
     """Store and export the rates per country for every period and quality tier."""
     inputs = Inputs(spark, data_dir)
-    sums = grid.partial_sums(grade_quality(inputs["probe_tests"]), as_of)
+    sums = grid.partial_sums(inputs.graded_tests(), as_of)
     countries = grid.country_grid(inputs.with_country(sums))
     with new_store(spark).run() as run:
         return publish.write_results(run, publish.BY_COUNTRY, countries)
@@ -31,7 +31,9 @@ def publish_isp_results(
     return _publish_isp_grid(Inputs(spark, data_dir), new_store(spark), as_of)
 
 
-def read_published(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def read_published(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """The provider results as the public gets them: from the exported files, to three decimals."""
     store = new_store(spark)
     _publish_isp_grid(Inputs(spark, data_dir), store, as_of)
@@ -40,7 +42,7 @@ def read_published(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT
 
 def export_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the whole history as 17-field CSV, and return each test's line."""
-    tests = spread(Inputs(spark, data_dir)["probe_tests"])
+    tests = Inputs(spark, data_dir)["probe_tests"]
     with new_store(spark).run() as run:
         publish.export_clean_csv(run, tests)
     return project(tests, "test_id", line=batches.csv_line())
@@ -74,17 +76,15 @@ def build_extended_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish_isp_grid(inputs: Inputs, store: Store, as_of: datetime) -> DataFrame:
-    graded = grade_quality(inputs["probe_tests"])
-    sums = grid.partial_sums_by_network(graded, inputs["ip_as"], as_of)
+    sums = grid.partial_sums_by_network(inputs.graded_tests(), inputs["ip_as"], as_of)
     with store.run() as run:
         return publish.write_results(run, publish.BY_ISP, grid.isp_grid(sums, *inputs.isp_tables()))
 
 
 def _report_on(inputs: Inputs, tests: DataFrame) -> DataFrame:
-    counted = plausible(tests)
     return reports.build_report(
         new_store(inputs.spark),
         inputs.enriched(grade_quality(spread(tests))),
-        rates.country_rates(inputs.with_country(rates.address_rates(counted))),
-        rates.shaping_by_isp(counted, inputs["ip_as"], *inputs.isp_tables()),
+        rates.country_rates(inputs.with_country(rates.address_rates(plausible(tests)))),
+        rates.shaping_by_isp(grade_quality(tests), inputs["ip_as"], *inputs.isp_tables()),
     )

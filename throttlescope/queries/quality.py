@@ -11,14 +11,13 @@ from throttlescope.sources.store import Table
 
 def grade_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each test is absurd (2), doubtful (1) or neither (null)."""
-    graded = quality.grade_quality(Inputs(spark, data_dir)["probe_tests"])
-    return project(graded, "test_id", "data_quality")
+    return project(Inputs(spark, data_dir).graded_tests(), "test_id", "data_quality")
 
 
 def mark_repeat_testers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grades, with plausible tests counted as good (0) if their address has three tests."""
-    graded = quality.grade_quality(Inputs(spark, data_dir)["probe_tests"])
-    return project(quality.mark_repeat_testers(graded), "test_id", "ip", "ip_tests", "data_quality")
+    marked = quality.mark_repeat_testers(Inputs(spark, data_dir).graded_tests())
+    return project(marked, "test_id", "ip", "ip_tests", "data_quality")
 
 
 def drop_duplicate_tests(spark: SparkSession, data_dir: str) -> DataFrame:

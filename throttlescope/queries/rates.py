@@ -26,13 +26,13 @@ def shaping_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def shaping_by_isp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of shaped connections of each provider in each registry country."""
     inputs = Inputs(spark, data_dir)
-    return rates.shaping_by_isp(inputs.plausible_tests(), inputs["ip_as"], *inputs.isp_tables())
+    return rates.shaping_by_isp(inputs.graded_tests(), inputs["ip_as"], *inputs.isp_tables())
 
 
 def shaping_by_isp_worldwide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of shaped connections of each provider over all its countries together."""
     inputs = Inputs(spark, data_dir)
-    addresses = rates.allocated_address_rates(inputs.plausible_tests(), inputs["ip_as"])
+    addresses = rates.allocated_address_rates(inputs.graded_tests(), inputs["ip_as"])
     providers = networks.attach_isp(addresses, *inputs.isp_tables())
     return rates.average_addresses(providers, ["isp_id", "isp_name"])
 
@@ -40,7 +40,7 @@ def shaping_by_isp_worldwide(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_tester_country_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country rates in the strictest tier: addresses that tested at least three times."""
     inputs = Inputs(spark, data_dir)
-    graded = quality.mark_repeat_testers(quality.grade_quality(inputs["probe_tests"]))
+    graded = quality.mark_repeat_testers(inputs.graded_tests())
     addresses = rates.address_rates(quality.filter_quality(graded, tier="0"))
     return rates.country_rates(inputs.with_country(addresses))
 
@@ -53,7 +53,7 @@ def shaper_settings_by_isp(spark: SparkSession, data_dir: str) -> DataFrame:
 def shaping_trend_by_isp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's share of shaped connections per year, beside that of the year before."""
     inputs = Inputs(spark, data_dir)
-    return rates.yearly_isp_trend(inputs.plausible_tests(), inputs["ip_as"], *inputs.isp_tables())
+    return rates.yearly_isp_trend(inputs.graded_tests(), inputs["ip_as"], *inputs.isp_tables())
 
 
 def country_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +75,6 @@ def corrected_country_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def isp_remap_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider results under the network map in use and under the downloaded one."""
     inputs = Inputs(spark, data_dir)
-    addresses = rates.allocated_address_rates(inputs.plausible_tests(), inputs["ip_as"])
+    addresses = rates.allocated_address_rates(inputs.graded_tests(), inputs["ip_as"])
     downloaded = inputs.edition(feeds.ASN_MAP), inputs.edition(feeds.ISP_NAMES)
     return editions.remap_impact(addresses, inputs.isp_tables(), downloaded)

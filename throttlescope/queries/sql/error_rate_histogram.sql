@@ -1,6 +1,7 @@
 -- uses: ip_error_rates
 WITH bins AS (
-    SELECT flag, unnest(range(1, 11))::INT AS bin FROM (VALUES ('up'), ('down'), ('either')) AS f(flag)
+    SELECT flag, unnest(range(1, 11))::INT AS bin
+    FROM (VALUES ('up'), ('down'), ('either')) AS f(flag)
 )
 SELECT flag, bin, (bin - 1) / 20 AS bin_low, bin / 20 AS bin_high,
        count(error_rate) FILTER (

@@ -18,4 +18,5 @@ SELECT coalesce(a.isp_id, b.isp_id) AS isp_id,
        coalesce(a.number_tests, 0) AS old_tests, coalesce(b.tests, 0) AS new_tests,
        a.up_or_down_shape_rate AS old_rate, b.rate AS new_rate
 FROM shaping_by_isp AS a
-FULL JOIN remapped AS b ON a.isp_id = b.isp_id AND a.country_code IS NOT DISTINCT FROM b.country_code
+FULL JOIN remapped AS b
+    ON a.isp_id = b.isp_id AND a.country_code IS NOT DISTINCT FROM b.country_code

@@ -60,11 +60,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a large result once, as Parquet in the shared folder.
+    """Compute a result once, as Parquet in the shared folder, for as long as the application runs.
 
     Unlike a checkpoint, the copy lets each reader prune columns, and its size is known.
     """
-    return _written_to(new_folder(frame.sparkSession, "table"), frame)
+    path = new_folder(frame.sparkSession, "table")
+    copy = _written_to(path, frame)
+    Folder(frame.sparkSession, path).remove_at_exit()
+    return copy
 
 
 @contextmanager

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from throttlescope.operators.frames import aggregate, project, spread
-from throttlescope.operators.joins import lookup_join
+from throttlescope.operators.joins import dimension_join, fits_broadcast, lookup_join, without_known
 from throttlescope.operators.logs import DEFAULT_TOOL, parse_logs
 from throttlescope.sources import tarballs
 from throttlescope.sources.folders import Folder
@@ -19,8 +19,15 @@ _ARCHIVE_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{tgz,tar.g
 
 
 def pending_archives(archives: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The archives whose path is not in the ledger of finished ones."""
-    return lookup_join(archives, ledger, "archive_path", "left_anti")
+    """The archives whose path is not in the ledger of finished ones.
+
+    A ledger too long to broadcast is compared with the paths alone. The few that are left then
+    pick their archives, so that the contents are not shuffled.
+    """
+    if fits_broadcast(ledger):
+        return lookup_join(archives, ledger, "archive_path", "left_anti")
+    paths = without_known(archives.select("archive_path"), ledger, ["archive_path"])
+    return dimension_join(archives, materialize(paths), "archive_path", "left_semi")
 
 
 def unpack_archives(archives: DataFrame) -> DataFrame:

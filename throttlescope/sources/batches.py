@@ -116,6 +116,8 @@ def write_clean_csv(tests: DataFrame, path: str) -> None:
     first_of_task = "monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33)"
     header = f"if({first_of_task}, {text(HEADER)} || chr(10), '')"
     lines = project(tests, line=f"{header} || {csv_line()}")
+    if tests.isEmpty():
+        lines = tests.sparkSession.sql(f"SELECT {text(HEADER)}")
     lines.write.option("maxRecordsPerFile", 0).text(path)
 
 

@@ -95,11 +95,11 @@ def feeds_in_folder(spark: SparkSession, folder: str) -> list[Feed]:
 
 def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
     """`feed`, `line_no` and `line` for the lookup files in a folder."""
-    feed_lines = empty_frame(spark, schemas.FEED_LINES)
-    for feed in feeds_in_folder(spark, folder):
-        lines = read_lines(spark, f"{folder}/{feed.name}.csv")
-        feed_lines = feed_lines.unionByName(project(lines, "line_no", "line", feed=text(feed.name)))
-    return feed_lines
+    paths = [f"{folder}/{feed.name}.csv" for feed in feeds_in_folder(spark, folder)]
+    if not paths:
+        return empty_frame(spark, schemas.FEED_LINES)
+    feed = "substring_index(file_name, '.', 1) AS feed"
+    return project(read_lines(spark, *paths), feed, "line_no", "line")
 
 
 def load_feed(feed_lines: DataFrame, feed: Feed) -> DataFrame:

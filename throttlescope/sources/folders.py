@@ -33,5 +33,9 @@ class Folder:
         """Delete the folder. Only for scratch folders that the caller has just made."""
         self._files.delete(self._path, True)
 
+    def remove_at_exit(self) -> None:
+        """Like `remove`, but only when the application ends."""
+        self._files.deleteOnExit(self._path)
+
     def _java(self, class_name: str):
         return getattr(self._jvm, class_name)

@@ -2,26 +2,35 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from throttlescope.operators.frames import aggregate, derive, project
+from throttlescope.operators.frames import aggregate, project
+from throttlescope.operators.joins import lookup_join
+from throttlescope.runtime import materialize
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """`file_name`, `line_no` (from 1) and `line` for a file, or for the files of one folder.
+def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """`file_name`, `line_no` (from 1) and `line` for files, or for the files of a folder.
 
     Only line feeds end lines. A large file is read in splits, each of which numbers its own lines
     and continues from the line counts of the splits before it.
     """
-    files = spark.read.text(path, lineSep="\n")
-    split = {"file_name": "_metadata.file_name", "split_start": "_metadata.file_block_start"}
-    offsets = derive(
-        aggregate(project(files, **split), split, n="count(*)"),
-        lines_before="sum(n) OVER (PARTITION BY file_name ORDER BY split_start) - n",
+    # The files are read once, since Spark may split them differently the next time.
+    lines = materialize(
+        project(
+            spark.read.text(list(paths), lineSep="\n"),
+            piece="struct(_metadata.file_name AS file, _metadata.file_block_start AS start)",
+            read_order="monotonically_increasing_id()",
+            line="value",
+        )
+    )
+    lines_before = "sum(n) OVER (PARTITION BY piece.file ORDER BY piece.start) - n"
+    shifts = project(
+        aggregate(lines, ["piece"], n="count(*)", first_read="min(read_order)"),
+        "piece",
+        shift=f"{lines_before} + 1 - first_read",
     )
-    lines = project(files, **split, line="value", read_order="monotonically_increasing_id()")
     return project(
-        lines.join(offsets, list(split)),
-        "file_name",
-        line_no="""lines_before
-            + row_number() OVER (PARTITION BY file_name, split_start ORDER BY read_order)""",
+        lookup_join(lines, materialize(shifts), "piece"),
+        file_name="piece.file",
+        line_no="read_order + shift",
         line="line",
     )

@@ -110,7 +110,8 @@ def track_daily_shaping(
 
 def _add_daily_counts(run: Run, tests: DataFrame) -> None:
     dated = derive(grade_quality(tests), test_date="date(date_test)")
-    days = run.store.read(DAILY_COUNTS).unionByName(aggregate(dated, ["test_date"], **_DAILY_COUNTS))
+    added = aggregate(dated, ["test_date"], **_DAILY_COUNTS)
+    days = run.store.read(DAILY_COUNTS).unionByName(added)
     totals = {name: f"sum({name})" for name in _DAILY_COUNTS}
     run.write(DAILY_COUNTS, aggregate(days, ["test_date"], **totals))
 
