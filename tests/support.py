@@ -8,6 +8,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
+from operator import itemgetter
 from pathlib import Path
 from unittest import mock
 
@@ -158,17 +159,21 @@ def assert_same_rows(actual: Iterable[Mapping], expected: Iterable[Mapping], rel
     """Both hold the same rows in any order. Floats may differ by rounding."""
     actual, expected = list(actual), list(expected)
     assert len(actual) == len(expected)
-    floats = {k for row in actual + expected for k, v in row.items() if isinstance(v, float)}
+    if not expected:
+        return
+    assert actual[0].keys() == expected[0].keys()
+    floats = [name for name in expected[0] if any(isinstance(r[name], float) for r in expected)]
+    exact = [name for name in expected[0] if name not in floats]
 
-    def order(row: Mapping) -> list:
-        return _nulls_first(row[name] for name in sorted(row) if name not in floats)
+    def ordered(rows: list[Mapping]) -> list[tuple]:
+        keys = (_nulls_first(row[name] for name in exact) for row in rows)
+        return sorted(zip(keys, rows, strict=True), key=itemgetter(0))
 
     def close(a, b) -> bool:
         return a == b or None not in (a, b) and math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
 
-    for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order), strict=True):
-        assert got.keys() == wanted.keys()
-        same = order(got) == order(wanted) and all(close(got[k], wanted[k]) for k in floats)
+    for (key, got), (wanted_key, wanted) in zip(ordered(actual), ordered(expected), strict=True):
+        same = key == wanted_key and all(close(got[name], wanted[name]) for name in floats)
         assert same, f"\n     got {got}\nexpected {wanted}"
 
 
@@ -210,23 +215,26 @@ def stopped_after_writing(table_name: str) -> Iterator[None]:
 
 
 class QueryResults:
-    """The named queries over one folder of tables, each run once, and DuckDB over the same."""
+    """The named queries over one folder of tables and their plain SQL, each run only once."""
 
     def __init__(self, spark: SparkSession, folder: Path):
         self.spark, self.folder = spark, folder
         self._results: dict[str, Future] = {}
+        self._expected: dict[str, list[dict]] = {}
 
     def prepare(self, names: Iterable[str]) -> None:
-        """Run queries side by side. A failure surfaces when its result is asked for."""
+        """Run queries and their SQL side by side. A failure surfaces when its result is used."""
         queries = catalog.named_queries()
 
         def run(name: str) -> pa.Table:
             return queries[name](self.spark, str(self.folder)).toArrow()
 
-        with ThreadPoolExecutor(6) as pool:
+        with ThreadPoolExecutor(8) as pool:
             for name in names:
                 if name not in self._results:
                     self._results[name] = pool.submit(run, name)
+                    if catalog.has_plain_sql(name):
+                        pool.submit(self.plain, name)
 
     def table(self, name: str) -> pa.Table:
         self.prepare([name])
@@ -237,11 +245,11 @@ class QueryResults:
 
     def sql(self, statement: str, **replaced: Iterable[Mapping]) -> list[dict]:
         """Run SQL in DuckDB, with other rows in place of some of the input tables."""
-        with duckdb.connect() as database:
+        with duckdb.connect(config={"threads": 2}) as database:
             for name, columns in INPUT_TABLES.items():
                 if name in replaced:
                     database.register(name, arrow_table(columns, replaced[name]))
-                else:
+                elif name in statement:
                     database.sql(f"CREATE VIEW {name} AS FROM '{self.folder / name}.parquet'")
             result = database.sql(statement)
             names = result.columns
@@ -249,4 +257,8 @@ class QueryResults:
 
     def plain(self, name: str, **replaced: Iterable[Mapping]) -> list[dict]:
         """The rows of one of the library's plain SQL definitions."""
-        return self.sql(catalog.plain_sql(name), **replaced)
+        if replaced:
+            return self.sql(catalog.plain_sql(name), **replaced)
+        if name not in self._expected:
+            self._expected[name] = self.sql(catalog.plain_sql(name))
+        return self._expected[name]

@@ -82,7 +82,8 @@ def test_life_of_a_store(spark, sample, files, store):
         run("weekly", store.root, files / "archives", *replies, "--as-of", "2015-07-20")
         assert_same_rows(dicts(weekly.all_results(store)), sample["weekly_run"])
     unanswered = store.read(HISTORY).select("ip").subtract(store.read(IP_AS).select("ip"))
-    assert tuples(spark.read.text(store.current(lookups.LOOKUP_REQUESTS))) == tuples(unanswered)
+    requests = tuples(spark.read.text(store.current(lookups.LOOKUP_REQUESTS)))
+    assert requests == sorted((ip.replace("\n", " "),) for (ip,) in tuples(unanswered))
     assert len(list(Path(store.current(publish.BY_ISP.export)).glob("*/*/part-*"))) == 12
 
     size = store.read(HISTORY).count()

@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import complete_tests, dicts, frame, keyed, make_tests, tuples
 from throttlescope import schemas
-from throttlescope.operators import grid, league, rates
+from throttlescope.operators import grid, league, quality, rates
 from throttlescope.operators.frames import derive
 
 LINK = {"upcapacity": 1000, "downcapacity": 8000}
@@ -64,7 +64,8 @@ def test_only_the_strict_tiers_need_the_network_to_be_allocated(spark):
 def test_the_trend_does_not_bridge_a_silent_year(spark):
     shaped = {2010: True, 2011: False, 2013: True}
     rows = ({**UNSHAPED, "upshaper": v, "date_test": datetime(y, 6, 1)} for y, v in shaped.items())
-    trend = rates.yearly_isp_trend(make_tests(spark, rows), *one_provider(spark, date(2000, 1, 1)))
+    graded = quality.grade_quality(make_tests(spark, rows))
+    trend = rates.yearly_isp_trend(graded, *one_provider(spark, date(2000, 1, 1)))
     assert keyed(trend, "year", "previous_rate") == {2010: None, 2011: 1.0, 2013: None}
 
 

@@ -64,7 +64,7 @@ def test_staged_copy_lies_in_the_shared_folder_until_the_block_ends(spark):
     assert not list(shared.glob("staged-*"))
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = mock.Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None

@@ -119,7 +119,7 @@ def _level_effects(
     )
     from_means = f"{number(fit.variance)} * (1 / n + if(is_baseline, 0, 1 / {baseline.n}))"
     return project(
-        derive(levels, is_baseline=f"{factor} = {text(baseline[factor])}", **gaps),
+        derive(levels.withColumn("is_baseline", levels[factor] == baseline[factor]), **gaps),
         term=f"if(is_baseline, 'intercept', '{factor}=' || {factor})",
         estimate=f"{response}_gap - {explained}",
         std_error=f"sqrt({from_means} + {from_slopes})",

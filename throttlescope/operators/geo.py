@@ -7,10 +7,6 @@ from throttlescope.operators.frames import aggregate, derive, first_per_key, pro
 from throttlescope.operators.intervals import range_lookup
 from throttlescope.operators.joins import dimension_join
 
-# City blocks are narrower than country ranges, so they get smaller buckets.
-COUNTRY_BUCKET_BITS = 16
-CITY_BUCKET_BITS = 14
-
 _COUNTRY = ("country_code", "country_name")
 
 # Converting to a zone that the JVM does not know would fail the job. Its list has some zones that
@@ -23,14 +19,14 @@ _USABLE_ZONE = f"""
 
 def locate_country(rows: DataFrame, country_ranges: DataFrame) -> DataFrame:
     """Add `ip_num`, `country_code` and `country_name` for each row's `ip`; unmatched rows stay."""
-    return range_lookup(_numbered(rows), country_ranges, _COUNTRY, COUNTRY_BUCKET_BITS)
+    return range_lookup(_numbered(rows), country_ranges, _COUNTRY)
 
 
 def relocate_country(rows: DataFrame, country_ranges: DataFrame) -> DataFrame:
     """Look up rows that have country columns already, and overwrite these where a range matches."""
     ranges = derive(country_ranges, found="struct(country_code, country_name)")
     return project(
-        range_lookup(_numbered(rows), ranges, ["found"], COUNTRY_BUCKET_BITS),
+        range_lookup(_numbered(rows), ranges, ["found"]),
         *[name for name in rows.columns if name not in _COUNTRY],
         **{name: f"if(found IS NULL, {name}, found.{name})" for name in _COUNTRY},
     )
@@ -42,7 +38,7 @@ def _numbered(rows: DataFrame) -> DataFrame:
 
 def locate_city_block(located: DataFrame, city_blocks: DataFrame) -> DataFrame:
     """Add the `loc_id` of the block that holds each row's `ip_num`."""
-    return range_lookup(located, city_blocks, ["loc_id"], CITY_BUCKET_BITS)
+    return range_lookup(located, city_blocks, ["loc_id"])
 
 
 def attach_city(rows: DataFrame, city_locations: DataFrame) -> DataFrame:

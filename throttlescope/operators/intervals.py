@@ -1,9 +1,12 @@
 """Looking up address numbers in a table of ranges that may nest and overlap.
 
-A join on BETWEEN alone compares every address with every range. Here the address space is cut
-into equal buckets, and the ranges are first resolved into disjoint segments inside each bucket.
-The lookup is then a hash join on the bucket that matches at most one segment, so the looked-up
-rows need no second pass to choose among candidates.
+A join on BETWEEN alone compares every address with every range. Here it becomes a hash join on
+buckets of the address space, at two levels. The part of a range that consists of whole blocks of
+256 addresses is filed in buckets of 256 blocks, and its ragged ends in buckets of 256 addresses.
+
+Inside each bucket the ranges are resolved into disjoint segments, of which there can be at most
+256, however many ranges crowd into it. An address matches at most one segment per level, so the
+looked-up rows are never multiplied and need no shuffle to choose among candidates.
 """
 
 from collections.abc import Sequence
@@ -11,63 +14,88 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from throttlescope.functions.addresses import MAX_UINT32
+from throttlescope.functions.syntax import as_rows
 from throttlescope.operators.frames import derive, project
 from throttlescope.operators.joins import dimension_join
 
+_BLOCK = 256
+_BUCKET_SIZES = {"fine": _BLOCK, "coarse": _BLOCK**2}
+
 
-def range_lookup(
-    rows: DataFrame, ranges: DataFrame, payload: Sequence[str], bucket_bits: int
-) -> DataFrame:
+def range_lookup(rows: DataFrame, ranges: DataFrame, payload: Sequence[str]) -> DataFrame:
     """Add the `payload` columns of the range that holds each row's `ip_num`, or nulls.
 
     Ranges run from `begin_ip_num` to `end_ip_num`, both inclusive. Among several the narrowest
     wins, then the one that starts lowest.
     """
-    return dimension_join(
-        derive(rows, bucket=f"shiftright(ip_num, {bucket_bits})"),
-        disjoint_segments(ranges, payload, bucket_bits),
-        "bucket",
-        how="left",
-        residual="ip_num >= segment_first AND ip_num <= segment_last",
-    ).drop("bucket", "segment_first", "segment_last")
+    segments = disjoint_segments(ranges, payload)
+    matched = rows
+    for level, size in _BUCKET_SIZES.items():
+        details = {f"{level}_{name}": name for name in segments.columns if name != "bucket"}
+        matched = dimension_join(
+            derive(matched, bucket=_bucket(f"ip_num div {size}", size)),
+            project(segments, "bucket", **details),
+            "bucket",
+            how="left",
+            residual=f"ip_num >= {level}_first AND ip_num <= {level}_last",
+        ).drop("bucket")
+    fine_wins = "coarse_rank IS NULL OR fine_rank < coarse_rank"
+    chosen = {name: f"if({fine_wins}, fine_{name}, coarse_{name})" for name in payload}
+    return project(matched, *rows.columns, **chosen)
 
 
-def disjoint_segments(ranges: DataFrame, payload: Sequence[str], bucket_bits: int) -> DataFrame:
-    """Cut the ranges at every bound and bucket edge, and give each segment its winning range.
+def disjoint_segments(ranges: DataFrame, payload: Sequence[str]) -> DataFrame:
+    """Cut each bucket at the bounds of its ranges, and give each segment its winning range.
 
-    A bucket has at most 2^bucket_bits segments, however many ranges crowd into it, and the result
-    has at most two rows per range plus one per bucket.
+    The result has at most six rows per range, plus one for each of the 65,536 coarse buckets.
     """
-    pieces = _clip_to_buckets(ranges, payload, bucket_bits)
-    cuts = project(pieces, "bucket", segment_first="explode(array(piece_first, piece_last + 1))")
-    segments = derive(
-        cuts.repartition("bucket").distinct(),
-        segment_last="lead(segment_first) OVER (PARTITION BY bucket ORDER BY segment_first) - 1",
+    pieces = derive(
+        _file_in_buckets(ranges, payload),
+        cuts="""sort_array(array_union(
+            collect_set(piece_first) OVER (PARTITION BY bucket),
+            collect_set(piece_last + 1) OVER (PARTITION BY bucket)))""",
     )
+    opening, closing = "array_position(cuts, piece_first)", "array_position(cuts, piece_last + 1)"
     candidates = derive(
-        segments.join(pieces, "bucket").where("segment_first BETWEEN piece_first AND piece_last"),
-        choice="""row_number() OVER (
-            PARTITION BY bucket, segment_first
-            ORDER BY try_subtract(end_ip_num, begin_ip_num) NULLS LAST, begin_ip_num)""",
+        derive(pieces, segment=f"explode(sequence({opening}, {closing} - 1))"),
+        first="element_at(cuts, int(segment))",
+        last="element_at(cuts, int(segment) + 1) - 1",
+        choice="row_number() OVER (PARTITION BY bucket, segment ORDER BY rank)",
     )
-    winners = candidates.where("choice = 1")
-    return project(winners, "bucket", "segment_first", "segment_last", *payload)
+    return project(candidates.where("choice = 1"), "bucket", "first", "last", "rank", *payload)
 
 
-def _clip_to_buckets(ranges: DataFrame, payload: Sequence[str], bucket_bits: int) -> DataFrame:
-    """One row for each bucket that a range touches, with the part of the range inside it."""
-    size = 2**bucket_bits
-    usable = ranges.where(
-        f"begin_ip_num <= end_ip_num AND end_ip_num >= 0 AND begin_ip_num <= {MAX_UINT32}"
+def _file_in_buckets(ranges: DataFrame, payload: Sequence[str]) -> DataFrame:
+    """One piece of each range for each bucket it is filed in. The lowest `rank` wins an overlap."""
+    usable = derive(
+        ranges.where("begin_ip_num <= end_ip_num"),
+        width=f"coalesce(try_subtract(end_ip_num, begin_ip_num), {2**63 - 1})",
+        rank="struct(width, begin_ip_num)",
+        low=f"least(greatest(begin_ip_num, 0), {MAX_UINT32 + 1})",
+        high=f"least(greatest(end_ip_num, -1), {MAX_UINT32})",
+        blocks_from=f"low + pmod(-low, {_BLOCK})",
+        blocks_until=f"high + 1 - pmod(high + 1, {_BLOCK})",
+        tail_from="greatest(blocks_from, blocks_until)",
+    )
+    fine, coarse = _BUCKET_SIZES.values()
+    head_blocks_and_tail = as_rows(
+        [
+            {"size": fine, "part_first": "low", "part_last": "least(high, blocks_from - 1)"},
+            {"size": coarse, "part_first": "blocks_from", "part_last": "blocks_until - 1"},
+            {"size": fine, "part_first": "tail_from", "part_last": "high"},
+        ]
     )
-    first_bucket = f"greatest(begin_ip_num, 0) div {size}"
-    last_bucket = f"least(end_ip_num, {MAX_UINT32}) div {size}"
+    parts = project(usable, "rank", *payload, head_blocks_and_tail).where("part_first <= part_last")
     return project(
-        derive(usable, bucket=f"explode(sequence({first_bucket}, {last_bucket}))"),
-        "bucket",
-        "begin_ip_num",
-        "end_ip_num",
+        derive(parts, number="explode(sequence(part_first div size, part_last div size))"),
+        "rank",
         *payload,
-        piece_first=f"greatest(begin_ip_num, bucket * {size})",
-        piece_last=f"least(end_ip_num, (bucket + 1) * {size} - 1)",
+        bucket=_bucket("number", "size"),
+        piece_first="greatest(part_first, number * size)",
+        piece_last="least(part_last, (number + 1) * size - 1)",
     )
+
+
+def _bucket(number: str, size: int | str) -> str:
+    """A key that keeps the buckets of the two levels apart."""
+    return f"2 * ({number}) + int({size} = {_BLOCK})"

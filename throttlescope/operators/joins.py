@@ -5,7 +5,7 @@ A side is broadcast only after its size has been checked, and each join has anot
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from throttlescope.operators.frames import aggregate, input_bytes, project
@@ -14,12 +14,13 @@ from throttlescope.runtime import materialize
 # Lookup tables that do not grow with the tests are broadcast up to this stored size at least.
 DIMENSION_BROADCAST_BYTES = 32 * 2**20
 
-# The columns that tell apart the rows of one key: those of tests, of addresses and of lines.
+# What identifies a test, an address and a line.
 _ROW_IDENTITY = ("test_id", "ip", "line_no")
 
 _HOT_KEY_SAMPLE = 0.01
 _MAX_HOT_KEYS = 1000
 _SALTS_PER_PARTITION = 8
+_DIMENSION_SALTS = 16
 
 
 def fits_broadcast(frame: DataFrame, allowance: int = 0) -> bool:
@@ -40,15 +41,29 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     shuffle in which the busiest keys are salted, so that no task receives a whole hot key.
     `how` is "inner", "left", "left_semi" or "left_anti".
     """
-    return _join(rows, lookup, key, how, "true", fits_broadcast(lookup))
+    if fits_broadcast(lookup):
+        return _join(rows, F.broadcast(lookup), key, how)
+    if not _identity(rows, key):
+        return _join(rows, lookup, key, how)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    busiest = _busiest_keys(rows, key, min(partitions, _MAX_HOT_KEYS))
+    is_hot = F.col(key).isNull() | F.col(key).isin(busiest)
+    salts = F.when(is_hot, _SALTS_PER_PARTITION * partitions).otherwise(1)
+    return _salted_join(rows, lookup, key, how, salts)
 
 
 def dimension_join(
     rows: DataFrame, dimension: DataFrame, key: str, how: str = "inner", residual: str = "true"
 ) -> DataFrame:
-    """`lookup_join` for a table that does not grow with the data, with a further condition."""
-    small = fits_broadcast(dimension, DIMENSION_BROADCAST_BYTES)
-    return _join(rows, dimension, key, how, residual, small)
+    """Join `rows` on `key` and a `residual` condition to a table that does not grow with the data.
+
+    If it is too large to broadcast, it is still cheap to copy a few times, so every key is salted.
+    """
+    if fits_broadcast(dimension, DIMENSION_BROADCAST_BYTES):
+        return _join(rows, F.broadcast(dimension), key, how, residual)
+    if not _identity(rows, key):
+        return _join(rows, dimension, key, how, residual)
+    return _salted_join(rows, dimension, key, how, F.lit(_DIMENSION_SALTS), residual)
 
 
 def without_known(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -70,35 +85,27 @@ def keep_frequent(rows: DataFrame, key: str, min_rows: int) -> DataFrame:
 
 
 def _join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str, residual: str, broadcast: bool
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, residual: str = "true"
 ) -> DataFrame:
-    lookup = lookup.withColumnRenamed(key, "_key")
-    condition = f"{key} = _key AND ({residual})"
-    if broadcast:
-        lookup = F.broadcast(lookup)
-    elif identity := [name for name in _ROW_IDENTITY if name in rows.columns and name != key]:
-        rows, lookup = _salt_hot_keys(rows, lookup, key, identity[0])
-        condition += " AND _salt = _copy"
-    return rows.join(lookup, F.expr(condition), how).drop("_key", "_salt", "_copy")
+    condition = F.expr(f"{key} = _key AND ({residual})")
+    return rows.join(lookup.withColumnRenamed(key, "_key"), condition, how).drop("_key")
 
 
-def _salt_hot_keys(
-    rows: DataFrame, lookup: DataFrame, key: str, identity: str
-) -> tuple[DataFrame, DataFrame]:
-    """Deal the rows of hot keys over many salts, and copy their lookup rows to each salt.
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, salts: Column, residual: str = "true"
+) -> DataFrame:
+    """Deal the rows of each key over its number of `salts`, with a copy of the lookup for each.
 
     The salt is a hash of the row's identity, so a retried task deals its rows the same way.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = _SALTS_PER_PARTITION * partitions
-    hot = _busiest_keys(rows, key, min(partitions, _MAX_HOT_KEYS))
-    is_hot = F.col(key).isNull() | F.col(key).isin(hot)
-    salt = F.when(is_hot, F.expr(f"pmod(xxhash64({identity}), {salts})")).otherwise(0)
-    last_copy = F.when(F.col("_key").isin(hot), salts - 1).otherwise(0)
-    return (
-        rows.withColumn("_salt", salt),
-        lookup.withColumn("_copy", F.explode(F.sequence(F.lit(0), last_copy))),
-    )
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(_identity(rows, key)), salts))
+    copies = lookup.withColumn("_copy", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _join(salted, copies, key, how, f"_salt = _copy AND ({residual})").drop("_salt", "_copy")
+
+
+def _identity(rows: DataFrame, key: str) -> str | None:
+    """The column that tells the rows of one key apart. Without one, a key has few rows at most."""
+    return next((name for name in _ROW_IDENTITY if name in rows.columns and name != key), None)
 
 
 def _busiest_keys(rows: DataFrame, key: str, count: int) -> list:

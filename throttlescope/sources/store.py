@@ -87,7 +87,10 @@ class Store:
         return rows.selectExpr(*table.columns)
 
     def rewrite(self, table: Table, rows: DataFrame) -> None:
-        """Make `rows` the whole content of a cumulative table, in place of all earlier runs."""
+        """Make `rows` the whole content of a cumulative table, in place of all earlier runs.
+
+        No other job may add to the table meanwhile.
+        """
         with self.run(f"rewrite-{table.name}") as run:
             run.write(table, rows)
 

@@ -33,5 +33,8 @@ def parse_whois(lines: DataFrame) -> DataFrame:
 
 
 def write_requests(addresses: DataFrame, path: str) -> None:
-    """Write the addresses to ask the registry about, one per line."""
-    addresses.select("ip").write.text(path)
+    """Write the addresses to ask the registry about, one per line.
+
+    A line break inside a malformed address becomes a space, or it would start a request of its own.
+    """
+    project(addresses, line=r"translate(ip, '\r\n', '  ')").write.text(path)
