@@ -18,9 +18,6 @@ SINGLE_PASS = [
     "shaping_by_isp",
     "isp_remap_impact",
     "dataset_summary",
-    "measure_summary",
-    "deciles",
-    "boxplot_stats",
     "capacity_ecdf",
     "kernel_density",
     "confusion_matrix",
@@ -75,6 +72,11 @@ def test_generated_methods_are_small_enough_to_be_compiled(plan_of, name):
     assert max(map(int, sizes)) < 8000
 
 
+@pytest.mark.parametrize("name", ["measure_summary", "boxplot_stats", "capacity_by_country"])
+def test_later_passes_do_not_go_back_to_the_history(plan_of, name):
+    assert not re.search("probe_tests|Cartesian|NestedLoop|Python|Arrow|Pandas", plan_of(name))
+
+
 def test_scans_read_only_the_columns_they_need(plan_of):
     assert "ReadSchema: struct<ip:string>" in plan_of("locate_country")
     assert "log_text" not in plan_of("extract_identity")

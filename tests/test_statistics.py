@@ -11,7 +11,14 @@ import pytest
 from tests import textbook
 from tests.support import dicts, frame, keyed, make_tests, tuples
 from throttlescope.functions import distributions
-from throttlescope.operators import association, densities, ranks, reliability, summaries, timeline
+from throttlescope.operators import (
+    association,
+    densities,
+    quantiles,
+    reliability,
+    summaries,
+    timeline,
+)
 from throttlescope.operators.frames import aggregate, project
 
 
@@ -43,21 +50,31 @@ def test_reliability_of_five_testers(spark):
     assert list(bins.values()) == [1, 1, 0, 1, 0, 0, 0, 0, 0, 1]
 
 
-def test_quantiles_across_many_bands_with_a_dominant_value(spark):
+def test_quantiles_of_sparse_crowded_and_tiny_groups(spark):
     chance = random.Random(1)
-    values = [chance.randrange(-(10**7), 10**7) for _ in range(667)] + [12345] * 333
-    table = frame(spark, {"g": "int", "value": "bigint"}, [(None, v) for v in [*values, None]])
-    expressions = {f"q{k}": ranks.quantile(k, 7) for k in range(8)}
-    ranked = ranks.rank_values(table, ["g"])
-    (found,) = tuples(aggregate(ranked, [], **expressions, trimmed=ranks.trimmed_mean(20)))
-    expected = [*np.quantile(values, np.arange(8) / 7), np.mean(sorted(values)[200:800])]
-    assert found == pytest.approx(expected, rel=1e-12)
+    groups = {
+        None: [chance.randrange(-(10**7), 10**7) for _ in range(667)] + [12345] * 333,
+        "crowded": [chance.randrange(10**6, 10**6 + 10**5) / 100 for _ in range(4003)],
+        "one": [5.5],
+        "two": [-1, 2**31],
+    }
+    rows = [(name, float(value)) for name in groups for value in groups[name]] + [("one", None)]
+    statistics = {f"q{k}": quantiles.quantile(k, 7) for k in range(8)}
+    statistics |= {"trimmed": quantiles.trimmed_mean(20), "mean": quantiles.MEAN}
+    table = frame(spark, {"g": "string", "value": "double"}, rows)
+    found = {g: rest for g, *rest in tuples(quantiles.order_statistics(table, ["g"], statistics))}
+    for name, values in groups.items():
+        cut = len(values) // 5
+        means = np.mean(sorted(values)[cut : len(values) - cut]), np.mean(values)
+        expected = [*np.quantile(values, np.arange(8) / 7), *means]
+        assert found[name] == pytest.approx(expected, rel=1e-12)
 
 
 def test_quantiles_stay_exact_among_trillions_of_values(spark):
-    rows = [(0, 100, 3 * 10**12), (0, 10**6, 7 * 10**12)]
-    counts = frame(spark, {"g": "int", "value": "bigint", "n": "bigint"}, rows)
-    found = aggregate(ranks.running_totals(counts, ["g"]), [], q=ranks.quantile(3, 10))
+    unit = 10**12
+    columns = {"value": "double", "n": "bigint", "n_upto": "bigint", "n_total": "bigint"}
+    runs = [(100.0, 3 * unit, 3 * unit, 10 * unit), (1e6, 7 * unit, 10 * unit, 10 * unit)]
+    found = aggregate(frame(spark, columns, runs), [], q=quantiles.quantile(3, 10).expression)
     assert tuples(found) == [(0.3 * 100 + 0.7 * 10**6,)]
 
 

@@ -31,3 +31,13 @@ def hundredths(measure: str) -> str:
 def share_true(flag: str) -> str:
     """Aggregate: the share of true among the known values of a flag."""
     return f"avg(double({flag}))"
+
+
+# What the summaries describe.
+CAPACITIES = {"up": capacity("up"), "down": capacity("down")}
+MEASURES = {
+    "up_capacity": capacity("up"),
+    "down_capacity": capacity("down"),
+    "up_burst": burst_midpoint("up"),
+    "down_burst": burst_midpoint("down"),
+}

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from throttlescope.functions.syntax import number, total_of
 from throttlescope.operators.frames import aggregate, derive, empty_frame, project
 from throttlescope.runtime import checkpoint, concurrently, materialize
+from throttlescope.schemas import CAPACITY_FIELDS, VERDICT_FIELDS
 
 CLUSTERED = {
     "test_id": "bigint",
@@ -21,10 +22,8 @@ CLUSTERED = {
     "cluster": "int",
 }
 
-_VERDICTS = ("upshaper", "downshaper")
-_CAPACITIES = ("upcapacity", "downcapacity")
-_SCORES = tuple(f"z_{name}" for name in _CAPACITIES)
-_COORDINATES = (*_VERDICTS, *_SCORES)
+_SCORES = tuple(f"z_{name}" for name in CAPACITY_FIELDS)
+_COORDINATES = (*VERDICT_FIELDS, *_SCORES)
 
 # The side of a cell, in standard deviations.
 _CELL_SIDE = 0.1
@@ -56,7 +55,7 @@ def _standardized(tests: DataFrame) -> DataFrame:
     """Add each capacity's z-score, which is 0 if the capacity does not vary."""
     summaries = {
         name: f"struct(avg({name}), if(min({name}) < max({name}), stddev_samp({name}), NULL))"
-        for name in _CAPACITIES
+        for name in CAPACITY_FIELDS
     }
     scores = {}
     for name, (mean, sd) in aggregate(tests, [], **summaries).first().asDict().items():
@@ -69,7 +68,7 @@ def _cells(points: DataFrame, positions: list[str]) -> DataFrame:
     placed = derive(points, cell_x=positions[0], cell_y=positions[1])
     cells = aggregate(
         placed,
-        [*_VERDICTS, "cell_x", "cell_y"],
+        [*VERDICT_FIELDS, "cell_x", "cell_y"],
         weight="count(*)",
         scatter=f"count(*) * {total_of(f'var_pop({score})' for score in _SCORES)}",
         **{score: f"avg({score})" for score in _SCORES},

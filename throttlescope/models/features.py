@@ -7,16 +7,17 @@ from throttlescope.functions.syntax import as_rows, text
 from throttlescope.operators.enrich import derive_measures
 from throttlescope.operators.frames import aggregate, derive, project
 from throttlescope.operators.joins import keep_frequent
+from throttlescope.schemas import CAPACITY_FIELDS, VERDICT_FIELDS
 
 # A provider is large if it has more tests than this.
 LARGE_ISP_TESTS = 1000
 
 ADDRESS_MEANS = {
     f"mean_{column}": f"avg(double({column}))"
-    for column in ("upcapacity", "downcapacity", "client_version", "sleeptime")
+    for column in (*CAPACITY_FIELDS, "client_version", "sleeptime")
 }
 
-TEST_FEATURES = ("upshaper", "downshaper", "upcapacity", "downcapacity")
+TEST_FEATURES = (*VERDICT_FIELDS, *CAPACITY_FIELDS)
 
 PROFILE_FEATURES = (
     *TEST_FEATURES,

@@ -15,10 +15,12 @@ from throttlescope.functions.distributions import (
     student_critical_95,
     student_two_sided,
 )
+from throttlescope.functions.measures import hundredths
+from throttlescope.functions.syntax import as_rows, text
 from throttlescope.operators.association import group_keys, with_overall
 from throttlescope.operators.frames import aggregate, derive, project
 from throttlescope.operators.ranks import running_totals
-from throttlescope.operators.summaries import capacity_samples
+from throttlescope.schemas import DIRECTIONS
 
 _SAMPLES = {"shaped": "shaped", "unshaped": "NOT shaped"}
 _SIZES = ("n_shaped", "n_unshaped")
@@ -28,6 +30,22 @@ def _keys(by: str | None) -> list[str]:
     return [*group_keys(by), "direction"]
 
 
+def _samples(tests: DataFrame, by: str | None) -> DataFrame:
+    """One row per group, test and `direction`, with the capacity in hundredths as `value`.
+
+    `shaped` is the verdict, or null if the test is in neither sample.
+    """
+    rows = as_rows(
+        {
+            "direction": text(side),
+            "shaped": f"if({side}capacity IS NULL, NULL, {side}shaper)",
+            "value": hundredths(f"{side}capacity"),
+        }
+        for side in DIRECTIONS
+    )
+    return project(with_overall(tests, by), *group_keys(by), rows)
+
+
 def sample_moments(tests: DataFrame, by: str | None = None) -> DataFrame:
     """The size, mean and variance of both samples. The variance is null under two values."""
     moments = {}
@@ -38,8 +56,7 @@ def sample_moments(tests: DataFrame, by: str | None = None) -> DataFrame:
         moments[f"n_{sample}"] = f"count_if({member})"
         moments[f"mean_{sample}"] = f"avg({value}) / 100"
         moments[f"var_{sample}"] = f"var_samp({value}) / 10000 * {varied}"
-    samples = capacity_samples(with_overall(tests, by), group_keys(by))
-    return aggregate(samples, _keys(by), **moments)
+    return aggregate(_samples(tests, by), _keys(by), **moments)
 
 
 def welch_t_test(moments: DataFrame, by: str | None = None) -> DataFrame:
@@ -101,7 +118,7 @@ def variance_f_test(moments: DataFrame, by: str | None = None) -> DataFrame:
 
 def sample_ranks(tests: DataFrame, by: str | None = None) -> DataFrame:
     """Each distinct capacity with its count in both samples, and their running totals."""
-    samples = capacity_samples(with_overall(tests, by), group_keys(by))
+    samples = _samples(tests, by)
     # Tests in neither sample count for nothing at the value 0, so that their group keeps a row.
     placed = project(samples, *_keys(by), "shaped", value="if(shaped IS NULL, 0, value)")
     counts = {f"n_{sample}": f"count_if({member})" for sample, member in _SAMPLES.items()}

@@ -4,16 +4,18 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from throttlescope.functions.measures import hundredths
+from throttlescope.functions.measures import CAPACITIES, hundredths
 from throttlescope.functions.syntax import as_rows, number, text
-from throttlescope.operators import ranks
 from throttlescope.operators.frames import aggregate, derive, literal_rows, project
-from throttlescope.operators.summaries import CAPACITIES, long_values
+from throttlescope.operators.ranks import running_totals
+from throttlescope.operators.summaries import long_values
 
 # Zoomed histograms show the capacities below these, in Kbps.
 ZOOM_LIMITS = {"up": 20_000, "down": 120_000}
 CAPACITY_BINS = 29
 
+_CAPACITIES_IN_HUNDREDTHS = {side: hundredths(value) for side, value in CAPACITIES.items()}
+
 # Merging the values of a cell this fine moves the density by under 0.0001 of its peak.
 _CELLS_PER_BANDWIDTH = 50
 # Beyond this many bandwidths the kernel is under 1e-13 of its peak.
@@ -40,7 +42,7 @@ def capacity_histogram(
     tests: DataFrame, zoom_limits: Mapping[str, int] = ZOOM_LIMITS, bins: int = CAPACITY_BINS
 ) -> DataFrame:
     """Test counts in equal capacity bins, up to a zoom limit and up to the largest capacity."""
-    values = project(tests, **{side: hundredths(column) for side, column in CAPACITIES.items()})
+    values = project(tests, **_CAPACITIES_IN_HUNDREDTHS)
     largest = aggregate(values, [], **{side: f"max({side})" for side in CAPACITIES}).first()
     groups, rows = [], []
     for side in CAPACITIES:
@@ -65,8 +67,10 @@ def capacity_histogram(
 
 def capacity_ecdf(tests: DataFrame) -> DataFrame:
     """Each distinct capacity of each direction, with the share of tests at or below it."""
+    values = long_values(tests, "direction", _CAPACITIES_IN_HUNDREDTHS).where("value IS NOT NULL")
+    counts = aggregate(values, ["direction", "value"], n="count(*)")
     return project(
-        ranks.rank_values(long_values(tests, "direction", CAPACITIES), ["direction"]),
+        running_totals(counts, ["direction"], ["n"]),
         "direction",
         capacity="CAST(value * 0.01 AS decimal(10,2))",
         n_tests="n",
@@ -85,15 +89,14 @@ def kernel_density(
     point, however many tests there are.
     """
     h = number(bandwidth)
-    rows = as_rows({"series": text(name), "v": f"double({v})"} for name, v in series.items())
-    values = project(tests, rows).where("v IS NOT NULL")
+    values = long_values(tests, "series", series).where("value IS NOT NULL")
     cells = aggregate(
-        derive(values, cell=f"floor(v / {h} * {_CELLS_PER_BANDWIDTH})"),
+        derive(values, cell=f"floor(value / {h} * {_CELLS_PER_BANDWIDTH})"),
         ["series", "cell"],
         n="count(*)",
-        centre="avg(v)",
-        low=f"min(v) - 3 * {h}",
-        high=f"max(v) + 3 * {h}",
+        centre="avg(value)",
+        low=f"min(value) - 3 * {h}",
+        high=f"max(value) + 3 * {h}",
     )
     whole = "OVER (PARTITION BY series)"
     gridded = derive(

@@ -56,13 +56,16 @@ def disjoint_segments(ranges: DataFrame, payload: Sequence[str]) -> DataFrame:
             collect_set(piece_last + 1) OVER (PARTITION BY bucket)))""",
     )
     opening, closing = "array_position(cuts, piece_first)", "array_position(cuts, piece_last + 1)"
-    candidates = derive(
+    candidates = project(
         derive(pieces, segment=f"explode(sequence({opening}, {closing} - 1))"),
+        "bucket",
+        "rank",
+        *payload,
         first="element_at(cuts, int(segment))",
         last="element_at(cuts, int(segment) + 1) - 1",
-        choice="row_number() OVER (PARTITION BY bucket, segment ORDER BY rank)",
     )
-    return project(candidates.where("choice = 1"), "bucket", "first", "last", "rank", *payload)
+    choice = "row_number() OVER (PARTITION BY bucket, first ORDER BY rank)"
+    return derive(candidates, choice=choice).where("choice = 1").drop("choice")
 
 
 def _file_in_buckets(ranges: DataFrame, payload: Sequence[str]) -> DataFrame:

@@ -1,8 +1,7 @@
-"""Exact ranks and quantiles without sorting a whole group in one task.
+"""Running totals over all distinct values, without sorting a whole group in one task.
 
-Values are whole numbers (see `measures.hundredths`). They are first counted per distinct value,
-which absorbs any number of equal ones. The distinct values are then split into bands of fixed
-width. Each band is sorted on its own and starts from the total of the bands below it.
+The values are split into bands of fixed width. Each band is sorted on its own and starts from the
+total of the bands below it.
 """
 
 from collections.abc import Sequence
@@ -11,22 +10,14 @@ from pyspark.sql import DataFrame
 
 from throttlescope.operators.frames import aggregate, derive, project
 
-# A band holds at most 2^15 distinct values. Plausible capacities fill under 1000 bands, and no
-# 32-bit measure can fill more than 2^24.
+# A band holds at most 2^15 distinct values, and capacities in hundredths fill under 2^20 bands.
 BAND_BITS = 15
 
 
-def value_counts(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """How often (`n`) each non-null `value` occurs in each group."""
-    return aggregate(values.where("value IS NOT NULL"), [*by, "value"], n="count(*)")
-
-
-def running_totals(
-    counts: DataFrame, by: Sequence[str], weights: Sequence[str] = ("n",)
-) -> DataFrame:
+def running_totals(counts: DataFrame, by: Sequence[str], weights: Sequence[str]) -> DataFrame:
     """Add `<weight>_upto`, its sum over values up to each row's, and its group's `<weight>_total`.
 
-    `counts` has one row per group and non-null `value`.
+    `counts` has one row per group and `value`, a non-null whole number (see `measures.hundredths`).
     """
     group = ", ".join(by)
     banded = derive(counts, band=f"shiftright(value, {BAND_BITS})")
@@ -46,40 +37,3 @@ def running_totals(
         **{f"{weight}_upto": f"sum({weight}) {so_far}" for weight in weights},
         **{f"{weight}_total": f"max({weight}_carried) {so_far}" for weight in weights},
     ).where("value IS NOT NULL")
-
-
-def rank_values(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each group's distinct values with `n`, `n_upto` and `n_total`, for the aggregates below."""
-    return running_totals(value_counts(values, by), by)
-
-
-def _overlap(start: str, stop: str, scale: int = 1) -> str:
-    """How much of the positions from `start` to `stop`, in units of 1/scale, a row occupies."""
-    first, last = f"{scale} * (n_upto - n)", f"{scale} * n_upto"
-    return f"greatest(0, least({last}, {stop}) - greatest({first}, {start}))"
-
-
-def value_at(position: str, scale: int, value: str = "value") -> str:
-    """Aggregate: the value at the sorted position `position / scale`, counted from 0.
-
-    Between two positions it is interpolated linearly. Positions are whole numbers of a fraction,
-    which keeps the weights exact in groups of any size.
-    """
-    return f"(sum({value} * {_overlap(position, f'{position} + {scale}', scale)}) / {scale})"
-
-
-def quantile(numerator: int, denominator: int, value: str = "value") -> str:
-    """Aggregate: the exact quantile `numerator / denominator`, with linear interpolation."""
-    return value_at(f"(n_total - 1) * {numerator}", denominator, value)
-
-
-def trimmed_mean(percent: int) -> str:
-    """Aggregate: the mean without that percentage of the values, rounded down, at each end."""
-    cut = f"(n_total * {percent} div 100)"
-    kept = _overlap(cut, f"n_total - {cut}")
-    return f"try_divide(sum(double(value) * {kept}), sum({kept}))"
-
-
-COUNT = "coalesce(sum(n), 0)"
-MEAN = "(sum(double(value) * n) / sum(n))"
-MEDIAN = quantile(1, 2)

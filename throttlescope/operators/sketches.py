@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from throttlescope.functions.measures import CAPACITIES, MEASURES
 from throttlescope.functions.syntax import as_rows, named, text
 from throttlescope.operators.frames import derive, project
-from throttlescope.operators.summaries import CAPACITIES, MEASURES
 
 # A quantile is off by at most one part in this many of its group's values.
 QUANTILE_ACCURACY = 1000
@@ -27,8 +27,7 @@ def approx_deciles(tests: DataFrame, by: str, measures: Mapping[str, str] = MEAS
         sketch = f"percentile_approx({name}, array({inner}), {QUANTILE_ACCURACY})"
         summaries[f"{name}_n"] = f"count({name})"
         summaries[f"{name}_deciles"] = f"concat(array(min({name})), {sketch}, array(max({name})))"
-    values = project(tests, by, **{name: f"double({value})" for name, value in measures.items()})
-    groups = values.rollup(by).agg(*map(F.expr, named(summaries)))
+    groups = project(tests, by, **measures).rollup(by).agg(*map(F.expr, named(summaries)))
     rows = as_rows(
         {"measure": text(name), "n": f"{name}_n", "deciles": f"{name}_deciles"} for name in measures
     )
@@ -39,9 +38,9 @@ def approx_deciles(tests: DataFrame, by: str, measures: Mapping[str, str] = MEAS
 def approx_capacity_trend(located_tests: DataFrame) -> DataFrame:
     """Tests, addresses and median capacities per country and year; a null year means all years."""
     medians = {
-        f"median_{column}": f"""CAST(
-            percentile_approx(double({column}), 0.5D, {QUANTILE_ACCURACY}) AS decimal(10,2))"""
-        for column in CAPACITIES.values()
+        f"median_{side}capacity": f"""CAST(
+            percentile_approx({value}, 0.5D, {QUANTILE_ACCURACY}) AS decimal(10,2))"""
+        for side, value in CAPACITIES.items()
     }
     summaries = {
         "n_tests": "count(*)",

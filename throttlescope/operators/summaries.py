@@ -1,25 +1,21 @@
-"""Exact summaries of the report's tests: extent, typical values, deciles and box plots."""
+"""Exact summaries of the report's tests: extent, typical values, deciles and box plots.
+
+Those with quantiles read their input more than once, so give them materialised tests.
+"""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from throttlescope.functions.measures import burst_midpoint, hundredths
+from throttlescope.functions.measures import CAPACITIES, MEASURES, capacity
 from throttlescope.functions.syntax import as_rows, text
-from throttlescope.operators import ranks
-from throttlescope.operators.frames import aggregate, derive, project, with_blank_rows
+from throttlescope.operators import quantiles
+from throttlescope.operators.frames import aggregate, derive, project
 from throttlescope.operators.league import CAPACITY_SUPPORT, Support, filter_support
+from throttlescope.operators.quantiles import COUNT, MEAN, MEDIAN, order_statistics
 from throttlescope.schemas import DIRECTIONS
 
-MEASURES = {
-    "up_capacity": "upcapacity",
-    "down_capacity": "downcapacity",
-    "up_burst": burst_midpoint("up"),
-    "down_burst": burst_midpoint("down"),
-}
-CAPACITIES = {"up": "upcapacity", "down": "downcapacity"}
-
 # Box plots by verdict show the capacities below these, in Kbps.
 BOXPLOT_LIMITS = {"up": 10_000, "down": 100_000}
 
@@ -27,10 +23,8 @@ BOXPLOT_LIMITS = {"up": 10_000, "down": 100_000}
 def long_values(
     tests: DataFrame, label: str, measures: Mapping[str, str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per test and measure: its name in the column `label`, its `value` in hundredths."""
-    rows = as_rows(
-        {label: text(name), "value": hundredths(measure)} for name, measure in measures.items()
-    )
+    """One row per test and measure, with the measure's name in `label` and its `value`."""
+    rows = as_rows({label: text(name), "value": measure} for name, measure in measures.items())
     return project(tests, *by, rows)
 
 
@@ -61,113 +55,89 @@ def measure_summary(
     tests: DataFrame, measures: Mapping[str, str] = MEASURES, trim_percent: int = 20
 ) -> DataFrame:
     """The count, mean, median and trimmed mean of each measure."""
-    return aggregate(
-        _ranked_measures(tests, measures),
-        ["measure"],
-        n=ranks.COUNT,
-        mean=f"{ranks.MEAN} / 100",
-        median=f"{ranks.MEDIAN} / 100",
-        trimmed_mean=f"{ranks.trimmed_mean(trim_percent)} / 100",
-    )
+    trimmed = quantiles.trimmed_mean(trim_percent)
+    statistics = {"n": COUNT, "mean": MEAN, "median": MEDIAN, "trimmed_mean": trimmed}
+    return _per_measure(tests, measures, statistics)
 
 
 def deciles(tests: DataFrame, measures: Mapping[str, str] = MEASURES) -> DataFrame:
     """The exact deciles of each measure, from the minimum (0) to the maximum (10)."""
-    values = ", ".join(f"{ranks.quantile(decile, 10)} / 100" for decile in range(11))
-    listed = aggregate(_ranked_measures(tests, measures), ["measure"], deciles=f"array({values})")
-    return project(listed, "measure", "posexplode(deciles) AS (decile, value)")
+    statistics = {f"decile_{decile}": quantiles.quantile(decile, 10) for decile in range(11)}
+    rows = f"posexplode(array({', '.join(statistics)})) AS (decile, value)"
+    return project(_per_measure(tests, measures, statistics), "measure", rows)
 
 
-def _ranked_measures(tests: DataFrame, measures: Mapping[str, str]) -> DataFrame:
-    ranked = ranks.rank_values(long_values(tests, "measure", measures), ["measure"])
-    return with_blank_rows(ranked, ({"measure": text(name)} for name in measures))
-
-
-def capacity_samples(tests: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per test and `direction`, with the verdict as `shaped` and the capacity as `value`.
-
-    The capacity is in hundredths. Where it is unknown, so is `shaped`.
-    """
-    rows = as_rows(
-        {
-            "direction": text(side),
-            "shaped": f"if({side}capacity IS NULL, NULL, {side}shaper)",
-            "value": hundredths(f"{side}capacity"),
-        }
-        for side in DIRECTIONS
-    )
-    return project(tests, *by, rows)
+def _per_measure(
+    tests: DataFrame, measures: Mapping[str, str], statistics: Mapping[str, quantiles.Statistic]
+) -> DataFrame:
+    names = [{"measure": text(name)} for name in measures]
+    return order_statistics(long_values(tests, "measure", measures), ["measure"], statistics, names)
 
 
 def capacity_by_shaping(tests: DataFrame) -> DataFrame:
     """The mean and median capacity of shaped and of unshaped tests, in each direction."""
-    keys = ["direction", "shaped"]
-    ranked = ranks.rank_values(capacity_samples(tests).where("shaped IS NOT NULL"), keys)
-    cells = (
-        {"direction": text(side), "shaped": shaped}
+    samples = as_rows(
+        {"direction": text(side), "shaped": f"{side}shaper", "value": capacity(side)}
         for side in DIRECTIONS
-        for shaped in (True, False)
     )
-    return aggregate(
-        with_blank_rows(ranked, cells),
-        keys,
-        n=ranks.COUNT,
-        mean_capacity=f"{ranks.MEAN} / 100",
-        median_capacity=f"{ranks.MEDIAN} / 100",
+    return order_statistics(
+        project(tests, samples).where("shaped IS NOT NULL"),
+        ["direction", "shaped"],
+        {"n": COUNT, "mean_capacity": MEAN, "median_capacity": MEDIAN},
+        always=[{"direction": text(d), "shaped": s} for d in DIRECTIONS for s in (True, False)],
     )
 
 
 def capacity_by_country(tests: DataFrame, support: Support = CAPACITY_SUPPORT) -> DataFrame:
     """The median capacities of each well-sampled country."""
     values = long_values(tests, "direction", CAPACITIES, by=["country_code"])
-    median_of = {
-        f"median_{column}": ranks.quantile(1, 2, f"if(direction = '{side}', value, NULL)") + "/ 100"
-        for side, column in CAPACITIES.items()
+    medians = order_statistics(values, ["country_code", "direction"], {"median": MEDIAN})
+    columns = {
+        f"median_{side}capacity": f"max(median) FILTER (WHERE direction = '{side}')"
+        for side in DIRECTIONS
     }
-    ranked = ranks.rank_values(values, ["country_code", "direction"])
-    medians = aggregate(ranked, ["country_code"], **median_of)
     sizes = aggregate(
         tests, ["country_code"], number_ip="count(DISTINCT ip)", number_tests="count(*)"
     )
-    countries = filter_support(sizes, support).join(medians, "country_code", "left")
-    return project(countries, "country_code", *median_of, "number_ip", "number_tests")
+    countries = filter_support(sizes, support).join(
+        aggregate(medians, ["country_code"], **columns), "country_code", "left"
+    )
+    return project(countries, "country_code", *columns, "number_ip", "number_tests")
 
 
 def boxplot_stats(tests: DataFrame, limits: Mapping[str, int] = BOXPLOT_LIMITS) -> DataFrame:
     """Tukey's box plots of capacity by verdict, and of the log of all downstream capacities."""
-    series = {"down_log": "downcapacity"}
+    series = {"down_log": capacity("down")}
     for side, limit in limits.items():
         for name, verdict in (("shaped", f"{side}shaper"), ("unshaped", f"NOT {side}shaper")):
             shown = f"{verdict} AND {side}capacity < {limit}"
-            series[f"{side}_{name}"] = f"if({shown}, {side}capacity, NULL)"
-    counts = ranks.value_counts(long_values(tests, "series", series), ["series"])
+            series[f"{side}_{name}"] = f"if({shown}, {capacity(side)}, NULL)"
+    values = long_values(tests, "series", series).where("value IS NOT NULL")
 
-    # The logarithm keeps the order, so all series are ranked by capacity. The others stay in
-    # hundredths until the end, where a value right on a fence compares exactly.
-    height = "if(series = 'down_log', log1p(value / 100), value)"
+    # The logarithm keeps the order, so all series are ranked by capacity. The others are measured
+    # in hundredths until the end, so that a value right on a fence compares exactly.
+    height = "if(series = 'down_log', log1p(value), rint(100 * value))"
     unit = "if(series = 'down_log', 1, 100)"
     hinge_depth = "((n_total + 1) div 2 - 1)"
-    boxes = aggregate(
-        ranks.running_totals(counts, ["series"]),
-        ["series"],
-        low=ranks.value_at(hinge_depth, 2, height),
-        middle=ranks.quantile(1, 2, height),
-        high=ranks.value_at(f"2 * (n_total - 1) - {hinge_depth}", 2, height),
-    )
+    box = {
+        "low": quantiles.value_at(hinge_depth, 2, height),
+        "middle": quantiles.quantile(1, 2, height),
+        "high": quantiles.value_at(f"2 * (n_total - 1) - {hinge_depth}", 2, height),
+    }
     # There is one box for each of the series named above.
     placed = derive(
-        counts.join(F.broadcast(boxes), "series"),
+        values.join(F.broadcast(order_statistics(values, ["series"], box)), "series"),
         height=height,
         inside="height BETWEEN low - 1.5D * (high - low) AND high + 1.5D * (high - low)",
     )
     return aggregate(
         placed,
         ["series"],
-        n="sum(n)",
+        n="count(*)",
         lower_whisker=f"min(height) FILTER (WHERE inside) / {unit}",
         lower_hinge=f"min(low) / {unit}",
         median=f"min(middle) / {unit}",
         upper_hinge=f"min(high) / {unit}",
         upper_whisker=f"max(height) FILTER (WHERE inside) / {unit}",
-        n_outliers="sum(if(inside, 0, n))",
+        n_outliers="count_if(NOT inside)",
     )

@@ -30,6 +30,7 @@ from throttlescope.plans.lookups import stored_locations
 from throttlescope.plans.publish import export_enriched
 from throttlescope.plans.warehouse import HISTORY, IP_AS, stored_isp_tables
 from throttlescope.runtime import checkpoint, concurrently, staged
+from throttlescope.schemas import BURST_FIELDS, CAPACITY_FIELDS, VERDICT_FIELDS
 from throttlescope.sources import exports
 from throttlescope.sources.store import Run, Store, Table
 
@@ -37,18 +38,7 @@ REPORT = "report"
 EXTENDED_REPORT = "extended_report"
 
 # The columns that the reports read from a test.
-_MEASURED = (
-    "ip",
-    "date_test",
-    "upshaper",
-    "downshaper",
-    "upcapacity",
-    "downcapacity",
-    "minupburstsize",
-    "maxupburstsize",
-    "mindownburstsize",
-    "maxdownburstsize",
-)
+_MEASURED = ("ip", "date_test", *VERDICT_FIELDS, *CAPACITY_FIELDS, *BURST_FIELDS)
 _DESCRIPTIVE = ("local_date_test", "server", "country_code", "country_name", "isp_name")
 
 

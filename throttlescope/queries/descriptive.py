@@ -6,6 +6,8 @@ from throttlescope.operators import association, densities, enrich, sketches, su
 from throttlescope.operators.frames import project
 from throttlescope.operators.quality import plausible
 from throttlescope.queries.inputs import Inputs
+from throttlescope.runtime import materialize
+from throttlescope.schemas import BURST_FIELDS, CAPACITY_FIELDS, VERDICT_FIELDS
 
 
 def report_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,32 +52,38 @@ def calendar_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean, median and 20% trimmed mean of capacity and burst size in each direction."""
-    return summaries.measure_summary(Inputs(spark, data_dir).report_tests())
+    tests = Inputs(spark, data_dir).report_tests()
+    return summaries.measure_summary(_extract(tests, *CAPACITY_FIELDS, *BURST_FIELDS))
 
 
 def capacity_by_shaping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and median capacity of shaped and of unshaped tests."""
-    return summaries.capacity_by_shaping(Inputs(spark, data_dir).report_tests())
+    tests = Inputs(spark, data_dir).report_tests()
+    return summaries.capacity_by_shaping(_extract(tests, *VERDICT_FIELDS, *CAPACITY_FIELDS))
 
 
 def capacity_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median capacities of each country with enough addresses and tests."""
-    return summaries.capacity_by_country(Inputs(spark, data_dir).located_report_tests())
+    tests = Inputs(spark, data_dir).located_report_tests()
+    return summaries.capacity_by_country(_extract(tests, "ip", "country_code", *CAPACITY_FIELDS))
 
 
 def deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact deciles of capacity and burst size in each direction."""
-    return summaries.deciles(Inputs(spark, data_dir).report_tests())
+    tests = Inputs(spark, data_dir).report_tests()
+    return summaries.deciles(_extract(tests, *CAPACITY_FIELDS, *BURST_FIELDS))
 
 
 def boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hinges, whiskers and outliers of capacity by verdict, and of log downstream capacity."""
-    return summaries.boxplot_stats(Inputs(spark, data_dir).report_tests())
+    tests = Inputs(spark, data_dir).report_tests()
+    return summaries.boxplot_stats(_extract(tests, *VERDICT_FIELDS, *CAPACITY_FIELDS))
 
 
 def capacity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tests in 29 equal capacity bins, zoomed in and over the full range."""
-    return densities.capacity_histogram(Inputs(spark, data_dir).report_tests())
+    tests = Inputs(spark, data_dir).report_tests()
+    return densities.capacity_histogram(_extract(tests, *CAPACITY_FIELDS))
 
 
 def capacity_ecdf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,3 +105,8 @@ def approx_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_capacity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate address counts and median capacities per country, by year and overall."""
     return sketches.approx_capacity_trend(Inputs(spark, data_dir).located_report_tests())
+
+
+def _extract(tests: DataFrame, *columns: str) -> DataFrame:
+    """A narrow copy for a summary of several passes, so that the history is joined only once."""
+    return materialize(project(tests, *columns))

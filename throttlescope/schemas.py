@@ -27,6 +27,10 @@ TEST_FIELDS = {
     "downcapacity": "decimal(10,2)",
 }
 
+VERDICT_FIELDS = ("upshaper", "downshaper")
+CAPACITY_FIELDS = ("upcapacity", "downcapacity")
+BURST_FIELDS = ("minupburstsize", "maxupburstsize", "mindownburstsize", "maxdownburstsize")
+
 TESTS = {"test_id": "bigint", **TEST_FIELDS}
 
 ARCHIVES = {"archive_path": "string", "content": "binary"}

@@ -27,7 +27,7 @@ def pending_archives(archives: DataFrame, ledger: DataFrame) -> DataFrame:
     """
     if fits_broadcast(ledger):
         return lookup_join(archives, ledger, "archive_path", "left_anti")
-    paths = without_known(archives.select("archive_path"), ledger, ["archive_path"])
+    paths = without_known(archives.select("archive_path"), ledger.distinct(), ["archive_path"])
     return dimension_join(archives, materialize(paths), "archive_path", "left_semi")
 
 
