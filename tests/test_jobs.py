@@ -4,6 +4,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from tests.support import (
     ARCHIVE,
@@ -21,7 +22,15 @@ from tests.support import (
     stopped_after_writing,
     tuples,
 )
-from throttlescope.plans import conversion, dimensions, ingest, lookups, maintenance, quarantine
+from throttlescope.plans import (
+    conversion,
+    dimensions,
+    ingest,
+    lookups,
+    maintenance,
+    publish,
+    quarantine,
+)
 from throttlescope.plans.warehouse import (
     ARCHIVE_LEDGER,
     BATCH_LEDGER,
@@ -72,6 +81,19 @@ def test_each_archive_is_ingested_once_despite_a_stop(spark, store):
     assert rejects(store) == REJECTS
 
 
+def test_a_task_that_dies_halfway_neither_loses_nor_doubles_tests(spark, store):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost, as made up by the test")
+
+    lines = frame(spark, FILE_LINES, numbered("1.csv", [CSV_LINE] * 300)).repartition(3)
+    flaky = lines.mapInArrow(die_on_first_attempt, lines.schema)
+    ingest.append_batches(store, flaky, make_geography(spark))
+    line_numbers, ids = zip(*tuples(store.read(HISTORY), "line_no", "test_id"))
+    assert line_numbers == tuple(range(1, 301)) and len(set(ids)) == 300
+
+
 def test_each_batch_is_appended_once_and_upkeep_loses_nothing(spark, store):
     geography = make_geography(spark)
     first = numbered("1.csv", [CSV_LINE, "torn", CSV_LINE])
@@ -182,3 +204,23 @@ def test_refresh_replaces_changed_tables_together_and_leaves_the_others(spark, s
     assert refresh(["1,8"], ["2,", "torn", "1,One"]) == ["asn_map"]
     assert tuples(store.read(feeds.ASN_MAP.table)) == [(8, 1)]
     assert len(store.versions("isp_names")) == 1
+
+
+def test_provider_files_are_ordered_by_country_and_then_by_rate(spark, store):
+    providers = [("XA", 0.5, "c"), ("XA", None, 'a; "b"'), (None, 0.9, None), ("NA", 1 / 3, "d")]
+    rows = [
+        {"period": "last_3_months", "tier": "1", "isp_id": isp_id, "isp_name": name}
+        | {"country_code": code, "up_or_down_shape_rate": rate}
+        for isp_id, (code, rate, name) in enumerate(providers)
+    ]
+    with store.run() as run:
+        publish.write_results(run, publish.BY_ISP, frame(spark, publish.BY_ISP.table.columns, rows))
+    (file,) = Path(store.current(publish.BY_ISP.export)).glob("period=last_3_months/tier=1/part-*")
+    header, *lines = file.read_text().splitlines()
+    assert header.startswith("isp_name;country_code;max_data_quality;up_shape_rate;")
+    assert [line.rsplit(";", 7)[0] for line in lines] == [
+        "NULL;NULL;1;NULL;NULL;0.900",
+        "d;NA;1;NULL;NULL;0.333",
+        '"a; ""b""";XA;1;NULL;NULL;NULL',
+        "c;XA;1;NULL;NULL;0.500",
+    ]

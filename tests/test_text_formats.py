@@ -70,7 +70,8 @@ def test_a_line_and_its_test_convert_into_each_other(spark):
 
 
 def test_clean_csv_has_a_header_in_each_file_and_reads_back(spark, data_root, tmp_path):
-    odd = make_tests(spark, [{"server": ' a,"b" '}, {"server": ""}, {"sleeptime": -0.5}])
+    servers = (' a,"b" ', "", "NULL", None)
+    odd = make_tests(spark, [{"server": server, "sleeptime": -0.5} for server in servers])
     tests = Tables(spark, str(data_root / "sf0.001"))["probe_tests"].union(odd).repartition(3)
     batches.write_clean_csv(tests, str(tmp_path / "csv"))
     files = [file.read_text().splitlines() for file in tmp_path.glob("csv/part-*")]
@@ -80,6 +81,11 @@ def test_clean_csv_has_a_header_in_each_file_and_reads_back(spark, data_root, tm
     assert_same_rows(dicts(restored), dicts(tests.drop("test_id")))
 
 
+def test_clean_csv_without_tests_is_the_header_alone(spark, tmp_path):
+    batches.write_clean_csv(make_tests(spark, []), str(tmp_path / "csv"))
+    assert [file.read_text() for file in tmp_path.glob("csv/part-*")] == [batches.HEADER + "\n"]
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     long, short = [f"line {n}" for n in range(3000)], ["a\r", "", "b\rc"]
     (tmp_path / "long.txt").write_bytes("\n".join(long).encode())

@@ -64,6 +64,11 @@ def _cast_if_shaped(value: str, pattern: str, dtype: str) -> str:
     return f"if({matches(value, pattern)}, try_cast({value} AS {dtype}), NULL)"
 
 
+def verdict_text(flag: str) -> str:
+    """A boolean as TRUE or FALSE."""
+    return f"CASE WHEN {flag} THEN 'TRUE' WHEN NOT {flag} THEN 'FALSE' END"
+
+
 def quote(value: str) -> str:
     """The text in double quotes, with quotes inside doubled."""
     return f"concat({_QUOTE}, replace({value}, {_QUOTE}, {_TWO_QUOTES}), {_QUOTE})"

@@ -22,6 +22,8 @@ def project(frame: DataFrame, /, *kept: str, **expressions: object) -> DataFrame
 
 def derive(frame: DataFrame, /, **expressions: object) -> DataFrame:
     """Add new columns. An expression may use earlier ones."""
+    if taken := expressions.keys() & frame.columns:
+        raise ValueError(f"the input already has the columns {sorted(taken)}")
     return project(frame, "*", **expressions)
 
 

@@ -4,8 +4,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from throttlescope.functions.parsing import cast_unless
+from throttlescope.operators.frames import derive, project, same_rows
 from throttlescope.plans import warehouse
-from throttlescope.schemas import ENRICHED
+from throttlescope.schemas import ENRICHED, GRID_CELL, RATES, RESULT_MEASURES, Columns
 from throttlescope.sources import batches, exports
 from throttlescope.sources.store import Run, Store, Table
 
@@ -15,29 +17,52 @@ ENRICHED_CSV = "exports/enriched_tests"
 
 @dataclass(frozen=True)
 class Results:
-    """A result table with its export and the order of the exported rows."""
+    """A result table, and the name, columns and row order of its exported files."""
 
     table: Table
     export: str
+    file_columns: Columns
     order: tuple[str, ...]
 
 
-BY_COUNTRY = Results(warehouse.COUNTRY_RESULTS, "exports/by_country", ("country_code",))
+_TIER_AND_MEASURES = {"max_data_quality": "int", **RESULT_MEASURES}
+
+BY_COUNTRY = Results(
+    warehouse.COUNTRY_RESULTS,
+    "exports/by_country",
+    {"country_code": "string", "country_name": "string", **_TIER_AND_MEASURES},
+    order=("country_code",),
+)
 BY_ISP = Results(
-    warehouse.ISP_RESULTS, "exports/by_isp", ("country_code", "up_or_down_shape_rate", "isp_id")
+    warehouse.ISP_RESULTS,
+    "exports/by_isp",
+    {"isp_name": "string", "country_code": "string", **_TIER_AND_MEASURES, "isp_id": "bigint"},
+    order=("country_code", "up_or_down_shape_rate", "isp_id"),
 )
 
 
 def write_results(run: Run, results: Results, grid: DataFrame) -> DataFrame:
-    """Replace a result table and its files for each period and tier. Returns the stored table."""
-    stored = run.write(results.table, grid)
-    exports.write_result_files(stored, results.order, run.folder(results.export))
+    """Replace a result table and its files for each period and tier. Returns the stored table.
+
+    The files are read back first, and the run fails unless their names and counts are intact.
+    """
+    stored, folder = run.write(results.table, grid), run.folder(results.export)
+    graded = derive(stored, max_data_quality=cast_unless("tier", "NULL", "int"))
+    rows = project(graded, *GRID_CELL, *results.file_columns)
+    exports.write_result_files(rows, results.order, folder)
+    if not same_rows(stored.drop(*RATES), _read_files(run.store, results, folder).drop(*RATES)):
+        raise RuntimeError(f"the files in {folder} do not read back as they were written")
     return stored
 
 
 def read_result_files(store: Store, results: Results) -> DataFrame:
-    """The published files of a result table, whose rates have three decimals."""
-    return exports.read_export(store.spark, results.table.columns, store.current(results.export))
+    """A result table as its published files have it, with rates to three decimals."""
+    return _read_files(store, results, store.current(results.export))
+
+
+def _read_files(store: Store, results: Results, folder: str) -> DataFrame:
+    rows = exports.read_export(store.spark, {**results.file_columns, **GRID_CELL}, folder)
+    return project(rows, *results.table.columns)
 
 
 def export_clean_csv(run: Run, tests: DataFrame) -> None:

@@ -18,6 +18,10 @@ MAX_CONCURRENT_ACTIONS = 8
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The reports and every batch of a stream use more generated classes than Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs a dozen calls to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -70,13 +70,14 @@ def read_archive_folder(
     return archives.drop("modificationTime")
 
 
-def stream_archive_folder(spark: SparkSession, folder: str, batch_size: str = "100g") -> DataFrame:
-    """The archives of a folder as a stream, in batches of about `batch_size` bytes."""
-    reader = spark.readStream.format("binaryFile").schema(_FILES)
-    files = reader.options(maxBytesPerTrigger=batch_size, **_ARCHIVE_FILES)
+def stream_archive_folder(
+    spark: SparkSession, folder: str, batch_bytes: int = 100 * 2**30
+) -> DataFrame:
+    """The archives of a folder as a stream, in batches of about `batch_bytes`."""
     # By default Spark ignores files that are a week older than the newest, as copied ones may be.
-    archives = _named_within(files.option("maxFileAge", "36500d").load(folder), folder)
-    return archives.drop("modificationTime")
+    options = {**_ARCHIVE_FILES, "maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    files = spark.readStream.format("binaryFile").schema(_FILES).options(**options).load(folder)
+    return _named_within(files, folder).drop("modificationTime")
 
 
 def _named_within(files: DataFrame, folder: str) -> DataFrame:

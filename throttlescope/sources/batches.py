@@ -11,53 +11,58 @@ from pyspark.sql import DataFrame, SparkSession
 from throttlescope.functions import parsing
 from throttlescope.functions.addresses import DOTTED_QUAD
 from throttlescope.functions.syntax import any_of, text
-from throttlescope.operators.frames import derive, keep_parsed, project
-from throttlescope.schemas import TEST_FIELDS, ddl
+from throttlescope.operators.frames import conform, derive, keep_parsed, project
+from throttlescope.schemas import TEST_FIELDS
 
 NULL_TOKEN = "NULL"
 
-# The shape of each field. All but the first three may also be NULL.
-_REQUIRED_SHAPES = {
+# The shape of each field.
+_SHAPES = {
     "ip": f'"{DOTTED_QUAD}"',
     "date_test": f'"{parsing.DATE} {parsing.TIME}"',
     "server": '"[0-9A-Za-z-]+"',
+    "client_version": "[0-9]+|NULL",
+    "sleeptime": r"[0-9]*\.[0-9]*|NULL",
+    "upshaper": '"TRUE"|"FALSE"|NULL',
+    "minupburstsize": "[0-9]+|NULL",
+    "maxupburstsize": "[0-9]+|NULL",
+    "upshapingrate": "[0-9]+|NULL",
+    "downshaper": '"TRUE"|"FALSE"|NULL',
+    "mindownburstsize": "[0-9]+|NULL",
+    "maxdownburstsize": "[0-9]+|NULL",
+    "downshapingrate": "[0-9]+|NULL",
+    "upmedianrate": "[0-9]+|NULL",
+    "downmedianrate": "[0-9]+|NULL",
+    "upcapacity": r"[0-9]+\.[0-9]+|NULL",
+    "downcapacity": r"[0-9]+\.[0-9]*|NULL",
 }
-_OTHER_THAN_INTEGERS = {
-    "sleeptime": r"[0-9]*\.[0-9]*",
-    "upshaper": '"TRUE"|"FALSE"',
-    "downshaper": '"TRUE"|"FALSE"',
-    "upcapacity": r"[0-9]+\.[0-9]+",
-    "downcapacity": r"[0-9]+\.[0-9]*",
-}
-_SHAPES = [
-    _REQUIRED_SHAPES.get(name)
-    or f"(?:{_OTHER_THAN_INTEGERS.get(name, parsing.DIGITS)}|{NULL_TOKEN})"
-    for name in TEST_FIELDS
-]
 
-# The published header spells two columns its own way.
-_HEADER_SPELLINGS = {"ip": "IP", "client_version": "clientversion"}
-HEADER = ",".join(_HEADER_SPELLINGS.get(name, name) for name in TEST_FIELDS)
+# The header of the published files.
+HEADER = (
+    "IP,date_test,server,clientversion,sleeptime,"
+    "upshaper,minupburstsize,maxupburstsize,upshapingrate,"
+    "downshaper,mindownburstsize,maxdownburstsize,downshapingrate,"
+    "upmedianrate,downmedianrate,upcapacity,downcapacity"
+)
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
     """Add `is_valid`, and as `reason` either field_count or field_N for the first bad field."""
-    fields = "split(line, ',')"
     faults = " ".join(
         f"WHEN NOT {parsing.matches(f'fields[{index}]', shape)} THEN 'field_{index + 1}'"
-        for index, shape in enumerate(_SHAPES)
+        for index, shape in enumerate(_SHAPES.values())
     )
     # Valid lines cost one match. Only the others are split to find the fault.
     return derive(
         lines,
         is_valid=_well_shaped("line"),
-        fields=f"if(is_valid, NULL, {fields})",
+        fields="if(is_valid, NULL, split(line, ','))",
         reason=f"CASE WHEN array_size(fields) != {len(_SHAPES)} THEN 'field_count' {faults} END",
     ).drop("fields")
 
 
 def _well_shaped(line: str) -> str:
-    return parsing.matches(line, ",".join(_SHAPES))
+    return parsing.matches(line, ",".join(f"(?:{shape})" for shape in _SHAPES.values()))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -99,7 +104,7 @@ def csv_line() -> str:
         quoted = {
             "string": name,
             "timestamp_ntz": f"substring_index(string({name}), '.', 1)",
-            "boolean": f"CASE WHEN {name} THEN 'TRUE' WHEN NOT {name} THEN 'FALSE' END",
+            "boolean": parsing.verdict_text(name),
         }
         written = parsing.quote(quoted[dtype]) if dtype in quoted else f"string({name})"
         fields.append(f"coalesce({written}, {text(NULL_TOKEN)})")
@@ -122,6 +127,15 @@ def write_clean_csv(tests: DataFrame, path: str) -> None:
 
 
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the files of `write_clean_csv` back."""
-    options = {"header": True, "nullValue": NULL_TOKEN, "escape": '"'}
-    return spark.read.schema(ddl(TEST_FIELDS)).options(**options).csv(path)
+    """Read the files of `write_clean_csv` back. A line of another form is an error.
+
+    Spark's CSV reader would not tell a bare NULL from the quoted text.
+    """
+    lines = spark.read.text(path, lineSep="\n").where(f"value != {text(HEADER)}")
+    split = parsing.split_csv("value", len(TEST_FIELDS))
+    rows = project(lines, fields=f"coalesce({split}, raise_error('not a test: ' || value))")
+    texts = {
+        name: parsing.unquote(f"nullif(fields[{index}], {text(NULL_TOKEN)})")
+        for index, name in enumerate(TEST_FIELDS)
+    }
+    return conform(project(rows, **texts), TEST_FIELDS)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from throttlescope.functions.parsing import matches
+from throttlescope.functions.parsing import matches, verdict_text
 from throttlescope.functions.syntax import text
 from throttlescope.operators.frames import conform, project, with_blank_rows
 from throttlescope.operators.quality import PERIODS, TIERS
@@ -65,6 +65,8 @@ def write_result_files(grid: DataFrame, order: Sequence[str], path: str) -> None
 def _written(name: str, dtype: str) -> str:
     if dtype == "string":
         return rf"if({_resembles_null(name)}, '\\' || {name}, {name})"
+    if dtype == "boolean":
+        return verdict_text(name)
     # The cast writes fractions of a second only where there are any.
     return f"string({name})" if dtype == "timestamp_ntz" else name
 
