@@ -70,7 +70,7 @@ def test_a_line_and_its_test_convert_into_each_other(spark):
 
 
 def test_clean_csv_has_a_header_in_each_file_and_reads_back(spark, data_root, tmp_path):
-    servers = (' a,"b" ', "", "NULL", None)
+    servers = (' a,"b" ', "", "NULL", None, "a\n", '\n\n"b"\n,c')
     odd = make_tests(spark, [{"server": server, "sleeptime": -0.5} for server in servers])
     tests = Tables(spark, str(data_root / "sf0.001"))["probe_tests"].union(odd).repartition(3)
     batches.write_clean_csv(tests, str(tmp_path / "csv"))

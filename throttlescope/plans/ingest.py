@@ -4,7 +4,7 @@ A delivery's tests, its rejects and its ledger entries are written by one run of
 appear together or not at all. Whatever the ledger lists is skipped from then on.
 """
 
-from contextlib import AbstractContextManager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from throttlescope.plans.warehouse import ARCHIVE_LEDGER, BATCH_LEDGER, HISTORY,
 from throttlescope.runtime import concurrently, staged
 from throttlescope.sources.archives import parse_archives, pending_archives
 from throttlescope.sources.batches import parse_lines
-from throttlescope.sources.store import Run, Store
+from throttlescope.sources.store import Run, Store, Table
 
 _IMPORT = "import-history"
 
@@ -49,37 +49,39 @@ def ingest_archives(
     A corrupt archive counts as finished. One without content stays pending, for the next download.
     """
     pending = pending_archives(archives, store.read(ARCHIVE_LEDGER))
-    with _staged_delivery(parse_archives(pending, tool)) as parsed, store.run() as run:
-        _add_delivery(run, parsed, quarantine.archive_rejects(parsed), geography)
-        run.write(ARCHIVE_LEDGER, parsed.where("state != 'missing'").hint("rebalance"))
+    parsed = parse_archives(pending.where("content IS NOT NULL"), tool)
+    _ingest(store, parsed, quarantine.archive_rejects, ARCHIVE_LEDGER, geography)
 
 
 def append_batches(store: Store, batch_lines: DataFrame, geography: Geography) -> None:
     """Ingest the CSV batches whose `file_name` the ledger lacks."""
     pending = lookup_join(batch_lines, store.read(BATCH_LEDGER), "file_name", "left_anti")
-    lines = parse_lines(pending).withColumn("line", F.expr("if(status = 'ok', NULL, line)"))
-    with _staged_delivery(lines) as parsed, store.run() as run:
-        _add_delivery(run, parsed, quarantine.line_rejects(parsed), geography)
-        run.write(BATCH_LEDGER, parsed.select("file_name").distinct())
+    parsed = parse_lines(pending).withColumn("line", F.expr("if(status = 'ok', NULL, line)"))
+    _ingest(store, parsed, quarantine.line_rejects, BATCH_LEDGER, geography)
 
 
-def _staged_delivery(parsed: DataFrame) -> AbstractContextManager[DataFrame]:
-    """Parse a delivery once, and give its rows a `serial` number from which ids are made.
-
-    Once written, the numbers are unique and survive any retry. Hashes would collide among billions
-    of tests, and a gapless count would need a shuffle.
-    """
-    return staged(derive(parsed, serial="monotonically_increasing_id()"))
-
-
-def _add_delivery(run: Run, parsed: DataFrame, rejects: DataFrame, geography: Geography) -> None:
-    first_id = (_highest_id(run.store) or 0) + 1
-    tests = derive(parsed.where("status = 'ok'"), test_id=f"serial + {first_id}")
-    concurrently(
-        run.store.spark,
-        lambda: _write_history(run, tests, geography),
-        lambda: quarantine.add_rejects(run, rejects),
-    )
+def _ingest(
+    store: Store,
+    parsed: DataFrame,
+    rejects_of: Callable[[DataFrame], DataFrame],
+    ledger: Table,
+    geography: Geography,
+) -> None:
+    """Store the tests and rejects of a parsed delivery, and then enter its files in the ledger."""
+    # Once staged, the serial numbers are unique and survive any retry. Hashes would collide among
+    # billions of tests, and a gapless count would need a shuffle.
+    with staged(derive(parsed, serial="monotonically_increasing_id()")) as delivery:
+        if delivery.isEmpty():
+            return
+        first_id = (_highest_id(store) or 0) + 1
+        tests = derive(delivery.where("status = 'ok'"), test_id=f"serial + {first_id}")
+        with store.run() as run:
+            concurrently(
+                store.spark,
+                lambda: _write_history(run, tests, geography),
+                lambda: quarantine.add_rejects(run, rejects_of(delivery)),
+            )
+            run.write(ledger, project(delivery, *ledger.columns).distinct())
 
 
 def _write_history(run: Run, tests: DataFrame, geography: Geography) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from throttlescope.functions import parsing
 from throttlescope.functions.addresses import DOTTED_QUAD
 from throttlescope.functions.syntax import any_of, text
-from throttlescope.operators.frames import conform, derive, keep_parsed, project
+from throttlescope.operators.frames import aggregate, conform, derive, keep_parsed, project
 from throttlescope.schemas import TEST_FIELDS
 
 NULL_TOKEN = "NULL"
@@ -127,15 +127,34 @@ def write_clean_csv(tests: DataFrame, path: str) -> None:
 
 
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the files of `write_clean_csv` back. A line of another form is an error.
+    """Read the files of `write_clean_csv` back. A record of another form is an error.
 
     Spark's CSV reader would not tell a bare NULL from the quoted text.
     """
     lines = spark.read.text(path, lineSep="\n").where(f"value != {text(HEADER)}")
-    split = parsing.split_csv("value", len(TEST_FIELDS))
-    rows = project(lines, fields=f"coalesce({split}, raise_error('not a test: ' || value))")
+    fields = parsing.split_csv("value", len(TEST_FIELDS))
+    records = lines.where(f"{fields} IS NOT NULL").union(_rejoin(lines.where(f"{fields} IS NULL")))
+    rows = project(records, fields=f"coalesce({fields}, raise_error('not a test: ' || value))")
     texts = {
         name: parsing.unquote(f"nullif(fields[{index}], {text(NULL_TOKEN)})")
         for index, name in enumerate(TEST_FIELDS)
     }
     return conform(project(rows, **texts), TEST_FIELDS)
+
+
+def _rejoin(fragments: DataFrame) -> DataFrame:
+    """Put together the rare records that a line break inside quotes has torn apart.
+
+    Such a record runs from one line with an odd number of quotes to the next.
+    """
+    placed = project(
+        fragments,
+        "value",
+        file="_metadata.file_path",
+        place="struct(_metadata.file_block_start, monotonically_increasing_id())",
+        odd="""regexp_count(value, '"') % 2""",
+    )
+    record = "(sum(odd) OVER (PARTITION BY file ORDER BY place) - odd) div 2"
+    joined = "array_join(sort_array(collect_list(struct(place, value))).value, chr(10))"
+    records = aggregate(derive(placed, record=record), ["file", "record"], value=joined)
+    return records.select("value")
