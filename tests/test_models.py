@@ -72,7 +72,8 @@ def test_tree_finds_a_planted_rule_and_states_it(spark):
     ]
     fitted = tree.fit_isp_tree(points(spark, rows))
     assert all(row["isp_name"] == row["predicted_isp_name"] for row in dicts(fitted.predictions))
-    assert "downcapacity <= 5000.0" in fitted.rules and "Predict: Slow 1" in fitted.rules
+    for phrase in ("If (downcapacity < 8000.0)", "If (not upshaper)", "Predict: Slow 1"):
+        assert phrase in fitted.rules
 
 
 def test_tree_for_a_single_provider_is_one_leaf(spark):

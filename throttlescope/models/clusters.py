@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from throttlescope.functions.syntax import number, total_of
 from throttlescope.operators.frames import aggregate, derive, empty_frame, project
-from throttlescope.runtime import checkpoint, concurrently, materialize
+from throttlescope.runtime import checkpoint, concurrently
 from throttlescope.schemas import CAPACITY_FIELDS, VERDICT_FIELDS
 
 CLUSTERED = {
@@ -34,7 +34,7 @@ _STARTS = 4
 
 def cluster_tests(tests: DataFrame, clusters: int = 5) -> DataFrame:
     """Assign each of `large_isp_tests` to a cluster, by verdicts and standardised capacities."""
-    points = _standardized(materialize(tests))
+    points = _standardized(tests)
     cells = _cells(points, [f"floor({score} / {number(_CELL_SIDE)})" for score in _SCORES])
     blur = aggregate(cells, [], blur="sum(scatter)").first().blur
     if blur is None:

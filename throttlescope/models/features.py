@@ -7,6 +7,7 @@ from throttlescope.functions.syntax import as_rows, text
 from throttlescope.operators.enrich import derive_measures
 from throttlescope.operators.frames import aggregate, derive, project
 from throttlescope.operators.joins import keep_frequent
+from throttlescope.runtime import materialize
 from throttlescope.schemas import CAPACITY_FIELDS, VERDICT_FIELDS
 
 # A provider is large if it has more tests than this.
@@ -55,7 +56,10 @@ def isp_profiles(tests: DataFrame) -> DataFrame:
 
 
 def large_isp_tests(tests: DataFrame, more_than: int = LARGE_ISP_TESTS) -> DataFrame:
-    """The tests of large providers that have all `TEST_FEATURES`, with these as doubles."""
+    """The tests of large providers that have all `TEST_FEATURES`, with these as doubles.
+
+    `tests` is read once, and the result is cheap to read many times.
+    """
     features = {name: f"double({name})" for name in TEST_FEATURES}
-    large = keep_frequent(tests, "isp_name", more_than + 1)
-    return project(large, "test_id", "isp_name", **features).dropna()
+    narrow = materialize(project(tests, "test_id", "isp_name", **features))
+    return keep_frequent(narrow, "isp_name", more_than + 1).dropna()

@@ -1,17 +1,24 @@
-"""A decision tree that tells providers apart by the verdicts and capacities of their tests."""
+"""A decision tree that tells providers apart by the verdicts and capacities of their tests.
 
+A tree only ever splits a capacity at one of a few hundred quantiles. The tests are therefore
+counted per provider and combination of quantile bins, and the tree learns from these weighted
+cells, whose number does not grow with the tests.
+"""
+
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Bucketizer, IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from throttlescope.models.features import TEST_FEATURES
-from throttlescope.operators.frames import conform, empty_frame
-from throttlescope.runtime import materialize
+from throttlescope.operators.frames import aggregate, conform, empty_frame
+from throttlescope.runtime import checkpoint
+from throttlescope.schemas import CAPACITY_FIELDS, VERDICT_FIELDS
 
 PREDICTIONS = {
     "test_id": "bigint",
@@ -20,8 +27,9 @@ PREDICTIONS = {
     "predicted_isp_name": "string",
 }
 
-# Thresholds are chosen among this many quantiles of each capacity.
-_THRESHOLD_CANDIDATES = 256
+_BINS = 256
+_BIN_COLUMNS = [f"{name}_bin" for name in CAPACITY_FIELDS]
+_INPUTS = [*VERDICT_FIELDS, *_BIN_COLUMNS]
 
 
 @dataclass(frozen=True)
@@ -38,29 +46,56 @@ class IspTree:
 
 def fit_isp_tree(tests: DataFrame, max_depth: int = 5, seed: int = 0) -> IspTree:
     """Learn a tree from all of `large_isp_tests`, and apply it to them."""
-    tests = materialize(tests)
+    edges = _bin_edges(tests)
+    if not edges:
+        return IspTree(empty_frame(tests.sparkSession, PREDICTIONS), "No tests to learn from.")
+    binned = _binned(tests, edges)
+    cells = checkpoint(aggregate(binned, ["isp_name", *_INPUTS], weight="count(*)"))
     # The spare class for unknown names lets the tree be fitted to a single provider too.
-    indexer = StringIndexer(inputCol="isp_name", outputCol="label", handleInvalid="keep").fit(tests)
+    indexer = StringIndexer(inputCol="isp_name", outputCol="label", handleInvalid="keep").fit(cells)
     names = list(indexer.labelsArray[0])
-    if not names:
-        return IspTree(empty_frame(tests.sparkSession, PREDICTIONS), "No tests to learn from.")
-    assembler = VectorAssembler(inputCols=list(TEST_FEATURES), outputCol="features")
-    examples = assembler.transform(indexer.transform(tests))
+    assembler = VectorAssembler(inputCols=_INPUTS, outputCol="features")
     model = DecisionTreeClassifier(
         maxDepth=max_depth,
-        maxBins=_THRESHOLD_CANDIDATES,
+        maxBins=_BINS,
         seed=seed,
+        weightCol="weight",
         leafCol="leaf_id",
         rawPredictionCol="",
         probabilityCol="",
-    ).fit(examples)
+    ).fit(assembler.transform(indexer.transform(cells)))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_isp_name", labels=names)
-    predictions = conform(naming.transform(model.transform(examples)), PREDICTIONS)
-    return IspTree(predictions, _readable(model.toDebugString, names))
+    predictions = naming.transform(model.transform(assembler.transform(binned)))
+    return IspTree(conform(predictions, PREDICTIONS), _readable(model.toDebugString, names, edges))
+
+
+def _bin_edges(tests: DataFrame) -> dict[str, list[float]]:
+    """The edges of each capacity's bins, which include their lower edge; none without tests."""
+    shares = ", ".join(f"{k / _BINS}D" for k in range(1, _BINS))
+    sketches = {name: f"percentile_approx({name}, array({shares}))" for name in CAPACITY_FIELDS}
+    found = aggregate(tests, [], **sketches).first().asDict()
+    return {name: [-math.inf, *sorted(set(at)), math.inf] for name, at in found.items() if at}
+
+
+def _binned(tests: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
+    binned = Bucketizer(
+        splitsArray=list(edges.values()), inputCols=list(edges), outputCols=_BIN_COLUMNS
+    ).transform(tests)
+    # The bins' metadata would make the tree treat them as unordered categories.
+    for name in _BIN_COLUMNS:
+        binned = binned.withMetadata(name, {})
+    return binned
+
+
+def _readable(description: str, names: Sequence[str], edges: Mapping[str, Sequence[float]]) -> str:
+    """MLlib's description of a tree, with its feature, bin and class numbers spelled out."""
 
+    def condition(match: re.Match) -> str:
+        feature, is_lower_side = TEST_FEATURES[int(match[1])], match[2] == "<="
+        if feature not in edges:
+            return f"not {feature}" if is_lower_side else feature
+        edge = edges[feature][math.floor(float(match[3])) + 1]
+        return f"{feature} {'<' if is_lower_side else '>='} {edge}"
 
-def _readable(description: str, names: Sequence[str]) -> str:
-    """MLlib's description of a tree, with names for its feature and class numbers."""
-    splits = description.partition("\n")[2]
-    splits = re.sub(r"feature (\d+)", lambda match: TEST_FEATURES[int(match[1])], splits)
+    splits = re.sub(r"feature (\d+) (<=|>) ([\d.]+)", condition, description.partition("\n")[2])
     return re.sub(r"Predict: (\d+)\.0", lambda match: f"Predict: {names[int(match[1])]}", splits)

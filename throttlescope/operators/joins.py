@@ -79,9 +79,11 @@ def without_known(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> Data
 
 def keep_frequent(rows: DataFrame, key: str, min_rows: int) -> DataFrame:
     """Keep the rows whose non-null `key` occurs at least `min_rows` times."""
-    frequent = aggregate(rows, [key], key_rows="count(*)").where(f"key_rows >= {min_rows}")
+    counts = aggregate(rows, [key], key_rows="count(*)")
     # Once written, the frequent keys have a known size, which mostly allows a broadcast.
-    return lookup_join(rows, materialize(frequent), key, "left_semi")
+    frequent = materialize(counts.where(f"key_rows >= {min_rows}").select(key))
+    join = dimension_join if fits_broadcast(frequent, DIMENSION_BROADCAST_BYTES) else lookup_join
+    return join(rows, frequent, key, "left_semi")
 
 
 def _join(
