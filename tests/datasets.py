@@ -52,7 +52,7 @@ _TESTS = [
 _DAMAGED_LOGS = [
     LOG.replace("\n", "\r\n"),
     LOG.replace("\n", "\r"),
-    LOG.replace("session opened", "one line with Upstream: in it"),
+    LOG.replace("session opened", "one\u2028line with Upstream: in it"),
     LOG.replace("500-600", "500-99999999999"),
     LOG.replace("1.05", "."),
     LOG.replace("1.05", "99.995"),

@@ -64,7 +64,7 @@ def test_only_regular_text_files_are_logs(spark):
     table = frame(spark, ARCHIVES, [("a", make_archive(members)), ("b", None), ("c", b"?")])
     assert tuples(archives.read_archives(table)) == [
         ("a", 1, "a/b/x.txt", "one\r\n"),
-        ("a", 2, "a/b/x.txt", "café �"),
+        ("a", 2, "a/b/x.txt", "café \ufffd"),
         ("a", 3, "long/" * 40 + "é.txt", ""),
     ]
 

@@ -48,10 +48,13 @@ EXTENT_OF_GROUPS = {
 }
 
 
-def address_rates(tests: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The five rates, the test count and the date span of each address, split further `by`."""
+def address_rates(tests: DataFrame, by: Sequence[str] = (), **more: str) -> DataFrame:
+    """The five rates, the test count and the date span of each address, split further `by`.
+
+    `more` aggregates can share the pass over the tests.
+    """
     means = {rate: f"avg({value})" for rate, value in RATE_INPUTS.items()}
-    return aggregate(tests, ["ip", *by], **means, **EXTENT_OF_TESTS)
+    return aggregate(tests, ["ip", *by], **means, **EXTENT_OF_TESTS, **more)
 
 
 def allocated_address_rates(

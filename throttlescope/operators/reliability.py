@@ -17,6 +17,14 @@ MIN_TESTS = 50
 FLAGS = {"up": "upshaper", "down": "downshaper", "either": SHAPED_EITHER}
 _EACH_FLAG = [{"flag": text(flag)} for flag in FLAGS]
 
+# The aggregates that sum up the tests of one address.
+VERDICT_COUNTS = {
+    "n_tests": "count(*)",
+    "last_test": "max(date_test)",
+    **{f"{flag}_true": f"count_if({verdict})" for flag, verdict in FLAGS.items()},
+    **{f"{flag}_false": f"count_if(NOT {verdict})" for flag, verdict in FLAGS.items()},
+}
+
 _RATED = "nullif(n_true + n_false, 0)"
 _MINORITY = "least(n_true, n_false)"
 
@@ -33,11 +41,11 @@ _TRUE, _FALSE = f"(n_true + {_MOVED})", f"(n_false - {_MOVED})"
 
 def frequent_testers(tests: DataFrame, min_tests: int = MIN_TESTS) -> DataFrame:
     """The verdict counts of each address with at least `min_tests` tests. Also works on streams."""
-    counts = {}
-    for flag, verdict in FLAGS.items():
-        counts[f"{flag}_true"] = f"count_if({verdict})"
-        counts[f"{flag}_false"] = f"count_if(NOT {verdict})"
-    addresses = aggregate(tests, ["ip"], n_tests="count(*)", last_test="max(date_test)", **counts)
+    return only_frequent(aggregate(tests, ["ip"], **VERDICT_COUNTS), min_tests)
+
+
+def only_frequent(addresses: DataFrame, min_tests: int = MIN_TESTS) -> DataFrame:
+    """`frequent_testers` from addresses that have their `VERDICT_COUNTS` already."""
     return addresses.where(f"n_tests >= {min_tests}")
 
 

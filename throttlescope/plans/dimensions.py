@@ -54,17 +54,18 @@ def _first_load(run: Run, feed_lines: DataFrame, feed: Feed) -> dict[str, object
     if not lines.total:
         log.warning("the lookup file %s is missing or empty", feed.name)
     accepted = feeds.accepted_lines(feed_lines, feed)
-    stored = run.store.read(feed.table)
-    if not run.store.versions(feed.name) or stored.isEmpty():
-        stored = run.write(feed.table, feeds.resolve_duplicates(accepted, feed))
-    n_accepted, n_loaded = accepted.count(), stored.count()
+    edition = feeds.resolve_duplicates(accepted, feed)
+    n_stored = run.store.read(feed.table).count() if run.store.versions(feed.name) else 0
+    if not n_stored:
+        edition = run.write(feed.table, edition)
+    n_accepted, n_distinct = accepted.count(), edition.count()
     return {
         "feed": text(feed.name),
         "n_lines": lines.total,
         "n_preamble": lines.preamble,
         "n_rejected": lines.total - lines.preamble - n_accepted,
-        "n_duplicates": n_accepted - n_loaded,
-        "n_loaded": n_loaded,
+        "n_duplicates": n_accepted - n_distinct,
+        "n_loaded": n_stored or n_distinct,
     }
 
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from throttlescope.operators import editions, league, networks, quality, rates
-from throttlescope.queries import reliability
+from throttlescope.operators import editions, league, networks, quality, rates, reliability
 from throttlescope.queries.inputs import Inputs
+from throttlescope.runtime import materialize
 from throttlescope.sources import feeds
 
 
@@ -68,8 +68,12 @@ def isp_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corrected_country_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published country percentages, corrected for the detector's estimated errors."""
-    confusion = reliability.confusion_matrix(spark, data_dir)
-    return league.correct_league(country_league_table(spark, data_dir), confusion)
+    inputs = Inputs(spark, data_dir)
+    tests = inputs.plausible_tests()
+    addresses = materialize(rates.address_rates(tests, **reliability.VERDICT_COUNTS))
+    countries = league.country_league(rates.country_rates(inputs.with_country(addresses)))
+    errors = reliability.error_rates(inputs.with_isp(reliability.only_frequent(addresses)))
+    return league.correct_league(countries, reliability.confusion_matrix(errors))
 
 
 def isp_remap_impact(spark: SparkSession, data_dir: str) -> DataFrame:
