@@ -23,10 +23,26 @@ from throttlescope.operators.rates import (
     country_rates,
     isp_rates,
 )
+from throttlescope.schemas import RESULT_MEASURES
 
 # The tiers that tolerate doubtful tests also tolerate tests from before a network's allocation.
 _ALLOCATION_RULE = "allocated OR tier IN ('1', '2')"
 
+# The columns of `partial_sums_by_network`.
+_NETWORK_KEY = {
+    "ip": "string",
+    "recency": "int",
+    "doubt": "int",
+    "as_number": "bigint",
+    "country_code_as": "string",
+    "allocated": "boolean",
+}
+NETWORK_SUMS = {
+    **_NETWORK_KEY,
+    **{name: "bigint" if name.endswith("_count") else "double" for name in RATE_SUMS},
+    **{name: RESULT_MEASURES[name] for name in EXTENT_OF_TESTS},
+}
+
 
 def partial_sums(graded: DataFrame, as_of: datetime, by: Sequence[str] = ()) -> DataFrame:
     """The sums and counts behind each rate, per address, `recency` and `doubt`.
@@ -48,6 +64,12 @@ def partial_sums_by_network(graded: DataFrame, ip_as: DataFrame, as_of: datetime
     return partial_sums(tests, as_of, ["as_number", "country_code_as", "allocated"])
 
 
+def merge_network_sums(some: DataFrame, others: DataFrame) -> DataFrame:
+    """Combine the `partial_sums_by_network` of two separate sets of tests."""
+    totals = {name: f"sum({name})" for name in RATE_SUMS}
+    return aggregate(some.unionByName(others), _NETWORK_KEY, **totals, **EXTENT_OF_GROUPS)
+
+
 def country_grid(located_sums: DataFrame) -> DataFrame:
     """Rates per period, tier and country, from partial sums with their address's country."""
     addresses = _address_cells(located_sums, ["country_code", "country_name"])

@@ -100,10 +100,15 @@ def plausible(tests: DataFrame) -> DataFrame:
     return filter_quality(grade_quality(tests))
 
 
+def period_start(months: int, as_of: datetime) -> str:
+    """The same time of day some calendar months before `as_of`."""
+    return f"({moment(as_of)} - INTERVAL {months} MONTH)"
+
+
 def in_period(period: str, as_of: datetime) -> str:
     """Whether a test is in a period. Periods include their start and have no end."""
     months = PERIODS[period]
-    return "true" if months is None else f"date_test >= {moment(as_of)} - INTERVAL {months} MONTH"
+    return "true" if months is None else f"date_test >= {period_start(months, as_of)}"
 
 
 def filter_period(tests: DataFrame, period: str, as_of: datetime) -> DataFrame:

@@ -11,8 +11,9 @@ from throttlescope.operators.logs import DEFAULT_TOOL
 from throttlescope.operators.networks import new_addresses
 from throttlescope.plans import lookups, publish
 from throttlescope.plans.ingest import ingest_archives
-from throttlescope.plans.warehouse import HISTORY, IP_AS, Geography, stored_isp_tables
-from throttlescope.runtime import concurrently, staged
+from throttlescope.plans.sums import update_partial_sums
+from throttlescope.plans.warehouse import IP_AS, Geography, stored_isp_tables
+from throttlescope.runtime import concurrently
 from throttlescope.schemas import RESULT_MEASURES
 from throttlescope.sources.store import Store
 
@@ -40,11 +41,11 @@ def run_weekly(
 def rebuild_results(store: Store, as_of: datetime) -> None:
     """Replace both result grids, their exports and the registry request list.
 
-    The whole history counts, so late tests and new lookups also change the past. It is read once.
+    The whole history counts, so late tests and new lookups also change the past.
     """
     ip_as = store.read(IP_AS)
-    partial_sums = grid.partial_sums_by_network(store.read(HISTORY), ip_as, as_of)
-    with staged(partial_sums) as sums, store.run() as run:
+    with store.run() as run:
+        sums = update_partial_sums(run, ip_as, as_of)
         countries = grid.country_grid(lookup_join(sums, lookups.stored_locations(store), "ip"))
         isps = grid.isp_grid(sums, *stored_isp_tables(store))
         concurrently(
