@@ -1,6 +1,6 @@
 """Jobs give the same stored state however they are split up, stopped and repeated."""
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -77,6 +77,7 @@ def test_each_archive_is_ingested_once_despite_a_stop(spark, store):
     assert len(set(tuples(history, "test_id"))) == 3
     local_time = datetime(2013, 5, 1, 14, 30, 45)
     assert set(tuples(history, "country_code", "local_date_test")) == {("XA", local_time)}
+    assert set(tuples(history, "utc_date")) == {(date(2013, 5, 1),)}
     assert tuples(lookups.stored_locations(store), "ip", "country_code") == [("192.0.2.10", "XA")]
     assert rejects(store) == REJECTS
 

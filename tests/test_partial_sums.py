@@ -13,7 +13,9 @@ from throttlescope.schemas import IP_AS
 def test_only_tests_that_can_have_changed_are_summed_again(spark, store):
     def add(*tests):
         measured = {"upshaper": True, "upcapacity": 900, "upshapingrate": 300}
-        rows = complete_tests({"ip": ip, "date_test": time, **measured} for ip, time in tests)
+        rows = complete_tests(
+            {"ip": ip, "date_test": time, "utc_date": time.date(), **measured} for ip, time in tests
+        )
         with store.run() as run:
             run.write(HISTORY, frame(spark, HISTORY.columns, rows))
 

@@ -1,12 +1,15 @@
 """Properties of the plans that matter on a large cluster."""
 
 import re
+from datetime import datetime
 
 import pytest
 
 from tests.support import assert_same_rows, dicts, keyed, settings, tuples, without_broadcasts
 from throttlescope.operators import joins
-from throttlescope.operators.frames import aggregate, derive, spread
+from throttlescope.operators.frames import aggregate, derive, empty_frame, spread
+from throttlescope.operators.quality import filter_period
+from throttlescope.plans.warehouse import HISTORY
 from throttlescope.queries.catalog import named_queries
 from throttlescope.sources.archives import pending_archives
 
@@ -77,6 +80,13 @@ def test_later_passes_do_not_go_back_to_the_history(plan_of, name):
     assert not re.search("probe_tests|Cartesian|NestedLoop|Python|Arrow|Pandas", plan_of(name))
 
 
+def test_a_period_of_the_stored_history_is_pushed_down_as_a_date(spark, store, capsys):
+    with store.run() as run:
+        history = run.write(HISTORY, empty_frame(spark, HISTORY.columns))
+    filter_period(history, "last_3_months", datetime(2015, 7, 20, 12)).explain("formatted")
+    assert "GreaterThanOrEqual(utc_date,2015-04-20)" in capsys.readouterr().out
+
+
 def test_scans_read_only_the_columns_they_need(plan_of):
     assert "ReadSchema: struct<ip:string>" in plan_of("locate_country")
     assert "log_text" not in plan_of("extract_identity")

@@ -101,5 +101,5 @@ def test_archive_ingest(sample, inputs, store, feed_unreliably):
         HISTORY.name,
         lambda archives: ingest_archive_stream(store, archives, inputs.geography()),
     )
-    found = dicts(store.read(HISTORY).drop("test_id", "file_name", "line_no"))
+    found = dicts(store.read(HISTORY).drop("test_id", "file_name", "line_no", "utc_date"))
     assert_same_rows(found, sample["stream_ingest_archives"])

@@ -113,4 +113,15 @@ def in_period(period: str, as_of: datetime) -> str:
 
 def filter_period(tests: DataFrame, period: str, as_of: datetime) -> DataFrame:
     """Keep the tests of a period that trails the run time `as_of`."""
-    return tests.where(in_period(period, as_of))
+    months = PERIODS[period]
+    return tests if months is None else filter_since(tests, period_start(months, as_of))
+
+
+def filter_since(tests: DataFrame, start: str) -> DataFrame:
+    """Keep the tests from the moment `start` on.
+
+    Spark skips Parquet row groups by a date but not by a timestamp without zone, which is why the
+    stored history has `utc_date` as well.
+    """
+    since = tests.where(f"date_test >= {start}")
+    return since.where(f"utc_date >= date({start})") if "utc_date" in tests.columns else since

@@ -52,13 +52,13 @@ def archives_to_csv(store: Store, archives: DataFrame, tool: str = DEFAULT_TOOL)
     Archives share a limited number of files, since a file for each would mean millions of tiny
     ones. Returns `ARCHIVE_ACCOUNT`, which counts each archive's logs and locates its lines.
     """
-    shards = store.spark.conf.get("spark.sql.shuffle.partitions")
+    shards = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
     logs = derive(parse_archives(archives, tool), shard=f"pmod(hash(archive_path), {shards})")
     with staged(logs) as parsed, store.run() as run:
         account, _, _ = concurrently(
             store.spark,
             lambda: run.write(ARCHIVE_ACCOUNT, _account(parsed)),
-            lambda: _write_csv_shards(parsed, run.folder(ARCHIVE_CSV)),
+            lambda: _write_csv_shards(parsed, shards, run.folder(ARCHIVE_CSV)),
             lambda: _write_error_lists(parsed, run.folder(ARCHIVE_ERRORS)),
         )
     unsupported = aggregate(account, [], n="sum(n_unsupported)").first().n
@@ -75,11 +75,12 @@ def _account(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _write_csv_shards(parsed: DataFrame, path: str) -> None:
+def _write_csv_shards(parsed: DataFrame, shards: int, path: str) -> None:
     order = ("shard", "archive_path", "member_no")
     lines = project(parsed.where("status = 'ok'"), *order, line=batches.csv_line())
-    shards = lines.repartition("shard").sortWithinPartitions(*order).select("shard", "line")
-    shards.write.option("maxRecordsPerFile", 0).partitionBy("shard").text(path)
+    ordered = lines.repartitionById(shards, "shard").sortWithinPartitions(*order)
+    writer = ordered.select("shard", "line").write.option("maxRecordsPerFile", 0)
+    writer.partitionBy("shard").text(path)
 
 
 def _write_error_lists(parsed: DataFrame, path: str) -> None:
@@ -90,7 +91,7 @@ def _write_error_lists(parsed: DataFrame, path: str) -> None:
         unknown = f"if(unsupported AND {side}shaper IS NULL, 'unsupported_{side}stream', NULL)"
         entries.append({"level": text("WARNING"), "reason": unknown})
     listed = project(parsed, as_rows(entries), "archive_path", "member_path")
-    problems = listed.where("reason IS NOT NULL").hint("rebalance", "reason")
+    problems = listed.where("reason IS NOT NULL")
     problems.write.partitionBy("reason").csv(path, header=True, escape='"')
 
 

@@ -88,8 +88,8 @@ def _write_history(run: Run, tests: DataFrame, geography: Geography) -> None:
     """Grade and locate tests, and write them. An address keeps the country it was first given."""
     locations = update_locations(run.store, tests, geography.country_ranges)
     located = lookup_join(tests, project(locations, "ip", "country_code"), "ip")
-    finished = grade_quality(attach_local_time(located, geography.time_zones))
-    run.write(HISTORY, with_nulls(finished, HISTORY.columns))
+    graded = grade_quality(attach_local_time(located, geography.time_zones))
+    run.write(HISTORY, with_nulls(derive(graded, utc_date="date(date_test)"), HISTORY.columns))
 
 
 def _highest_id(store: Store) -> int | None:

@@ -1,10 +1,12 @@
 """Occasional upkeep of a store."""
 
+from pyspark.sql import DataFrame
+
 from throttlescope.operators.frames import first_per_key
 from throttlescope.plans.lookups import stored_locations
 from throttlescope.plans.warehouse import HISTORY, IP_LOCATIONS, WORKING_TABLES
 from throttlescope.schemas import TEST_FIELDS
-from throttlescope.sources.store import Store
+from throttlescope.sources.store import Store, Table
 
 
 def compact(store: Store, min_versions: int = 100) -> list[str]:
@@ -15,11 +17,23 @@ def compact(store: Store, min_versions: int = 100) -> list[str]:
     cumulative = (table for table in WORKING_TABLES if table.cumulative)
     fragmented = [table for table in cumulative if len(store.versions(table.name)) >= min_versions]
     for table in fragmented:
-        rows = stored_locations(store) if table is IP_LOCATIONS else store.read(table)
-        store.rewrite(table, rows.hint("rebalance"))
+        store.rewrite(table, _rearranged(store, table))
     return [table.name for table in fragmented]
 
 
+def _rearranged(store: Store, table: Table) -> DataFrame:
+    if table is HISTORY:
+        return _by_date(store.read(HISTORY))
+    rows = stored_locations(store) if table is IP_LOCATIONS else store.read(table)
+    return rows.hint("rebalance")
+
+
+def _by_date(history: DataFrame) -> DataFrame:
+    """Files that each cover a short time let a filter on a period skip most of them."""
+    return history.repartitionByRange("utc_date", "test_id")
+
+
 def deduplicate_history(store: Store) -> None:
     """Keep only the copy with the lowest id of each test that was loaded more than once."""
-    store.rewrite(HISTORY, first_per_key(store.read(HISTORY), list(TEST_FIELDS), ["test_id"]))
+    distinct = first_per_key(store.read(HISTORY), list(TEST_FIELDS), ["test_id"])
+    store.rewrite(HISTORY, _by_date(distinct))

@@ -42,7 +42,7 @@ def add_rejects(run: Run, rejects: DataFrame) -> None:
         derive(run.store.read(QUARANTINE), position=position),
         ["source_kind", "origin", "position"],
     )
-    run.write(QUARANTINE, unknown.hint("rebalance", "reason"))
+    run.write(QUARANTINE, unknown)
 
 
 def quarantine_rejects(store: Store, archives: DataFrame, batch_lines: DataFrame) -> DataFrame:

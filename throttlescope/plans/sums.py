@@ -13,7 +13,7 @@ from throttlescope.functions.syntax import moment, text
 from throttlescope.operators import grid
 from throttlescope.operators.frames import literal_rows
 from throttlescope.operators.joins import lookup_join
-from throttlescope.operators.quality import PERIODS, period_start
+from throttlescope.operators.quality import PERIODS, filter_since, period_start
 from throttlescope.plans.warehouse import HISTORY
 from throttlescope.runtime import materialize
 from throttlescope.sources.store import Run, Store, Table
@@ -56,7 +56,7 @@ def _split_summed(
     unanswered = old_sums.where("as_number IS NULL").select("ip").distinct()
     networks = ip_as.where("as_number IS NOT NULL")
     answered = materialize(lookup_join(unanswered, networks, "ip", "left_semi"))
-    recent = summed.where(f"date_test >= {moment(old_before)}")
+    recent = filter_since(summed, moment(old_before))
     if answered.isEmpty():
         return old_sums, recent
     old_tests = summed.where(f"date_test < {moment(old_before)}")

@@ -13,7 +13,7 @@ def stream_ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, store = Inputs(spark, data_dir), new_store(spark)
     archives = inputs.stream("probe_archives")
     ingest_archive_stream(store, archives, inputs.geography()).awaitTermination()
-    return store.read(HISTORY).drop("test_id", "file_name", "line_no")
+    return store.read(HISTORY).drop("test_id", "file_name", "line_no", "utc_date")
 
 
 def stream_country_results(spark: SparkSession, data_dir: str) -> DataFrame:

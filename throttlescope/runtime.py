@@ -22,6 +22,10 @@ _SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The reports and every batch of a stream use more generated classes than Spark keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams keep state for every address, which need not fit in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording the Python call site of every column costs a dozen calls to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -120,6 +120,7 @@ HISTORY = {
     "data_quality": "int",
     "country_code": "string",
     "local_date_test": "timestamp_ntz",
+    "utc_date": "date",
 }
 
 QUARANTINE = {

@@ -3,7 +3,7 @@
 Every change is a numbered run that writes only new folders, `<table>/run=<number>`, and ends by
 creating a marker file. Readers see the folders of marked runs alone. A job that stops halfway
 therefore leaves the earlier state intact, and nothing is ever overwritten or deleted. Only one
-application may write to a store at a time.
+job may write to a store at a time.
 """
 
 import threading
