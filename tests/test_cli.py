@@ -5,9 +5,18 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, dicts, tuples
+from tests.support import (
+    ARCHIVE,
+    CSV_LINE,
+    LOG,
+    MEMBER,
+    assert_same_rows,
+    dicts,
+    make_archive,
+    tuples,
+)
 from throttlescope.cli import main
-from throttlescope.plans import dimensions, lookups, publish, reports, weekly
+from throttlescope.plans import conversion, dimensions, lookups, publish, reports, weekly
 from throttlescope.plans.warehouse import HISTORY, IP_AS, WORKING_TABLES
 from throttlescope.queries.catalog import named_queries
 from throttlescope.sources import batches, feeds
@@ -94,6 +103,26 @@ def test_life_of_a_store(spark, sample, files, store):
     assert exported.count() == size + len(sample.plain("read_test_csv"))
 
 
+def test_landed_archives_are_converted_watched_and_deduplicated(store, tmp_path, capsys):
+    landing, replies = tmp_path / "landing", tmp_path / "replies"
+    (landing / ARCHIVE).parent.mkdir(parents=True)
+    (landing / ARCHIVE).write_bytes(make_archive([(MEMBER, LOG)] * 2))
+    replies.mkdir()
+
+    run("convert", store.root, landing)
+    (converted,) = Path(store.current(conversion.ARCHIVE_CSV)).glob("*/part-*")
+    assert converted.read_text().splitlines() == [CSV_LINE] * 2
+
+    run("watch", store.root, landing)
+    assert tuples(store.read(HISTORY), "archive_path", "member_no") == [(ARCHIVE, 1), (ARCHIVE, 2)]
+
+    run("deduplicate", store.root)
+    run("compact", store.root)
+    assert "compacted: nothing" in capsys.readouterr().out
+    run("weekly", store.root, landing, "--replies", replies)
+    assert set(tuples(weekly.all_results(store), "period", "number_tests")) == {("all_data", 1)}
+
+
 def test_set_up_warns_of_missing_files_and_never_replaces_data(spark, tmp_path, caplog, capsys):
     store, folder = Store(spark, str(tmp_path / "store")), tmp_path / "feeds"
     folder.mkdir()

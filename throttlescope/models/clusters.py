@@ -29,7 +29,8 @@ _COORDINATES = (*VERDICT_FIELDS, *_SCORES)
 _CELL_SIDE = 0.1
 # The grid is fine enough if the scatter inside cells is at most this share of that around centres.
 _TOLERATED_BLUR = 0.05
-_STARTS = 4
+# The usual spread-out start favours the many sparse cells of the tails, so random ones join it.
+_STARTS = ("k-means||", "random") * 3
 
 
 def cluster_tests(tests: DataFrame, clusters: int = 5) -> DataFrame:
@@ -79,6 +80,9 @@ def _cells(points: DataFrame, positions: list[str]) -> DataFrame:
 
 def _best_fit(cells: DataFrame, clusters: int) -> KMeansModel:
     # The other solver fails on fewer distinct points than clusters.
-    starts = [KMeans(k=clusters, weightCol="weight", solver="row", seed=n) for n in range(_STARTS)]
+    starts = [
+        KMeans(k=clusters, weightCol="weight", solver="row", initMode=mode, seed=seed)
+        for seed, mode in enumerate(_STARTS)
+    ]
     models = concurrently(cells.sparkSession, *[partial(start.fit, cells) for start in starts])
     return min(models, key=lambda model: model.summary.trainingCost)

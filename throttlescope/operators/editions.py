@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from throttlescope.functions.syntax import text
-from throttlescope.operators.frames import aggregate, project
+from throttlescope.operators.frames import aggregate, derive, project
 from throttlescope.operators.joins import dimension_join
 
 # An edition of the provider tables: its `asn_map` and its `isp_names`.
@@ -55,17 +54,20 @@ def isp_map_changes(old: IspEdition, new: IspEdition) -> DataFrame:
 
 def remap_impact(network_addresses: DataFrame, old: IspEdition, new: IspEdition) -> DataFrame:
     """Each provider's results under both editions, from one pass of `allocated_address_rates`."""
-    maps, measures = [], {}
-    for name, (asn_map, isp_names) in (("old", old), ("new", new)):
-        known = asn_map.join(isp_names, "isp_id", "left_semi")
-        maps.append(project(known, "as_number", "isp_id", edition=text(name)))
-    for measure, expression in (
-        ("ips", "count_if({})"),
-        ("tests", "sum(if({}, number_tests, 0))"),
-        ("rate", "avg(if({}, up_or_down_shape_rate, NULL))"),
-    ):
-        for name in ("old", "new"):
-            measures[f"{name}_{measure}"] = expression.format(f"edition = {text(name)}")
-    mapped = dimension_join(network_addresses, maps[0].union(maps[1]), "as_number")
-    groups = mapped.withColumnRenamed("country_code_as", "country_code")
-    return aggregate(groups, ["isp_id", "country_code"], **measures)
+
+    def edition(tables: IspEdition, is_new: bool) -> DataFrame:
+        asn_map, isp_names = tables
+        return derive(asn_map.join(isp_names, "isp_id", "left_semi"), is_new=is_new)
+
+    both = edition(old, is_new=False).unionByName(edition(new, is_new=True))
+    mapped = dimension_join(network_addresses, both, "as_number")
+    return aggregate(
+        mapped.withColumnRenamed("country_code_as", "country_code"),
+        ["isp_id", "country_code"],
+        old_ips="count_if(NOT is_new)",
+        new_ips="count_if(is_new)",
+        old_tests="sum(if(is_new, 0, number_tests))",
+        new_tests="sum(if(is_new, number_tests, 0))",
+        old_rate="avg(up_or_down_shape_rate) FILTER (WHERE NOT is_new)",
+        new_rate="avg(up_or_down_shape_rate) FILTER (WHERE is_new)",
+    )
