@@ -3,6 +3,8 @@
 A side is broadcast only after its size has been checked, and each join has another way beyond it.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +20,8 @@ DIMENSION_BROADCAST_BYTES = 32 * 2**20
 _ROW_IDENTITY = ("test_id", "ip", "line_no")
 
 _HOT_KEY_SAMPLE = 0.01
-_MAX_HOT_KEYS = 1000
+_MIN_SAMPLED = 5
+_MAX_HOT_KEYS = 10_000
 _SALTS_PER_PARTITION = 8
 _DIMENSION_SALTS = 16
 
@@ -34,22 +37,22 @@ def fits_broadcast(frame: DataFrame, allowance: int = 0) -> bool:
     return input_bytes(frame) <= max(settings.autoBroadcastJoinThreshold(), allowance)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", identity: str | None = None
+) -> DataFrame:
     """Join `rows` on `key` to a lookup that grows with the data, such as a per-address table.
 
     A small lookup is broadcast, and the rows stay where they are. A large one is joined by a
     shuffle in which the busiest keys are salted, so that no task receives a whole hot key.
-    `how` is "inner", "left", "left_semi" or "left_anti".
+    `how` is "inner", "left", "left_semi" or "left_anti", and the column `identity` tells the rows
+    of one key apart.
     """
     if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), key, how)
-    if not _identity(rows, key):
+    identity = identity or _identity(rows, key)
+    if not identity:
         return _join(rows, lookup, key, how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    busiest = _busiest_keys(rows, key, min(partitions, _MAX_HOT_KEYS))
-    is_hot = F.col(key).isNull() | F.col(key).isin(busiest)
-    salts = F.when(is_hot, _SALTS_PER_PARTITION * partitions).otherwise(1)
-    return _salted_join(rows, lookup, key, how, salts)
+    return _salted_join(rows, lookup, key, how, identity, salts_by_share(rows, key))
 
 
 def dimension_join(
@@ -61,9 +64,31 @@ def dimension_join(
     """
     if fits_broadcast(dimension, DIMENSION_BROADCAST_BYTES):
         return _join(rows, F.broadcast(dimension), key, how, residual)
-    if not _identity(rows, key):
+    identity = _identity(rows, key)
+    if not identity:
         return _join(rows, dimension, key, how, residual)
-    return _salted_join(rows, dimension, key, how, F.lit(_DIMENSION_SALTS), residual)
+    return _salted_join(rows, dimension, key, how, identity, F.lit(_DIMENSION_SALTS), residual)
+
+
+def salts_by_share(rows: DataFrame, key: str) -> Column:
+    """Into how many parts to deal each key, in proportion to its share of a sample of the rows.
+
+    A key that fills under half a partition stays whole. As the shares add up to one, the parts of
+    all hot keys number at most 16 per partition. They steer the shuffle and never affect a result.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.select(key).sample(_HOT_KEY_SAMPLE, seed=0).rollup(key).count()
+    busiest = counts.where(f"count >= {_MIN_SAMPLED}").orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    keys_by_salts = defaultdict(list)
+    # The largest count is that of the whole sample.
+    for value, count in busiest:
+        filled = partitions * count / busiest[0]["count"]
+        if value is not None and filled >= 0.5:
+            keys_by_salts[2 ** math.ceil(math.log2(_SALTS_PER_PARTITION * filled))].append(value)
+    salts = F.when(F.col(key).isNull(), _SALTS_PER_PARTITION * partitions)
+    for count, keys in keys_by_salts.items():
+        salts = salts.when(F.col(key).isin(keys), count)
+    return salts.otherwise(1)
 
 
 def without_known(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -94,13 +119,19 @@ def _join(
 
 
 def _salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str, salts: Column, residual: str = "true"
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str,
+    identity: str,
+    salts: Column,
+    residual: str = "true",
 ) -> DataFrame:
     """Deal the rows of each key over its number of `salts`, with a copy of the lookup for each.
 
     The salt is a hash of the row's identity, so a retried task deals its rows the same way.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(_identity(rows, key)), salts))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(identity), salts))
     copies = lookup.withColumn("_copy", F.explode(F.sequence(F.lit(0), salts - 1)))
     return _join(salted, copies, key, how, f"_salt = _copy AND ({residual})").drop("_salt", "_copy")
 
@@ -108,13 +139,3 @@ def _salted_join(
 def _identity(rows: DataFrame, key: str) -> str | None:
     """The column that tells the rows of one key apart. Without one, a key has few rows at most."""
     return next((name for name in _ROW_IDENTITY if name in rows.columns and name != key), None)
-
-
-def _busiest_keys(rows: DataFrame, key: str, count: int) -> list:
-    """The most frequent keys of a sample; any other key holds at most 1/count of the rows.
-
-    They steer the shuffle and never affect the result.
-    """
-    sampled = aggregate(rows.select(key).sample(_HOT_KEY_SAMPLE, seed=0), [key], n="count(*)")
-    busiest = sampled.where(f"{key} IS NOT NULL AND n > 1").orderBy(F.desc("n")).take(count)
-    return [row[key] for row in busiest]

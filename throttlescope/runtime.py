@@ -16,6 +16,8 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
@@ -88,6 +90,21 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
         Folder(frame.sparkSession, path).remove()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop the shuffle files of each action in the block as soon as it has ended.
+
+    Otherwise they fill the executors' disks until the next garbage collection. This suits a chain
+    of steps that each write their result, since nothing reads their shuffles again.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _written_to(path: str, frame: DataFrame) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
