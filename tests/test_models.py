@@ -1,9 +1,12 @@
 """Models recover planted structure, and cope with inputs that determine nothing."""
 
 import random
+from unittest import mock
 
+import numpy as np
 import pytest
 
+from tests import textbook
 from tests.support import dicts, frame, keyed, make_tests, tuples
 from throttlescope.models import binomial, clusters, features, least_squares, tree
 
@@ -13,6 +16,13 @@ POINTS = {
     **dict.fromkeys(features.TEST_FEATURES, "double"),
 }
 
+ADDRESSES = {
+    "ip": "string",
+    "isp_name": "string",
+    **dict.fromkeys(["n_tests", "n_shaped", "n_unshaped"], "bigint"),
+    **dict.fromkeys(features.ADDRESS_MEANS, "double"),
+}
+
 
 def points(spark, rows):
     return frame(spark, POINTS, [(n, *row) for n, row in enumerate(rows)])
@@ -51,6 +61,38 @@ def test_binomial_model_without_a_unique_fit_still_lists_its_terms(spark, addres
     assert keyed(model, "term", "n_ips") == expected
 
 
+def test_binomial_model_with_thousands_of_levels_and_an_empty_name(spark):
+    """Copies of two providers keep the estimates of those two, and narrow the slopes' errors."""
+    generator, means, copies = np.random.default_rng(0), list(features.ADDRESS_MEANS), 2500
+    two = [
+        {"ip": "a", "isp_name": "ab"[n % 2], "n_tests": 9, "n_shaped": hits, "n_unshaped": 9 - hits}
+        | dict(zip(means, generator.uniform(1, 9, 4), strict=True))
+        for n, hits in enumerate(generator.integers(1, 9, 12))
+    ]
+    hits = np.array([address["n_shaped"] for address in two], float)
+    names, x = textbook.design_matrix(two, means, "isp_name", "isp")
+    estimates, errors = textbook.logistic(x, hits, np.full(12, 9.0))
+    chance = 1 / (1 + np.exp(-x @ estimates))
+    own = [1 / (9 * chance * (1 - chance))[level::2].sum() for level in (0, 1)]
+    lasting = {"intercept": own[0], "isp=b": sum(own)}
+    expected = {
+        name: (value, np.sqrt(lasting.get(name, 0) * (1 - 1 / copies) + error**2 / copies))
+        for name, value, error in zip(names, estimates, errors, strict=True)
+    }
+    expected |= dict.fromkeys((f"isp=b{n}" for n in range(copies)), expected.pop("isp=b"))
+    expected |= {f"isp=a{n}": (0, np.sqrt(2 * own[0])) for n in range(1, copies)}
+    rows = [
+        address | {"isp_name": f"{address['isp_name']}{n}".replace("a0", "")}
+        for n in range(copies)
+        for address in two
+    ]
+    by_isp = binomial.Factor("isp_name", "isp")
+    model = binomial.shaping_model(frame(spark, ADDRESSES, rows), by_isp)
+    found = tuples(model, "term", "estimate", "std_error")
+    assert [term for term, *_ in found] == sorted(expected)
+    assert np.allclose([row[1:] for row in found], [expected[row[0]] for row in found], 1e-6, 1e-9)
+
+
 def test_profiles_have_no_z_score_where_providers_do_not_differ(spark):
     same = {"upshaper": True, "downshaper": False, "upshapingrate": 50, "downshapingrate": 60}
     same |= {f"{end}{side}burstsize": 9 for end in ("min", "max") for side in ("up", "down")}
@@ -62,7 +104,7 @@ def test_profiles_have_no_z_score_where_providers_do_not_differ(spark):
     assert keyed(scored, "isp_name", "z_score") == pytest.approx({"a": -(0.5**0.5), "b": 0.5**0.5})
 
 
-def test_tree_finds_a_planted_rule_and_states_it(spark):
+def test_tree_finds_a_planted_rule_and_states_it(spark, tmp_path):
     chance = random.Random(0)
     rows = [
         (f"{'Fast' if down > 5000 else 'Slow'} {up:.0f}", up, 0.0, chance.uniform(99, 999), down)
@@ -72,8 +114,19 @@ def test_tree_finds_a_planted_rule_and_states_it(spark):
     ]
     fitted = tree.fit_isp_tree(points(spark, rows))
     assert all(row["isp_name"] == row["predicted_isp_name"] for row in dicts(fitted.predictions))
+    fitted.write_rules(str(tmp_path / "rules"))
+    (file,) = (tmp_path / "rules").glob("part-*")
     for phrase in ("If (downcapacity < 8000.0)", "If (not upshaper)", "Predict: Slow 1"):
-        assert phrase in fitted.rules
+        assert phrase in file.read_text()
+
+
+def test_tree_is_not_led_astray_by_small_pure_providers(spark):
+    rows = [("A", float(n % 20 < 11), 0.0, 500.0, 5000.0) for n in range(100_000)]
+    rows += [("B", float(n % 20 < 9), 0.0, 500.0, 5000.0) for n in range(100_000)]
+    oddities = [(1, 500, 5000), (0, 50, 5000), (0, 900, 5000), (0, 500, 500), (0, 500, 9000)]
+    rows += [(str(odd), n % 2, *odd) for odd in oddities for n in range(1040)]
+    predictions = tree.fit_isp_tree(points(spark, rows).checkpoint()).predictions
+    assert predictions.where("isp_name = predicted_isp_name").count() >= 110_000
 
 
 def test_tree_for_a_single_provider_is_one_leaf(spark):
@@ -95,3 +148,15 @@ def test_up_to_five_distinct_points_each_get_their_own_cluster(spark, capacities
     assignments = set(tuples(clustered, "z_upcapacity", "z_downcapacity", "cluster"))
     assert len(assignments) == len({cluster for *_, cluster in assignments}) == len(capacities)
     assert {z_down for _, z_down, _ in assignments} == {0}
+
+
+def test_the_grid_is_refined_without_fitting_every_point(spark):
+    """One far outlier squeezes four distinct groups into a single cell of the first grid."""
+    generator = np.random.default_rng(0)
+    capacities = np.repeat([100, 200, 300, 400], 5000) + generator.normal(0, 5, 20_000)
+    rows = [("a", 1.0, 0.0, capacity, 700.0) for capacity in (*capacities, 1e7)]
+    with mock.patch.object(clusters, "_best_fit", wraps=clusters._best_fit) as fitting:
+        found = keyed(clusters.cluster_tests(points(spark, rows)), "test_id", "cluster")
+    assert len({(n // 5000, cluster) for n, cluster in found.items()}) == 5
+    assert len(set(found.values())) == 5
+    assert max(call.args[0].count() for call in fitting.call_args_list) < 1000

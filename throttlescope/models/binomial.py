@@ -1,32 +1,35 @@
 """Binomial models of how often an address is shaped.
 
-They are fitted by MLlib on one row per address, so the iterations never touch the tests.
+They are fitted on one row per address, so the iterations never touch the tests. Each step of
+Newton's method is one aggregation per level of the factor. The levels' own intercepts are then
+eliminated from the equations, so the cost grows with the number of levels and not with its square.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
+import numpy as np
 import pyarrow as pa
-from pyspark.errors import UnsupportedOperationException
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from throttlescope.functions.syntax import text
+from throttlescope.functions.syntax import number, text, total_of
 from throttlescope.models.features import ADDRESS_MEANS, LARGE_ISP_TESTS
 from throttlescope.operators.frames import aggregate, derive, empty_frame, project
+from throttlescope.operators.joins import dimension_join
 from throttlescope.runtime import concurrently, staged
 from throttlescope.schemas import ddl
 
 TERMS = {"term": "string", "estimate": "double", "std_error": "double", "n_ips": "bigint"}
 
-# MLlib's solver holds a square matrix of all features and accepts up to 4096 of them.
-MAX_LEVELS = 4096 - len(ADDRESS_MEANS)
-
 _USABLE = " AND ".join(["n_shaped + n_unshaped > 0", *(f"{m} IS NOT NULL" for m in ADDRESS_MEANS)])
 
+_MAX_PASSES = 60
+# The fit has converged when a step would move it by less than this many standard errors.
+_TOLERANCE = 1e-7
+# Relative differences below this are rounding noise.
+_NOISE = 1e-11
+
 
 @dataclass(frozen=True)
 class Factor:
@@ -40,8 +43,37 @@ class Factor:
     more_tests_than: int = 0
 
 
-def shaping_model(features: DataFrame, factor: Factor | None = None) -> DataFrame:
-    """Fit the log-odds of shaping to the means of `address_features`, and to a factor if given."""
+_ONE_LEVEL = Factor("''", "")
+
+
+@dataclass(frozen=True)
+class _Curvature:
+    """The likelihood near some coefficients, with the levels' intercepts eliminated.
+
+    Each level has its total `weights`, its weighted `means` of the inputs and its `residuals`.
+    `gradient` and `information` are those of the slopes.
+    """
+
+    loss: float
+    weights: np.ndarray
+    means: np.ndarray
+    residuals: np.ndarray
+    gradient: np.ndarray
+    information: np.ndarray
+
+    def step(self) -> tuple[np.ndarray, float]:
+        """Newton's step for the slopes and the intercepts, and its length in standard errors."""
+        slopes = np.linalg.pinv(self.information, _NOISE, hermitian=True) @ self.gradient
+        alone = self.residuals / self.weights
+        length = np.sqrt(abs(slopes @ self.gradient + alone @ self.residuals))
+        return np.concatenate([slopes, alone - self.means @ slopes]), length
+
+
+def shaping_model(features: DataFrame, factor: Factor = _ONE_LEVEL) -> DataFrame:
+    """Fit the log-odds of shaping to the means of `address_features`, and to a factor if given.
+
+    Values are null if the fit is not unique.
+    """
     with staged(features) as addresses:
         return _fit(addresses, factor)
 
@@ -62,66 +94,113 @@ def isp_shaping_models(features: DataFrame, large_above: int = LARGE_ISP_TESTS)
     return every.union(large)
 
 
-def _fit(addresses: DataFrame, factor: Factor | None) -> DataFrame:
-    usable = addresses.where(_USABLE)
-    rows = derive(usable, trials="n_shaped + n_unshaped", share="n_shaped / trials")
-    inputs, terms = list(ADDRESS_MEANS), list(ADDRESS_MEANS)
-    if factor:
-        levels = _estimable_levels(addresses, factor)
-        if len(levels) > 1:
-            rows = _with_indicators(rows, factor.column, levels)
-            inputs.append("indicators")
-            terms += [f"{factor.label}={level}" for level in levels[1:]]
-        else:
-            rows = rows.where(F.col(factor.column).isin(levels))
-    vectors = VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
-    design = project(vectors, "features", "share", "trials").persist()
-    try:
-        return _maximize_likelihood(design, terms)
-    finally:
-        design.unpersist()
+def _fit(addresses: DataFrame, factor: Factor) -> DataFrame:
+    spark, addresses = addresses.sparkSession, derive(addresses, level=factor.column)
+    levels = _estimable_levels(addresses, factor)
+    if not levels.num_rows:
+        return empty_frame(spark, TERMS)
+    rows, centre, scale = _standardized(addresses.where(_USABLE))
+    coefficients, curvature = _maximize_likelihood(rows, levels)
+    estimates, errors = _in_own_units(coefficients, curvature, centre, scale)
+    effects = [f"{factor.label}={level}" for level in levels["level"].to_pylist()[1:]]
+    columns = {
+        "term": [*ADDRESS_MEANS, "intercept", *effects],
+        "estimate": pa.array(estimates, from_pandas=True),
+        "std_error": pa.array(errors, from_pandas=True),
+        "n_ips": np.full(len(estimates), levels["n_ips"].to_numpy().sum()),
+    }
+    return spark.createDataFrame(pa.table(columns), ddl(TERMS))
 
 
-def _estimable_levels(addresses: DataFrame, factor: Factor) -> list[str]:
+def _estimable_levels(addresses: DataFrame, factor: Factor) -> pa.Table:
     """The levels with shaped and unshaped tests, in order. The others' effect would be infinite."""
     levels = aggregate(
-        addresses.where(f"{factor.column} IS NOT NULL"),
-        [factor.column],
-        estimable=f"""sum(n_tests) > {factor.more_tests_than}
-            AND any({_USABLE} AND n_shaped > 0) AND any({_USABLE} AND n_unshaped > 0)""",
+        addresses.where("level IS NOT NULL"),
+        ["level"],
+        n_tests="sum(n_tests)",
+        n_ips=f"count_if({_USABLE})",
+        shaped=f"sum(n_shaped) FILTER (WHERE {_USABLE})",
+        unshaped=f"sum(n_unshaped) FILTER (WHERE {_USABLE})",
+    )
+    estimable = f"n_tests > {factor.more_tests_than} AND shaped > 0 AND unshaped > 0"
+    kept = levels.where("n_ips > 0" if factor is _ONE_LEVEL else estimable)
+    return kept.toArrow().sort_by("level")
+
+
+def _standardized(usable: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """The rows with their means as z-scores, and the centre and scale of each."""
+    moments = {name: f"array(avg({name}), stddev_pop({name}))" for name in ADDRESS_MEANS}
+    centre, spread = np.array(aggregate(usable, [], **moments).first()).T
+    scale = np.where(spread > _NOISE * np.abs(centre), spread, 1)
+    scores = {
+        name: f"({name} - {number(middle)}) / {number(unit)}"
+        for name, middle, unit in zip(ADDRESS_MEANS, centre, scale, strict=True)
+    }
+    return project(usable, "ip", "level", "n_shaped", "n_unshaped", **scores), centre, scale
+
+
+def _maximize_likelihood(rows: DataFrame, levels: pa.Table) -> tuple[np.ndarray, _Curvature]:
+    """Start from each level's own log-odds, and halve any step that would lose likelihood."""
+    log_odds = np.log((levels["shaped"].to_numpy() + 0.5) / (levels["unshaped"].to_numpy() + 0.5))
+    coefficients = np.concatenate([np.zeros(len(ADDRESS_MEANS)), log_odds])
+    curvature, stride = _curvature(rows, levels["level"], coefficients), 1.0
+    for _ in range(_MAX_PASSES):
+        step, length = curvature.step()
+        if length < _TOLERANCE:
+            return coefficients + step, curvature
+        tried = _curvature(rows, levels["level"], coefficients + stride * step)
+        if tried.loss <= curvature.loss * (1 + _NOISE):
+            coefficients, curvature, stride = coefficients + stride * step, tried, 1.0
+        else:
+            stride /= 2
+    return coefficients, curvature
+
+
+def _curvature(rows: DataFrame, levels: Sequence[str], coefficients: np.ndarray) -> _Curvature:
+    slopes, intercepts = np.split(coefficients, [len(ADDRESS_MEANS)])
+    # As data rather than constants, new coefficients need no new generated code.
+    model = {f"{m}_slope": np.full(len(levels), slope) for m, slope in zip(ADDRESS_MEANS, slopes)}
+    model = rows.sparkSession.createDataFrame(pa.table(dict(model, level=levels, base=intercepts)))
+    fitted = derive(
+        dimension_join(rows, model, "level"),
+        log_odds=total_of(["base", *(f"{name}_slope * {name}" for name in ADDRESS_MEANS)]),
+        lesser_odds="exp(-least(abs(log_odds), 500))",
+        trials="n_shaped + n_unshaped",
+        weight="trials * lesser_odds / pow(1 + lesser_odds, 2)",
+        residual="n_shaped - trials * if(log_odds > 0, 1, lesser_odds) / (1 + lesser_odds)",
+        loss="trials * (greatest(log_odds, 0) + log1p(lesser_odds)) - n_shaped * log_odds",
+    )
+    inputs = ["1", *ADDRESS_MEANS]
+    terms = ["loss", *(f"residual * {x}" for x in inputs)]
+    terms += [f"weight * {x} * {y}" for x, y in product(inputs, repeat=2)]
+    per_level = aggregate(fitted, ["level"], sums=f"array({', '.join(f'sum({t})' for t in terms)})")
+    sums = np.array(per_level.toArrow().sort_by("level")["sums"].to_pylist())
+    residuals = sums[:, 1 : 1 + len(inputs)]
+    moments = sums[:, 1 + len(inputs) :].reshape(-1, len(inputs), len(inputs))
+    means = moments[:, 0, 1:] / moments[:, 0, :1]
+    return _Curvature(
+        loss=sums[:, 0].sum(),
+        weights=moments[:, 0, 0],
+        means=means,
+        residuals=residuals[:, 0],
+        gradient=residuals[:, 1:].sum(axis=0) - residuals[:, 0] @ means,
+        information=moments[:, 1:, 1:].sum(axis=0) - means.T @ moments[:, 0, 1:],
     )
-    found = levels.where("estimable").take(MAX_LEVELS + 1)
-    if len(found) > MAX_LEVELS:
-        raise ValueError(f"{factor.column} has more than {MAX_LEVELS} levels")
-    return sorted(row[factor.column] for row in found)
-
-
-def _with_indicators(rows: DataFrame, column: str, levels: Sequence[str]) -> DataFrame:
-    """Keep the rows of the given levels, with a vector of `indicators` for all but the first."""
-    # The encoder leaves out the last index.
-    baseline_last = [*levels[1:], levels[0]]
-    indexer = StringIndexerModel.from_labels(baseline_last, column, "level", handleInvalid="skip")
-    indexed = indexer.transform(rows)
-    return OneHotEncoder(inputCol="level", outputCol="indicators").fit(indexed).transform(indexed)
 
 
-def _maximize_likelihood(design: DataFrame, terms: Sequence[str]) -> DataFrame:
-    spark, n_ips = design.sparkSession, design.count()
-    if not n_ips:
-        return empty_frame(spark, TERMS)
-    model = GeneralizedLinearRegression(
-        family="binomial", labelCol="share", weightCol="trials", tol=1e-8, maxIter=50
-    ).fit(design)
-    estimates = [*model.coefficients, model.intercept]
-    try:
-        errors = model.summary.coefficientStandardErrors
-    except UnsupportedOperationException:
-        # The information matrix is singular.
-        errors = [math.nan] * len(estimates)
-    columns = {
-        "term": [*terms, "intercept"],
-        "estimate": pa.array(estimates, pa.float64(), from_pandas=True),
-        "std_error": pa.array(errors, pa.float64(), from_pandas=True),
-        "n_ips": [n_ips] * len(estimates),
-    }
-    return spark.createDataFrame(pa.table(columns), ddl(TERMS))
+def _in_own_units(
+    coefficients: np.ndarray, curvature: _Curvature, centre: np.ndarray, scale: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The slopes, the first level's intercept and the others' distance from it, with errors."""
+    if np.linalg.eigvalsh(curvature.information)[0] <= _NOISE * curvature.weights.sum():
+        return np.full((2, len(coefficients)), np.nan)
+    slopes, intercepts = np.split(coefficients, [len(ADDRESS_MEANS)])
+    covariance = np.linalg.inv(curvature.information)
+    effects, gaps = intercepts - intercepts[0], curvature.means - curvature.means[0]
+    effects[0] = intercepts[0] - slopes @ (centre / scale)
+    gaps[0] = curvature.means[0] + centre / scale
+    from_levels = 1 / curvature.weights
+    from_levels[1:] += from_levels[0]
+    from_slopes = (gaps @ covariance * gaps).sum(axis=1)
+    variances = [np.diag(covariance) / scale**2, from_levels + from_slopes]
+    return np.concatenate([slopes / scale, effects]), np.sqrt(np.concatenate(variances))

@@ -2,6 +2,9 @@
 
 K-means needs many iterations and several starts. It therefore runs on the weighted cells of a fine
 grid, which one pass over the tests fills, and whose number hardly grows with the tests.
+
+The grid is refined for as long as its cells blur the clusters. That only happens if nearly all
+tests lie within a few cells of a centre, so even the finest grid has about sqrt(n) cells in use.
 """
 
 from functools import partial
@@ -29,6 +32,7 @@ _COORDINATES = (*VERDICT_FIELDS, *_SCORES)
 _CELL_SIDE = 0.1
 # The grid is fine enough if the scatter inside cells is at most this share of that around centres.
 _TOLERATED_BLUR = 0.05
+_REFINEMENT = 8
 # The usual spread-out start favours the many sparse cells of the tails, so random ones join it.
 _STARTS = ("k-means||", "random") * 3
 
@@ -36,13 +40,9 @@ _STARTS = ("k-means||", "random") * 3
 def cluster_tests(tests: DataFrame, clusters: int = 5) -> DataFrame:
     """Assign each of `large_isp_tests` to a cluster, by verdicts and standardised capacities."""
     points = _standardized(tests)
-    cells = _cells(points, [f"floor({score} / {number(_CELL_SIDE)})" for score in _SCORES])
-    blur = aggregate(cells, [], blur="sum(scatter)").first().blur
-    if blur is None:
+    model = _fit_on_grid(points, clusters)
+    if model is None:
         return empty_frame(tests.sparkSession, CLUSTERED)
-    model = _best_fit(cells, clusters)
-    if blur > _TOLERATED_BLUR * model.summary.trainingCost:
-        model = _best_fit(_cells(points, list(_SCORES)), clusters)
     distances = (
         total_of(f"pow({name} - {number(at)}, 2)" for name, at in zip(_COORDINATES, centre))
         for centre in sorted(map(tuple, model.clusterCenters()))
@@ -64,14 +64,32 @@ def _standardized(tests: DataFrame) -> DataFrame:
     return derive(tests, **scores)
 
 
-def _cells(points: DataFrame, positions: list[str]) -> DataFrame:
-    """The centre, number and scatter of the points that share their verdicts and `positions`."""
-    placed = derive(points, cell_x=positions[0], cell_y=positions[1])
+def _fit_on_grid(points: DataFrame, clusters: int) -> KMeansModel | None:
+    """The best fit on the first grid that is fine enough for it; None without points."""
+    side = _CELL_SIDE
+    while True:
+        cells = _cells(points, side)
+        count, blur = aggregate(cells, [], n="count(*)", blur="sum(scatter)").first()
+        if not count:
+            return None
+        if count > clusters or not blur:
+            model = _best_fit(cells, clusters)
+            if blur <= _TOLERATED_BLUR * model.summary.trainingCost:
+                return model
+        side /= _REFINEMENT
+
+
+def _cells(points: DataFrame, side: float) -> DataFrame:
+    """The centre, number and scatter of the points that share their verdicts and a square."""
+    x, y = (f"rint({score} / {number(side)})" for score in _SCORES)
+    placed = derive(points, cell_x=x, cell_y=y)
+    # Rounding can give equal values a variance.
+    variances = (f"if(min({score}) < max({score}), var_pop({score}), 0)" for score in _SCORES)
     cells = aggregate(
         placed,
         [*VERDICT_FIELDS, "cell_x", "cell_y"],
         weight="count(*)",
-        scatter=f"count(*) * {total_of(f'var_pop({score})' for score in _SCORES)}",
+        scatter=f"count(*) * {total_of(variances)}",
         **{score: f"avg({score})" for score in _SCORES},
     )
     assembler = VectorAssembler(inputCols=list(_COORDINATES), outputCol="features")

@@ -3,6 +3,9 @@
 A tree only ever splits a capacity at one of a few hundred quantiles. The tests are therefore
 counted per provider and combination of quantile bins, and the tree learns from these weighted
 cells, whose number does not grow with the tests.
+
+Growing a tree greedily can spend every level on small, pure groups. The most accurate single split
+is therefore found too, and is used instead if it predicts more tests correctly.
 """
 
 import math
@@ -10,13 +13,13 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.feature import Bucketizer, IndexToString, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from throttlescope.models.features import TEST_FEATURES
-from throttlescope.operators.frames import aggregate, conform, empty_frame
+from throttlescope.operators.frames import aggregate, conform, derive, empty_frame, project
 from throttlescope.runtime import checkpoint
 from throttlescope.schemas import CAPACITY_FIELDS, VERDICT_FIELDS
 
@@ -55,7 +58,7 @@ def fit_isp_tree(tests: DataFrame, max_depth: int = 5, seed: int = 0) -> IspTree
     indexer = StringIndexer(inputCol="isp_name", outputCol="label", handleInvalid="keep").fit(cells)
     names = list(indexer.labelsArray[0])
     assembler = VectorAssembler(inputCols=_INPUTS, outputCol="features")
-    model = DecisionTreeClassifier(
+    learner = DecisionTreeClassifier(
         maxDepth=max_depth,
         maxBins=_BINS,
         seed=seed,
@@ -63,12 +66,41 @@ def fit_isp_tree(tests: DataFrame, max_depth: int = 5, seed: int = 0) -> IspTree
         leafCol="leaf_id",
         rawPredictionCol="",
         probabilityCol="",
-    ).fit(assembler.transform(indexer.transform(cells)))
+    )
+    labelled = indexer.transform(cells)
+    model = learner.fit(assembler.transform(labelled))
+    split = _best_single_split(labelled)
+    if split.correct > _correct(model, assembler.transform(labelled)):
+        model = learner.fit(assembler.transform(_with_only(labelled, split)))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_isp_name", labels=names)
     predictions = naming.transform(model.transform(assembler.transform(binned)))
     return IspTree(conform(predictions, PREDICTIONS), _readable(model.toDebugString, names, edges))
 
 
+def _correct(model: DecisionTreeClassificationModel, cells: DataFrame) -> int:
+    hits = aggregate(model.transform(cells), [], n="sum(if(prediction = label, weight, 0))")
+    return hits.first().n
+
+
+def _best_single_split(cells: DataFrame) -> Row:
+    """The position of the `input` and the `last_bin` on the left that get most tests `correct`."""
+    each_input = f"posexplode(array({', '.join(_INPUTS)})) AS (input, bin)"
+    values = project(cells, "label", "weight", each_input)
+    margins = aggregate(values, ["input", "bin", "label"], n="sum(weight)")
+    tried = derive(margins, last_bin=f"explode(sequence(0, {_BINS - 1}))")
+    split = ["input", "last_bin"]
+    sides = aggregate(derive(tried, side="bin <= last_bin"), [*split, "side", "label"], n="sum(n)")
+    majorities = aggregate(sides, [*split, "side"], n="max(n)")
+    return aggregate(majorities, split, correct="sum(n)").orderBy(F.desc("correct"), *split).first()
+
+
+def _with_only(cells: DataFrame, split: Row) -> DataFrame:
+    """The cells with every difference erased but the side of one split that they lie on."""
+    kept = _INPUTS[split.input]
+    side = f"if({kept} <= {split.last_bin}, {split.last_bin}D, {split.last_bin + 1}D)"
+    return project(cells, "label", "weight", **dict.fromkeys(_INPUTS, "0D") | {kept: side})
+
+
 def _bin_edges(tests: DataFrame) -> dict[str, list[float]]:
     """The edges of each capacity's bins, which include their lower edge; none without tests."""
     shares = ", ".join(f"{k / _BINS}D" for k in range(1, _BINS))
