@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from tests import datasets
 from tests.support import QueryResults
+from throttlescope.queries.inputs import AS_OF_VARIABLE
 from throttlescope.runtime import build_session
 from throttlescope.sources.store import Store
 
@@ -39,9 +40,19 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables in three sizes."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session", autouse=True)
+def sample_run_time() -> Iterator[None]:
+    """Count trailing periods from the last days of the sample tables."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(AS_OF_VARIABLE, "2015-07-20")
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample(spark, data_root, tmp_path_factory) -> QueryResults:
     """The named queries over the medium sample tables, with awkward rows mixed in."""

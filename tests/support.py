@@ -18,7 +18,6 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from throttlescope import schemas
-from throttlescope.operators import joins
 from throttlescope.plans.warehouse import Geography
 from throttlescope.queries import catalog
 from throttlescope.sources.store import Run
@@ -193,15 +192,14 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
 @contextmanager
 def without_broadcasts(spark: SparkSession) -> Iterator[None]:
     """Treat every table as too large to broadcast while the block runs."""
-    with mock.patch.object(joins, "DIMENSION_BROADCAST_BYTES", 0):
-        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-            yield
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
 
 
 @contextmanager
 def stopped_after_writing(table_name: str) -> Iterator[None]:
     """Expect the block's job to die just after it has written the files of a table."""
-    write = Run.write
+    write = Run.save
 
     def write_then_stop(run, table, rows):
         written = write(run, table, rows)
@@ -209,7 +207,7 @@ def stopped_after_writing(table_name: str) -> Iterator[None]:
             raise RuntimeError("stopped by the test")
         return written
 
-    with mock.patch.object(Run, "write", write_then_stop):
+    with mock.patch.object(Run, "save", write_then_stop):
         with pytest.raises(Exception, match="stopped by the test"):
             yield
 

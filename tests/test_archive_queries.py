@@ -10,6 +10,7 @@ import pytest
 
 from tests.support import assert_same_rows, complete_tests
 from throttlescope.operators.logs import STATUSES
+from throttlescope.queries import catalog
 from throttlescope.schemas import TEST_FIELDS
 
 LOOKED_UP = ("data_quality", "country_code", "local_date_test")
@@ -18,6 +19,8 @@ LOOKED_UP = ("data_quality", "country_code", "local_date_test")
 @pytest.fixture(scope="module", autouse=True)
 def prepare(sample):
     jobs = ["weekly_run", "append_tests", "ingest_pending_archives", "stream_ingest_archives"]
+    jobs += ["second_weekly_run", "update_open_csv", "compact_history", "relocate_history"]
+    jobs += ["reconcile_archives"]
     sample.prepare([*jobs, "archives_to_csv", "write_quarantine", "read_archives"])
 
 
@@ -112,18 +115,91 @@ def test_quarantine_holds_every_reject(sample, members, logs):
     assert Counter(tuple(row.values()) for row in sample["write_quarantine"]) == Counter(expected)
 
 
-def test_appended_tests_get_unused_ids(sample):
-    history = sample["append_tests"]
+@pytest.mark.parametrize("name", ["append_tests", "compact_history"])
+def test_appended_tests_get_unused_ids(sample, name):
+    expected = sample.plain("appended_history")
+    history = pick(sample[name], *expected[0])
     assert len({row["test_id"] for row in history} - {None}) == len(history)
     without_new_ids = [{**row, "test_id": None} if row["file_name"] else row for row in history]
-    assert_same_rows(without_new_ids, sample.plain("appended_history"))
+    assert_same_rows(without_new_ids, expected)
 
 
-@pytest.mark.parametrize("kind", ["country", "isp"])
-def test_weekly_results_cover_old_and_new_tests(sample, pending_tests, kind):
-    history = complete_tests(pick(sample.sql("FROM probe_tests") + pending_tests, *TEST_FIELDS))
-    networks = sample.plain("merge_whois_replies")
-    grid = sample.plain(f"publish_{kind}_results", probe_tests=history, ip_as=networks)
+def test_each_month_is_left_with_one_small_file(sample):
+    history = sample["compact_history"]
+    files = {(r["date_test"].timetuple()[:2], r["data_file"], r["file_bytes"]) for r in history}
+    assert len(files) == len({month for month, _, size in files if size > 0})
+
+
+def weekly_grid(sample, kind: str, new_tests: list[dict], day: int = 20, **replies) -> list[dict]:
+    """The results in plain SQL, for a run on a day of July 2015."""
+    history = complete_tests(pick(sample.sql("FROM probe_tests") + new_tests, *TEST_FIELDS))
+    networks = sample.plain("merge_whois_replies", **replies)
+    statement = catalog.plain_sql(f"publish_{kind}_results").replace("-20'", f"-{day}'")
+    grid = sample.sql(statement, probe_tests=history, ip_as=networks)
     for row in grid:
         row.update(result_kind=kind, isp_id=row.get("isp_id"), group_name=row.pop(f"{kind}_name"))
-    assert_same_rows([row for row in sample["weekly_run"] if row["result_kind"] == kind], grid)
+    return grid
+
+
+def came_early(log: dict) -> bool:
+    return "2015" <= log["archive_path"] < "2015/07/13"
+
+
+@pytest.mark.parametrize("kind", ["country", "isp"])
+def test_weekly_results_cover_old_and_new_tests(sample, pending_tests, kind):
+    found = [row for row in sample["weekly_run"] if row["result_kind"] == kind]
+    assert_same_rows(found, weekly_grid(sample, kind, pending_tests))
+
+
+def test_a_second_weekly_run_equals_a_full_rebuild(sample, pending_tests):
+    lines = sample.sql("FROM whois_lines")
+    names = sorted({line["file_name"] for line in lines})
+    replies = [line for line in lines if line["file_name"] in names[: len(names) // 2]]
+    early = list(filter(came_early, pending_tests))
+    expected = [{"run": 2, **row} for row in sample["weekly_run"]]
+    for kind in ("country", "isp"):
+        grid = weekly_grid(sample, kind, early, day=13, whois_lines=replies)
+        expected += [{"run": 1, **row} for row in grid]
+    assert_same_rows(sample["second_weekly_run"], expected)
+
+
+def test_each_run_adds_its_own_lines_to_the_open_csv(sample, pending_tests):
+    tests = complete_tests(pick(pending_tests, *TEST_FIELDS), first_id=0)
+    expected = [{"run": 0, "line": row["line"]} for row in sample.plain("export_clean_csv")]
+    for row in sample.plain("export_clean_csv", probe_tests=tests):
+        run = 1 if came_early(pending_tests[row["test_id"]]) else 2
+        expected.append({"run": run, "line": row["line"]})
+    assert_same_rows(sample["update_open_csv"], expected)
+
+
+def test_relocation_equals_locating_by_the_new_edition_alone(sample):
+    places = ("country_code", "local_date_test")
+    edition = {name: sample.plain(f"read_{name}") for name in ("country_ranges", "time_zones")}
+    before = {row["test_id"]: row for row in sample.plain("located_tests")}
+    expected = pick(sample.plain("located_tests", **edition), "test_id", "ip", "date_test", *places)
+    for row in expected:
+        row |= {f"old_{name}": before[row["test_id"]][name] for name in places}
+        row["changed"] = any(row[name] != row[f"old_{name}"] for name in places)
+    assert_same_rows(sample["relocate_history"], expected)
+
+
+def test_the_audit_accounts_for_every_archive(sample, members, logs):
+    contents = {row["archive_path"]: row["content"] for row in sample.sql("FROM probe_archives")}
+    finished = {row["archive_path"] for row in sample.sql("FROM archive_ledger")}
+    originals = {contents[path]: path for path in sorted(contents, reverse=True) if contents[path]}
+    counts = Counter((log["archive_path"], log["status"] == "ok") for log in logs)
+    states = dict.fromkeys(contents, "missing")
+    states |= {path: "corrupt_archive" if members[path] is None else "ingested" for path in members}
+    states |= {path: "finished_before" if path in contents else "unlisted" for path in finished}
+    expected = [
+        {
+            "archive_path": path,
+            "state": state,
+            "in_ledger": state != "missing",
+            "n_tests": counts[path, True] * (state == "ingested"),
+            "n_rejected": counts[path, False] * (state == "ingested"),
+            "copy_of": None if (first := originals.get(contents.get(path))) == path else first,
+        }
+        for path, state in states.items()
+    ]
+    assert_same_rows(sample["reconcile_archives"], expected)

@@ -2,7 +2,9 @@
 
 import gzip
 import os
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import arrow_table, frame, make_archive, tuples
@@ -69,18 +71,48 @@ def test_only_regular_text_files_are_logs(spark):
     ]
 
 
-def test_folder_gives_the_pending_archives_under_relative_paths(spark, tmp_path):
-    paths = ["2013/old.tgz", "2014/a b/done.tgz", "new.tar.gz"]
-    for age, path in enumerate([*paths, "notes.txt"]):
+def test_folder_gives_every_pending_file_under_its_relative_path(spark, tmp_path):
+    paths = ["2013/old.tgz", "2014/a b/done.tgz", "X.TGZ", "_x.tgz", "new.tar.gz", "é {1}.gz"]
+    for age, path in enumerate([*paths, "empty.tgz"]):
         file = tmp_path / path
         file.parent.mkdir(parents=True, exist_ok=True)
-        file.write_bytes(SOUND)
+        file.write_bytes(SOUND if path in paths else b"")
         os.utime(file, (10**9 + age, 10**9 + age))
 
-    def pending(*finished: str) -> list[tuple]:
+    def pending(*finished: str) -> tuple[list[tuple], list[str]]:
         ledger = frame(spark, ARCHIVE_LEDGER, [(path,) for path in finished])
-        return tuples(archives.read_archive_folder(spark, f"{tmp_path}/", ledger))
-
-    assert tuples(archives.read_archive_folder(spark, str(tmp_path))) == [(p, SOUND) for p in paths]
-    assert pending(paths[1]) == [(paths[0], SOUND), (paths[2], SOUND)]
-    assert pending(*paths) == []
+        found = archives.read_archive_folder(spark, f"{tmp_path}/", ledger)
+        states = archives.unpack_archives(found).where("state IS NOT NULL")
+        return tuples(states, "archive_path", "state"), found.inputFiles()
+
+    everything = [*((path, "done") for path in paths), ("empty.tgz", "corrupt_archive")]
+    assert pending()[0] == sorted(everything)
+    oldest = [(paths[0], "done")], [(tmp_path / paths[0]).as_uri()]
+    assert pending(*paths[1:], "empty.tgz") == oldest
+    assert pending(*paths, "empty.tgz") == ([], [])
+
+
+def test_an_archive_too_large_to_hold_is_streamed(spark, tmp_path):
+    (tmp_path / "large.tgz").write_bytes(SOUND)
+    (tmp_path / "cut.tgz").write_bytes(SOUND[:-5])
+    with mock.patch.object(archives, "MAX_HELD_BYTES", 100):
+        found = archives.read_archive_folder(spark, str(tmp_path))
+    assert tuples(found, "content") == [(None,), (None,)]
+    logs = tuples(archives.read_archives(found))
+    assert logs == [("large.tgz", n, *member) for n, member in enumerate(MEMBERS, start=1)]
+
+
+def test_an_unreachable_file_is_an_error_and_not_a_corrupt_archive(tmp_path):
+    lost = arrow_table({**ARCHIVES, "uri": "string"}, [("a", None, f"file:{tmp_path}/lost.tgz")])
+    with pytest.raises(FileNotFoundError):
+        list(tarballs.unpack_batches(lost.to_batches()))
+
+
+def test_files_of_a_table_without_a_pending_archive_are_not_read(spark, tmp_path):
+    for name, paths in {"done": "ab", "mixed": "cd", "new": "ef"}.items():
+        rows = arrow_table(ARCHIVES, [(path, path.encode()) for path in paths])
+        pq.write_table(rows, tmp_path / f"{name}.parquet")
+    ledger = frame(spark, ARCHIVE_LEDGER, [(path,) for path in "abc"])
+    with archives.pending_contents(spark.read.parquet(str(tmp_path)), ledger) as pending:
+        (tmp_path / "done.parquet").write_bytes(b"unreadable from now on")
+        assert tuples(pending) == [("d", b"d"), ("e", b"e"), ("f", b"f")]

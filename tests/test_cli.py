@@ -17,15 +17,13 @@ from tests.support import (
 )
 from throttlescope.cli import main
 from throttlescope.plans import conversion, dimensions, lookups, publish, reports, weekly
-from throttlescope.plans.warehouse import HISTORY, IP_AS, WORKING_TABLES
+from throttlescope.plans.warehouse import HISTORY, IP_AS, IP_LOCATIONS, WORKING_TABLES
 from throttlescope.queries.catalog import named_queries
 from throttlescope.sources import batches, feeds
 from throttlescope.sources.store import Store
 
 REPORT_TABLES = {
     reports.REPORT: [
-        "country_league_table",
-        "isp_league_table",
         "dataset_summary",
         "calendar_grid",
         "hourly_shaping_rate",
@@ -73,6 +71,18 @@ def run(*arguments) -> None:
     main([str(argument) for argument in arguments])
 
 
+def assert_league_of_rounded_rates(stored, exact: list[dict]) -> None:
+    found = {(row["country_code"], row.get("isp_id")): row for row in dicts(stored)}
+    assert len(found) == len(exact)
+    for wanted in exact:
+        for name, value in found[wanted["country_code"], wanted.get("isp_id")].items():
+            if isinstance(value, float):
+                assert value == pytest.approx(round(value, 1))
+                assert value == pytest.approx(wanted[name], abs=0.0500001)
+            elif name not in ("position", "likely_shaping"):
+                assert value == wanted[name]
+
+
 def test_life_of_a_store(spark, sample, files, store):
     run("init", store.root, files / "feeds")
     assert_same_rows(dicts(store.read(dimensions.FEED_ACCOUNT)), sample.plain("init_warehouse"))
@@ -85,6 +95,9 @@ def test_life_of_a_store(spark, sample, files, store):
         for name in names:
             stored = reports.read_report_table(store, report, name)
             assert_same_rows(dicts(stored), sample.plain(name))
+    for name in ("country_league_table", "isp_league_table"):
+        stored = reports.read_report_table(store, reports.REPORT, name)
+        assert_league_of_rounded_rates(stored, sample.plain(name))
 
     for _ in range(2):
         replies = ("--replies", files / "replies")
@@ -99,9 +112,14 @@ def test_life_of_a_store(spark, sample, files, store):
     run("watch", store.root, files / "archives")
     run("append", store.root, files / "batches")
     run("export", store.root)
-    exported = batches.read_clean_csv(spark, store.current(publish.CLEAN_CSV))
+    exported = batches.read_clean_csv(spark, *store.versions(publish.CLEAN_CSV))
     assert exported.count() == size + len(sample.plain("read_test_csv"))
 
+    run("relocate", store.root, files / "feeds")
+    assert not store.read(IP_LOCATIONS).where("region_name IS NOT NULL").isEmpty()
+    with pytest.raises(FileNotFoundError, match="country_ranges"):
+        run("relocate", store.root, files / "replies")
+
 
 def test_landed_archives_are_converted_watched_and_deduplicated(store, tmp_path, capsys):
     landing, replies = tmp_path / "landing", tmp_path / "replies"
@@ -116,6 +134,9 @@ def test_landed_archives_are_converted_watched_and_deduplicated(store, tmp_path,
     run("watch", store.root, landing)
     assert tuples(store.read(HISTORY), "archive_path", "member_no") == [(ARCHIVE, 1), (ARCHIVE, 2)]
 
+    run("reconcile", store.root, landing)
+    assert "|ingested|true     |2 " in capsys.readouterr().out
+
     run("deduplicate", store.root)
     run("compact", store.root)
     assert "compacted: nothing" in capsys.readouterr().out
@@ -147,6 +168,13 @@ def test_named_query_writes_its_result(spark, sample, tmp_path):
     assert_same_rows(dicts(written), sample.plain("pending_archives"))
 
 
+def test_named_query_takes_the_run_time(spark, sample, tmp_path):
+    options = "--as-of", "9999-12-31", "--output", tmp_path / "out"
+    run("query", "publish_country_results", sample.folder, *options)
+    recent = spark.read.parquet(str(tmp_path / "out")).where("period != 'all_data'")
+    assert recent.where("year(begin_date) < 9999").isEmpty()
+
+
 def test_every_named_query_is_documented():
     listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
     assert re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE) == list(named_queries())

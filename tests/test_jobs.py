@@ -1,7 +1,8 @@
 """Jobs give the same stored state however they are split up, stopped and repeated."""
 
-from datetime import date, datetime
+from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark import TaskContext
@@ -22,6 +23,7 @@ from tests.support import (
     stopped_after_writing,
     tuples,
 )
+from throttlescope.operators import geo, joins
 from throttlescope.plans import (
     conversion,
     dimensions,
@@ -38,8 +40,9 @@ from throttlescope.plans.warehouse import (
     IP_AS,
     IP_LOCATIONS,
     QUARANTINE,
+    Geography,
 )
-from throttlescope.schemas import ARCHIVES, FEED_LINES, FILE_LINES
+from throttlescope.schemas import ARCHIVES, FEED_LINES, FILE_LINES, TIME_ZONES
 from throttlescope.sources import feeds
 
 LATE_ARCHIVE = ARCHIVE.replace("0001", "0002")
@@ -64,9 +67,10 @@ def test_each_archive_is_ingested_once_despite_a_stop(spark, store):
     with stopped_after_writing(HISTORY.name):
         ingest.ingest_archives(store, delivered, make_geography(spark))
     assert tuples(store.read(HISTORY)) == tuples(store.read(ARCHIVE_LEDGER)) == rejects(store) == []
+    assert tuples(store.read(IP_LOCATIONS)) == []
 
     ingest.ingest_archives(store, delivered, make_geography(spark))
-    assert tuples(store.read(ARCHIVE_LEDGER)) == [(ARCHIVE,), ("corrupt.tgz",)]
+    assert tuples(store.read(ARCHIVE_LEDGER), "archive_path") == [(ARCHIVE,), ("corrupt.tgz",)]
 
     # The failed download succeeds, and meanwhile the ranges give the address to another country.
     grown = frame(spark, ARCHIVES, [*DELIVERY[:2], (LATE_ARCHIVE, make_archive([(MEMBER, LOG)]))])
@@ -77,8 +81,8 @@ def test_each_archive_is_ingested_once_despite_a_stop(spark, store):
     assert len(set(tuples(history, "test_id"))) == 3
     local_time = datetime(2013, 5, 1, 14, 30, 45)
     assert set(tuples(history, "country_code", "local_date_test")) == {("XA", local_time)}
-    assert set(tuples(history, "utc_date")) == {(date(2013, 5, 1),)}
-    assert tuples(lookups.stored_locations(store), "ip", "country_code") == [("192.0.2.10", "XA")]
+    assert set(tuples(history, "month")) == {(201305,)}
+    assert tuples(store.read(IP_LOCATIONS), "ip", "country_code") == [("192.0.2.10", "XA")]
     assert rejects(store) == REJECTS
 
 
@@ -111,19 +115,71 @@ def test_each_batch_is_appended_once_and_upkeep_loses_nothing(spark, store):
     assert history[0][2] == 1 and len({row[2] for row in history}) == 4
     assert tuples(store.read(QUARANTINE), "line_no", "text") == [(2, "torn")]
 
-    locations = tuples(lookups.stored_locations(store))
+    locations = tuples(store.read(IP_LOCATIONS))
     assert {HISTORY.name, IP_LOCATIONS.name} <= set(maintenance.compact(store, min_versions=3))
     assert len(store.versions(HISTORY.name)) == 1
     assert tuples(store.read(HISTORY), "file_name", "line_no", "test_id") == history
-    assert tuples(lookups.stored_locations(store)) == locations
+    assert tuples(store.read(IP_LOCATIONS)) == locations
 
     maintenance.deduplicate_history(store)
     assert tuples(store.read(HISTORY), "file_name") == [(None,), ("1.csv",), ("2.csv",)]
 
 
+@pytest.mark.parametrize("stored", [[2**63 - 1], [-(2**63), 5, 2**63 - 3], [-9]])
+def test_new_ids_are_consecutive_and_avoid_the_stored_ones(spark, store, stored):
+    geography = make_geography(spark)
+    ingest.import_history(store, make_tests(spark, ({"test_id": n} for n in stored)), geography)
+    for name in ("1.csv", "2.csv"):
+        lines = frame(spark, FILE_LINES, numbered(name, [CSV_LINE] * 5)).repartition(3)
+        ingest.append_batches(store, lines, geography)
+    ids = sorted({test_id for (test_id,) in tuples(store.read(HISTORY), "test_id")} - set(stored))
+    assert ids == list(range(ids[0], ids[0] + 10))
+
+
+def test_compaction_touches_only_months_with_several_small_files(spark, store):
+    def files() -> list[tuple]:
+        return tuples(maintenance.history_with_files(store).select("month", "data_file").distinct())
+
+    geography = make_geography(spark)
+    large = [{"ip": str(n), "date_test": datetime(2013, 5, 2)} for n in range(9000)]
+    lone = {"date_test": datetime(2012, 1, 1)}
+    ingest.import_history(store, make_tests(spark, [*large, lone]), geography)
+    imported = files()
+    for name in ("1.csv", "2.csv"):
+        lines = frame(spark, FILE_LINES, numbered(name, [CSV_LINE]))
+        ingest.append_batches(store, lines, geography)
+    history = tuples(store.read(HISTORY))
+    with stopped_after_writing(HISTORY.name):
+        maintenance.compact_history(store, small_bytes=20_000)
+    assert len(files()) == 4
+
+    assert maintenance.compact_history(store, small_bytes=20_000)
+    assert len(files()) == 3 and set(imported) < set(files())
+    assert tuples(store.read(HISTORY)) == history
+    assert not maintenance.compact_history(store, small_bytes=20_000)
+    again = numbered("2.csv", [CSV_LINE]) + numbered("3.csv", [CSV_LINE])
+    ingest.append_batches(store, frame(spark, FILE_LINES, again), geography)
+    assert store.read(HISTORY).count() == len(history) + 1
+
+
+def test_stored_segments_are_broadcast_only_while_they_are_small(spark, store, capsys):
+    lines = [f'"","",{300 * n},{300 * n + 280},"X{n}","Name"' for n in range(200)]
+    feed_lines = frame(spark, FEED_LINES, numbered("country_ranges", lines))
+    dimensions.refresh_dimensions(store, feed_lines, [feeds.COUNTRY_RANGES])
+    tests = make_tests(spark, ({"ip": f"0.0.{n}.{n}"} for n in range(256)))
+    expected = tuples(geo.locate_country(tests, store.read(feeds.COUNTRY_RANGES.table)))
+    for limit, broadcast in ((joins.MAX_BROADCAST_BYTES, True), (1000, False)):
+        with mock.patch.object(joins, "MAX_BROADCAST_BYTES", limit):
+            located = geo.locate_country(tests, Geography.stored_in(store).country_ranges)
+        located.explain("extended")
+        plan = capsys.readouterr().out
+        assert ("strategy=broadcast" in plan) == broadcast and "Window" not in plan
+        assert tuples(located) == expected
+
+
 def test_tests_with_their_own_ids_cannot_join_a_started_history(spark, store):
     with store.run() as run:
-        run.write(HISTORY, frame(spark, HISTORY.columns, [{"test_id": 1}]))
+        run.write(HISTORY, frame(spark, HISTORY.columns, [{"test_id": 1, "month": 201305}]))
     with pytest.raises(ValueError, match="empty history"):
         ingest.import_history(store, make_tests(spark, [{}]), make_geography(spark))
 
@@ -131,7 +187,9 @@ def test_tests_with_their_own_ids_cannot_join_a_started_history(spark, store):
 def test_located_addresses_never_move_and_unlocated_ones_are_retried(spark, store):
     def update(last_octets, ranges):
         tests = make_tests(spark, ({"ip": f"0.0.0.{octet}"} for octet in last_octets))
-        return tuples(lookups.update_locations(store, tests, make_ranges(spark, ranges)))
+        geography = Geography(make_ranges(spark, ranges), frame(spark, TIME_ZONES, []))
+        stored = lookups.update_locations(store, tests, geography)
+        return tuples(stored, "ip", "country_code", "country_name", "first_run", "located_run")
 
     update([1, 1, 2, 9], [(1, 1, "XA")])
     expected = [
@@ -140,10 +198,19 @@ def test_located_addresses_never_move_and_unlocated_ones_are_retried(spark, stor
         ("0.0.0.3", "XB", "xb", 2, 2),
         ("0.0.0.9", None, None, 1, None),
     ]
-    assert update([1, 3], [(0, 5, "XB")]) == expected
     with stopped_after_writing(IP_LOCATIONS.name):
         update([4], [(0, 9, "XC")])
-    assert update([1, 3], [(0, 5, "XB")]) == expected
+    ingest.import_ledger(store, frame(spark, {"archive_path": "string"}, [("unrelated",)]))
+    for _ in range(2):
+        assert update([1, 3], [(0, 5, "XB")]) == expected
+
+
+def test_stored_addresses_are_left_alone_while_the_edition_stays(spark, store):
+    geography = make_geography(spark)
+    for addresses in (["192.0.2.1", "10.0.0.1"], ["192.0.2.1", "192.0.2.2"]):
+        tests = make_tests(spark, ({"ip": ip} for ip in addresses))
+        lookups.update_locations(store, tests, geography)
+    assert tuples(store.read(IP_LOCATIONS, after_run=1), "ip", "first_run") == [("192.0.2.2", 2)]
 
 
 def test_replies_never_overwrite_a_stored_network(spark, store):
@@ -204,7 +271,7 @@ def test_refresh_replaces_changed_tables_together_and_leaves_the_others(spark, s
         refresh(["2,7"], ["2,Two"])
     assert refresh(["1,8"], ["2,", "torn", "1,One"]) == ["asn_map"]
     assert tuples(store.read(feeds.ASN_MAP.table)) == [(8, 1)]
-    assert len(store.versions("isp_names")) == 1
+    assert store.current("isp_names").endswith("/run=1")
 
 
 def test_provider_files_are_ordered_by_country_and_then_by_rate(spark, store):

@@ -1,46 +1,72 @@
-"""Stored sums that are brought up to date equal those computed from the whole history."""
+"""Stored totals that are brought up to date equal those computed from the whole history."""
 
 from datetime import date, datetime
 from unittest import mock
 
-from tests.support import assert_same_rows, complete_tests, dicts, frame
+from tests.support import (
+    assert_same_rows,
+    csv_line,
+    dicts,
+    frame,
+    make_ranges,
+    numbered,
+    settings,
+    tuples,
+)
+from throttlescope import schemas
 from throttlescope.operators import grid
-from throttlescope.plans.sums import update_partial_sums
-from throttlescope.plans.warehouse import HISTORY
-from throttlescope.schemas import IP_AS
-
-
-def test_only_tests_that_can_have_changed_are_summed_again(spark, store):
-    def add(*tests):
-        measured = {"upshaper": True, "upcapacity": 900, "upshapingrate": 300}
-        rows = complete_tests(
-            {"ip": ip, "date_test": time, "utc_date": time.date(), **measured} for ip, time in tests
-        )
-        with store.run() as run:
-            run.write(HISTORY, frame(spark, HISTORY.columns, rows))
-
-    def tests_summed(as_of, *answered) -> int:
-        ip_as = frame(spark, IP_AS, [(ip, 7, "XA", date(2011, 1, 1), None) for ip in answered])
-        from_scratch = grid.partial_sums_by_network
-        with mock.patch.object(grid, "partial_sums_by_network", wraps=from_scratch) as summing:
+from throttlescope.plans import ingest, lookups, maintenance, sums
+from throttlescope.plans.warehouse import HISTORY, IP_AS, IP_LOCATIONS, Geography
+
+
+def test_only_new_and_recent_tests_are_summed_again(spark, store):
+    asn_map = frame(spark, schemas.ASN_MAP, [(7, 1)])
+    providers = asn_map, frame(spark, schemas.ISP_NAMES, [(1, "One")])
+    no_zones = frame(spark, schemas.TIME_ZONES, [])
+
+    def deliver(name: str, located_up_to: int, *tests: tuple[int, str]) -> None:
+        lines = [
+            csv_line(ip=f'"0.0.0.{ip}"', date_test=f'"{day} 12:00:00"', upshapingrate=f"{n}70")
+            for n, (ip, day) in enumerate(tests)
+        ]
+        geography = Geography(make_ranges(spark, [(1, located_up_to, "XA")]), no_zones)
+        batch = frame(spark, schemas.FILE_LINES, numbered(name, lines))
+        ingest.append_batches(store, batch, geography)
+
+    def answer(ip: int) -> None:
+        record = (f"0.0.0.{ip}", 7, "XA", date(2011, 1, 1), None)
+        lookups.import_networks(store, frame(spark, schemas.IP_AS, [record]))
+
+    def tests_summed(as_of: datetime, unanswered: list[int]) -> int:
+        with mock.patch.object(sums, "sum_tests", wraps=sums.sum_tests) as summing:
             with store.run() as run:
-                sums = update_partial_sums(run, ip_as, as_of)
-        assert_same_rows(dicts(sums), dicts(from_scratch(store.read(HISTORY), ip_as, as_of)))
+                totals = sums.update_totals(run, as_of)
+        history = store.read(HISTORY)
+        located = grid.partial_sums(history, as_of).join(store.read(IP_LOCATIONS), "ip")
+        by_network = grid.partial_sums_by_network(history, store.read(IP_AS), as_of)
+        for updated, rebuilt in (
+            (grid.country_results(totals.countries), grid.country_grid(located)),
+            (grid.isp_results(totals.networks, *providers), grid.isp_grid(by_network, *providers)),
+        ):
+            assert_same_rows(dicts(updated), dicts(rebuilt))
+        assert tuples(totals.unanswered) == [(f"0.0.0.{ip}",) for ip in unanswered]
         return summing.call_args.args[0].count()
 
-    old = [(ip, datetime(year, 6, 1)) for ip in "abc" for year in (2010, 2012)]
-    add(*old, ("a", datetime(2015, 2, 28, 12)))
-    assert tests_summed(datetime(2015, 3, 1), "a") == 7
-
-    # A late test and a new one arrive, and the recent test leaves the last three months.
-    add(("a", datetime(2012, 1, 1)), ("d", datetime(2015, 6, 1)))
-    assert tests_summed(datetime(2015, 7, 1), "a") == 3
+    old = [(ip, f"{year}-06-01") for ip in (1, 2, 3) for year in (2010, 2012)]
+    deliver("1.csv", 1, *old, (2, "2009-06-01"), (1, "2015-02-28"))
+    answer(1)
+    assert tests_summed(datetime(2015, 3, 1), unanswered=[2, 3]) == 8
 
-    # The registry answers for an address with one test before and one after the allocation.
-    assert tests_summed(datetime(2015, 8, 30, 23), "a", "b") == 4
+    # A late test and a new one arrive, the recent test leaves the last three months, and the
+    # unlocated address with the earliest test gets a country.
+    deliver("2.csv", 2, (1, "2012-06-02"), (4, "2015-06-01"))
+    assert maintenance.compact_history(store)
+    assert tests_summed(datetime(2015, 7, 1), unanswered=[2, 3, 4]) == 3
 
-    # February is short, so this later run time reaches further back than the one before.
-    assert tests_summed(datetime(2015, 8, 31, 1), "a", "b") == 9
+    # The registry answers for an address with tests before and after the allocation.
+    answer(2)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        assert tests_summed(datetime(2016, 1, 1), unanswered=[3, 4]) == 0
 
-    store.rewrite(HISTORY, store.read(HISTORY).where("ip != 'c'"))
-    assert tests_summed(datetime(2015, 9, 1), "a", "b") == 7
+    maintenance.relocate_history(store, make_ranges(spark, [(3, 4, "XB")]), no_zones)
+    assert tests_summed(datetime(2015, 7, 1), unanswered=[3, 4]) == 10

@@ -2,16 +2,26 @@
 
 import re
 from datetime import datetime
+from unittest import mock
 
 import pytest
-
-from tests.support import assert_same_rows, dicts, keyed, settings, tuples, without_broadcasts
+from pyspark.sql import DataFrameWriter
+
+from tests.support import (
+    assert_same_rows,
+    dicts,
+    frame,
+    keyed,
+    settings,
+    tuples,
+    without_broadcasts,
+)
 from throttlescope.operators import joins
-from throttlescope.operators.frames import aggregate, derive, empty_frame, spread
+from throttlescope.operators.frames import aggregate, derive, spread
 from throttlescope.operators.quality import filter_period
 from throttlescope.plans.warehouse import HISTORY
 from throttlescope.queries.catalog import named_queries
-from throttlescope.sources.archives import pending_archives
+from throttlescope.sources.archives import pending_contents
 
 NO_ADAPTATION = {"spark.sql.adaptive.enabled": "false"}
 
@@ -20,6 +30,7 @@ SINGLE_PASS = [
     "shaping_by_region",
     "shaping_by_isp",
     "isp_remap_impact",
+    "repeat_tester_country_rates",
     "dataset_summary",
     "capacity_ecdf",
     "kernel_density",
@@ -52,13 +63,37 @@ def lookup(spark):
     return spark.range(4000).selectExpr("if(id = 0, 'hot', string(id)) AS ip", "id AS found")
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 @pytest.mark.parametrize("name", SINGLE_PASS)
-def test_history_is_read_once_without_all_pairs_or_python(plan_of, name):
-    plan = plan_of(name)
+def test_history_is_read_once_without_all_pairs_or_python(spark, plan_of, name, broadcast_limit):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        plan = plan_of(name)
     assert len(re.findall(r"Location: .*probe_tests", plan)) == 1
     assert not re.search("Cartesian|NestedLoop|Python|Arrow|Pandas", plan)
 
 
+@pytest.mark.parametrize("name", ["shaping_by_isp", "repeat_tester_country_rates"])
+def test_rates_aggregate_before_they_join_and_need_no_sample(spark, plan_of, name):
+    with without_broadcasts(spark), mock.patch.object(joins, "salts_by_share") as sampling:
+        plan = plan_of(name, "simple")
+    above_scan = plan[: plan.index("struct<ip:string,date_test")]
+    assert above_scan.rindex("partial_count") > above_scan.rindex("Exchange")
+    assert not sampling.called
+
+
+@pytest.mark.parametrize("name", ["build_report", "build_recent_report"])
+def test_reports_scan_the_history_once(spark, data_root, name):
+    start_writing, scans = DataFrameWriter.__init__, []
+
+    def noting_scans(writer, rows):
+        scans.extend(file for file in rows.inputFiles() if "probe_tests" in file)
+        start_writing(writer, rows)
+
+    with without_broadcasts(spark), mock.patch.object(DataFrameWriter, "__init__", noting_scans):
+        named_queries()[name](spark, str(data_root / "sf0.001"))
+    assert len(scans) == 1
+
+
 @pytest.mark.parametrize("name", ["parse_logs", "grade_quality"])
 def test_row_wise_queries_neither_shuffle_nor_leave_the_jvm(plan_of, name):
     assert not re.search("Exchange|Python|Arrow|Pandas", plan_of(name))
@@ -80,11 +115,11 @@ def test_later_passes_do_not_go_back_to_the_history(plan_of, name):
     assert not re.search("probe_tests|Cartesian|NestedLoop|Python|Arrow|Pandas", plan_of(name))
 
 
-def test_a_period_of_the_stored_history_is_pushed_down_as_a_date(spark, store, capsys):
+def test_a_period_of_the_stored_history_reads_only_its_months(spark, store, capsys):
     with store.run() as run:
-        history = run.write(HISTORY, empty_frame(spark, HISTORY.columns))
+        history = run.write(HISTORY, frame(spark, HISTORY.columns, [{"month": 201001}]))
     filter_period(history, "last_3_months", datetime(2015, 7, 20, 12)).explain("formatted")
-    assert "GreaterThanOrEqual(utc_date,2015-04-20)" in capsys.readouterr().out
+    assert re.search(r"PartitionFilters: .*month#\d+ >= 201504", capsys.readouterr().out)
 
 
 def test_scans_read_only_the_columns_they_need(plan_of):
@@ -108,6 +143,17 @@ def test_salting_spreads_a_hot_key_over_the_partitions(spark, skewed, lookup):
     assert max(sizes.values()) < 2 * 60_000 / 16
 
 
+def test_only_keys_with_a_large_share_are_salted(spark, skewed):
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        salted = skewed.select("ip", joins.salts_by_share(skewed, "ip").alias("salts"))
+    assert set(tuples(salted.where("salts > 1").distinct())) == {("hot", 64), (None, 128)}
+
+
+def test_a_large_table_is_narrowed_to_a_small_delivery(spark):
+    with joins.narrowed(spark.range(2 * 10**6), spark.range(-2, 2), "id") as part:
+        assert tuples(part) == [(0,), (1,)]
+
+
 def test_a_small_delivery_is_checked_without_shuffling_the_stored_table(spark, capsys):
     unknown = joins.without_known(spark.range(-2, 3), spark.range(2 * 10**6), ["id"])
     unknown.explain()
@@ -119,15 +165,18 @@ def test_archives_are_not_shuffled_when_the_ledger_is_too_long_to_broadcast(spar
     ledger = spark.range(2, 1000).selectExpr("string(id) AS archive_path")
     archives = spark.range(500).selectExpr("string(id) AS archive_path", "binary('x') AS content")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
-        pending = pending_archives(archives, ledger)
-        pending.explain()
+        with pending_contents(archives, ledger) as pending:
+            pending.explain()
+            assert tuples(pending) == [("0", b"x"), ("1", b"x")]
     assert "hashpartitioning" not in capsys.readouterr().out
-    assert tuples(pending) == [("0", b"x"), ("1", b"x")]
 
 
 def test_only_lookups_of_known_small_size_are_broadcast(spark):
     assert joins.fits_broadcast(spark.range(1000).join(spark.range(10**5), "id"))
     assert not joins.fits_broadcast(spark.range(10**9))
+    assert not joins.fits_broadcast(spark.range(10**6).selectExpr("repeat('x', 300) AS wide"))
+    with without_broadcasts(spark):
+        assert not joins.fits_broadcast(spark.range(1), joins.DIMENSION_BROADCAST_BYTES)
     assert not joins.fits_broadcast(spark.createDataFrame([(1,)], "id int"))
 
 

@@ -15,7 +15,8 @@ JOURNAL = Table("journal", COLUMNS, cumulative=True, partition_by=("k",))
 
 
 def write_both(store, *rows, label=""):
-    with store.run(label) as run:
+    with store.run() as run:
+        run.notes["label"] = label
         for table in (SNAPSHOT, JOURNAL):
             run.write(table, frame(store.spark, COLUMNS, rows).select("v", "k"))
 
@@ -33,25 +34,28 @@ def test_stopped_run_leaves_no_trace_for_readers(spark, store):
     with stopped_after_writing(JOURNAL.name):
         write_both(store, (2, "lost"), label="second")
     assert tuples(store.read(SNAPSHOT)) == tuples(store.read(JOURNAL)) == [(1, "a")]
-    assert not store.has_finished("second")
+    assert store.note("label") == ""
 
     write_both(Store(spark, store.root), (2, "b"), label="second")
     assert tuples(store.read(SNAPSHOT)) == [(2, "b")]
     assert tuples(store.read(JOURNAL)) == [(1, "a"), (2, "b")]
     assert tuples(earlier) == [(1, "a")]
-    assert store.has_finished("second")
+    assert store.note("label") == "second"
 
 
-def test_upsert_replaces_rows_by_key(spark, store):
-    for rows in ([(1, "a"), (2, "b")], [(2, "z"), (3, None)]):
+def test_a_long_job_leaves_only_its_last_indexes(spark, store):
+    for number in range(20):
         with store.run() as run:
-            run.upsert(SNAPSHOT, frame(spark, COLUMNS, rows), ["k"])
-    assert tuples(store.read(SNAPSHOT)) == [(1, "a"), (2, "z"), (3, None)]
+            run.notes["number"] = number
+    assert len(list(Path(store.root).glob("_runs/[!.]*"))) == 3
+    with Store(spark, store.root).run() as run:
+        assert (run.number, run.store.note("number")) == (21, 19)
 
 
 def test_rewrite_supersedes_earlier_runs_only(spark, store):
     write_both(store, (1, "a"))
-    store.rewrite(JOURNAL, frame(spark, COLUMNS, [(2, "b")]))
+    with store.run() as run:
+        run.replace(JOURNAL, frame(spark, COLUMNS, [(2, "b")]))
     write_both(store, (3, "c"))
     assert tuples(store.read(JOURNAL)) == [(2, "b"), (3, "c")]
 
@@ -64,7 +68,7 @@ def test_staged_copy_lies_in_the_shared_folder_until_the_block_ends(spark):
     assert not list(shared.glob("staged-*"))
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://host:7077"])
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = mock.Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None

@@ -2,12 +2,13 @@
 
 import random
 from contextlib import contextmanager
+from pathlib import Path
 from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, dicts, stopped_after_writing
+from tests.support import assert_same_rows, dicts, settings, stopped_after_writing, tuples
 from throttlescope.plans.warehouse import HISTORY, QUARANTINE
 from throttlescope.queries.inputs import Inputs
 from throttlescope.sources.store import Store
@@ -22,10 +23,10 @@ def stopped_after_committing(table_name: str):
     run = Store.run
 
     @contextmanager
-    def run_then_stop(store, label=""):
-        with run(store, label) as started:
+    def run_then_stop(store):
+        with run(store) as started:
             yield started
-        if started.folder(table_name) in store.versions(table_name):
+        if table_name in started.kept_folders:
             raise RuntimeError("stopped by the test")
 
     with mock.patch.object(Store, "run", run_then_stop):
@@ -79,10 +80,41 @@ def test_frequent_testers(sample, inputs, store, feed_unreliably):
         monitors.FREQUENT_TESTERS.name,
         lambda tests: monitors.track_frequent_testers(store, tests, inputs.address_isps()),
     )
-    found = dicts(store.read(monitors.FREQUENT_TESTERS))
+    found = dicts(monitors.frequent_testers(store))
     assert_same_rows(found, sample.plain("stream_frequent_testers"))
 
 
+def test_a_backlog_comes_in_batches_that_write_only_their_own_addresses(
+    spark, sample, inputs, store, tmp_path
+):
+    table = pq.read_table(sample.folder / "probe_tests.parquet")
+    landing = tmp_path / "probe_tests.parquet"
+    landing.mkdir()
+    last = table[:20]
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = {*scratch.glob("staged-*"), *scratch.glob("table-*")}
+    small_broadcasts = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    with small_broadcasts, mock.patch.object(monitors, "MERGE_EVERY", 2):
+        for backlog in ([table[20:9000], table[9000:9900], table[9900:]], [last]):
+            for part in backlog:
+                pq.write_table(part, landing / f"{len(part)}.parquet")
+            tests = Tables(spark, str(tmp_path)).stream("probe_tests", batch_bytes=1)
+            countries = monitors.track_country_rates(store, tests, inputs["country_ranges"])
+            testers = monitors.track_frequent_testers(store, tests, inputs.address_isps())
+            for stream in (countries, testers):
+                stream.awaitTermination()
+                assert len(stream.recentProgress) == len(backlog)
+    for changes in (monitors.LIVE_SUMS, monitors.FREQUENT_TESTERS):
+        _, newest = store.versions(changes.name)
+        written = {ip for (ip,) in tuples(store.read_versions(changes, [newest]), "ip")}
+        assert written and written <= set(last["ip"].to_pylist())
+    found = dicts(store.read(monitors.LIVE_COUNTRY_RATES))
+    assert_same_rows(found, sample.plain("shaping_by_country"))
+    found = dicts(monitors.frequent_testers(store))
+    assert_same_rows(found, sample.plain("stream_frequent_testers"))
+    assert {*scratch.glob("staged-*"), *scratch.glob("table-*")} == before
+
+
 def test_daily_shaping(sample, inputs, store, feed_unreliably):
     feed_unreliably(
         "batch_lines",
@@ -101,5 +133,5 @@ def test_archive_ingest(sample, inputs, store, feed_unreliably):
         HISTORY.name,
         lambda archives: ingest_archive_stream(store, archives, inputs.geography()),
     )
-    found = dicts(store.read(HISTORY).drop("test_id", "file_name", "line_no", "utc_date"))
+    found = dicts(store.read(HISTORY).select(sample.table("stream_ingest_archives").column_names))
     assert_same_rows(found, sample["stream_ingest_archives"])

@@ -1,11 +1,12 @@
 """The command line: `python -m throttlescope <command>`."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from throttlescope.operators.frames import empty_frame
 from throttlescope.operators.logs import DEFAULT_TOOL
@@ -18,18 +19,20 @@ from throttlescope.plans import (
     lookups,
     maintenance,
     publish,
+    reconciliation,
     reports,
     weekly,
 )
-from throttlescope.plans.warehouse import ARCHIVE_LEDGER, HISTORY, Geography
+from throttlescope.plans.warehouse import HISTORY, Geography
 from throttlescope.queries.catalog import named_queries
+from throttlescope.queries.inputs import AS_OF_VARIABLE, run_time
 from throttlescope.runtime import build_session
 from throttlescope.schemas import FILE_LINES
 from throttlescope.sources import archives, feeds
 from throttlescope.sources.lines import read_lines
 from throttlescope.sources.store import Store
 from throttlescope.sources.tables import Tables
-from throttlescope.streaming.ingest import ingest_archive_stream
+from throttlescope.streaming.ingest import watch_archive_folder
 
 
 def _init(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -52,18 +55,18 @@ def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _weekly(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Ingest new archives and registry replies, then rebuild and export all results."""
+    """Ingest new archives and registry replies, then update the results and the open CSV."""
     store = Store(spark, args.store)
-    pending = archives.read_archive_folder(spark, args.archives, store.read(ARCHIVE_LEDGER))
     replies = read_lines(spark, args.replies) if args.replies else empty_frame(spark, FILE_LINES)
-    weekly.run_weekly(store, pending, replies, args.as_of, args.tool)
-    _print_folders(store, publish.BY_COUNTRY.export, publish.BY_ISP.export, lookups.LOOKUP_REQUESTS)
+    weekly.run_weekly(store, args.archives, replies, args.as_of, args.tool)
+    results = publish.BY_COUNTRY.export, publish.BY_ISP.export
+    _print_folders(store, *results, publish.CLEAN_CSV, lookups.LOOKUP_REQUESTS)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest archives as a stream, as they land in a folder."""
-    store, landing = Store(spark, args.store), archives.stream_archive_folder(spark, args.archives)
-    ingest_archive_stream(store, landing, every=args.every, tool=args.tool).awaitTermination()
+    store = Store(spark, args.store)
+    watch_archive_folder(store, args.archives, args.every, args.tool).awaitTermination()
 
 
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -82,10 +85,9 @@ def _append(spark: SparkSession, args: argparse.Namespace) -> None:
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the history as open data, in 17 and in 25 columns."""
     store = Store(spark, args.store)
-    history = store.read(HISTORY)
     with store.run() as run:
-        publish.export_clean_csv(run, history)
-        publish.export_enriched(run, reports.enriched_history(store, history))
+        publish.update_open_csv(run)
+        publish.export_enriched(run, reports.enriched_history(store, store.read(HISTORY)))
     _print_folders(store, publish.CLEAN_CSV, publish.ENRICHED_CSV)
 
 
@@ -101,7 +103,7 @@ def _extended_report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the small files of tables that many runs have added to."""
+    """Merge the small files of the history, and of tables that many runs have added to."""
     print("compacted:", ", ".join(maintenance.compact(Store(spark, args.store))) or "nothing")
 
 
@@ -110,18 +112,40 @@ def _deduplicate(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.deduplicate_history(Store(spark, args.store))
 
 
+def _relocate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Locate all stored addresses and tests anew, by the country ranges and zones of a folder."""
+    needed = (feeds.COUNTRY_RANGES, feeds.TIME_ZONES)
+    present = feeds.feeds_in_folder(spark, args.feeds)
+    if missing := [feed.name for feed in needed if feed not in present]:
+        raise FileNotFoundError(f"{args.feeds} has no file for {', '.join(missing)}")
+    feed_lines = feeds.read_feed_folder(spark, args.feeds)
+    edition = (feeds.load_feed(feed_lines, feed) for feed in needed)
+    maintenance.relocate_history(Store(spark, args.store), *edition)
+
+
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Account for every file of a folder against the ledger, the history and the quarantine."""
+    listed = archives.read_archive_folder(spark, args.archives)
+    _deliver(reconciliation.reconcile_archives(Store(spark, args.store), listed), args.output)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a folder of Parquet tables."""
-    result = named_queries()[args.name](spark, args.tables)
-    if args.output:
-        result.write.parquet(args.output)
+    query = named_queries()[args.name]
+    timed = {"as_of": args.as_of} if "as_of" in inspect.signature(query).parameters else {}
+    _deliver(query(spark, args.tables, **timed), args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=False)
 
 
 def _print_folders(store: Store, *names: str) -> None:
     for name in names:
-        print(store.current(name))
+        print(*store.versions(name), sep="\n")
 
 
 _COMMANDS = {
@@ -137,7 +161,9 @@ _COMMANDS = {
     "extended-report": (_extended_report, "store"),
     "compact": (_compact, "store"),
     "deduplicate": (_deduplicate, "store"),
-    "query": (_query, "name", "tables", "--output"),
+    "relocate": (_relocate, "store", "feeds"),
+    "reconcile": (_reconcile, "store", "archives", "--output"),
+    "query": (_query, "name", "tables", "--as-of", "--output"),
 }
 
 
@@ -146,14 +172,14 @@ def _parser() -> argparse.ArgumentParser:
         "store": {"help": "root folder of the store"},
         "feeds": {"help": "folder of lookup files, named like country_ranges.csv"},
         "tables": {"help": "folder of input tables, named like probe_tests.parquet"},
-        "archives": {"help": "folder with .tgz archives at any depth"},
+        "archives": {"help": "folder whose files, at any depth, are archives"},
         "batches": {"help": "folder of headerless 17-field CSV files"},
         "name": {"choices": list(named_queries()), "metavar": "name", "help": "%(choices)s"},
         "--replies": {"help": "folder of saved registry replies"},
         "--as-of": {
             "type": datetime.fromisoformat,
-            "default": datetime.now(UTC),
-            "help": "UTC time from which trailing periods count (default: now)",
+            "default": run_time(),
+            "help": f"UTC time from which periods count (default: ${AS_OF_VARIABLE} or now)",
         },
         "--tool": {"default": DEFAULT_TOOL, "help": "word after the server in archive names"},
         "--every": {"help": 'keep running at this interval, such as "10 minutes"'},

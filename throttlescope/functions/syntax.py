@@ -26,6 +26,12 @@ def any_of(conditions: Iterable[str]) -> str:
     return f"({' OR '.join(conditions)})"
 
 
+def one_of(value: str, texts: Iterable[str]) -> str:
+    """Whether a value is among some texts, of which there may be none."""
+    listed = ", ".join(map(text, texts))
+    return f"{value} IN ({listed})" if listed else "false"
+
+
 def total_of(terms: Iterable[str]) -> str:
     return f"({' + '.join(terms)})"
 

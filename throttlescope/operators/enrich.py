@@ -8,12 +8,15 @@ from throttlescope.operators.geo import attach_time_zone, with_local_time
 from throttlescope.operators.joins import lookup_join
 
 
-def enrich_tests(tests: DataFrame, addresses: DataFrame, time_zones: DataFrame) -> DataFrame:
+def enrich_tests(
+    tests: DataFrame, addresses: DataFrame, time_zones: DataFrame, how: str = "inner"
+) -> DataFrame:
     """Give each test all that is known of its address, and its local time.
 
-    `addresses` has one located row per address. Tests of other addresses drop out.
+    `addresses` has one located row per address. Tests of other addresses drop out, or keep nulls
+    if `how` is "left".
     """
-    return with_local_time(lookup_join(tests, attach_time_zone(addresses, time_zones), "ip"))
+    return with_local_time(lookup_join(tests, attach_time_zone(addresses, time_zones), "ip", how))
 
 
 def derive_measures(tests: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from throttlescope.functions.syntax import as_rows, named
+from throttlescope.functions.syntax import as_rows, named, total_of
 from throttlescope.schemas import Columns
 
 # Spark does not cut files into splits smaller than this by default.
@@ -14,6 +15,9 @@ _SMALLEST_SPLIT_BYTES = 4 * 2**20
 # Less compressed input than this is not worth a task of its own.
 _SMALLEST_TASK_BYTES = 128 * 2**10
 
+# What a hash table takes for each row besides its values.
+_ENTRY_BYTES = 64
+
 
 def project(frame: DataFrame, /, *kept: str, **expressions: object) -> DataFrame:
     """Select the `kept` columns and the named expressions. An expression may use earlier ones."""
@@ -99,6 +103,23 @@ def input_bytes(frame: DataFrame) -> int:
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
+def memory_bytes(frame: DataFrame) -> int:
+    """Compute a frame to measure how much memory a hash table of its rows takes."""
+    values = (_value_bytes(f"`{field.name}`", field.dataType) for field in frame.schema)
+    return aggregate(frame, [], size=f"sum({_ENTRY_BYTES}L + {total_of(values)})").first().size or 0
+
+
+def _value_bytes(value: str, dtype: DataType) -> str:
+    if isinstance(dtype, StructType):
+        return total_of(["16", *(_value_bytes(f"{value}.`{f.name}`", f.dataType) for f in dtype)])
+    if isinstance(dtype, ArrayType):
+        each = _value_bytes("item", dtype.elementType)
+        return f"nvl(aggregate({value}, 24L, (total, item) -> total + {each}), 8)"
+    if isinstance(dtype, StringType | BinaryType):
+        return f"nvl(16 + octet_length({value}), 8)"
+    return "8"
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Use all cores for costly row-wise work on an input that is too small to be split.
 

@@ -1,5 +1,7 @@
 """Where an address is, and what time it is there."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from throttlescope.functions.addresses import address_number
@@ -22,14 +24,34 @@ def locate_country(rows: DataFrame, country_ranges: DataFrame) -> DataFrame:
     return range_lookup(_numbered(rows), country_ranges, _COUNTRY)
 
 
-def relocate_country(rows: DataFrame, country_ranges: DataFrame) -> DataFrame:
-    """Look up rows that have country columns already, and overwrite these where a range matches."""
+def fill_country(rows: DataFrame, country_ranges: DataFrame) -> DataFrame:
+    """Give the rows whose `country_code` is null the code and name of their range, if any."""
     ranges = derive(country_ranges, found="struct(country_code, country_name)")
-    return project(
-        range_lookup(_numbered(rows), ranges, ["found"]),
-        *[name for name in rows.columns if name not in _COUNTRY],
-        **{name: f"if(found IS NULL, {name}, found.{name})" for name in _COUNTRY},
-    )
+    matched = range_lookup(_numbered(rows), ranges, ["found"])
+    return _filled(matched, rows.columns, _COUNTRY, gap="country_code IS NULL")
+
+
+def fill_city(
+    rows: DataFrame, city_blocks: DataFrame, city_locations: DataFrame, regions: DataFrame
+) -> DataFrame:
+    """Fill the gaps in rows that have the columns of `locate_city`. Without a match they stay."""
+    blocks = derive(city_blocks, found="struct(loc_id)")
+    matched = range_lookup(_numbered(rows), blocks, ["found"])
+    rows = _filled(matched, rows.columns, ["loc_id"], gap="loc_id IS NULL")
+    cities = project(city_locations, "loc_id", found="struct(city_name, region_code)")
+    matched = dimension_join(rows, cities, "loc_id", how="left")
+    either = "city_name IS NULL OR region_code IS NULL"
+    rows = _filled(matched, rows.columns, ["city_name", "region_code"], gap=either)
+    named = attach_region(rows.withColumnRenamed("region_name", "known_name"), regions)
+    others = rows.drop("region_name").columns
+    return project(named, *others, region_name="coalesce(known_name, region_name)")
+
+
+def _filled(matched: DataFrame, columns: list[str], taken: Sequence[str], gap: str) -> DataFrame:
+    """Take some columns from the struct `found` where there is one and the row has the `gap`."""
+    fills = f"found IS NOT NULL AND ({gap})"
+    values = (f"if({fills}, found.{c}, {c}) AS {c}" if c in taken else c for c in columns)
+    return project(matched, *values)
 
 
 def _numbered(rows: DataFrame) -> DataFrame:

@@ -3,6 +3,9 @@
 Periods nest and so do tiers, so a test belongs to several of the twelve cells. The tests are
 first summed up per address, recency and doubt. Only these few sums per address are then copied
 into the cells they belong to.
+
+The addresses' rates are added up into *totals* per country or network. Unlike means, totals can be
+updated: an address that changes is taken out as it was, with `sign` -1, and put in as it is now.
 """
 
 from collections.abc import Sequence
@@ -12,86 +15,121 @@ from pyspark.sql import DataFrame
 
 from throttlescope.functions.syntax import as_rows, text, total_of
 from throttlescope.operators.frames import aggregate, derive, project
-from throttlescope.operators.networks import address_networks, attach_isp, attach_network
+from throttlescope.operators.networks import attach_isp
 from throttlescope.operators.quality import DOUBT, PERIODS, TIERS, in_period
 from throttlescope.operators.rates import (
     EXTENT_OF_GROUPS,
-    EXTENT_OF_TESTS,
-    RATE_INPUTS,
     RATE_SUMS,
     RATES_FROM_SUMS,
-    country_rates,
-    isp_rates,
+    merge_sums,
+    sum_tests,
+    sums_by_network,
 )
-from throttlescope.schemas import RESULT_MEASURES
+from throttlescope.schemas import GRID_CELL, RATES, RESULT_MEASURES
+
+COUNTRY = {"country_code": "string", "country_name": "string"}
+NETWORK = {"as_number": "bigint", "country_code_as": "string"}
+
+_EXTENT = {name: RESULT_MEASURES[name] for name in EXTENT_OF_GROUPS}
+SUMS = {name: "bigint" if name.endswith("_count") else "double" for name in RATE_SUMS} | _EXTENT
+
+# Totals count rates in whole units this small, so that taking one out again leaves no residue.
+_UNITS = 2**52
+TOTALS = SUMS | {f"{rate}_sum": "decimal(38,0)" for rate in RATES} | {"number_ip": "bigint"}
 
 # The tiers that tolerate doubtful tests also tolerate tests from before a network's allocation.
 _ALLOCATION_RULE = "allocated OR tier IN ('1', '2')"
 
-# The columns of `partial_sums_by_network`.
-_NETWORK_KEY = {
-    "ip": "string",
-    "recency": "int",
-    "doubt": "int",
-    "as_number": "bigint",
-    "country_code_as": "string",
-    "allocated": "boolean",
-}
-NETWORK_SUMS = {
-    **_NETWORK_KEY,
-    **{name: "bigint" if name.endswith("_count") else "double" for name in RATE_SUMS},
-    **{name: RESULT_MEASURES[name] for name in EXTENT_OF_TESTS},
-}
-
-
-def partial_sums(graded: DataFrame, as_of: datetime, by: Sequence[str] = ()) -> DataFrame:
-    """The sums and counts behind each rate, per address, `recency` and `doubt`.
-
-    `recency` is the number of periods that a test is in.
-    """
+
+def with_recency(graded: DataFrame, as_of: datetime) -> DataFrame:
+    """Add each test's `doubt`, and as `recency` the number of periods that it is in."""
     recency = total_of(f"int({in_period(period, as_of)})" for period in PERIODS)
-    return aggregate(
-        derive(graded, recency=recency, doubt=DOUBT, **RATE_INPUTS),
-        ["ip", "recency", "doubt", *by],
-        **RATE_SUMS,
-        **EXTENT_OF_TESTS,
-    )
+    return derive(graded, recency=recency, doubt=DOUBT)
 
 
-def partial_sums_by_network(graded: DataFrame, ip_as: DataFrame, as_of: datetime) -> DataFrame:
-    """`partial_sums` that also tell the network and its allocation. They can feed both grids."""
-    tests = attach_network(graded, address_networks(ip_as), how="left")
-    return partial_sums(tests, as_of, ["as_number", "country_code_as", "allocated"])
+def partial_sums(graded: DataFrame, as_of: datetime) -> DataFrame:
+    """The sums and counts behind each rate, per address, `recency` and `doubt`."""
+    return sum_tests(with_recency(graded, as_of), ["ip", "recency", "doubt"])
 
 
-def merge_network_sums(some: DataFrame, others: DataFrame) -> DataFrame:
-    """Combine the `partial_sums_by_network` of two separate sets of tests."""
-    totals = {name: f"sum({name})" for name in RATE_SUMS}
-    return aggregate(some.unionByName(others), _NETWORK_KEY, **totals, **EXTENT_OF_GROUPS)
+def partial_sums_by_network(graded: DataFrame, ip_as: DataFrame, as_of: datetime) -> DataFrame:
+    """`partial_sums` of the addresses with a network, which also tell it and its allocation."""
+    return sums_by_network(with_recency(graded, as_of), ip_as, ["recency", "doubt"])
 
 
 def country_grid(located_sums: DataFrame) -> DataFrame:
     """Rates per period, tier and country, from partial sums with their address's country."""
-    addresses = _address_cells(located_sums, ["country_code", "country_name"])
-    return country_rates(addresses, ["period", "tier"])
+    return country_results(country_totals(located_sums))
 
 
 def isp_grid(network_sums: DataFrame, asn_map: DataFrame, isp_names: DataFrame) -> DataFrame:
     """Rates per period, tier, provider and registry country."""
-    addresses = _address_cells(network_sums, ["as_number", "country_code_as"], _ALLOCATION_RULE)
-    return isp_rates(attach_isp(addresses, asn_map, isp_names), ["period", "tier"])
+    return isp_results(network_totals(network_sums), asn_map, isp_names)
+
+
+def country_totals(located_sums: DataFrame) -> DataFrame:
+    return add_addresses(_address_cells(located_sums, COUNTRY), [*GRID_CELL, *COUNTRY])
+
+
+def network_totals(network_sums: DataFrame) -> DataFrame:
+    known = network_sums.where("as_number IS NOT NULL")
+    return add_addresses(_address_cells(known, NETWORK, _ALLOCATION_RULE), [*GRID_CELL, *NETWORK])
+
+
+def add_addresses(addresses: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The totals of each group of per-address rates, each taken with its `sign`."""
+    return aggregate(
+        addresses,
+        by,
+        **{f"{rate}_sum": f"sum({_in_units(f'sign * {rate}')})" for rate in RATES},
+        **{f"{rate}_count": f"sum(nvl2({rate}, sign, 0))" for rate in RATES},
+        **EXTENT_OF_GROUPS | {"number_tests": "sum(sign * number_tests)", "number_ip": "sum(sign)"},
+    )
+
+
+def merge_totals(totals: DataFrame, changes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Apply changes in which no group loses an address, so that its date span can only grow."""
+    return merge_sums(totals.unionByName(changes), by, number_ip="sum(number_ip)")
+
+
+def country_results(totals: DataFrame, by: Sequence[str] = tuple(GRID_CELL)) -> DataFrame:
+    """Rates per country code. Unlocated addresses form a group with a null code."""
+    return _means(totals, [*by, "country_code"], country_name="min(country_name)")
+
+
+def isp_results(totals: DataFrame, asn_map: DataFrame, isp_names: DataFrame) -> DataFrame:
+    """Rates per provider and registry country. A new map needs no more than these totals."""
+    networks = totals.withColumnRenamed("country_code_as", "country_code")
+    keys = [*GRID_CELL, "isp_id", "country_code", "isp_name"]
+    return _means(attach_isp(networks, asn_map, isp_names), keys)
+
+
+def _in_units(rate: str) -> str:
+    # The way through a whole number is much faster, and is open to all but absurd rates.
+    scaled = f"rint({rate} * {_UNITS})"
+    return f"if(abs({rate}) < 1024, bigint({scaled}), CAST({scaled} AS decimal(38,0)))"
+
+
+def _means(totals: DataFrame, by: Sequence[str], **labels: str) -> DataFrame:
+    means = {r: f"try_divide(double(sum({r}_sum)) / {_UNITS}, sum({r}_count))" for r in RATES}
+    return aggregate(totals, by, **labels, **means, number_ip="sum(number_ip)", **EXTENT_OF_GROUPS)
 
 
 def _address_cells(sums: DataFrame, attributes: Sequence[str], rule: str = "true") -> DataFrame:
-    """Per-address rates in each cell, over the partial sums that belong to it and obey `rule`."""
+    """Per-address rates in each cell, over the partial sums that belong to it and obey `rule`.
+
+    Sums may bring a `sign`, and a `first_period` from 1 if they are to skip the widest ones.
+    """
+    defaults = {name: 1 for name in ("sign", "first_period") if name not in sums.columns}
     cells = as_rows(
-        {"period": text(period), "tier": text(tier), "min_recency": recency, "max_doubt": doubt}
-        for recency, period in enumerate(PERIODS, start=1)
+        {"period": text(period), "tier": text(tier), "period_no": number, "max_doubt": doubt}
+        for number, period in enumerate(PERIODS, start=1)
         for tier, doubt in TIERS.items()
     )
-    # Shuffling before the copies are made spares the aggregation from shuffling them.
-    members = project(sums.repartition("ip"), "*", cells).where(
-        f"recency >= min_recency AND doubt <= max_doubt AND ({rule})"
+    # Shuffling before the copies are made spares the aggregation from shuffling them. Spark leaves
+    # this shuffle out for sums that come straight from a join on the address.
+    members = project(derive(sums, **defaults).repartition("ip"), "*", cells).where(
+        f"period_no BETWEEN first_period AND recency AND doubt <= max_doubt AND ({rule})"
     )
-    keys = ["ip", "period", "tier", *attributes]
+    keys = ["ip", "sign", *GRID_CELL, *attributes]
     return aggregate(members, keys, **RATES_FROM_SUMS, **EXTENT_OF_GROUPS)

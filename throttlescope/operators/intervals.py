@@ -21,20 +21,28 @@ from throttlescope.operators.joins import dimension_join
 _BLOCK = 256
 _BUCKET_SIZES = {"fine": _BLOCK, "coarse": _BLOCK**2}
 
+# The columns of `disjoint_segments` besides the payload.
+SEGMENTS = {
+    "bucket": "bigint",
+    "first": "bigint",
+    "last": "bigint",
+    "rank": "struct<width: bigint, begin_ip_num: bigint>",
+}
+
 
 def range_lookup(rows: DataFrame, ranges: DataFrame, payload: Sequence[str]) -> DataFrame:
     """Add the `payload` columns of the range that holds each row's `ip_num`, or nulls.
 
     Ranges run from `begin_ip_num` to `end_ip_num`, both inclusive. Among several the narrowest
-    wins, then the one that starts lowest.
+    wins, then the one that starts lowest. Their stored `disjoint_segments` can stand in for them.
     """
-    segments = disjoint_segments(ranges, payload)
+    segments = ranges if "bucket" in ranges.columns else disjoint_segments(ranges, payload)
     matched = rows
     for level, size in _BUCKET_SIZES.items():
-        details = {f"{level}_{name}": name for name in segments.columns if name != "bucket"}
+        details = {f"{level}_{name}": name for name in ("first", "last", "rank", *payload)}
         matched = dimension_join(
             derive(matched, bucket=_bucket(f"ip_num div {size}", size)),
-            project(segments, "bucket", **details),
+            project(segments.where(f"bucket % 2 = {_bucket('0', size)}"), "bucket", **details),
             "bucket",
             how="left",
             residual=f"ip_num >= {level}_first AND ip_num <= {level}_last",

@@ -5,17 +5,23 @@ A side is broadcast only after its size has been checked, and each join has anot
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from throttlescope.operators.frames import aggregate, input_bytes, project
-from throttlescope.runtime import materialize
+from throttlescope.operators.frames import aggregate, input_bytes, memory_bytes, project
+from throttlescope.runtime import materialize, staged
 
 # Lookup tables that do not grow with the tests are broadcast up to this stored size at least.
 DIMENSION_BROADCAST_BYTES = 32 * 2**20
 
+# No broadcast may take more memory than this. It is measured unless the files are so small that
+# they would have to unpack to more than `_MAX_EXPANSION` times their size.
+MAX_BROADCAST_BYTES = 256 * 2**20
+_MAX_EXPANSION = 128
+
 # What identifies a test, an address and a line.
 _ROW_IDENTITY = ("test_id", "ip", "line_no")
 
@@ -27,14 +33,18 @@ _DIMENSION_SALTS = 16
 
 
 def fits_broadcast(frame: DataFrame, allowance: int = 0) -> bool:
-    """Whether the tables behind a frame are within the session's broadcast limit or `allowance`.
+    """Whether a frame is small enough to send to every executor; never if the session forbids it.
 
-    Spark estimates a join as the product of its inputs, and so finds out that a joined lookup is
-    small only after it has shuffled the other side. Lookups here have about as many rows as the
-    tables they are made of, so the sum of those is the better measure.
+    The tables behind it must be within the session's broadcast limit or `allowance`, and the frame
+    itself within `MAX_BROADCAST_BYTES`. Spark's own estimate of a join is the product of its
+    inputs, so it would find out that a joined lookup is small only after shuffling the other side.
     """
-    settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(frame) <= max(settings.autoBroadcastJoinThreshold(), allowance)
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    stored = input_bytes(frame)
+    if limit < 0 or stored > max(limit, allowance):
+        return False
+    surely_small = stored * _MAX_EXPANSION <= MAX_BROADCAST_BYTES
+    return surely_small or memory_bytes(frame) <= MAX_BROADCAST_BYTES
 
 
 def lookup_join(
@@ -102,6 +112,23 @@ def without_known(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> Data
     return rows.join(known, list(key), "left_anti")
 
 
+@contextmanager
+def narrowed(table: DataFrame, rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """A part of a large table that has all its rows whose `key` occurs in `rows`.
+
+    If those keys are few, the table is scanned once and only their rows go into later joins.
+    """
+    if fits_broadcast(table):
+        yield table
+        return
+    with staged(rows.select(key).distinct()) as keys:
+        if fits_broadcast(keys, DIMENSION_BROADCAST_BYTES):
+            with staged(_join(table, F.broadcast(keys), key, "left_semi")) as matches:
+                yield matches
+        else:
+            yield table
+
+
 def keep_frequent(rows: DataFrame, key: str, min_rows: int) -> DataFrame:
     """Keep the rows whose non-null `key` occurs at least `min_rows` times."""
     counts = aggregate(rows, [key], key_rows="count(*)")

@@ -24,14 +24,16 @@ def address_isps(ip_as: DataFrame, asn_map: DataFrame, isp_names: DataFrame) ->
     return attach_isp(address_networks(ip_as), asn_map, isp_names)
 
 
-def attach_network(tests: DataFrame, addresses: DataFrame, how: str = "inner") -> DataFrame:
+def attach_network(
+    tests: DataFrame, addresses: DataFrame, how: str = "inner", day: str = "date(date_test)"
+) -> DataFrame:
     """Join tests to `address_networks` or `address_isps`, and add the flag `allocated`.
 
-    It tells whether the network is known to have existed on the day of the test. Before that day
+    It tells whether the network is known to have existed on the `day` of the test. Before that day
     the address may have belonged to another provider.
     """
     joined = lookup_join(tests, addresses, "ip", how)
-    return derive(joined, allocated="coalesce(date(date_test) >= alloc_date, false)")
+    return derive(joined, allocated=f"coalesce({day} >= alloc_date, false)")
 
 
 def new_addresses(tests: DataFrame, known: DataFrame) -> DataFrame:

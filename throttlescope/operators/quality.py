@@ -20,6 +20,9 @@ DOUBT = "coalesce(2 * data_quality, 1)"
 TIERS = {"0": 0, "NULL": 1, "1": 2, "2": 4}
 REPORT_TIER = "NULL"
 
+# An address with this many tests is a repeat tester, whose plausible tests can count as good.
+MIN_REPEATS = 3
+
 # How many calendar months each period reaches back from the run time, widest first.
 PERIODS = {"all_data": None, "last_6_months": 6, "last_3_months": 3}
 
@@ -83,7 +86,7 @@ def _beyond(limits: Limits) -> dict[str, str]:
     return rules
 
 
-def mark_repeat_testers(graded: DataFrame, min_tests: int = 3) -> DataFrame:
+def mark_repeat_testers(graded: DataFrame, min_tests: int = MIN_REPEATS) -> DataFrame:
     """Add `ip_tests`, and grade an ungraded test as good if its address tested often enough."""
     counted = lookup_join(graded, aggregate(graded, ["ip"], ip_tests="count(*)"), "ip")
     promoted = f"coalesce(data_quality, if(ip_tests >= {min_tests}, {GOOD}, NULL))"
@@ -112,16 +115,18 @@ def in_period(period: str, as_of: datetime) -> str:
 
 
 def filter_period(tests: DataFrame, period: str, as_of: datetime) -> DataFrame:
-    """Keep the tests of a period that trails the run time `as_of`."""
-    months = PERIODS[period]
-    return tests if months is None else filter_since(tests, period_start(months, as_of))
+    """Keep the tests of a period that trails the run time `as_of`.
 
+    Of the stored history, which is partitioned by `month`, earlier months are not even opened.
+    """
+    months = PERIODS[period]
+    if months is None:
+        return tests
+    if "month" in tests.columns:
+        tests = tests.where(f"month >= {month_of(period_start(months, as_of))}")
+    return tests.where(in_period(period, as_of))
 
-def filter_since(tests: DataFrame, start: str) -> DataFrame:
-    """Keep the tests from the moment `start` on.
 
-    Spark skips Parquet row groups by a date but not by a timestamp without zone, which is why the
-    stored history has `utc_date` as well.
-    """
-    since = tests.where(f"date_test >= {start}")
-    return since.where(f"utc_date >= date({start})") if "utc_date" in tests.columns else since
+def month_of(time: str) -> str:
+    """The calendar month of a time as a number like 201507."""
+    return f"(100 * year({time}) + month({time}))"

@@ -17,8 +17,9 @@ from throttlescope.functions.measures import (
 )
 from throttlescope.functions.syntax import as_rows, text
 from throttlescope.operators.frames import aggregate, derive, project
+from throttlescope.operators.joins import fits_broadcast
 from throttlescope.operators.networks import address_networks, attach_isp, attach_network
-from throttlescope.operators.quality import REPORT_TIER, filter_quality
+from throttlescope.operators.quality import MIN_REPEATS, REPORT_TIER, filter_quality
 from throttlescope.schemas import DIRECTIONS, RATES
 
 # What one test contributes to each rate; null where it says nothing about it.
@@ -57,12 +58,61 @@ def address_rates(tests: DataFrame, by: Sequence[str] = (), **more: str) -> Data
     return aggregate(tests, ["ip", *by], **means, **EXTENT_OF_TESTS, **more)
 
 
+def repeat_tester_rates(graded: DataFrame, min_tests: int = MIN_REPEATS) -> DataFrame:
+    """`address_rates` over the tests that `mark_repeat_testers` would grade as good.
+
+    One aggregation both counts all tests of an address and averages its plausible ones.
+    """
+    good = "FILTER (WHERE nvl(data_quality, 0) = 0)"
+    addresses = aggregate(
+        graded,
+        ["ip"],
+        **{rate: f"avg({value}) {good}" for rate, value in RATE_INPUTS.items()},
+        number_tests=f"count(*) {good}",
+        begin_date=f"date(min(date_test) {good})",
+        end_date=f"date(max(date_test) {good})",
+        ip_tests="count(*)",
+    )
+    return addresses.where(f"ip_tests >= {min_tests} AND number_tests > 0").drop("ip_tests")
+
+
+def sum_tests(tests: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The sums and counts behind each rate, and the extent, of each group of tests."""
+    return aggregate(derive(tests, **RATE_INPUTS), by, **RATE_SUMS, **EXTENT_OF_TESTS)
+
+
+def merge_sums(sums: DataFrame, by: Sequence[str], **more: str) -> DataFrame:
+    """Add up the `sum_tests` of several groups."""
+    totals = {name: f"sum({name})" for name in RATE_SUMS}
+    return aggregate(sums, by, **totals, **EXTENT_OF_GROUPS, **more)
+
+
+def sums_by_network(tests: DataFrame, ip_as: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`sum_tests` per address that has a network, apart for before and after it was `allocated`.
+
+    If the networks are too many to broadcast, the tests are summed up per day before the join.
+    That leaves even the busiest address with a few thousand rows, so it needs no salt.
+    """
+    networks = address_networks(ip_as)
+    key = ["ip", *by, "as_number", "country_code_as", "allocated"]
+    if fits_broadcast(networks):
+        return sum_tests(attach_network(tests, networks), key)
+    days = sum_tests(derive(tests, day="date(date_test)"), ["ip", *by, "day"])
+    return merge_sums(attach_network(days, networks, day="day"), key)
+
+
+def rates_of_sums(sums: DataFrame) -> DataFrame:
+    """Turn the `sum_tests` in each row into its rates."""
+    quotients = {rate: f"try_divide({rate}_sum, {rate}_count)" for rate in RATES}
+    return derive(sums, **quotients).drop(*RATE_SUMS)
+
+
 def allocated_address_rates(
     graded: DataFrame, ip_as: DataFrame, by: Sequence[str] = (), tier: str = REPORT_TIER
 ) -> DataFrame:
     """`address_rates` with each address's network, over a tier's tests since it was allocated."""
-    tests = filter_quality(attach_network(graded, address_networks(ip_as)), tier)
-    return address_rates(tests.where("allocated"), ["as_number", "country_code_as", *by])
+    sums = sums_by_network(filter_quality(graded, tier), ip_as, by)
+    return rates_of_sums(sums.where("allocated"))
 
 
 def average_addresses(addresses: DataFrame, by: Sequence[str]) -> DataFrame:

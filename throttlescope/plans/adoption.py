@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from throttlescope.plans import ingest, lookups
-from throttlescope.plans.warehouse import Geography
+from throttlescope.plans.warehouse import Geography, write_edition
 from throttlescope.runtime import concurrently
 from throttlescope.sources import feeds
 from throttlescope.sources.store import Store
@@ -13,19 +13,22 @@ from throttlescope.sources.tables import Tables
 
 def adopt_tables(store: Store, tables: Tables) -> None:
     """Take over the history, the ledger, the networks and the lookup tables in use."""
-    geography = Geography(tables["country_ranges"], tables["time_zones"])
-    in_use = (feeds.COUNTRY_RANGES, feeds.TIME_ZONES, *feeds.ISP_FEEDS)
+
+    def adopt_history() -> None:
+        in_use = (feeds.COUNTRY_RANGES, feeds.TIME_ZONES, *feeds.ISP_FEEDS)
+        adopt_lookup_tables(store, tables, in_use)
+        ingest.import_history(store, tables["probe_tests"], Geography.stored_in(store))
+
     concurrently(
         store.spark,
-        lambda: ingest.import_history(store, tables["probe_tests"], geography),
+        adopt_history,
         lambda: ingest.import_ledger(store, tables["archive_ledger"]),
         lambda: lookups.import_networks(store, tables["ip_as"]),
-        lambda: adopt_lookup_tables(store, tables, in_use),
     )
 
 
 def adopt_lookup_tables(store: Store, tables: Tables, chosen: Sequence[feeds.Feed]) -> None:
     """Replace some of the store's lookup tables by the input tables of the same name."""
     with store.run() as run:
-        copies = (partial(run.write, feed.table, tables[feed.name]) for feed in chosen)
+        copies = (partial(write_edition, run, feed, tables[feed.name]) for feed in chosen)
         concurrently(store.spark, *copies)

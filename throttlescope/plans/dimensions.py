@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from throttlescope.functions.syntax import text
 from throttlescope.operators.frames import aggregate, empty_frame, literal_rows, same_rows
-from throttlescope.plans.warehouse import WORKING_TABLES
+from throttlescope.plans.warehouse import WORKING_TABLES, write_edition
 from throttlescope.runtime import concurrently
 from throttlescope.sources import feeds
 from throttlescope.sources.feeds import Feed
@@ -38,7 +38,7 @@ def init_warehouse(store: Store, feed_lines: DataFrame) -> DataFrame:
     missing = [table for table in WORKING_TABLES if not store.versions(table.name)]
     with store.run() as run:
         loads = [partial(_first_load, run, feed_lines, feed) for feed in feeds.ALL_FEEDS]
-        blanks = [partial(run.write, t, empty_frame(spark, t.columns)) for t in missing]
+        blanks = [partial(run.save, t, empty_frame(spark, t.columns)) for t in missing]
         accounts = concurrently(spark, *loads, *blanks)[: len(loads)]
         return run.write(FEED_ACCOUNT, literal_rows(spark, accounts))
 
@@ -57,7 +57,7 @@ def _first_load(run: Run, feed_lines: DataFrame, feed: Feed) -> dict[str, object
     edition = feeds.resolve_duplicates(accepted, feed)
     n_stored = run.store.read(feed.table).count() if run.store.versions(feed.name) else 0
     if not n_stored:
-        edition = run.write(feed.table, edition)
+        write_edition(run, feed, edition)
     n_accepted, n_distinct = accepted.count(), edition.count()
     return {
         "feed": text(feed.name),
@@ -79,7 +79,7 @@ def refresh_dimensions(store: Store, feed_lines: DataFrame, chosen: Sequence[Fee
         edition = feeds.load_feed(feed_lines, feed)
         unchanged = store.versions(feed.name) and same_rows(store.read(feed.table), edition)
         if not unchanged:
-            run.write(feed.table, edition)
+            write_edition(run, feed, edition)
         return not unchanged
 
     with store.run() as run:

@@ -1,44 +1,55 @@
 """Adding tests to the history exactly once.
 
-A delivery's tests, its rejects and its ledger entries are written by one run of the store, so they
-appear together or not at all. Whatever the ledger lists is skipped from then on.
+A delivery's tests, their addresses, its rejects and its ledger entries are written by one run of
+the store, so they appear together or not at all. Whatever the ledger lists is skipped from then on.
 """
 
 from collections.abc import Callable
+from itertools import accumulate, groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from throttlescope.operators.frames import aggregate, derive, project, with_nulls
+from throttlescope.operators.frames import derive, project, with_nulls
 from throttlescope.operators.geo import attach_local_time
 from throttlescope.operators.joins import lookup_join
 from throttlescope.operators.logs import DEFAULT_TOOL
-from throttlescope.operators.quality import grade_quality
-from throttlescope.plans import quarantine
-from throttlescope.plans.lookups import update_locations
+from throttlescope.operators.quality import grade_quality, month_of
+from throttlescope.plans import numbering, quarantine
+from throttlescope.plans.lookups import locating
 from throttlescope.plans.warehouse import ARCHIVE_LEDGER, BATCH_LEDGER, HISTORY, Geography
 from throttlescope.runtime import concurrently, staged
-from throttlescope.sources.archives import parse_archives, pending_archives
+from throttlescope.sources.archives import (
+    list_archive_folder,
+    open_archive_files,
+    parse_archives,
+    pending_contents,
+)
 from throttlescope.sources.batches import parse_lines
 from throttlescope.sources.store import Run, Store, Table
 
-_IMPORT = "import-history"
+# A folder's backlog is ingested in runs of about this many bytes, so that a stop loses only one.
+DELIVERY_BYTES = 2**40
+
+_IMPORTED = "history_imported"
 
 
 def import_history(store: Store, tests: DataFrame, geography: Geography) -> None:
     """Start the history from existing tests, which keep their ids. A repeat changes nothing."""
-    if store.has_finished(_IMPORT):
+    if store.note(_IMPORTED):
         return
-    if _highest_id(store) is not None:
+    if store.versions(HISTORY.name) and not store.read(HISTORY).isEmpty():
         raise ValueError("tests with ids of their own can only be imported into an empty history")
-    with store.run(_IMPORT) as run:
+    with store.run() as run:
+        run.notes[_IMPORTED] = True
+        numbering.forget_free_ids(run)
         _write_history(run, tests, geography)
 
 
 def import_ledger(store: Store, ledger: DataFrame) -> None:
     """Record archives that were finished elsewhere, so that they are not ingested here."""
     with store.run() as run:
-        run.write(ARCHIVE_LEDGER, ledger)
+        run.save(ARCHIVE_LEDGER, derive(ledger, imported=True))
 
 
 def ingest_archives(
@@ -48,9 +59,23 @@ def ingest_archives(
 
     A corrupt archive counts as finished. One without content stays pending, for the next download.
     """
-    pending = pending_archives(archives, store.read(ARCHIVE_LEDGER))
-    parsed = parse_archives(pending.where("content IS NOT NULL"), tool)
-    _ingest(store, parsed, quarantine.archive_rejects, ARCHIVE_LEDGER, geography)
+    with pending_contents(archives, store.read(ARCHIVE_LEDGER)) as pending:
+        _ingest_pending(store, pending, geography, tool)
+
+
+def ingest_folder(
+    store: Store,
+    folder: str,
+    geography: Geography,
+    tool: str = DEFAULT_TOOL,
+    delivery_bytes: int = DELIVERY_BYTES,
+) -> None:
+    """Ingest or quarantine every file of a folder that the ledger lacks. No other is opened."""
+    files = list_archive_folder(store.spark, folder, store.read(ARCHIVE_LEDGER))
+    deliveries = (total // delivery_bytes for total in accumulate(file.size for file in files))
+    for _, members in groupby(zip(deliveries, files, strict=True), key=lambda pair: pair[0]):
+        pending = open_archive_files(store.spark, [file for _, file in members])
+        _ingest_pending(store, pending, geography, tool)
 
 
 def append_batches(store: Store, batch_lines: DataFrame, geography: Geography) -> None:
@@ -60,6 +85,11 @@ def append_batches(store: Store, batch_lines: DataFrame, geography: Geography) -
     _ingest(store, parsed, quarantine.line_rejects, BATCH_LEDGER, geography)
 
 
+def _ingest_pending(store: Store, archives: DataFrame, geography: Geography, tool: str) -> None:
+    parsed = parse_archives(archives, tool).where("state IS DISTINCT FROM 'missing'")
+    _ingest(store, parsed, quarantine.archive_rejects, ARCHIVE_LEDGER, geography)
+
+
 def _ingest(
     store: Store,
     parsed: DataFrame,
@@ -67,36 +97,28 @@ def _ingest(
     ledger: Table,
     geography: Geography,
 ) -> None:
-    """Store the tests and rejects of a parsed delivery, and then enter its files in the ledger."""
-    # Once staged, the serial numbers are unique and survive any retry. Hashes would collide among
-    # billions of tests, and a gapless count would need a shuffle.
-    with staged(derive(parsed, serial="monotonically_increasing_id()")) as delivery:
-        if delivery.isEmpty():
+    """Store the tests and rejects of a parsed delivery, and enter its files in the ledger."""
+    with staged(derive(parsed, serial=numbering.SERIAL)) as delivery:
+        task_rows = numbering.rows_per_task(delivery)
+        if not task_rows:
             return
-        first_id = (_highest_id(store) or 0) + 1
-        tests = derive(delivery.where("status = 'ok'"), test_id=f"serial + {first_id}")
+        finished = delivery.select(next(iter(ledger.columns))).distinct()
         with store.run() as run:
+            tests = delivery.where("status = 'ok'")
+            tests = derive(tests, test_id=numbering.fresh_ids(run, task_rows))
             concurrently(
                 store.spark,
                 lambda: _write_history(run, tests, geography),
                 lambda: quarantine.add_rejects(run, rejects_of(delivery)),
+                lambda: run.save(ledger, with_nulls(finished, ledger.columns)),
             )
-            run.write(ledger, project(delivery, *ledger.columns).distinct())
 
 
 def _write_history(run: Run, tests: DataFrame, geography: Geography) -> None:
     """Grade and locate tests, and write them. An address keeps the country it was first given."""
-    locations = update_locations(run.store, tests, geography.country_ranges)
-    located = lookup_join(tests, project(locations, "ip", "country_code"), "ip")
-    graded = grade_quality(attach_local_time(located, geography.time_zones))
-    run.write(HISTORY, with_nulls(derive(graded, utc_date="date(date_test)"), HISTORY.columns))
-
-
-def _highest_id(store: Store) -> int | None:
-    """Ids rise from run to run, so only the newest run that added tests has to be read."""
-    for folder in reversed(store.versions(HISTORY.name)):
-        added = store.read_versions(HISTORY, [folder])
-        highest = aggregate(added, [], highest="max(test_id)").first().highest
-        if highest is not None:
-            return highest
-    return None
+    with locating(run, tests, geography) as addresses:
+        located = lookup_join(tests, project(addresses, "ip", "country_code"), "ip")
+        graded = grade_quality(attach_local_time(located, geography.time_zones))
+        dated = derive(graded, ingest_run=run.number, month=month_of("date_test"))
+        # Spark splits a month that is too large for one task.
+        run.save(HISTORY, with_nulls(dated.hint("rebalance", "month"), HISTORY.columns))

@@ -1,65 +1,79 @@
-"""The stored country and network of each address. Each is resolved once and then kept."""
+"""The stored place and network of each address. Each is resolved once and then kept."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from throttlescope.operators.frames import derive
-from throttlescope.operators.geo import relocate_country
-from throttlescope.operators.joins import without_known
+from throttlescope.operators import geo
+from throttlescope.operators.frames import derive, with_nulls
+from throttlescope.operators.joins import narrowed, without_known
 from throttlescope.operators.networks import new_addresses
-from throttlescope.plans.warehouse import IP_AS, IP_LOCATIONS
+from throttlescope.plans.warehouse import IP_AS, IP_LOCATIONS, Geography
 from throttlescope.sources import whois
-from throttlescope.sources.store import Store
+from throttlescope.sources.store import Run, Store
 
 LOOKUP_REQUESTS = "exports/lookup_requests"
 
 
-def stored_locations(store: Store) -> DataFrame:
-    """The country lookup table, with one row per address.
-
-    A located address never changes, so it is written once. The unlocated ones are written anew by
-    every update. An update thus costs what is new or open, not what is stored.
-    """
-    return store.read(IP_LOCATIONS).where("country_code IS NOT NULL").union(_unlocated(store))
-
-
-def _unlocated(store: Store) -> DataFrame:
-    newest = store.versions(IP_LOCATIONS.name)[-1:]
-    return store.read_versions(IP_LOCATIONS, newest).where("country_code IS NULL")
+def update_locations(store: Store, tests: DataFrame, geography: Geography) -> DataFrame:
+    """`locating` as a run of its own. Returns the whole address table."""
+    with store.run() as run, locating(run, tests, geography):
+        pass
+    return store.read(IP_LOCATIONS)
 
 
-def update_locations(store: Store, tests: DataFrame, country_ranges: DataFrame) -> DataFrame:
-    """Add the unseen addresses of `tests`, and look up all that have no country yet.
+@contextmanager
+def locating(run: Run, tests: DataFrame, geography: Geography) -> Iterator[DataFrame]:
+    """Store the unseen addresses of `tests`, and give a lookup that has all their addresses.
 
-    `first_run` and `located_run` record the runs that added and located an address. Returns the
-    whole lookup table.
+    A stored value never changes, but gaps are filled. As only another edition of the geography can
+    fill any, the stored rows are left alone until one comes. `first_run`, `located_run` and
+    `region_run` count the finished updates of this table.
     """
-    with store.run() as run:
-        unseen = derive(new_addresses(tests, stored_locations(store)), first_run=run.number)
-        open_cases = _unlocated(store).unionByName(unseen, allowMissingColumns=True)
-        located_run = F.expr(f"if(country_code IS NULL, NULL, {run.number})")
-        looked_up = relocate_country(open_cases, country_ranges)
-        run.write(IP_LOCATIONS, looked_up.withColumn("located_run", located_run))
-    return stored_locations(store)
+    last = run.store.note(IP_LOCATIONS.name, {"updates": 0, "edition": geography.edition})
+    number = last["updates"] + 1
+    run.notes[IP_LOCATIONS.name] = {"updates": number, "edition": geography.edition}
+    stored = run.store.read(IP_LOCATIONS)
+    with narrowed(stored, tests, "ip") as known:
+        unseen = derive(new_addresses(tests, known), first_run=number)
+        if last["edition"] == geography.edition:
+            yield known.union(run.write(IP_LOCATIONS, fill_gaps(unseen, geography, number)))
+            return
+        everyone = stored.unionByName(unseen, allowMissingColumns=True)
+        folder = run.replace(IP_LOCATIONS, fill_gaps(everyone, geography, number))
+    with narrowed(run.store.read_versions(IP_LOCATIONS, [folder]), tests, "ip") as updated:
+        yield updated
+
+
+def fill_gaps(addresses: DataFrame, geography: Geography, run_number: int | str) -> DataFrame:
+    """Look up what rows of the address table lack, and credit `run_number` with what is found."""
+    filled = geo.fill_country(with_nulls(addresses, IP_LOCATIONS.columns), geography.country_ranges)
+    if geography.cities:
+        filled = geo.fill_city(filled, *geography.cities)
+    finds = {"located_run": "country_code", "region_run": "region_name"}
+    runs = {run: f"nvl({run}, nvl2({found}, {run_number}, NULL))" for run, found in finds.items()}
+    return filled.withColumns({name: F.expr(value) for name, value in runs.items()})
 
 
 def import_networks(store: Store, ip_as: DataFrame) -> None:
     """Take over an existing table of networks. Addresses that are stored already stay unchanged."""
-    _insert_networks(store, derive(ip_as, is_new=False))
+    with store.run() as run:
+        _insert_networks(run, derive(ip_as, is_new=False))
 
 
 def merge_whois_replies(store: Store, whois_lines: DataFrame) -> DataFrame:
     """Add the answers for addresses that are not stored yet. Returns the whole network table."""
-    _insert_networks(store, derive(whois.parse_whois(whois_lines), is_new=True))
+    with store.run() as run:
+        _insert_networks(run, derive(whois.parse_whois(whois_lines), is_new=True))
     return store.read(IP_AS)
 
 
-def _insert_networks(store: Store, networks: DataFrame) -> None:
-    with store.run() as run:
-        run.write(IP_AS, without_known(networks, store.read(IP_AS), ["ip"]))
+def _insert_networks(run: Run, networks: DataFrame) -> None:
+    run.save(IP_AS, without_known(networks, run.store.read(IP_AS), ["ip"]))
 
 
-def request_lookups(store: Store, addresses: DataFrame) -> None:
+def request_lookups(run: Run, addresses: DataFrame) -> None:
     """Replace the list of addresses to send to the registry."""
-    with store.run() as run:
-        whois.write_requests(addresses, run.folder(LOOKUP_REQUESTS))
+    whois.write_requests(addresses, run.folder(LOOKUP_REQUESTS))

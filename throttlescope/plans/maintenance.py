@@ -1,39 +1,128 @@
-"""Occasional upkeep of a store."""
+"""Occasional upkeep of a store. Each job is one run or a few, and can be stopped and repeated."""
 
-from pyspark.sql import DataFrame
+from collections import Counter
 
-from throttlescope.operators.frames import first_per_key
-from throttlescope.plans.lookups import stored_locations
-from throttlescope.plans.warehouse import HISTORY, IP_LOCATIONS, WORKING_TABLES
+from pyspark.sql import DataFrame, Row
+
+from throttlescope.operators import geo
+from throttlescope.operators.frames import aggregate, derive, first_per_key, project
+from throttlescope.plans import lookups, publish, sums
+from throttlescope.plans.warehouse import (
+    HISTORY,
+    IP_LOCATIONS,
+    WORKING_TABLES,
+    Geography,
+    write_edition,
+)
+from throttlescope.runtime import concurrently
 from throttlescope.schemas import TEST_FIELDS
-from throttlescope.sources.store import Store, Table
+from throttlescope.sources import feeds
+from throttlescope.sources.store import Store
+
+SMALL_FILE_BYTES = 16 * 2**20
 
+# Merged files aim at this many times the size below which a file is small.
+_MERGED_SIZE = 8
 
-def compact(store: Store, min_versions: int = 100) -> list[str]:
-    """Merge the small files of each table that has gathered `min_versions` runs or more.
+
+def compact(
+    store: Store, min_versions: int = 100, small_bytes: int = SMALL_FILE_BYTES
+) -> list[str]:
+    """`compact_history`, and merge the files of other tables that `min_versions` runs added to.
 
     The content stays the same. Returns the names of the tables that were rewritten.
     """
-    cumulative = (table for table in WORKING_TABLES if table.cumulative)
+    cumulative = (t for t in (*WORKING_TABLES, sums.ADDRESS_SUMS) if t.cumulative and t != HISTORY)
     fragmented = [table for table in cumulative if len(store.versions(table.name)) >= min_versions]
     for table in fragmented:
-        store.rewrite(table, _rearranged(store, table))
-    return [table.name for table in fragmented]
+        with store.run() as run:
+            run.replace(table, store.read(table).hint("rebalance", *table.partition_by))
+    merged = [HISTORY] if compact_history(store, small_bytes) else []
+    return [table.name for table in (*merged, *fragmented)]
+
 
+def compact_history(store: Store, small_bytes: int = SMALL_FILE_BYTES) -> bool:
+    """Leave each month at most one file under `small_bytes`. Returns whether there was work to do.
 
-def _rearranged(store: Store, table: Table) -> DataFrame:
-    if table is HISTORY:
-        return _by_date(store.read(HISTORY))
-    rows = stored_locations(store) if table is IP_LOCATIONS else store.read(table)
-    return rows.hint("rebalance")
+    Only the partitions that hold a month's small files are rewritten. Should tiny files shrink so
+    much in merging that several are still small, those are merged once more.
+    """
+    passes = 0
+    while True:
+        parts = _history_parts(store, small_bytes)
+        small_files = Counter()
+        for part in parts:
+            small_files[part.month] += part.small_files
+        chosen = [part for part in parts if part.small_files and small_files[part.month] > 1]
+        if not chosen:
+            return passes > 0
+        _merge_parts(store, chosen, set(parts) - set(chosen), _MERGED_SIZE * small_bytes)
+        passes += 1
 
 
-def _by_date(history: DataFrame) -> DataFrame:
-    """Files that each cover a short time let a filter on a period skip most of them."""
-    return history.repartitionByRange("utc_date", "test_id")
+def history_with_files(store: Store) -> DataFrame:
+    """The history with the `data_file` that holds each test, and its size as `file_bytes`."""
+    history = store.read(HISTORY)
+    if not store.versions(HISTORY.name):
+        return derive(history, data_file="string(NULL)", file_bytes="bigint(NULL)")
+    return derive(history, data_file="_metadata.file_path", file_bytes="_metadata.file_size")
 
 
 def deduplicate_history(store: Store) -> None:
     """Keep only the copy with the lowest id of each test that was loaded more than once."""
     distinct = first_per_key(store.read(HISTORY), list(TEST_FIELDS), ["test_id"])
-    store.rewrite(HISTORY, _by_date(distinct))
+    with store.run() as run:
+        run.replace(HISTORY, distinct.hint("rebalance", "month"))
+        sums.discard_sums(run)
+        publish.discard_open_csv(run)
+
+
+def relocate_history(store: Store, country_ranges: DataFrame, time_zones: DataFrame) -> None:
+    """Store a new edition, and locate every stored address and test by it alone.
+
+    Each row is looked up where it lies, so neither table is shuffled.
+    """
+    cities = Geography.stored_in(store).cities
+    addresses = store.read(IP_LOCATIONS).select("ip", "first_run")
+    tests = store.read(HISTORY).drop("country_code", "local_date_test")
+    with store.run() as run:
+        segments = write_edition(run, feeds.COUNTRY_RANGES, country_ranges)
+        zones = write_edition(run, feeds.TIME_ZONES, time_zones)
+        located = lookups.fill_gaps(addresses, Geography(segments, zones, cities), "first_run")
+        timed = geo.attach_local_time(geo.locate_country(tests, segments), zones)
+        concurrently(
+            store.spark,
+            lambda: run.replace(IP_LOCATIONS, located),
+            lambda: run.replace(HISTORY, timed),
+        )
+        sums.discard_sums(run)
+
+
+def _history_parts(store: Store, small_bytes: int) -> list[Row]:
+    """Each partition folder of the history: its run, month, size and number of small files."""
+    files = project(history_with_files(store), "month", "data_file", "file_bytes").distinct()
+    return aggregate(
+        derive(files, run="split_part(data_file, '/', -3)"),
+        ["run", "month"],
+        size="sum(file_bytes)",
+        small_files=f"count_if(file_bytes < {small_bytes})",
+    ).collect()
+
+
+def _merge_parts(store: Store, chosen: list[Row], others: set[Row], file_bytes: int) -> None:
+    root, opened = f"{store.root}/{HISTORY.name}", {part.run for part in chosen}
+
+    def folder(part: Row) -> str:
+        return f"{root}/{part.run}" + (f"/month={part.month}" if part.run in opened else "")
+
+    sizes = Counter()
+    for part in chosen:
+        sizes[part.month] += part.size
+    files = {month: max(size // file_bytes, 1) for month, size in sizes.items()}
+    listed = ", ".join(f"{month}, {count}" for month, count in files.items())
+    rows = store.read_versions(HISTORY, list(map(folder, chosen)))
+    dealt = derive(rows, file=f"pmod(xxhash64(test_id), map({listed})[month])")
+    tasks = max(sizes.total() // file_bytes, store.spark.sparkContext.defaultParallelism)
+    with store.run() as run:
+        kept = sorted(set(map(folder, others)))
+        run.replace(HISTORY, dealt.repartition(tasks, "month", "file"), keeping=kept)

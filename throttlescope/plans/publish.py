@@ -1,5 +1,6 @@
 """Replacing the result tables and the open data sets. `store.current(name)` finds an export."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -46,15 +47,27 @@ def write_results(run: Run, results: Results, grid: DataFrame) -> DataFrame:
 
     The files are read back first, and the run fails unless their names and counts are intact.
     """
-    stored, folder = run.write(results.table, grid), run.folder(results.export)
-    graded = derive(stored, max_data_quality=cast_unless("tier", "NULL", "int"))
-    rows = project(graded, *GRID_CELL, *results.file_columns)
-    exports.write_result_files(rows, results.order, folder)
-    if not same_rows(stored.drop(*RATES), _read_files(run.store, results, folder).drop(*RATES)):
-        raise RuntimeError(f"the files in {folder} do not read back as they were written")
+    stored = run.write(results.table, grid)
+    published = export_results(run, results, stored)
+    if not same_rows(stored.drop(*RATES), published.drop(*RATES)):
+        raise RuntimeError(f"the files of {results.export} do not read back as they were written")
     return stored
 
 
+def export_results(
+    run: Run,
+    results: Results,
+    grid: DataFrame,
+    cells: Sequence[tuple[str, str]] = exports.ALL_CELLS,
+) -> DataFrame:
+    """Write a file for each of the cells, and return the rows as read from these files."""
+    folder = run.folder(results.export)
+    graded = derive(grid, max_data_quality=cast_unless("tier", "NULL", "int"))
+    rows = project(graded, *GRID_CELL, *results.file_columns)
+    exports.write_result_files(rows, results.order, folder, cells)
+    return _read_files(run.store, results, folder)
+
+
 def read_result_files(store: Store, results: Results) -> DataFrame:
     """A result table as its published files have it, with rates to three decimals."""
     return _read_files(store, results, store.current(results.export))
@@ -70,6 +83,25 @@ def export_clean_csv(run: Run, tests: DataFrame) -> None:
     batches.write_clean_csv(tests, run.folder(CLEAN_CSV))
 
 
+def update_open_csv(run: Run) -> None:
+    """Add the stored tests that it lacks to the open data set. Earlier files stay as they are.
+
+    The data set consists of the folders `store.versions(CLEAN_CSV)`.
+    """
+    covered = run.store.note(CLEAN_CSV, 0)
+    run.notes[CLEAN_CSV] = run.number
+    tests = warehouse.history_since(run.store, covered)
+    if not covered:
+        export_clean_csv(run, tests)
+    elif not tests.isEmpty():
+        batches.write_clean_csv(tests, run.folder(CLEAN_CSV, keeping=None))
+
+
+def discard_open_csv(run: Run) -> None:
+    """Make the next update write all tests again, after some have been removed."""
+    run.notes[CLEAN_CSV] = 0
+
+
 def export_enriched(run: Run, enriched: DataFrame, name: str = ENRICHED_CSV) -> DataFrame:
     """Replace the compressed open data set of 25 columns. Returns it as read from its files."""
     folder = run.folder(name)

@@ -5,12 +5,12 @@ state of the history. Drawing them is left to other tools.
 """
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from throttlescope import schemas
 from throttlescope.functions.syntax import as_rows, text
 from throttlescope.operators import (
     association,
@@ -22,16 +22,14 @@ from throttlescope.operators import (
     summaries,
     timeline,
 )
-from throttlescope.operators.frames import project
+from throttlescope.operators.frames import derive, project
 from throttlescope.operators.joins import lookup_join
 from throttlescope.operators.networks import address_isps
-from throttlescope.operators.quality import PERIODS, filter_period, filter_quality
-from throttlescope.plans.lookups import stored_locations
-from throttlescope.plans.publish import export_enriched
-from throttlescope.plans.warehouse import HISTORY, IP_AS, stored_isp_tables
+from throttlescope.operators.quality import PERIODS, REPORT_TIER, filter_period, filter_quality
+from throttlescope.plans import publish
+from throttlescope.plans.warehouse import HISTORY, IP_AS, IP_LOCATIONS, stored_isp_tables
 from throttlescope.runtime import checkpoint, concurrently, staged
 from throttlescope.schemas import BURST_FIELDS, CAPACITY_FIELDS, VERDICT_FIELDS
-from throttlescope.sources import exports
 from throttlescope.sources.store import Run, Store, Table
 
 REPORT = "report"
@@ -47,22 +45,18 @@ def read_report_table(store: Store, report: str, name: str) -> DataFrame:
     return store.spark.read.parquet(store.current(f"{report}/{name}"))
 
 
-def enriched_history(store: Store, history: DataFrame) -> DataFrame:
-    """Those tests of the stored history that have a provider, with their stored lookups."""
+def enriched_history(store: Store, history: DataFrame, how: str = "inner") -> DataFrame:
+    """The stored tests that have a provider, with their lookups; all tests if `how` is "left"."""
     providers = address_isps(store.read(IP_AS), *stored_isp_tables(store))
-    addresses = lookup_join(providers, stored_locations(store), "ip")
-    return lookup_join(history.drop("country_code"), addresses, "ip")
+    addresses = lookup_join(providers, _stored_countries(store), "ip")
+    return lookup_join(history.drop("country_code"), addresses, "ip", how)
 
 
 def report_on_history(store: Store, period: str, as_of: datetime) -> DataFrame:
     """`build_report` for one period of the stored history."""
-    history = filter_period(store.read(HISTORY), period, as_of)
-    addresses = rates.address_rates(filter_quality(history))
-    located = lookup_join(addresses, stored_locations(store), "ip")
-    by_isp = rates.shaping_by_isp(history, store.read(IP_AS), *stored_isp_tables(store))
-    enriched = enriched_history(store, history)
-    name = REPORT if PERIODS[period] is None else f"{REPORT}_{period}"
-    return build_report(store, enriched, rates.country_rates(located), by_isp, name)
+    enriched = enriched_history(store, filter_period(store.read(HISTORY), period, as_of), "left")
+    locate = partial(lookup_join, lookup=_stored_countries(store), key="ip")
+    return build_report(store, enriched, locate, period)
 
 
 def extended_report_on_history(store: Store) -> DataFrame:
@@ -73,19 +67,21 @@ def extended_report_on_history(store: Store) -> DataFrame:
 
 
 def build_report(
-    store: Store, enriched: DataFrame, by_country: DataFrame, by_isp: DataFrame, name: str = REPORT
+    store: Store,
+    enriched: DataFrame,
+    locate: Callable[[DataFrame], DataFrame],
+    period: str = "all_data",
 ) -> DataFrame:
     """Export the enriched tests and both sets of rates, and compute the report from those files.
 
-    Anyone who downloads the files can thus reproduce it. Returns the headline figures.
+    Anyone who downloads the files can thus reproduce it. `enriched` has all tests of the period,
+    with null lookups where there is no provider, and is read once. `locate` adds the country to
+    addresses. Returns the headline figures.
     """
+    name = REPORT if PERIODS[period] is None else f"{REPORT}_{period}"
     with store.run() as run:
-        wide, countries, isps = concurrently(
-            store.spark,
-            lambda: export_enriched(run, enriched, f"{name}/enriched_tests"),
-            lambda: _exported(run, f"{name}/by_country", by_country, schemas.COUNTRY_RATES),
-            lambda: _exported(run, f"{name}/by_isp", by_isp, schemas.ISP_RATES),
-        )
+        with staged(enriched) as tests:
+            wide, countries, isps = _write_exports(run, name, tests, locate, period)
         with staged(project(filter_quality(wide), *_MEASURED, *_DESCRIPTIVE)) as tests:
             errors = _error_rates(tests)
             contents = {
@@ -125,11 +121,30 @@ def build_extended_report(store: Store, report_tests: DataFrame) -> DataFrame:
         return _write_tables(run, EXTENDED_REPORT, contents)["hypothesis_tests"]
 
 
-def _exported(run: Run, name: str, rows: DataFrame, columns: schemas.Columns) -> DataFrame:
-    """Export rates in full precision, which the league tables need, and read them back."""
-    folder = run.folder(name)
-    exports.write_export(rows, columns, folder)
-    return exports.read_export(run.store.spark, columns, folder)
+def _stored_countries(store: Store) -> DataFrame:
+    return project(store.read(IP_LOCATIONS), "ip", "country_code", "country_name")
+
+
+def _write_exports(
+    run: Run, report: str, tests: DataFrame, locate: Callable[[DataFrame], DataFrame], period: str
+) -> list[DataFrame]:
+    """The wide table and the country and provider rates, each as read back from its export."""
+
+    def exported(results: publish.Results, name: str, rows: DataFrame) -> DataFrame:
+        cell = derive(rows, period=text(period), tier=text(REPORT_TIER))
+        own_copy = replace(results, export=f"{report}/{name}")
+        return publish.export_results(run, own_copy, cell, [(period, REPORT_TIER)])
+
+    with_isp = tests.where("isp_id IS NOT NULL")
+    allocated = filter_quality(with_isp).where("date(date_test) >= alloc_date")
+    by_isp = rates.address_rates(allocated, ["isp_id", "isp_name", "country_code_as"])
+    by_country = locate(rates.address_rates(filter_quality(tests)))
+    return concurrently(
+        run.store.spark,
+        lambda: publish.export_enriched(run, with_isp, f"{report}/enriched_tests"),
+        lambda: exported(publish.BY_COUNTRY, "by_country", rates.country_rates(by_country)),
+        lambda: exported(publish.BY_ISP, "by_isp", rates.isp_rates(by_isp)),
+    )
 
 
 def _error_rates(tests: DataFrame) -> DataFrame:

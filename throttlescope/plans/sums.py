@@ -1,66 +1,131 @@
-"""Keeping the per-address sums behind the results current without summing all history anew.
+"""Keeping the totals behind the results current, at a cost that follows what has changed.
 
-Once a test is older than every trailing period, its contribution can change in one way only: its
-address may still get a network. So the stored sums of old tests are kept, and only new tests,
-recent tests and those of newly answered addresses are joined and shuffled again.
+Each test is added to its address's stored sums once, and an old test is never read again. A run
+takes out and puts back only the addresses that have new tests or still lacked a country or a
+network. The trailing periods are summed up afresh, from the partitions of their few months.
 """
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from throttlescope.functions.syntax import moment, text
 from throttlescope.operators import grid
-from throttlescope.operators.frames import literal_rows
-from throttlescope.operators.joins import lookup_join
-from throttlescope.operators.quality import PERIODS, filter_since, period_start
-from throttlescope.plans.warehouse import HISTORY
-from throttlescope.runtime import materialize
+from throttlescope.operators.frames import derive, project
+from throttlescope.operators.joins import lookup_join, narrowed
+from throttlescope.operators.networks import address_networks, attach_network
+from throttlescope.operators.quality import PERIODS, filter_period
+from throttlescope.operators.rates import merge_sums, sum_tests
+from throttlescope.plans.warehouse import HISTORY, IP_AS, IP_LOCATIONS, history_since
+from throttlescope.runtime import concurrently, staged
+from throttlescope.schemas import GRID_CELL
 from throttlescope.sources.store import Run, Store, Table
 
-PARTIAL_SUMS = Table("partial_sums", grid.NETWORK_SUMS)
+# No row spans the day on which its address's network was allocated. While the registry has not
+# answered, that takes a row for each day.
+ADDRESS_SUMS = Table("address_sums", {"ip": "string", "doubt": "int", **grid.SUMS}, cumulative=True)
 
-# The newest run of the history that the sums include, and the time before which tests were old.
-COVERAGE = Table("partial_sums_coverage", {"history_run": "string", "old_before": "timestamp_ntz"})
+# The addresses that a later lookup may still move to another group.
+OPEN_ADDRESSES = Table(
+    "open_addresses", {"ip": "string", "located": "boolean", "answered": "boolean"}
+)
 
+COUNTRY_TOTALS = Table("country_totals", {**GRID_CELL, **grid.COUNTRY, **grid.TOTALS})
+NETWORK_TOTALS = Table("network_totals", {**GRID_CELL, **grid.NETWORK, **grid.TOTALS})
 
-def update_partial_sums(run: Run, ip_as: DataFrame, as_of: datetime) -> DataFrame:
-    """Store and return `grid.partial_sums_by_network` over the whole history.
+_ALL_DATA, _WIDEST_TRAILING, *_ = PERIODS
+_LOOKED_UP = (*grid.COUNTRY, *grid.NETWORK, "answered", "allocated")
 
-    The earlier sums are of no use if the history was rewritten or the run time was set back.
-    """
+
+@dataclass(frozen=True)
+class Totals:
+    """The totals per country and per network, and the addresses without a registry answer."""
+
+    countries: DataFrame
+    networks: DataFrame
+    unanswered: DataFrame
+
+
+def discard_sums(run: Run) -> None:
+    """Make the next update start afresh, after stored tests or countries have been changed."""
+    run.notes[ADDRESS_SUMS.name] = 0
+
+
+def update_totals(run: Run, as_of: datetime) -> Totals:
+    """Bring the stored sums and totals up to the whole history and the run time `as_of`."""
     store = run.store
-    versions = store.versions(HISTORY.name)
-    runs = [folder.rpartition("/")[2] for folder in versions]
-    old_before = period_start(max(months for months in PERIODS.values() if months), as_of)
-    covered = store.read(COVERAGE).where(f"old_before <= {old_before}").first()
-    if covered and covered.history_run in runs:
-        seen = runs.index(covered.history_run) + 1
-        summed = store.read_versions(HISTORY, versions[:seen])
-        added = store.read_versions(HISTORY, versions[seen:])
-        kept, outdated = _split_summed(store, summed, ip_as, covered.old_before)
-        fresh = grid.partial_sums_by_network(added.unionByName(outdated), ip_as, as_of)
-        sums = grid.merge_network_sums(kept, fresh)
-    else:
-        sums = grid.partial_sums_by_network(store.read_versions(HISTORY, versions), ip_as, as_of)
-    coverage = {"history_run": text(runs[-1] if runs else ""), "old_before": old_before}
-    run.write(COVERAGE, literal_rows(store.spark, [coverage]))
-    return run.write(PARTIAL_SUMS, sums)
-
-
-def _split_summed(
-    store: Store, summed: DataFrame, ip_as: DataFrame, old_before: datetime
-) -> tuple[DataFrame, DataFrame]:
-    """The stored sums that still hold, and those of the `summed` tests that these leave out."""
-    old_sums = store.read(PARTIAL_SUMS).where("recency = 1")
-    unanswered = old_sums.where("as_number IS NULL").select("ip").distinct()
-    networks = ip_as.where("as_number IS NOT NULL")
-    answered = materialize(lookup_join(unanswered, networks, "ip", "left_semi"))
-    recent = filter_since(summed, moment(old_before))
-    if answered.isEmpty():
-        return old_sums, recent
-    old_tests = summed.where(f"date_test < {moment(old_before)}")
-    return (
-        lookup_join(old_sums, answered, "ip", "left_anti"),
-        recent.unionByName(lookup_join(old_tests, answered, "ip", "left_semi")),
-    )
+    covered = store.note(ADDRESS_SUMS.name, 0)
+    run.notes[ADDRESS_SUMS.name] = run.number
+    with _sums_in_play(store, covered, as_of) as sums:
+        changes = sums.unionByName(_withdrawn(store, sums)) if covered else sums
+        countries = grid.country_totals(changes.where("sign = 1 OR country_code IS NOT NULL"))
+        networks = grid.network_totals(changes)
+        if covered:
+            # The unlocated group can lose addresses. All its members are in play, so it is rebuilt.
+            lasting = f"period = '{_ALL_DATA}'"
+            located = store.read(COUNTRY_TOTALS).where(f"{lasting} AND country_code IS NOT NULL")
+            countries = grid.merge_totals(located, countries, [*GRID_CELL, *grid.COUNTRY])
+            known = store.read(NETWORK_TOTALS).where(lasting)
+            networks = grid.merge_totals(known, networks, [*GRID_CELL, *grid.NETWORK])
+        states = project(sums, "ip", "answered", located="country_code IS NOT NULL")
+        open_states = states.where("NOT (located AND answered)")
+        store_sums = run.save if covered else run.replace
+        countries, networks, still_open, _ = concurrently(
+            store.spark,
+            lambda: run.write(COUNTRY_TOTALS, countries),
+            lambda: run.write(NETWORK_TOTALS, networks),
+            lambda: run.write(OPEN_ADDRESSES, open_states.distinct()),
+            lambda: store_sums(ADDRESS_SUMS, sums.where("origin = 'new'")),
+        )
+    return Totals(countries, networks, still_open.where("NOT answered").select("ip"))
+
+
+@contextmanager
+def _sums_in_play(store: Store, covered: int, as_of: datetime) -> Iterator[DataFrame]:
+    """The sums that this update needs, with what is known of their addresses now.
+
+    Their `origin` is the `new` tests, the `recent` ones that were summed up before and now only
+    serve the trailing periods, or the `stored` sums of addresses that may have changed.
+    """
+    tests = derive(history_since(store, covered), origin="'new'")
+    if covered:
+        recent = filter_period(store.read(HISTORY), _WIDEST_TRAILING, as_of)
+        tests = tests.union(derive(recent.where(f"ingest_run <= {covered}"), origin="'recent'"))
+    key = ["ip", "origin", "recency", "doubt"]
+    days = sum_tests(derive(grid.with_recency(tests, as_of), day="date(date_test)"), [*key, "day"])
+    days = days.drop("day")
+    places = project(store.read(IP_LOCATIONS), "ip", *grid.COUNTRY)
+    networks = derive(address_networks(store.read(IP_AS)), has_answer=True)
+    with ExitStack() as scratch:
+        hold = scratch.enter_context
+        if covered:
+            days = hold(staged(days))
+            days = days.unionByName(hold(staged(_stored_sums(store, days, scratch))))
+            places, networks = (hold(narrowed(table, days, "ip")) for table in (places, networks))
+        located = lookup_join(days, places, "ip", "left")
+        joined = attach_network(located, networks, "left", day="end_date")
+        spans = derive(joined, answered="has_answer IS TRUE", day="if(answered, NULL, end_date)")
+        sums = merge_sums(spans, [*key, *_LOOKED_UP, "day"]).drop("day")
+        yield derive(hold(staged(sums)), sign=1, first_period="if(origin = 'recent', 2, 1)")
+
+
+def _stored_sums(store: Store, days: DataFrame, scratch: ExitStack) -> DataFrame:
+    tested = days.where("origin = 'new'").select("ip")
+    changed = tested.union(store.read(OPEN_ADDRESSES).select("ip")).distinct()
+    changed = scratch.enter_context(staged(changed))
+    candidates = scratch.enter_context(narrowed(store.read(ADDRESS_SUMS), changed, "ip"))
+    return derive(lookup_join(candidates, changed, "ip", "left_semi"), origin="'stored'", recency=1)
+
+
+def _withdrawn(store: Store, sums: DataFrame) -> DataFrame:
+    """The stored sums in play as they went into the stored totals, with `sign` -1."""
+    before = project(store.read(OPEN_ADDRESSES), "ip", had_country="located", had_answer="answered")
+    stored = lookup_join(sums.where("origin = 'stored'"), before, "ip", "left")
+    earlier = {
+        "country_code": "if(NOT had_country, NULL, country_code)",
+        "as_number": "if(NOT had_answer, NULL, as_number)",
+        "sign": -1,
+    }
+    return project(stored, *sums.drop(*earlier).columns, **earlier)

@@ -1,21 +1,25 @@
 """The tables that the jobs keep in a store."""
 
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from throttlescope import schemas
+from throttlescope.operators.intervals import SEGMENTS, disjoint_segments
 from throttlescope.sources import feeds
-from throttlescope.sources.store import Store, Table
+from throttlescope.sources.store import Run, Store, Table
 
-HISTORY = Table("history", schemas.HISTORY, cumulative=True)
-ARCHIVE_LEDGER = Table("archive_ledger", schemas.ARCHIVE_LEDGER, cumulative=True)
+HISTORY = Table("history", schemas.HISTORY, cumulative=True, partition_by=("month",))
 BATCH_LEDGER = Table("batch_ledger", {"file_name": "string"}, cumulative=True)
 QUARANTINE = Table("quarantine", schemas.QUARANTINE, cumulative=True, partition_by=("reason",))
-
-# Read this one with `lookups.stored_locations`.
 IP_LOCATIONS = Table("ip_locations", schemas.IP_LOCATIONS, cumulative=True)
 
+# `imported` is true for the archives that were finished before this store was set up.
+ARCHIVE_LEDGER = Table(
+    "archive_ledger", {**schemas.ARCHIVE_LEDGER, "imported": "boolean"}, cumulative=True
+)
+
 # `is_new` tells the addresses merged from registry replies from the imported ones.
 IP_AS = Table("ip_as", {**schemas.IP_AS, "is_new": "boolean"}, cumulative=True)
 
@@ -33,19 +37,53 @@ WORKING_TABLES = (
     ISP_RESULTS,
 )
 
+# Each edition of a table of ranges is stored with the segments that lookups use.
+COUNTRY_SEGMENTS = Table(
+    "country_segments", {**SEGMENTS, "country_code": "string", "country_name": "string"}
+)
+CITY_SEGMENTS = Table("city_segments", {**SEGMENTS, "loc_id": "int"})
+_SEGMENTS_OF = {feeds.COUNTRY_RANGES.name: COUNTRY_SEGMENTS, feeds.CITY_BLOCKS.name: CITY_SEGMENTS}
+
 
 @dataclass(frozen=True)
 class Geography:
-    """The lookup tables that give a test its country and local time."""
+    """The lookup tables that give a test its country and local time.
+
+    `cities` holds the city blocks, city locations and regions, if there are any. Geographies of
+    the same `edition` are known to locate every address alike.
+    """
 
     country_ranges: DataFrame
     time_zones: DataFrame
+    cities: tuple[DataFrame, ...] = ()
+    edition: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     @classmethod
     def stored_in(cls, store: Store) -> "Geography":
-        return cls(store.read(feeds.COUNTRY_RANGES.table), store.read(feeds.TIME_ZONES.table))
+        cities = (CITY_SEGMENTS, feeds.CITY_LOCATIONS.table, feeds.REGIONS.table)
+        folders = [v for table in (COUNTRY_SEGMENTS, *cities) for v in store.versions(table.name)]
+        return cls(
+            store.read(COUNTRY_SEGMENTS),
+            store.read(feeds.TIME_ZONES.table),
+            tuple(map(store.read, cities)) if store.versions(CITY_SEGMENTS.name) else (),
+            edition=" ".join(folder.removeprefix(store.root) for folder in folders),
+        )
+
+
+def write_edition(run: Run, feed: feeds.Feed, rows: DataFrame) -> DataFrame:
+    """Replace a lookup table. Returns what lookups read: its segments, or else the table itself."""
+    stored = run.write(feed.table, rows)
+    if segments := _SEGMENTS_OF.get(feed.name):
+        payload = [name for name in segments.columns if name not in SEGMENTS]
+        return run.write(segments, disjoint_segments(stored, payload))
+    return stored
 
 
 def stored_isp_tables(store: Store) -> tuple[DataFrame, DataFrame]:
     """The stored `asn_map` and `isp_names`."""
     return store.read(feeds.ASN_MAP.table), store.read(feeds.ISP_NAMES.table)
+
+
+def history_since(store: Store, run_number: int) -> DataFrame:
+    """The tests that were ingested after a run. Folders that are older are not even listed."""
+    return store.read(HISTORY, after_run=run_number).where(f"ingest_run > {run_number}")

@@ -6,54 +6,55 @@ from pyspark.sql import DataFrame
 
 from throttlescope.operators import grid
 from throttlescope.operators.frames import project
-from throttlescope.operators.joins import lookup_join
 from throttlescope.operators.logs import DEFAULT_TOOL
-from throttlescope.operators.networks import new_addresses
 from throttlescope.plans import lookups, publish
-from throttlescope.plans.ingest import ingest_archives
-from throttlescope.plans.sums import update_partial_sums
-from throttlescope.plans.warehouse import IP_AS, Geography, stored_isp_tables
+from throttlescope.plans.ingest import ingest_archives, ingest_folder
+from throttlescope.plans.sums import update_totals
+from throttlescope.plans.warehouse import Geography, stored_isp_tables
 from throttlescope.runtime import concurrently
 from throttlescope.schemas import RESULT_MEASURES
-from throttlescope.sources.store import Store
+from throttlescope.sources.store import Run, Store
 
 
 def run_weekly(
     store: Store,
-    archives: DataFrame,
+    archives: DataFrame | str,
     whois_lines: DataFrame,
     as_of: datetime,
     tool: str = DEFAULT_TOOL,
 ) -> DataFrame:
-    """Ingest unfinished archives and new registry replies, then rebuild all results.
+    """Ingest what is new in a table or folder of archives and in the replies, and publish.
 
-    Every step may be repeated, so after a stop the job is simply run again. Returns `all_results`.
+    The tests, the replies and the publications are three runs of the store. Each may
+    be repeated, so after a stop the job is simply run again. Returns `all_results`.
     """
+    ingest = ingest_folder if isinstance(archives, str) else ingest_archives
     concurrently(
         store.spark,
-        lambda: ingest_archives(store, archives, Geography.stored_in(store), tool),
+        lambda: ingest(store, archives, Geography.stored_in(store), tool),
         lambda: lookups.merge_whois_replies(store, whois_lines),
     )
-    rebuild_results(store, as_of)
+    with store.run() as run:
+        concurrently(
+            store.spark, lambda: update_results(run, as_of), lambda: publish.update_open_csv(run)
+        )
     return all_results(store)
 
 
-def rebuild_results(store: Store, as_of: datetime) -> None:
+def update_results(run: Run, as_of: datetime) -> None:
     """Replace both result grids, their exports and the registry request list.
 
     The whole history counts, so late tests and new lookups also change the past.
     """
-    ip_as = store.read(IP_AS)
-    with store.run() as run:
-        sums = update_partial_sums(run, ip_as, as_of)
-        countries = grid.country_grid(lookup_join(sums, lookups.stored_locations(store), "ip"))
-        isps = grid.isp_grid(sums, *stored_isp_tables(store))
-        concurrently(
-            store.spark,
-            lambda: publish.write_results(run, publish.BY_COUNTRY, countries),
-            lambda: publish.write_results(run, publish.BY_ISP, isps),
-            lambda: lookups.request_lookups(store, new_addresses(sums, ip_as)),
-        )
+    totals = update_totals(run, as_of)
+    countries = grid.country_results(totals.countries)
+    isps = grid.isp_results(totals.networks, *stored_isp_tables(run.store))
+    concurrently(
+        run.store.spark,
+        lambda: publish.write_results(run, publish.BY_COUNTRY, countries),
+        lambda: publish.write_results(run, publish.BY_ISP, isps),
+        lambda: lookups.request_lookups(run, totals.unanswered),
+    )
 
 
 def all_results(store: Store) -> DataFrame:

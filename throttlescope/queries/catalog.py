@@ -20,6 +20,7 @@ from throttlescope.queries import (
     rates,
     reliability,
     streams,
+    upkeep,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -37,6 +38,7 @@ _MODULES = (
     hypotheses,
     models,
     streams,
+    upkeep,
 )
 
 _SQL_FOLDER = resources.files(__package__) / "sql"

@@ -1,22 +1,60 @@
 """From delivered archives and CSV batches to the stored history."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from throttlescope.operators.frames import project, spread
-from throttlescope.plans import adoption, conversion, ingest, quarantine, weekly
+from throttlescope.plans import adoption, conversion, ingest, publish, quarantine, weekly
 from throttlescope.plans.warehouse import HISTORY
-from throttlescope.queries.inputs import DEFAULT_AS_OF, Inputs, new_store
+from throttlescope.queries.inputs import Inputs, new_store, run_time
 from throttlescope.schemas import TEST_FIELDS
-from throttlescope.sources import archives
+from throttlescope.sources import archives, batches
 
+WEEK = timedelta(days=7)
 
-def weekly_run(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+
+def weekly_run(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Add pending archives and registry replies to the existing data, and rebuild all results."""
     inputs, store = Inputs(spark, data_dir), new_store(spark)
     adoption.adopt_tables(store, inputs)
-    return weekly.run_weekly(store, inputs["probe_archives"], inputs["whois_lines"], as_of)
+    delivered = inputs["probe_archives"], inputs["whois_lines"]
+    return weekly.run_weekly(store, *delivered, run_time(as_of))
+
+
+def second_weekly_run(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
+) -> DataFrame:
+    """The results of a run a week earlier on part of the input, and of the run that follows it."""
+    inputs, store, as_of = Inputs(spark, data_dir), new_store(spark), run_time(as_of)
+    adoption.adopt_tables(store, inputs)
+    delivered, replies = inputs["probe_archives"], inputs["whois_lines"]
+    early = _filed_before(delivered, as_of - WEEK), _earlier_half(replies)
+    first = weekly.run_weekly(store, *early, as_of - WEEK)
+    second = weekly.run_weekly(store, delivered, replies, as_of)
+    return project(first, "1 AS run", "*").union(project(second, "2 AS run", "*"))
+
+
+def update_open_csv(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """The lines of the open data set after two weekly updates, with the run that added each."""
+    inputs, store = Inputs(spark, data_dir), new_store(spark)
+    geography, delivered = inputs.stored_geography(store), inputs["probe_archives"]
+    ingest.import_history(store, inputs["probe_tests"], geography)
+    ingest.import_ledger(store, inputs["archive_ledger"])
+    early, added_by = _filed_before(delivered, run_time(as_of) - WEEK), {}
+    for number, delivery in enumerate([None, early, delivered]):
+        if delivery is not None:
+            ingest.ingest_archives(store, delivery, geography)
+        with store.run() as run:
+            publish.update_open_csv(run)
+        added_by.setdefault(store.current(publish.CLEAN_CSV), number)
+    parts = (
+        project(batches.read_clean_lines(spark, folder), run=number, line="value")
+        for folder, number in added_by.items()
+    )
+    return reduce(DataFrame.union, parts)
 
 
 def ingest_pending_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +113,14 @@ def write_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, store = Inputs(spark, data_dir), new_store(spark)
     rejects = quarantine.quarantine_rejects(store, inputs["probe_archives"], inputs["batch_lines"])
     return project(rejects, "source_kind", "origin", "member_path", "line_no", "reason")
+
+
+def _filed_before(delivered: DataFrame, time: datetime) -> DataFrame:
+    """The archives that are filed under the year of `time` and an earlier day."""
+    return delivered.where(f"archive_path >= '{time:%Y}' AND archive_path < '{time:%Y/%m/%d}'")
+
+
+def _earlier_half(replies: DataFrame) -> DataFrame:
+    names = replies.select("file_name").distinct()
+    middle = names.orderBy("file_name").offset(names.count() // 2).first()
+    return replies.where(F.col("file_name") < (middle.file_name if middle else ""))

@@ -1,12 +1,14 @@
 """The starting points that the named queries share."""
 
 import logging
-from datetime import datetime
+import os
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from throttlescope.operators import enrich, geo, networks, quality
 from throttlescope.operators.joins import lookup_join
+from throttlescope.plans.adoption import adopt_lookup_tables
 from throttlescope.plans.warehouse import Geography
 from throttlescope.runtime import new_folder
 from throttlescope.sources import feeds
@@ -15,8 +17,13 @@ from throttlescope.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-# The run time from which the named queries count trailing periods, unless they are given another.
-DEFAULT_AS_OF = datetime(2015, 7, 20)
+AS_OF_VARIABLE = "THROTTLESCOPE_AS_OF"
+
+
+def run_time(as_of: datetime | None = None) -> datetime:
+    """The time from which trailing periods count: `as_of`, else `AS_OF_VARIABLE`, else now."""
+    configured = os.environ.get(AS_OF_VARIABLE)
+    return as_of or (datetime.fromisoformat(configured) if configured else datetime.now(UTC))
 
 
 def new_store(spark: SparkSession) -> Store:
@@ -45,6 +52,15 @@ class Inputs(Tables):
     def geography(self) -> Geography:
         return Geography(self["country_ranges"], self["time_zones"])
 
+    def stored_geography(self, store: Store) -> Geography:
+        """`geography` by way of a store, which prepares it once for many deliveries."""
+        adopt_lookup_tables(store, self, [feeds.COUNTRY_RANGES, feeds.TIME_ZONES])
+        return Geography.stored_in(store)
+
+    def city_tables(self) -> tuple[DataFrame, ...]:
+        """The downloaded city blocks, city locations and regions."""
+        return tuple(map(self.edition, (feeds.CITY_BLOCKS, feeds.CITY_LOCATIONS, feeds.REGIONS)))
+
     def with_isp(self, rows: DataFrame) -> DataFrame:
         """The tests or addresses that have a provider, with that provider."""
         return lookup_join(rows, self.address_isps(), "ip")
@@ -53,8 +69,7 @@ class Inputs(Tables):
         return geo.locate_country(rows, self["country_ranges"])
 
     def with_city(self, rows: DataFrame) -> DataFrame:
-        city_feeds = (feeds.CITY_BLOCKS, feeds.CITY_LOCATIONS, feeds.REGIONS)
-        return geo.locate_city(self.with_country(rows), *map(self.edition, city_feeds))
+        return geo.locate_city(self.with_country(rows), *self.city_tables())
 
     def report_tests(self) -> DataFrame:
         """What the reports describe: the plausible tests that have a provider.
@@ -69,10 +84,10 @@ class Inputs(Tables):
         addresses = self.with_country(self.address_isps())
         return quality.plausible(lookup_join(self["probe_tests"], addresses, "ip"))
 
-    def enriched(self, tests: DataFrame) -> DataFrame:
-        """Those of the tests that have a provider, with that, their country and local time."""
+    def enriched(self, tests: DataFrame, how: str = "inner") -> DataFrame:
+        """`enrich_tests` for the addresses that have a provider."""
         addresses = self.with_country(self.address_isps())
-        return enrich.enrich_tests(tests, addresses, self["time_zones"])
+        return enrich.enrich_tests(tests, addresses, self["time_zones"], how)
 
     def edition(self, feed: feeds.Feed) -> DataFrame:
         """A lookup table as its newly downloaded file has it."""

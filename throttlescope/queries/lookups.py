@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from throttlescope.operators import geo, networks
 from throttlescope.operators.frames import project
 from throttlescope.plans import lookups
+from throttlescope.plans.warehouse import Geography
 from throttlescope.queries.inputs import Inputs, new_store
-from throttlescope.runtime import checkpoint
+from throttlescope.runtime import checkpoint, materialize
 from throttlescope.sources import batches, feeds, whois
 
 
@@ -47,10 +48,15 @@ def new_ips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_ip_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored countries after a run over the history and one over new batches and ranges."""
-    inputs, store = Inputs(spark, data_dir), new_store(spark)
-    lookups.update_locations(store, inputs["probe_tests"], inputs["country_ranges"])
-    new_tests = batches.typed_tests(inputs["batch_lines"])
-    return lookups.update_locations(store, new_tests, inputs.edition(feeds.COUNTRY_RANGES))
+    addresses = _after_two_updates(Inputs(spark, data_dir), cities=())
+    return project(addresses, "ip", "country_code", "country_name", "first_run", "located_run")
+
+
+def update_ip_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored countries, cities and regions after the same two runs with the city tables."""
+    inputs = Inputs(spark, data_dir)
+    cities = tuple(map(materialize, inputs.city_tables()))
+    return _after_two_updates(inputs, cities).drop("located_run")
 
 
 def parse_whois(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,5 +77,14 @@ def pending_as_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     new_tests = batches.typed_tests(inputs["batch_lines"])
     pending = networks.pending_lookups(inputs["probe_tests"], new_tests, inputs["ip_as"])
     requested = checkpoint(pending)
-    lookups.request_lookups(new_store(spark), requested)
+    with new_store(spark).run() as run:
+        lookups.request_lookups(run, requested)
     return requested
+
+
+def _after_two_updates(inputs: Inputs, cities: tuple[DataFrame, ...]) -> DataFrame:
+    store, zones = new_store(inputs.spark), inputs["time_zones"]
+    in_use = Geography(inputs["country_ranges"], zones, cities)
+    downloaded = Geography(inputs.edition(feeds.COUNTRY_RANGES), zones, cities)
+    lookups.update_locations(store, inputs["probe_tests"], in_use)
+    return lookups.update_locations(store, batches.typed_tests(inputs["batch_lines"]), downloaded)

@@ -4,39 +4,37 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from throttlescope.operators import grid, rates
+from throttlescope.operators import grid
 from throttlescope.operators.frames import project, spread
-from throttlescope.operators.quality import filter_period, grade_quality, plausible
+from throttlescope.operators.quality import filter_period, grade_quality
 from throttlescope.plans import publish, reports
-from throttlescope.queries.inputs import DEFAULT_AS_OF, Inputs, new_store
+from throttlescope.queries.inputs import Inputs, new_store, run_time
 from throttlescope.sources import batches
 from throttlescope.sources.store import Store
 
 
 def publish_country_results(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Store and export the rates per country for every period and quality tier."""
     inputs = Inputs(spark, data_dir)
-    sums = grid.partial_sums(inputs.graded_tests(), as_of)
+    sums = grid.partial_sums(inputs.graded_tests(), run_time(as_of))
     countries = grid.country_grid(inputs.with_country(sums))
     with new_store(spark).run() as run:
         return publish.write_results(run, publish.BY_COUNTRY, countries)
 
 
 def publish_isp_results(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Store and export the rates per provider and country for every period and quality tier."""
-    return _publish_isp_grid(Inputs(spark, data_dir), new_store(spark), as_of)
+    return _publish_isp_grid(Inputs(spark, data_dir), new_store(spark), run_time(as_of))
 
 
-def read_published(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
-) -> DataFrame:
+def read_published(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The provider results as the public gets them: from the exported files, to three decimals."""
     store = new_store(spark)
-    _publish_isp_grid(Inputs(spark, data_dir), store, as_of)
+    _publish_isp_grid(Inputs(spark, data_dir), store, run_time(as_of))
     return publish.read_result_files(store, publish.BY_ISP)
 
 
@@ -58,16 +56,14 @@ def export_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the exports and every table of the report, and return its headline figures."""
-    inputs = Inputs(spark, data_dir)
-    return _report_on(inputs, inputs["probe_tests"])
+    return _report_on(Inputs(spark, data_dir), "all_data", run_time())
 
 
 def build_recent_report(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Build the report from the tests of the last six months alone."""
-    inputs = Inputs(spark, data_dir)
-    return _report_on(inputs, filter_period(inputs["probe_tests"], "last_6_months", as_of))
+    return _report_on(Inputs(spark, data_dir), "last_6_months", run_time(as_of))
 
 
 def build_extended_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,10 +77,7 @@ def _publish_isp_grid(inputs: Inputs, store: Store, as_of: datetime) -> DataFram
         return publish.write_results(run, publish.BY_ISP, grid.isp_grid(sums, *inputs.isp_tables()))
 
 
-def _report_on(inputs: Inputs, tests: DataFrame) -> DataFrame:
-    return reports.build_report(
-        new_store(inputs.spark),
-        inputs.enriched(grade_quality(spread(tests))),
-        rates.country_rates(inputs.with_country(rates.address_rates(plausible(tests)))),
-        rates.shaping_by_isp(grade_quality(tests), inputs["ip_as"], *inputs.isp_tables()),
-    )
+def _report_on(inputs: Inputs, period: str, as_of: datetime) -> DataFrame:
+    tests = grade_quality(spread(filter_period(inputs["probe_tests"], period, as_of)))
+    enriched = inputs.enriched(tests, how="left")
+    return reports.build_report(new_store(inputs.spark), enriched, inputs.with_country, period)

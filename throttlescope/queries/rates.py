@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from throttlescope.operators import editions, league, networks, quality, rates, reliability
+from throttlescope.operators import editions, league, networks, rates, reliability
 from throttlescope.queries.inputs import Inputs
 from throttlescope.runtime import materialize
 from throttlescope.sources import feeds
@@ -40,8 +40,7 @@ def shaping_by_isp_worldwide(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_tester_country_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country rates in the strictest tier: addresses that tested at least three times."""
     inputs = Inputs(spark, data_dir)
-    graded = quality.mark_repeat_testers(inputs.graded_tests())
-    addresses = rates.address_rates(quality.filter_quality(graded, tier="0"))
+    addresses = rates.repeat_tester_rates(inputs.graded_tests())
     return rates.country_rates(inputs.with_country(addresses))
 
 

@@ -13,7 +13,7 @@ def stream_ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, store = Inputs(spark, data_dir), new_store(spark)
     archives = inputs.stream("probe_archives")
     ingest_archive_stream(store, archives, inputs.geography()).awaitTermination()
-    return store.read(HISTORY).drop("test_id", "file_name", "line_no", "utc_date")
+    return store.read(HISTORY).drop("test_id", "file_name", "line_no", "ingest_run", "month")
 
 
 def stream_country_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,4 +36,4 @@ def stream_frequent_testers(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, store = Inputs(spark, data_dir), new_store(spark)
     tests = inputs.stream("probe_tests")
     monitors.track_frequent_testers(store, tests, inputs.address_isps()).awaitTermination()
-    return store.read(monitors.FREQUENT_TESTERS)
+    return monitors.frequent_testers(store)

@@ -44,15 +44,16 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named in `spark.checkpoint.dir`.
 
-    A local session without the setting gets a temporary folder. On a cluster such a folder would
-    differ from machine to machine, so there the setting is required.
+    A local session without the setting gets a temporary folder until it ends. On a cluster such a
+    folder would differ from machine to machine, so there the setting is required.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="throttlescope-")
+        Folder(spark, folder).remove_at_exit()
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder

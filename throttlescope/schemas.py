@@ -100,8 +100,13 @@ IP_LOCATIONS = {
     "ip": "string",
     "country_code": "string",
     "country_name": "string",
+    "loc_id": "int",
+    "city_name": "string",
+    "region_code": "string",
+    "region_name": "string",
     "first_run": "int",
     "located_run": "int",
+    "region_run": "int",
 }
 
 # Where a stored test came from: a log in an archive, or a line of a CSV batch.
@@ -120,7 +125,8 @@ HISTORY = {
     "data_quality": "int",
     "country_code": "string",
     "local_date_test": "timestamp_ntz",
-    "utc_date": "date",
+    "ingest_run": "int",
+    "month": "int",
 }
 
 QUARANTINE = {

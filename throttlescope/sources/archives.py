@@ -1,34 +1,76 @@
-"""Archives of probe logs, as a table of `archive_path` and `content` or as a folder of files."""
+"""Archives of probe logs, as a table of `archive_path` and `content` or as a folder of files.
 
+A file that Spark's own reader would skip or refuse is named in a further column `uri` instead of
+bringing its content, and is opened by the task that unpacks it.
+"""
+
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
+
+import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from throttlescope.operators.frames import aggregate, project, spread
+from throttlescope.functions.syntax import one_of
+from throttlescope.operators.frames import aggregate, derive, project, spread, with_nulls
 from throttlescope.operators.joins import dimension_join, fits_broadcast, lookup_join, without_known
 from throttlescope.operators.logs import DEFAULT_TOOL, parse_logs
-from throttlescope.runtime import materialize
+from throttlescope.runtime import staged
 from throttlescope.sources import tarballs
 from throttlescope.sources.folders import Folder
 
 # The unpacking code travels with each job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(tarballs)
 
+# Larger files are streamed rather than held as one value.
+MAX_HELD_BYTES = 128 * 2**20
+
 _UNPACKED = "archive_path string, state string, member_no int, member_path string, log_text string"
-_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_ARCHIVE_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{tgz,tar.gz}"}
+_DIGEST = "sha2(content, 256)"
+
+# Paths that Spark takes neither for hidden files nor for patterns.
+_PLAIN_PATH = re.compile(r"(?:[^\W_][\w .+-]*+/)*[^\W_][\w .+-]*(?<!_)")
+
 
+class ArchiveFile(NamedTuple):
+    """A file of a folder: its path inside it, its full address and its size in bytes."""
 
-def pending_archives(archives: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The archives whose path is not in the ledger of finished ones.
+    archive_path: str
+    uri: str
+    size: int
 
-    A ledger too long to broadcast is compared with the paths alone. The few that are left then
-    pick their archives, so that the contents are not shuffled.
+
+def pending_archives(listing: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The rows of a listing whose `archive_path` is not in the ledger of finished ones."""
+    return without_known(listing, ledger, ["archive_path"])
+
+
+@contextmanager
+def pending_contents(archives: DataFrame, ledger: DataFrame) -> Iterator[DataFrame]:
+    """Like `pending_archives`, but the paths are chosen before any content is touched.
+
+    A table's files without a pending archive are not read, and those with nothing else need no
+    join. Only the files that mix both kinds are matched against their pending paths.
     """
-    if fits_broadcast(ledger):
-        return lookup_join(archives, ledger, "archive_path", "left_anti")
-    paths = without_known(archives.select("archive_path"), ledger.distinct(), ["archive_path"])
-    return dimension_join(archives, materialize(paths), "archive_path", "left_semi")
+    holder = "_metadata.file_path" if _spans_files(archives) else "''"
+    if holder == "''" and fits_broadcast(ledger):
+        yield lookup_join(archives, ledger.select("archive_path"), "archive_path", "left_anti")
+        return
+    listing = project(archives, "archive_path", file=holder)
+    with staged(pending_archives(listing, ledger)) as paths:
+        both = derive(listing, pending=False).union(derive(paths, pending=True))
+        counts = aggregate(both, ["file"], n="count_if(pending)", total="count_if(NOT pending)")
+        files = counts.where("n > 0").collect()
+        whole = [row.file for row in files if row.n == row.total]
+        mixed = [row.file for row in files if row.n < row.total]
+        with staged(paths.where(one_of("file", mixed)).select("archive_path")) as chosen:
+            picked = archives.where(one_of(holder, mixed))
+            picked = dimension_join(picked, chosen, "archive_path", "left_semi")
+            yield archives.where(one_of(holder, whole)).union(picked)
 
 
 def unpack_archives(archives: DataFrame) -> DataFrame:
@@ -37,8 +79,7 @@ def unpack_archives(archives: DataFrame) -> DataFrame:
     Logs are the regular `.txt` files at any depth, numbered in stored order and without NUL bytes.
     A corrupt archive yields none, not even those before the damage.
     """
-    contents = spread(project(archives, "archive_path", "content"))
-    return contents.mapInArrow(tarballs.unpack_batches, _UNPACKED)
+    return spread(_with_uri(archives)).mapInArrow(tarballs.unpack_batches, _UNPACKED)
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
@@ -52,35 +93,71 @@ def parse_archives(archives: DataFrame, tool: str = DEFAULT_TOOL) -> DataFrame:
     return parsed.withColumn("log_text", F.expr("if(status = 'ok', NULL, log_text)"))
 
 
+def archive_digests(archives: DataFrame) -> DataFrame:
+    """Each `archive_path` with the SHA-256 `digest` of its content; null if that is missing."""
+    held = project(_with_uri(archives).where("uri IS NULL"), "archive_path", digest=_DIGEST)
+    if "uri" not in archives.columns:
+        return held
+    streamed = archives.where("uri IS NOT NULL")
+    return held.union(streamed.mapInArrow(tarballs.digest_batches, held.schema))
+
+
 def read_archive_folder(
     spark: SparkSession, folder: str, ledger: DataFrame | None = None
 ) -> DataFrame:
-    """The archives at any depth of a folder, named by their path inside it.
+    """The files of `list_archive_folder`, ready to be unpacked."""
+    return open_archive_files(spark, list_archive_folder(spark, folder, ledger))
 
-    With a ledger, only pending archives are returned, and files that are older than all of those
-    are not even opened. Spark passes over empty files, so these stay pending like failed downloads.
-    """
-    files = spark.read.format("binaryFile").options(**_ARCHIVE_FILES).load(folder)
-    archives = _named_within(files, folder)
-    if ledger is not None:
-        pending = pending_archives(archives, ledger)
-        oldest = aggregate(pending, [], micros="unix_micros(min(modificationTime))").first().micros
-        recent = "false" if oldest is None else f"modificationTime >= timestamp_micros({oldest})"
-        archives = pending.where(recent)
-    return archives.drop("modificationTime")
-
-
-def stream_archive_folder(
-    spark: SparkSession, folder: str, batch_bytes: int = 100 * 2**30
-) -> DataFrame:
-    """The archives of a folder as a stream, in batches of about `batch_bytes`."""
-    # By default Spark ignores files that are a week older than the newest, as copied ones may be.
-    options = {**_ARCHIVE_FILES, "maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
-    files = spark.readStream.format("binaryFile").schema(_FILES).options(**options).load(folder)
-    return _named_within(files, folder).drop("modificationTime")
 
+def list_archive_folder(
+    spark: SparkSession, folder: str, ledger: DataFrame | None = None
+) -> list[ArchiveFile]:
+    """The files at any depth of a folder, but for those in the ledger. None is opened.
 
-def _named_within(files: DataFrame, folder: str) -> DataFrame:
-    prefix = Folder(files.sparkSession, folder).uri().rstrip("/") + "/"
-    relative = f"substr(path, {len(prefix) + 1}) AS archive_path"
-    return project(files, relative, "content", "modificationTime")
+    Every file counts as an archive, whatever its name or size, so what is none shows as corrupt.
+    """
+    root = Folder(spark, folder)
+    prefix = len(root.uri().rstrip("/")) + 1
+    files = [ArchiveFile(uri[prefix:], uri, size) for uri, size in root.files()]
+    if ledger is not None:
+        pending = pending_archives(_listing(spark, files), ledger).toArrow()
+        files = [ArchiveFile(**row) for row in pending.to_pylist()]
+    return sorted(files)
+
+
+def open_archive_files(spark: SparkSession, files: Sequence[ArchiveFile]) -> DataFrame:
+    """`archive_path` and either `content` or `uri` for some files of one folder."""
+    plain, others = [], []
+    for file in files:
+        is_plain = 0 < file.size <= MAX_HELD_BYTES and _PLAIN_PATH.fullmatch(file.archive_path)
+        (plain if is_plain else others).append(file)
+    tasks = min(len(others), sum(file.size for file in others) // MAX_HELD_BYTES) + 1
+    archives = project(
+        _listing(spark, others).repartition(tasks),
+        "archive_path",
+        content="if(size = 0, X'', NULL)",
+        uri="if(size = 0, NULL, uri)",
+    )
+    if not plain:
+        return archives
+    held = spark.read.format("binaryFile").load([file.uri for file in plain])
+    relative = f"substr(path, {len(plain[0].uri) - len(plain[0].archive_path) + 1})"
+    return _with_uri(project(held, "content", archive_path=relative)).union(archives)
+
+
+def _listing(spark: SparkSession, files: Sequence[ArchiveFile]) -> DataFrame:
+    columns = pa.schema({"archive_path": pa.string(), "uri": pa.string(), "size": pa.int64()})
+    return spark.createDataFrame(pa.Table.from_pylist([file._asdict() for file in files], columns))
+
+
+def _with_uri(archives: DataFrame) -> DataFrame:
+    return with_nulls(archives, {"uri": "string"}).select("archive_path", "content", "uri")
+
+
+def _spans_files(archives: DataFrame) -> bool:
+    """Whether the rows come straight from several files, so that a filter can skip some."""
+    try:
+        archives.metadataColumn("_metadata")
+    except AnalysisException:
+        return False
+    return len(archives.inputFiles()) > 1

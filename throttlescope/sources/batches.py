@@ -126,15 +126,21 @@ def write_clean_csv(tests: DataFrame, path: str) -> None:
     lines.write.option("maxRecordsPerFile", 0).text(path)
 
 
-def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_clean_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """The text of each record in files of `write_clean_csv`, as `value`."""
+    lines = spark.read.text(list(paths), lineSep="\n").where(f"value != {text(HEADER)}")
+    fields = parsing.split_csv("value", len(TEST_FIELDS))
+    return lines.where(f"{fields} IS NOT NULL").union(_rejoin(lines.where(f"{fields} IS NULL")))
+
+
+def read_clean_csv(spark: SparkSession, *paths: str) -> DataFrame:
     """Read the files of `write_clean_csv` back. A record of another form is an error.
 
     Spark's CSV reader would not tell a bare NULL from the quoted text.
     """
-    lines = spark.read.text(path, lineSep="\n").where(f"value != {text(HEADER)}")
     fields = parsing.split_csv("value", len(TEST_FIELDS))
-    records = lines.where(f"{fields} IS NOT NULL").union(_rejoin(lines.where(f"{fields} IS NULL")))
-    rows = project(records, fields=f"coalesce({fields}, raise_error('not a test: ' || value))")
+    checked = f"coalesce({fields}, raise_error('not a test: ' || value))"
+    rows = project(read_clean_lines(spark, *paths), fields=checked)
     texts = {
         name: parsing.unquote(f"nullif(fields[{index}], {text(NULL_TOKEN)})")
         for index, name in enumerate(TEST_FIELDS)

@@ -1,6 +1,7 @@
 """Published tables: semicolon-separated text with a header, and NULL for missing values."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from throttlescope.operators.frames import conform, project, with_blank_rows
 from throttlescope.operators.quality import PERIODS, TIERS
 from throttlescope.schemas import GRID_CELL, RATES, Columns, ddl
 
+# Every combination of a period and a tier.
+ALL_CELLS = tuple(product(PERIODS, TIERS))
+
 _DIALECT = {
     "sep": ";",
     "lineSep": "\n",
@@ -40,7 +44,9 @@ def read_export(spark: SparkSession, columns: Columns, path: str) -> DataFrame:
     return project(rows, **{name: _restored(name, dtype) for name, dtype in columns.items()})
 
 
-def write_result_files(grid: DataFrame, order: Sequence[str], path: str) -> None:
+def write_result_files(
+    grid: DataFrame, order: Sequence[str], path: str, cells: Sequence[tuple[str, str]] = ALL_CELLS
+) -> None:
     """Write one ordered file per period and tier, with rates to three decimals.
 
     A cell without results gets a file with the header alone. `read_export` reads all files at once
@@ -54,8 +60,7 @@ def write_result_files(grid: DataFrame, order: Sequence[str], path: str) -> None
     header = _DIALECT["sep"].join(name for name in grid.columns if name not in GRID_CELL)
     headers = (
         {"period": text(period), "tier": text(tier), "line": text(header), "is_header": True}
-        for period in PERIODS
-        for tier in TIERS
+        for period, tier in cells
     )
     lines = grid.withColumn("line", F.to_csv(F.expr(f"struct({', '.join(fields)})"), _DIALECT))
     files = with_blank_rows(lines, headers).repartition(*GRID_CELL)

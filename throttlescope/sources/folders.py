@@ -1,7 +1,14 @@
 """Folder operations on any file system that Spark can read: local, HDFS or an object store."""
 
+import re
+import uuid
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
+# How Hadoop describes an entry. Only a file has a length.
+_STATUS = re.compile(r"path=(.*); isDirectory=(?:true|false; length=(\d+));", re.DOTALL)
+
 
 class Folder:
     """One folder, reached through the session's Hadoop configuration."""
@@ -19,23 +26,55 @@ class Folder:
         """The names of the folder's entries; none if the folder does not exist."""
         if not self._files.exists(self._path):
             return []
-        entries = self._files.listStatus(self._path)
-        # One joined text crosses from the JVM far faster than thousands of entries.
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
-        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+        return sorted(uri.rpartition("/")[2] for uri, _ in self._entries(self._path))
+
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The address and size of every file at any depth, also those that Spark passes over."""
+        pending = [self._path]
+        while pending:
+            for uri, size in self._entries(pending.pop()):
+                if size is None:
+                    pending.append(self._java("org.apache.hadoop.fs.Path")(uri))
+                else:
+                    yield uri, int(size)
 
     def mark(self, name: str) -> None:
         """Create an empty file, failing if it exists."""
-        self._files.create(self._path.suffix(f"/{name}"), False).close()
+        self._files.create(self._entry(name), False).close()
+
+    def publish(self, name: str, text: str) -> None:
+        """Create a small file that readers see whole or not at all, failing if it exists."""
+        draft, final = self._entry(f"_draft-{uuid.uuid4().hex}"), self._entry(name)
+        stream = self._files.create(draft, False)
+        stream.write(text.encode())
+        stream.close()
+        if self._files.exists(final) or not self._files.rename(draft, final):
+            raise FileExistsError(f"{final.toString()} could not be created")
 
-    def remove(self) -> None:
-        """Delete the folder. Only for scratch folders that the caller has just made."""
-        self._files.delete(self._path, True)
+    def read(self, name: str) -> str:
+        """The text of a small file."""
+        stream = self._files.open(self._entry(name))
+        try:
+            return self._java("org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def remove(self, name: str = "") -> None:
+        """Delete the folder or one of its entries. Only for what the caller has just made."""
+        self._files.delete(self._entry(name), True)
 
     def remove_at_exit(self) -> None:
         """Like `remove`, but only when the application ends."""
         self._files.deleteOnExit(self._path)
 
+    def _entry(self, name: str):
+        return self._path.suffix(f"/{name}")
+
+    def _entries(self, path) -> list[tuple[str, str | None]]:
+        # One joined text crosses from the JVM far faster than thousands of entries.
+        entries = self._java("scala.Predef").genericWrapArray(self._files.listStatus(path))
+        described = filter(None, entries.mkString("\0").split("\0"))
+        return [_STATUS.search(entry).groups() for entry in described]
+
     def _java(self, class_name: str):
         return getattr(self._jvm, class_name)

@@ -1,22 +1,28 @@
 """A folder of Parquet tables and exports whose changes appear whole or not at all.
 
 Every change is a numbered run that writes only new folders, `<table>/run=<number>`, and ends by
-creating a marker file. Readers see the folders of marked runs alone. A job that stops halfway
-therefore leaves the earlier state intact, and nothing is ever overwritten or deleted. Only one
-job may write to a store at a time.
+publishing an index of the folders that now make up each table. Readers follow the newest index.
+A job that stops halfway therefore leaves the earlier state intact, and no data is ever overwritten
+or deleted. Only one job may write to a store at a time.
 """
 
+import json
 import threading
+from collections import deque
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from throttlescope.operators.frames import conform, derive, empty_frame, first_per_key
+from throttlescope.operators.frames import conform, empty_frame
 from throttlescope.schemas import Columns, ddl
 from throttlescope.sources.folders import Folder
 
+# A job removes the indexes that it wrote itself, but for the last few that readers may be opening.
+_KEPT_INDEXES = 3
+
 
 @dataclass(frozen=True)
 class Table:
@@ -39,45 +45,44 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._markers = Folder(spark, f"{self.root}/_runs")
-        self._numbering = threading.Lock()
+        self._runs = Folder(spark, f"{self.root}/_runs")
+        self._lock = threading.RLock()
+        self._newest = {"serial": 0, "last_run": 0, "folders": {}, "notes": {}}
+        self._published = deque()
 
     @contextmanager
-    def run(self, label: str = "") -> Iterator["Run"]:
+    def run(self) -> Iterator["Run"]:
         """Start a run. What it writes becomes visible if the block ends without an error."""
-        with self._numbering:
-            started = [int(name.partition(".")[0]) for name in self._markers.names()]
-            number = max(started, default=0) + 1
-            self._markers.mark(f"{number}.started")
-        yield Run(self, number)
-        self._markers.mark(f"{number}.finished-{label}")
-
-    def has_finished(self, label: str) -> bool:
-        """Whether a run with this label has finished, so that repeating it can be skipped."""
-        return label in self._finished().values()
+        with self._lock:
+            number = max([self._index()["last_run"], *self._numbers("started")]) + 1
+            self._runs.mark(f"{number}.started")
+        run = Run(self, number)
+        yield run
+        with self._lock:
+            self._finish(run)
+
+    def note(self, name: str, default: Any = None) -> Any:
+        """What the last finished run to do so has noted under a name."""
+        return self._index()["notes"].get(name, default)
 
     def versions(self, name: str) -> list[str]:
-        """The folders that finished runs wrote for a table since its last `rewrite`, in order."""
-        finished = self._finished()
-        start = max((n for n in finished if finished[n] == f"rewrite-{name}"), default=0)
-        present = set(Folder(self.spark, f"{self.root}/{name}").names())
-        numbers = sorted(n for n in finished if n >= start and f"run={n}" in present)
-        return [Run(self, number).folder(name) for number in numbers]
+        """The folders that make up a table or export, oldest first."""
+        return [f"{self.root}/{folder}" for folder in self._index()["folders"].get(name, [])]
 
     def current(self, name: str) -> str:
-        """The folder of the newest version of a table or export."""
+        """The newest folder of a table or export."""
         versions = self.versions(name)
         if not versions:
             raise FileNotFoundError(f"no finished run has written {name} in {self.root}")
         return versions[-1]
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now; empty if it was never written. Later runs leave it unchanged."""
+    def read(self, table: Table, after_run: int = 0) -> DataFrame:
+        """The table as it is now, or its part written `after_run`. Later runs do not change it."""
         versions = self.versions(table.name)
-        return self.read_versions(table, versions if table.cumulative else versions[-1:])
+        return self.read_versions(table, [v for v in versions if _run_of(v) > after_run])
 
     def read_versions(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        """The rows in some of the table's `versions`."""
+        """The rows in some of the table's `versions`, or in partitions of these."""
         if not folders:
             return empty_frame(self.spark, table.columns)
         reader = self.spark.read.schema(ddl(table.columns))
@@ -86,40 +91,72 @@ class Store:
         rows = reader.option("basePath", f"{self.root}/{table.name}").parquet(*folders)
         return rows.selectExpr(*table.columns)
 
-    def rewrite(self, table: Table, rows: DataFrame) -> None:
-        """Make `rows` the whole content of a cumulative table, in place of all earlier runs.
-
-        No other job may add to the table meanwhile.
-        """
-        with self.run(f"rewrite-{table.name}") as run:
-            run.write(table, rows)
-
-    def _finished(self) -> dict[int, str]:
-        """The label of each finished run."""
-        markers = (name.partition(".finished-") for name in self._markers.names())
-        return {int(number): label for number, finished, label in markers if finished}
+    def _numbers(self, kind: str) -> list[int]:
+        names = (name.partition(".") for name in self._runs.names())
+        return [int(number) for number, _, suffix in names if suffix == kind]
+
+    def _index(self) -> dict:
+        with self._lock:
+            serial = max(self._numbers("json"), default=0)
+            if serial > self._newest["serial"]:
+                self._newest = json.loads(self._runs.read(f"{serial}.json"))
+            return self._newest
+
+    def _finish(self, run: "Run") -> None:
+        before = self._index()
+        folders = dict(before["folders"])
+        for name, kept in run.kept_folders.items():
+            earlier = folders.get(name, []) if kept is None else kept
+            relative = [folder.removeprefix(f"{self.root}/") for folder in earlier]
+            folders[name] = [*relative, f"{name}/run={run.number}"]
+        index = {
+            "serial": before["serial"] + 1,
+            "last_run": max(before["last_run"], run.number),
+            "folders": folders,
+            "notes": before["notes"] | run.notes,
+        }
+        self._runs.publish(name := f"{index['serial']}.json", json.dumps(index, indent=1))
+        self._newest = index
+        self._published.append(name)
+        self._runs.remove(f"{run.number}.started")
+        if len(self._published) > _KEPT_INDEXES:
+            self._runs.remove(self._published.popleft())
 
 
 @dataclass(frozen=True)
 class Run:
-    """One change to a store. It may write each table or export once."""
+    """One change to a store. It may write each table or export once.
+
+    Its `notes` are small JSON values, such as how far a job has come, that appear with its tables.
+    """
 
     store: Store
     number: int
+    notes: dict[str, Any] = field(default_factory=dict)
+    # For each name written, the earlier folders that stay; None keeps them all.
+    kept_folders: dict[str, Sequence[str] | None] = field(default_factory=dict)
 
-    def folder(self, name: str) -> str:
-        """Where this run puts its version of a table or export."""
+    def folder(self, name: str, keeping: Sequence[str] | None = ()) -> str:
+        """Claim the folder for this run's part of an export, beside the folders it is `keeping`."""
+        self.kept_folders[name] = keeping
         return f"{self.store.root}/{name}/run={self.number}"
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write rows, matching columns by name, and return them as read from their new files."""
-        folder = self.folder(table.name)
-        conform(rows, table.columns).write.parquet(folder, partitionBy=table.partition_by or None)
-        return self.store.read_versions(table, [folder])
-
-    def upsert(self, table: Table, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Replace the rows that share a key with `changes`, and add the other changes."""
-        candidates = derive(conform(changes, table.columns), outdated=False).unionByName(
-            derive(self.store.read(table), outdated=True)
-        )
-        return self.write(table, first_per_key(candidates, key, ["outdated"]))
+        return self.store.read_versions(table, [self.save(table, rows)])
+
+    def save(self, table: Table, rows: DataFrame) -> str:
+        """Like `write`, but only return the new folder."""
+        folder = self.folder(table.name, None if table.cumulative else ())
+        writer = conform(rows, table.columns).write.option("maxRecordsPerFile", 0)
+        writer.parquet(folder, partitionBy=table.partition_by or None)
+        return folder
+
+    def replace(self, table: Table, rows: DataFrame, keeping: Sequence[str] = ()) -> str:
+        """`save` rows in place of all of a cumulative table but the folders it is `keeping`."""
+        self.save(table, rows)
+        return self.folder(table.name, keeping)
+
+
+def _run_of(folder: str) -> int:
+    return int(folder.rpartition("/run=")[2].partition("/")[0])

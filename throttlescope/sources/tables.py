@@ -21,6 +21,12 @@ INPUT_TABLES = {
     "time_zones": schemas.TIME_ZONES,
 }
 
+# A stream takes files of about this size at a time, and leaves the others for the next batch.
+STREAM_BATCH_BYTES = 32 * 2**30
+
+# By default a stream ignores files that are a week older than the newest, as copied ones may be.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -33,8 +39,9 @@ class Tables:
         reader = self.spark.read.schema(schemas.ddl(INPUT_TABLES[name]))
         return reader.parquet(f"{self.folder}/{name}.parquet")
 
-    def stream(self, name: str) -> DataFrame:
+    def stream(self, name: str, batch_bytes: int = STREAM_BATCH_BYTES) -> DataFrame:
         """The table as a stream of its files."""
         reader = self.spark.readStream.schema(schemas.ddl(INPUT_TABLES[name]))
+        reader = reader.options(maxBytesPerTrigger=batch_bytes, **ANY_FILE_AGE)
         # A file stream refuses a plain path to a single file, but accepts a pattern that names it.
         return reader.parquet(f"{self.folder}/{name}.{{parquet}}")

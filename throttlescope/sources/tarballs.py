@@ -1,13 +1,20 @@
-"""Unpacking compressed archives in memory: the only step that needs Python on the executors."""
+"""Unpacking compressed archives: the only step that needs Python on the executors.
+
+An archive comes as its `content`, or as the `uri` of a file, which is then read as a stream.
+"""
 
 import gzip
+import hashlib
 import io
 import logging
 import tarfile
 import zlib
 from collections.abc import Iterable, Iterator
+from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 
 ROW_TYPE = pa.schema(
     [
@@ -22,7 +29,10 @@ ROW_TYPE = pa.schema(
 # Roughly how much unpacked text a task holds at once.
 BUFFER_SIZE = 32 * 2**20
 
-_DAMAGE = (tarfile.TarError, zlib.error, OSError, EOFError, ValueError)
+# Other errors, such as a lost connection, fail the task, so that it is tried again.
+_DAMAGE = (tarfile.TarError, zlib.error, gzip.BadGzipFile, EOFError, ValueError)
+
+Source = bytes | str
 
 
 def unpack_batches(
@@ -30,24 +40,47 @@ def unpack_batches(
 ) -> Iterator[pa.RecordBatch]:
     """Turn batches of archives into batches of their rows, each of limited size."""
     rows, size = [], 0
-    for batch in batches:
-        for path, content in zip(batch["archive_path"], batch["content"], strict=True):
-            for row in _archive_rows(path.as_py(), content.as_py(), buffer_size):
-                rows.append(row)
-                size += _size(row.get("log_text", ""))
-                if size >= buffer_size:
-                    yield pa.RecordBatch.from_pylist(rows, ROW_TYPE)
-                    rows, size = [], 0
+    for path, source in _sources(batches):
+        for row in _archive_rows(path, source, buffer_size):
+            rows.append(row)
+            size += _size(row.get("log_text", ""))
+            if size >= buffer_size:
+                yield pa.RecordBatch.from_pylist(rows, ROW_TYPE)
+                rows, size = [], 0
     if rows:
         yield pa.RecordBatch.from_pylist(rows, ROW_TYPE)
 
 
-def _archive_rows(path: str, content: bytes | None, buffer_size: int) -> Iterator[dict]:
+def digest_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The SHA-256 `digest` of each archive."""
+    for path, source in _sources(batches):
+        digest = hashlib.sha256()
+        with _open(source) as stream:
+            while block := stream.read(BUFFER_SIZE):
+                digest.update(block)
+        yield pa.record_batch({"archive_path": [path], "digest": [digest.hexdigest()]})
+
+
+def _sources(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Source | None]]:
+    for batch in batches:
+        for position in range(batch.num_rows):
+            (archive,) = batch.slice(position, 1).to_pylist()
+            yield archive["archive_path"], archive.get("uri") or archive["content"]
+
+
+def _open(source: Source) -> BinaryIO:
+    if isinstance(source, bytes):
+        return io.BytesIO(source)
+    files, path = FileSystem.from_uri(quote(source.replace("s3a://", "s3://", 1), safe="/:@"))
+    return files.open_input_stream(path, compression=None, buffer_size=2**20)
+
+
+def _archive_rows(path: str, source: Source | None, buffer_size: int) -> Iterator[dict]:
     """A row with the archive's state, then one for each of its logs."""
     state, logs = "missing", ()
-    if content is not None:
+    if source is not None:
         try:
-            state, logs = "done", _verified_logs(content, buffer_size)
+            state, logs = "done", _verified_logs(source, buffer_size)
         except _DAMAGE as damage:
             logging.getLogger(__name__).warning("corrupt archive %s: %s", path, damage)
             state = "corrupt_archive"
@@ -56,21 +89,21 @@ def _archive_rows(path: str, content: bytes | None, buffer_size: int) -> Iterato
         yield {"archive_path": path, "member_no": number, "member_path": name, "log_text": text}
 
 
-def _verified_logs(content: bytes, buffer_size: int) -> Iterable[tuple[str, str]]:
+def _verified_logs(source: Source, buffer_size: int) -> Iterable[tuple[str, str]]:
     """The logs of an archive that has been read to its end without damage.
 
     An archive that unpacks to more than the buffer is read twice instead of being held.
     """
     held, size = [], 0
-    for name, text in _read_logs(content):
+    for name, text in _read_logs(source):
         size += _size(text)
         if size <= buffer_size:
             held.append((name, text))
-    return held if size <= buffer_size else _read_logs(content)
+    return held if size <= buffer_size else _read_logs(source)
 
 
-def _read_logs(content: bytes) -> Iterator[tuple[str, str]]:
-    with gzip.GzipFile(fileobj=io.BytesIO(content)) as stream:
+def _read_logs(source: Source) -> Iterator[tuple[str, str]]:
+    with _open(source) as packed, gzip.GzipFile(fileobj=packed, mode="rb") as stream:
         options = {"tarinfo": _StrictHeader, "encoding": "utf-8", "errors": "replace"}
         with tarfile.open(fileobj=stream, mode="r:", **options) as archive:
             while member := archive.next():

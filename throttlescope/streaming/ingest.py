@@ -1,14 +1,17 @@
-"""Ingesting archives as they land."""
+"""Ingesting archives as they land. The ledger makes a repeated batch harmless."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from throttlescope.operators.logs import DEFAULT_TOOL
-from throttlescope.plans.ingest import ingest_archives
+from throttlescope.plans.ingest import ingest_archives, ingest_folder
 from throttlescope.plans.warehouse import Geography
 from throttlescope.sources.store import Store
+from throttlescope.sources.tables import ANY_FILE_AGE
 from throttlescope.streaming.triggers import start_stream
 
+_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def ingest_archive_stream(
     store: Store,
@@ -17,7 +20,7 @@ def ingest_archive_stream(
     every: str | None = None,
     tool: str = DEFAULT_TOOL,
 ) -> StreamingQuery:
-    """Add each archive of a stream to the history. The ledger makes a repeated batch harmless.
+    """Add each archive of a stream to the history.
 
     Without a `geography`, each batch uses the lookup tables that the store has at that time.
     """
@@ -26,3 +29,21 @@ def ingest_archive_stream(
         ingest_archives(store, batch, geography or Geography.stored_in(store), tool)
 
     return start_stream(archives, store, "ingest_archives", apply_batch, every)
+
+
+def watch_archive_folder(
+    store: Store, folder: str, every: str | None = None, tool: str = DEFAULT_TOOL
+) -> StreamingQuery:
+    """Run `ingest_folder` now, and again whenever files land.
+
+    Spark's file stream overlooks empty and hidden files, so it only tells when to look. Such a file
+    is taken along with the next one that lands.
+    """
+
+    def catch_up(*_batch: object) -> None:
+        ingest_folder(store, folder, Geography.stored_in(store), tool)
+
+    catch_up()
+    reader = store.spark.readStream.format("binaryFile").schema(_FILES)
+    landed = reader.options(recursiveFileLookup="true", **ANY_FILE_AGE).load(folder)
+    return start_stream(landed.select("path"), store, "watch_archives", catch_up, every)

@@ -1,22 +1,30 @@
-"""Result tables that follow a stream of tests."""
+"""Result tables that follow a stream of tests. A batch writes only what it has changed."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from throttlescope.operators import rates, reliability
-from throttlescope.operators.frames import aggregate, derive, project
+from throttlescope.operators import grid, rates, reliability
+from throttlescope.operators.frames import aggregate, conform, derive, first_per_key, project
 from throttlescope.operators.geo import locate_country
-from throttlescope.operators.joins import lookup_join
+from throttlescope.operators.joins import lookup_join, narrowed
 from throttlescope.operators.quality import ABSURD, DOUBTFUL, grade_quality, plausible
 from throttlescope.plans import quarantine
-from throttlescope.runtime import concurrently
+from throttlescope.runtime import concurrently, staged
 from throttlescope.schemas import COUNTRY_RATES, DIRECTIONS
 from throttlescope.sources import batches
 from throttlescope.sources.store import Run, Store, Table
-from throttlescope.streaming.triggers import start_stream
+from throttlescope.streaming.triggers import once_per_batch, start_stream
 
 LIVE_COUNTRY_RATES = Table("live_country_rates", COUNTRY_RATES)
+LIVE_TOTALS = Table("live_country_totals", {**grid.COUNTRY, **grid.TOTALS})
+LIVE_SUMS = Table("live_address_sums", {"ip": "string", **grid.SUMS}, cumulative=True)
+
+# The changes of this many batches are merged, so that a table's files do not grow without end.
+MERGE_EVERY = 64
 
+# Holds a row for each change of an address. Read it with `frequent_testers`.
 FREQUENT_TESTERS = Table(
     "frequent_testers",
     {
@@ -28,6 +36,7 @@ FREQUENT_TESTERS = Table(
         "label": "boolean",
         "last_test": "timestamp_ntz",
     },
+    cumulative=True,
 )
 
 # Counts, unlike rates, can be added up over batches.
@@ -50,17 +59,41 @@ def track_country_rates(
 ) -> StreamingQuery:
     """Keep `LIVE_COUNTRY_RATES` equal to the batch result over all tests so far.
 
-    The stream's state is a few sums per address. Each batch averages that state by country where
-    it lies, so no test is read twice.
+    A batch stores the sums of its own addresses. It takes those addresses out of the totals per
+    country with their earlier rates, and puts them back with the new ones.
     """
 
-    def apply_batch(addresses: DataFrame, _batch_id: int) -> None:
-        with store.run() as run:
-            located = locate_country(addresses, country_ranges)
-            run.write(LIVE_COUNTRY_RATES, rates.country_rates(located))
+    def add_tests(run: Run, batch: DataFrame) -> None:
+        with (
+            staged(rates.sum_tests(batch, ["ip"])) as added,
+            narrowed(store.read(LIVE_SUMS), added, "ip") as stored,
+        ):
+            changes = locate_country(_rate_changes(stored, added), country_ranges)
+            differences = grid.add_addresses(changes, list(grid.COUNTRY))
+            totals = grid.merge_totals(store.read(LIVE_TOTALS), differences, list(grid.COUNTRY))
+            totals = run.write(LIVE_TOTALS, totals)
+            run.save(LIVE_COUNTRY_RATES, grid.country_results(totals, by=()))
+            _add_changes(run, LIVE_SUMS, added, lambda sums: rates.merge_sums(sums, ["ip"]))
+
+    name = LIVE_COUNTRY_RATES.name
+    apply_batch = once_per_batch(store, name, add_tests)
+    return start_stream(plausible(tests), store, name, apply_batch, every)
+
+
+def _rate_changes(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """The rates of each address in `added`: with `sign` -1 as they were, and 1 as they are now."""
+    earlier = lookup_join(stored, added.select("ip"), "ip", "left_semi")
+    signed = derive(earlier, sign="explode(array(-1, 1))").unionByName(derive(added, sign=1))
+    return rates.rates_of_sums(rates.merge_sums(signed, ["ip", "sign"]))
+
 
-    addresses = rates.address_rates(plausible(tests))
-    return start_stream(addresses, store, LIVE_COUNTRY_RATES.name, apply_batch, every, "complete")
+def _add_changes(
+    run: Run, table: Table, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]
+) -> None:
+    if len(run.store.versions(table.name)) < MERGE_EVERY:
+        run.save(table, changes)
+    else:
+        run.replace(table, merge(run.store.read(table).union(conform(changes, table.columns))))
 
 
 def track_frequent_testers(
@@ -70,42 +103,49 @@ def track_frequent_testers(
     every: str | None = None,
     min_tests: int = reliability.MIN_TESTS,
 ) -> StreamingQuery:
-    """Keep the verdict counts of each frequent tester with a provider in `FREQUENT_TESTERS`.
+    """Keep the verdict counts of each frequent tester with a provider for `frequent_testers`.
 
     A batch holds the new totals of the addresses that changed, so repeating it does no harm.
     """
 
     def apply_batch(changed: DataFrame, _batch_id: int) -> None:
-        testers = lookup_join(changed, address_isps, "ip", "left_semi")
-        counts = derive(testers, n_true="either_true", n_false="either_false")
-        with store.run() as run:
-            run.upsert(FREQUENT_TESTERS, derive(counts, **reliability.MAJORITY), ["ip"])
+        counts = derive(changed, n_true="either_true", n_false="either_false")
+        with (
+            staged(derive(counts, **reliability.MAJORITY)) as judged,
+            narrowed(address_isps.select("ip"), judged, "ip") as with_isp,
+            store.run() as run,
+        ):
+            kept = lookup_join(judged, with_isp, "ip", "left_semi")
+            _add_changes(run, FREQUENT_TESTERS, kept, _newest_counts)
 
     testers = reliability.frequent_testers(plausible(tests), min_tests)
     return start_stream(testers, store, FREQUENT_TESTERS.name, apply_batch, every, "update")
 
 
+def frequent_testers(store: Store) -> DataFrame:
+    """The current verdict counts of each frequent tester."""
+    return _newest_counts(store.read(FREQUENT_TESTERS))
+
+
+def _newest_counts(changes: DataFrame) -> DataFrame:
+    return first_per_key(derive(changes, age="-n_tests"), ["ip"], ["age"]).drop("age")
+
+
 def track_daily_shaping(
     store: Store, batch_lines: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Add streaming CSV lines to the counts behind `daily_shaping`, and quarantine the bad ones.
-
-    Both happen in one run that is labelled with the batch, so no batch is added twice.
-    """
+    """Add streaming CSV lines to the counts behind `daily_shaping`, and quarantine the bad ones."""
 
-    def apply_batch(lines: DataFrame, batch_id: int) -> None:
-        label = f"{DAILY_COUNTS.name}-{batch_id}"
-        if store.has_finished(label):
-            return
+    def add_lines(run: Run, lines: DataFrame) -> None:
         rejects = quarantine.line_rejects(batches.parse_lines(lines))
-        with store.run(label) as run:
-            concurrently(
-                store.spark,
-                lambda: _add_daily_counts(run, batches.typed_tests(lines)),
-                lambda: quarantine.add_rejects(run, rejects),
-            )
-
-    return start_stream(batch_lines, store, DAILY_COUNTS.name, apply_batch, every)
+        concurrently(
+            store.spark,
+            lambda: _add_daily_counts(run, batches.typed_tests(lines)),
+            lambda: quarantine.add_rejects(run, rejects),
+        )
+
+    name = DAILY_COUNTS.name
+    return start_stream(batch_lines, store, name, once_per_batch(store, name, add_lines), every)
 
 
 def _add_daily_counts(run: Run, tests: DataFrame) -> None:

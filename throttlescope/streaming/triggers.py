@@ -5,7 +5,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from throttlescope.sources.store import Store
+from throttlescope.sources.store import Run, Store
+
+
+def once_per_batch(
+    store: Store, name: str, change: Callable[[Run, DataFrame], None]
+) -> Callable[[DataFrame, int], None]:
+    """Apply each batch in a run that also notes its number, so that a repeated one is skipped."""
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > store.note(name, -1):
+            with store.run() as run:
+                run.notes[name] = batch_id
+                change(run, batch)
+
+    return apply_batch
 
 
 def start_stream(
