@@ -74,7 +74,8 @@ def test_neighbouring_diagonals_bridge_edits(spark):
 def test_each_notice_finds_itself(spark):
     rows = frame(spark, enumerate(notice.text for notice in NOTICES))
     found = by_id(licenses.scan_licenses(rows))
-    assert all(own.label in found[n].labels and found[n].score == 1 for n, own in enumerate(NOTICES))
+    for n, notice in enumerate(NOTICES):
+        assert notice.label in found[n].labels and found[n].score == 1
 
 
 def test_a_template_without_a_gram_is_refused(spark):

@@ -73,7 +73,8 @@ def test_probes_visit_every_adjacent_bucket_once_nearest_first():
 
 def test_clustered_vectors_need_few_candidates():
     generator = np.random.default_rng(2)
-    clusters = generator.standard_normal((200, 1, 64)) + 0.3 * generator.standard_normal((200, 20, 64))
+    centres = generator.standard_normal((200, 1, 64))
+    clusters = centres + 0.3 * generator.standard_normal((200, 20, 64))
     clusters /= np.linalg.norm(clusters, axis=2, keepdims=True)
     tables = calibrated_tables(clusters[:50, 0], clusters[:50, 1:], 16, 128, recall=0.96)
     marks = np.array(list(tables.candidates(clusters.reshape(-1, 64), clusters[50:, 0])))

@@ -52,7 +52,8 @@ def test_sparse_sites_shrink_toward_the_corpus(spark):
     rows += [("fine", "forum", 3.0 if n % 5 == 0 else -3.0) for n in range(50)]
     for host in ("fine", "h1", "h2", "h3"):
         rows += [(host, "abcd"[n % 4], -3.0 if n % 9 == 0 else 3.0) for n in range(200)]
-    spam, fine, new, unknown, once, forum = sorted(shrink_by_site(evidence(spark, rows)).collect())[:6]
+    found = sorted(shrink_by_site(evidence(spark, rows)).collect())
+    spam, fine, new, unknown, once, forum = found[:6]
     alone = 1 / (1 + math.exp(-0.5))
     assert max(spam.score, forum.score) < 0.5 < alone < fine.score
     assert new.score == pytest.approx(alone) and unknown.score == pytest.approx(alone)
@@ -68,7 +69,7 @@ def test_without_bad_examples_only_blank_texts_go(spark, labelled):
 
 
 def test_urls_name_host_and_path(spark):
-    urls = "('https://A.example.org/blog/1?x=2'), ('http://b.example.org/top'), ('not a url'), (NULL)"
+    urls = "('https://A.example.org/blog/1?x=2'), ('http://b.example.org/top'), ('no url'), (NULL)"
     levels = f"{quality_classifier.URL_HOST}, {quality_classifier.URL_PATH}"
     found = spark.sql(f"SELECT {levels} FROM VALUES {urls} AS pages(url)").collect()
     assert found == [("a.example.org", "blog"), ("b.example.org", ""), (None, None), (None, None)]

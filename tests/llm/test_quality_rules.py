@@ -31,7 +31,8 @@ def test_measures_of_the_corpus(spark, corpus, corpus_folder):
     result = queries.quality_rule_verdicts(spark, corpus_folder)
     assert not re.search("Python|Arrow|Pandas", physical_plan(result))
     found = by_id(result)
-    assert {n: row[1:7] for n, row in found.items()} == {n: plain_measures(corpus[n]) for n in corpus}
+    assert found.keys() == corpus.keys()
+    assert [found[n][1:7] for n in corpus] == list(map(plain_measures, corpus.values()))
     assert not any(row.kept for row in found.values() if row.base_failed)
     sound = [row.kept for row in found.values() if not row.base_failed]
     assert sum(sound) > 0.98 * len(sound)

@@ -11,7 +11,9 @@ from tests.llm.corpora import by_id, frame
 from throttlescope.llm import queries, secret_scans
 from throttlescope.llm.tokenizing import read_vocabulary, vocabulary_path
 
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 RANDOM_KEY = "zQ8xK2vN9pLw4RtY7bHc3MjF"
 
 

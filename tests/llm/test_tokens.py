@@ -107,7 +107,8 @@ def test_histogram_of_the_corpus(spark, corpus_folder, lengths):
         longer = [n for n in lengths if n > limit]
         share, kept = 1 - len(longer) / len(lengths), sum(min(n, limit) for n in lengths)
         totals = len(lengths), sum(lengths)
-        expected.append((limit, count, len(longer), sum(longer), *totals, pytest.approx(share), kept))
+        suffix = len(longer), sum(longer)
+        expected.append((limit, count, *suffix, *totals, pytest.approx(share), kept))
     assert sorted(queries.token_length_histogram(spark, corpus_folder).collect()) == expected
 
 

@@ -113,4 +113,4 @@ def perturbation_sets(projections: int, count: int) -> np.ndarray:
             heappush(queue, (cost + costs[last + 1], (*borders, last + 1)))
         if not any(len(costs) - 1 - border in borders for border in borders):
             chosen.append(borders)
-    return np.array([[border in borders for border in range(len(costs))] for borders in chosen], float)
+    return np.array([np.isin(range(len(costs)), borders) for borders in chosen], float)

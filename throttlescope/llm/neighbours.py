@@ -146,7 +146,7 @@ def _in_grid(rows: DataFrame, **cell: str):
 def _search(
     shard: pa.Table, block: pa.Table, space: _Space, hashing: HashTables, count: int, fills_up: bool
 ) -> pa.Table:
-    """The best candidates of one shard. One shard `fills_up` the lists that hashing leaves short."""
+    """The best candidates of a shard. One shard `fills_up` the lists that hashing leaves short."""
     columns = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if shard.num_rows and block.num_rows:
         (ids, vectors), (query_ids, queries) = space.read(shard), space.read(block)

@@ -16,7 +16,7 @@ _FINDINGS = ", ".join(f"{name} bigint" for name in _NUMBERS) + ", similarity dou
 
 
 class Excerpt(NamedTuple):
-    """Part of a document: the hashes of its shingles and shortest passages, and its words' bytes."""
+    """Part of a document: hashes of its shingles and shortest passages, and its words' offsets."""
 
     doc_id: int
     shingles: np.ndarray

@@ -58,7 +58,7 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The licenses that each document names or quotes, joined by commas."""
     found = licenses.scan_licenses(read_table(spark, folder))
     joined = [f"array_join({name}, ',') AS {name}" for name in ("base_labels", "labels")]
-    return project(found, "doc_id", "n_words", "n_base", "first_word", "last_word", *joined, "score")
+    return project(found, *found.drop("base_labels", "labels", "score").columns, *joined, "score")
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
