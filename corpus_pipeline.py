@@ -9,11 +9,15 @@ Rows without a `doc_id` pass the first three stages unchanged, and are masked an
 others. Further columns are carried along, and an empty table gives no sequences.
 """
 
+import argparse
+from collections.abc import Sequence
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from throttlescope.llm import packing, passages, quality_classifier, queries, secret_scans, simhash
 from throttlescope.llm.tokenizing import vocabulary_path
-from throttlescope.runtime import materialize
+from throttlescope.runtime import build_session, materialize, staged
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +57,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents` of a folder."""
+    """Apply all stages to the table `documents` of a folder. Only the last one's files are kept."""
     docs = queries.read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *cleaning, last = (stage for _, stage in STAGES)
+    with ExitStack() as written:
+        for stage in cleaning:
+            docs = written.enter_context(staged(stage(spark, docs, sf_dir)))
+        return materialize(last(spark, docs, sf_dir))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces as Parquet")
+    args = parser.parse_args(argv)
+    run(SparkSession.getActiveSession() or build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

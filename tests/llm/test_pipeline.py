@@ -69,8 +69,9 @@ def test_stages_carry_further_columns(spark, folders):
     assert corpus_pipeline.pack_sequences(spark, docs, folders["awkward"]).count() == 4
 
 
-def test_an_empty_corpus_gives_no_sequences(spark, folders):
-    assert corpus_pipeline.run(spark, folders["empty"]).isEmpty()
+def test_an_empty_corpus_gives_no_sequences(spark, folders, tmp_path):
+    corpus_pipeline.main([folders["empty"], str(tmp_path / "packed")])
+    assert spark.read.parquet(str(tmp_path / "packed")).select("sequence_id", "ids").isEmpty()
 
 
 def test_every_stage_takes_effect(spark, corpus_folder):

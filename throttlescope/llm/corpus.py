@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +23,16 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def hash_sample(rows: DataFrame, key: str, size: int, total: int) -> pa.Table:
+    """At most `size` of the `total` rows, chosen by a hash of `key` and so the same on every run.
+
+    The rows are thinned out first, so that the last step sees few however many tasks there are.
+    """
+    place = f"pmod(xxhash64({key}), {max(total, 1)})"
+    thinned = rows.where(f"{place} < {2 * size + 64}")
+    return thinned.orderBy(F.expr(place), key).limit(size).toArrow()
+
+
 def unused_name(frame: DataFrame, name: str) -> str:
     """A name for a working column that clashes with none of the frame's."""
     taken = {column.lower() for column in frame.columns}

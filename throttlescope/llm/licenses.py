@@ -55,6 +55,9 @@ def scan_licenses(
     and last start or null, and `base_labels` their sorted labels. `labels` also has those of the
     `notices`, and `score` is the best of all, or 0. Rows that are equal in id and text give one
     row, and rows without an id are scanned like all others.
+
+    A null text counts as empty and a long one is read whole. Further columns are ignored, and an
+    empty table gives no rows.
     """
     of_base = "FILTER (WHERE verified AND is_base)"
     return aggregate(

@@ -11,13 +11,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, GroupedData
 
+from throttlescope.llm.corpus import hash_sample
 from throttlescope.llm.multiprobe import HashTables, calibrated_tables
 from throttlescope.operators.frames import aggregate, derive, project
 
 _NEIGHBOURS = "query_id bigint, vec_id bigint, score double"
+_EXTENT = {
+    "ids": "count(DISTINCT vec_id)",
+    "dimension": "max(size(embedding))",
+    "longest": "max(norm)",
+}
 
 # The most vector components in a shard, in a block of queries and in the sample.
 _COMPONENTS_AT_ONCE = 2**21
@@ -48,27 +53,27 @@ def nearest_neighbours(
     Both inputs have `vec_id` and `embedding`. The score is the exact inner product, and ties go to
     the smaller id. A query never finds its own id, and gets fewer rows only if there are no more.
     Rows without an id, and vectors that are null, zero or have a null or non-finite component,
-    take no part. Shorter vectors count as padded with zeros, and repeated rows count once.
+    take no part. Shorter vectors count as padded with zeros, and repeated rows count once. Further
+    columns are ignored, and if either input is empty, so is the result.
     """
     vectors, queries = _usable(vectors), _usable(queries)
-    extent = {"rows": "count(*)", "dimension": "max(size(embedding))", "longest": "max(norm)"}
-    stored, asked = (aggregate(frame, [], **extent).first() for frame in (vectors, queries))
+    stored, asked = (aggregate(frame, [], **_EXTENT).first() for frame in (vectors, queries))
     spark = vectors.sparkSession
-    if not stored.rows or not asked.rows:
+    if not stored.ids or not asked.ids:
         return _ranked(spark.createDataFrame([], _NEIGHBOURS), count)
     space = _Space(max(stored.dimension, asked.dimension), stored.longest)
     fitting = max(_COMPONENTS_AT_ONCE // space.dimension, 1)
     hashing = _calibrate(
-        _sample(vectors, min(settings.sample_vectors, fitting)),
-        _sample(queries, min(settings.sample_queries, fitting)),
+        hash_sample(vectors, "vec_id", min(settings.sample_vectors, fitting), stored.ids),
+        hash_sample(queries, "vec_id", min(settings.sample_queries, fitting), asked.ids),
         space,
         count,
         settings,
     )
     # A shard is large enough to fill a query's list on its own.
-    shards = math.ceil(stored.rows / max(min(settings.shard_vectors, fitting), 8 * count + 64))
+    shards = math.ceil(stored.ids / max(min(settings.shard_vectors, fitting), 8 * count + 64))
     cores = spark.sparkContext.defaultParallelism
-    blocks = max(math.ceil(asked.rows / fitting), min(cores // shards, asked.rows // 64))
+    blocks = max(math.ceil(asked.ids / fitting), min(cores // shards, asked.ids // 64))
 
     def search(key: tuple[pa.Scalar, ...], shard: pa.Table, block: pa.Table) -> pa.Table:
         return _search(shard, block, space, hashing, count, fills_up=key[0].as_py() == 0)
@@ -116,10 +121,6 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
-def _sample(rows: DataFrame, size: int) -> pa.Table:
-    return rows.orderBy(F.xxhash64("vec_id"), "norm").limit(size).toArrow()
-
-
 def _calibrate(
     stored: pa.Table, asked: pa.Table, space: _Space, count: int, settings: SearchSettings
 ) -> HashTables:
@@ -139,7 +140,7 @@ def _each_of(count: int) -> str:
     return f"explode(sequence(0L, {count - 1}L))"
 
 
-def _in_grid(rows: DataFrame, **cell: str):
+def _in_grid(rows: DataFrame, **cell: str) -> GroupedData:
     return derive(rows, **cell).groupBy("shard", "block")
 
 

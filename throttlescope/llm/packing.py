@@ -69,6 +69,9 @@ def pack_documents(
 
     Documents stay whole, except those longer than a sequence and the last few of a task, which
     are cut to fill the gaps of `min_filled_gap` tokens or more that are still open.
+
+    A null text counts as empty and a long one is read whole. Further columns are ignored, and an
+    empty table gives no rows.
     """
     encoder = shared_encoder(documents.sparkSession, tokenizer)
     end = pack([end_id])

@@ -43,6 +43,9 @@ def repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -
 
     Case in A-Z and the kind of white space are ignored. Repeats within one document do not count,
     and so neither do repeated rows. Rows without an id take no part.
+
+    A null text counts as empty and a long one is read whole. Further columns are ignored, and an
+    empty table gives no rows.
     """
     identified = texts(documents.where("doc_id IS NOT NULL"))
     encoded = project(identified, "doc_id", text="CAST(text AS binary)")
@@ -60,7 +63,8 @@ def repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -
 def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """Cut the `repeated_passages` out, and drop the documents that this leaves without words.
 
-    All other rows stay as they are, also those that had no words or have no id.
+    All other rows stay as they are, also those that had no words or have no id. Further columns
+    stay too, but for `n_chars`, which follows the text.
     """
     owner, spans = unused_name(documents, "owner_id"), unused_name(documents, "spans")
     found = project(repeated_passages(documents, rule), "start", "end", **{owner: "doc_id"})

@@ -61,7 +61,10 @@ def classify_quality(
 
     `host` and `path` are expressions over the documents. The classifier is fitted to at most
     `max_training_rows` of the `labels`; all site statistics cover every row. Texts are read once
-    and never shuffled. A text without words has the least possible `text_score` and is not kept.
+    and never shuffled. A null or blank text scores 0, and a long one is read whole.
+
+    Every row is scored, repeated or without an id. A score on the threshold is kept. Further
+    columns are ignored, and an empty table gives no rows.
     """
     rows = texts(documents, host=f"CAST({host} AS string)", path=f"CAST({path} AS string)")
     rows = derive(rows, blank=r"text NOT RLIKE r'\S'")

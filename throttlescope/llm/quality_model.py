@@ -6,9 +6,9 @@ from operator import eq
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from throttlescope.functions.syntax import number, total_of
+from throttlescope.llm.corpus import hash_sample
 from throttlescope.llm.tasks import of_each_text
 from throttlescope.operators.frames import aggregate
 
@@ -74,7 +74,7 @@ def fit_quality_model(
     examples = aggregate(
         described.join(known, "doc_id"), ["doc_id"], good="avg(good)", features="min(features)"
     )
-    sample = examples.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).toArrow()
+    sample = hash_sample(examples, "doc_id", max_rows, examples.count())
     if not sample.num_rows:
         return QualityModel(1.0, (0.0,) * len(FEATURES))
     features = sample["features"].combine_chunks().flatten().to_numpy().astype(float)

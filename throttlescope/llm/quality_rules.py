@@ -50,6 +50,8 @@ def apply_quality_rules(
     Lines are compared by their letters in lower case; lines without letters always stay. Equal
     texts count as one document, so copies and repeated rows make no line frequent. The rows
     without a host count as one host. Rows without an id are judged like all others.
+    A null text counts as empty and a long one is read whole. Further columns are ignored, and an
+    empty table gives no rows.
     """
     rows = derive(
         texts(documents, host_hash=f"xxhash64({host})"), content="xxhash64(host_hash, text)"

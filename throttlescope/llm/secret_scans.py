@@ -67,6 +67,9 @@ def find_secrets(
     Each secret has a `kind`, and a `start` and exclusive `end` in code points; for an assignment
     these enclose the value. Secrets are ordered by start, and on ties by kind as listed above.
     Those of different fixed kinds may overlap. An empty text has none.
+
+    Every row is scanned, repeated or without an id. A null text counts as empty and a long one is
+    read whole. Further columns are ignored, and an empty table gives no rows.
     """
     scanner = PerWorker(documents.sparkSession, partial(Scanner, test=test), read_vocabulary(ranks))
     secrets = of_each_text(
@@ -81,7 +84,8 @@ def mask_secrets(
 ) -> DataFrame:
     """Every row, with each secret or overlapping group of them replaced by `mask`.
 
-    Texts without secrets, null ones included, stay as they are.
+    Texts without secrets, null ones included, stay as they are. Further columns stay too, but for
+    `n_chars`, which follows the text.
     """
     scanner = PerWorker(documents.sparkSession, partial(Scanner, test=test), read_vocabulary(ranks))
 

@@ -42,7 +42,11 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
 def near_duplicate_groups(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """`fingerprints`, grouped by `group_fingerprints`."""
+    """`doc_id`, `fingerprint` and `component_id` for every row with an id, repeated or not.
+
+    A null text counts as empty and a long one is read whole. Further columns are ignored, and an
+    empty table gives no rows.
+    """
     return group_fingerprints(materialize(fingerprints(documents, shingle_words)), max_distance)
 
 
@@ -97,7 +101,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest id of each group, once even if its row is repeated.
 
-    All texts without words form one group. Rows without an id stay.
+    All texts without words, null ones included, form one group. Rows without an id stay, and so do
+    further columns.
     """
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
     copies = materialize(groups.where("doc_id != component_id").select("doc_id"))

@@ -35,6 +35,8 @@ def length_histogram(documents: DataFrame, tokenizer: str, subset: str = WHOLE_C
     - `truncated_tokens`: what is left if every document is cut off at this length.
 
     Every row counts, repeated or without an id. An empty text has length 0. Null is a subset.
+    A null text counts as empty and a long one is read whole. Further columns are ignored, and an
+    empty table gives no rows.
     """
     lengths = project(token_lengths(documents, tokenizer, subset), "subset", value="n_tokens")
     counts = aggregate(lengths, ["subset", "value"], documents="count(*)", tokens="sum(value)")
