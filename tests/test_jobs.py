@@ -15,6 +15,7 @@ from tests.support import (
     csv_line,
     dicts,
     frame,
+    keyed,
     make_archive,
     make_geography,
     make_ranges,
@@ -237,6 +238,15 @@ def test_quarantining_twice_adds_no_copies(spark, store):
     assert folders == {f"reason={reason}" for *_, reason in REJECTS + bad_lines}
 
 
+def test_checked_lines_are_stored_unchanged_and_apart(spark, store):
+    rejected = ["", f" {CSV_LINE}", f"{CSV_LINE}\r", "é,\0"]
+    lines = frame(spark, FILE_LINES, numbered("1.csv", [CSV_LINE, *rejected]))
+    conversion.split_lines(store, lines)
+    for is_valid, expected in (("true", [CSV_LINE]), ("false", rejected)):
+        folder = f"{store.current(conversion.CHECKED_LINES.name)}/is_valid={is_valid}"
+        assert list(keyed(spark.read.parquet(folder), "line_no", "line").values()) == expected
+
+
 def test_converted_lines_can_be_traced_to_their_archive(spark, store, caplog):
     unknown = LOG.replace("No shaper detected", "inconclusive")
     more = [

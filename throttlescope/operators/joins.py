@@ -27,7 +27,6 @@ _ROW_IDENTITY = ("test_id", "ip", "line_no")
 
 _HOT_KEY_SAMPLE = 0.01
 _MIN_SAMPLED = 5
-_MAX_HOT_KEYS = 10_000
 _SALTS_PER_PARTITION = 8
 _DIMENSION_SALTS = 16
 
@@ -83,18 +82,16 @@ def dimension_join(
 def salts_by_share(rows: DataFrame, key: str) -> Column:
     """Into how many parts to deal each key, in proportion to its share of a sample of the rows.
 
-    A key that fills under half a partition stays whole. As the shares add up to one, the parts of
-    all hot keys number at most 16 per partition. They steer the shuffle and never affect a result.
+    A key that fills under half a partition stays whole. As the shares add up to one, each partition
+    accounts for at most 2 hot keys and 16 parts. They steer the shuffle and never affect a result.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.select(key).sample(_HOT_KEY_SAMPLE, seed=0).rollup(key).count()
-    busiest = counts.where(f"count >= {_MIN_SAMPLED}").orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    counts = aggregate(rows.select(key).sample(_HOT_KEY_SAMPLE, seed=0), [key], n="count(*)")
+    share = F.col("n") / aggregate(counts, [], total="sum(n)").scalar()
+    sizes = counts.where(f"n >= {_MIN_SAMPLED}").select(key, (partitions * share).alias("filled"))
     keys_by_salts = defaultdict(list)
-    # The largest count is that of the whole sample.
-    for value, count in busiest:
-        filled = partitions * count / busiest[0]["count"]
-        if value is not None and filled >= 0.5:
-            keys_by_salts[2 ** math.ceil(math.log2(_SALTS_PER_PARTITION * filled))].append(value)
+    for value, filled in sizes.where("filled >= 0.5").collect():
+        keys_by_salts[2 ** math.ceil(math.log2(_SALTS_PER_PARTITION * filled))].append(value)
     salts = F.when(F.col(key).isNull(), _SALTS_PER_PARTITION * partitions)
     for count, keys in keys_by_salts.items():
         salts = salts.when(F.col(key).isin(keys), count)

@@ -1,9 +1,9 @@
 """Jobs that keep an existing store in order, each after the runs that give it something to do."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from throttlescope.operators.frames import aggregate, derive, project
+from throttlescope.functions.syntax import one_of, text
+from throttlescope.operators.frames import project
 from throttlescope.plans import ingest, maintenance, reconciliation
 from throttlescope.plans.warehouse import HISTORY
 from throttlescope.queries.inputs import Inputs, new_store
@@ -18,11 +18,7 @@ def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, store = Inputs(spark, data_dir), new_store(spark)
     geography, lines = inputs.stored_geography(store), inputs["batch_lines"]
     ingest.import_history(store, inputs["probe_tests"], geography)
-    names = lines.select("file_name").distinct()
-    dealt = derive(names, part=f"ntile({INGEST_RUNS}) OVER (ORDER BY file_name)")
-    parts = aggregate(dealt, ["part"], low="min(file_name)", high="max(file_name)")
-    for part in sorted(parts.collect()):
-        delivery = lines.where(F.col("file_name").between(part.low, part.high))
+    for delivery in _deliveries(lines, INGEST_RUNS):
         ingest.append_batches(store, delivery, geography)
     maintenance.compact_history(store)
     added = ("data_quality", "local_date_test", "data_file", "file_bytes")
@@ -54,3 +50,11 @@ def reconcile_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest.import_ledger(store, inputs["archive_ledger"])
     ingest.ingest_archives(store, inputs["probe_archives"], inputs.geography())
     return reconciliation.reconcile_archives(store, inputs["probe_archives"])
+
+
+def _deliveries(lines: DataFrame, count: int) -> list[DataFrame]:
+    """Deal whole batches into `count` parts. Each gets one of the first, so that none is empty."""
+    firsts = [row[0] for row in lines.select("file_name").distinct().sort("file_name").take(count)]
+    dealt = f"NOT {one_of('file_name', firsts)} AND pmod(hash(file_name), {count})"
+    conditions = (f"file_name = {text(name)} OR {dealt} = {n}" for n, name in enumerate(firsts))
+    return list(map(lines.where, conditions))
