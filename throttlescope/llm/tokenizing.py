@@ -3,6 +3,7 @@
 Token ids travel as *packed* bytes: little-endian unsigned 32-bit numbers.
 """
 
+import codecs
 import json
 import os
 import re
@@ -17,6 +18,9 @@ from throttlescope.llm.tasks import PerWorker
 
 ID_BYTES = 4
 
+# From UTF-8 text to packed ids.
+Encoder = Callable[[bytes], bytes]
+
 # Vocabularies are broadcast, so their size is checked.
 MAX_VOCABULARY_BYTES = 64 * 2**20
 
@@ -27,6 +31,17 @@ _LONGEST_CACHED_WORD = 48
 # The first bytes of UTF-8 characters that are certainly not white space.
 _VISIBLE_LEADS = bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 
+# Most words are ASCII, Latin-1 or basic Cyrillic letters, perhaps with punctuation after them. No
+# tokenizer splits such letters or composes them, so they can skip all steps but the merging.
+_LETTER = rb"[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]|\xd0[\x90-\xbf]|\xd1[\x80-\x8f]"
+_plain_word = re.compile(rb"((?:%s)++)([!-&(-/:;?]*+)" % _LETTER).fullmatch
+
+# Vocabularies spell visible Latin-1 bytes as themselves, and the others from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+BYTE_CHARACTERS = "".join(
+    chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
+)
+
 # How tokenizers with word ends prepare a text: lower case, split into words, white space dropped.
 _WORD_NORMALIZERS = [
     {"type": "NFC"},
@@ -59,12 +74,12 @@ def read_vocabulary(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
-def shared_encoder(spark: SparkSession, path: str) -> PerWorker[Callable[[bytes], bytes]]:
-    """A function from UTF-8 text to the packed ids that the library gives it, none added."""
+def shared_encoder(spark: SparkSession, path: str) -> PerWorker[Encoder]:
+    """An encoder with the ids that the library gives, without added special tokens."""
     return PerWorker(spark, build_encoder, read_vocabulary(path))
 
 
-def build_encoder(definition: str) -> Callable[[bytes], bytes]:
+def build_encoder(definition: str) -> Encoder:
     """Cut texts into words where that cannot change the ids; other tokenizers get them whole."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
@@ -75,13 +90,16 @@ def build_encoder(definition: str) -> Callable[[bytes], bytes]:
     def encode(text: bytes) -> bytes:
         return pack(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
+    def merge(letters: bytes) -> bytes:
+        spelled, _ = codecs.charmap_decode(letters, "strict", BYTE_CHARACTERS)
+        return pack([token.id for token in model.tokenize(spelled)])
+
     def encode_word(word: bytes) -> bytes:
-        # ASCII letters need no normalizing, and a stop or comma after them is a word of its own.
-        if word.isalpha():
-            return pack([token.id for token in model.tokenize(word.lower().decode())])
-        if word.endswith((b".", b",")) and word[:-1].isalpha():
-            return words[word[:-1]] + words[word[-1:]]
-        return encode(word)
+        if not (plain := _plain_word(word)):
+            return encode(word)
+        letters, punctuation = plain.groups()
+        lowered = letters.decode().lower().encode()
+        return merge(word) if lowered == word else words[lowered] + words[punctuation]
 
     if is_byte_level(settings):
         return SpacedWords(encode, settings).encode
@@ -98,7 +116,7 @@ def pack(ids: Sequence[int]) -> bytes:
 class WordCache(dict):
     """The packed ids of the words seen so far, within a fixed number of entries."""
 
-    def __init__(self, encode: Callable[[bytes], bytes], capacity: int = _CACHED_WORDS):
+    def __init__(self, encode: Encoder, capacity: int = _CACHED_WORDS):
         self._encode = encode
         self._capacity = capacity
 
