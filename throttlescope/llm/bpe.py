@@ -8,7 +8,6 @@ import json
 import re
 from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +17,23 @@ from tokenizers import pre_tokenizers
 
 from throttlescope.llm.corpus import texts
 from throttlescope.llm.tasks import PerWorker, slices
-from throttlescope.llm.tokenizing import ID_BYTES, SpacedWords, is_byte_level, pack, read_vocabulary
+from throttlescope.llm.tokenizing import (
+    BYTE_CHARACTERS,
+    ID_BYTES,
+    SpacedWords,
+    WordCache,
+    is_byte_level,
+    pack,
+    read_vocabulary,
+)
 from throttlescope.operators.frames import project
 
 # Stands for a symbol that was merged into its left neighbour, and for the ends of a word.
 _NO_SYMBOL = -1
 
+# How many words to remember that do not follow a space, such as those at the start of a line.
+_CACHED_UNSPACED = 80_000
+
 
 def encode(documents: DataFrame, tokenizer: str, decoded: bool = False) -> DataFrame:
     """`doc_id` and the token `ids` of every row; with `decoded`, also the `text` they decode to.
@@ -64,17 +74,21 @@ class Codec:
     def __init__(self, definition: str):
         settings = json.loads(definition)
         ids = settings["model"]["vocab"]
-        byte_of = _byte_of_character()
-        self._byte_ids = [ids[character] for character in sorted(byte_of, key=byte_of.get)]
+        byte_of = {character: byte for byte, character in enumerate(BYTE_CHARACTERS)}
+        self._byte_ids = [ids[character] for character in BYTE_CHARACTERS]
         rules = [r.split(" ") if isinstance(r, str) else r for r in settings["model"]["merges"]]
         self._rules = [(ids[left], ids[right], ids[left + right]) for left, right in rules]
-        self._ranks = {rule[:2]: rank for rank, rule in enumerate(self._rules)}
+        # For each symbol, the rank of its merge with each right neighbour that has one.
+        self._ranks = [{} for _ in range(max(ids.values()) + 2)]
+        for rank, (left, right, _) in enumerate(self._rules):
+            self._ranks[left][right] = rank
         self._special = {t["content"].encode(): t["id"] for t in settings["added_tokens"]}
         longest_first = sorted(self._special, key=len, reverse=True)
         any_special = b"|".join(map(re.escape, longest_first)) or b"(?!)"
         self._around_special = re.compile(b"(" + any_special + b")").split
         self._splitter = pre_tokenizers.ByteLevel(add_prefix_space=False)
-        self._words = SpacedWords(self._encode_stretch, settings)
+        self._words = SpacedWords(self._encode_stretch, self._merge, settings)
+        self._other_words = WordCache(self._merge, _CACHED_UNSPACED)
         spellings = {number: token for token, number in self._special.items()}
         for token, number in ids.items():
             if number not in spellings:
@@ -98,27 +112,26 @@ class Codec:
 
     def _encode_stretch(self, stretch: bytes) -> bytes:
         """Split text into special tokens and the words that no merge crosses, and encode each."""
-        if stretch.removeprefix(b" ").isalpha():
-            return self._merge(stretch)
         if stretch in self._special:
             return pack([self._special[stretch]])
         if len(parts := self._around_special(stretch)) > 1:
             return b"".join(map(self._encode_stretch, parts))
         text = stretch.decode(errors="replace")
         words = [text[a:b].encode() for _, (a, b) in self._splitter.pre_tokenize_str(text)]
-        if len(words) > 1 and words[0].startswith(b" "):
-            return self._words.after_space[words[0][1:]] + b"".join(map(self._merge, words[1:]))
-        return b"".join(map(self._merge, words))
+        return b"".join(map(self._other_words.__getitem__, words))
 
     def _merge(self, word: bytes) -> bytes:
         """Apply the merge of lowest rank, leftmost first, until none applies: O(n log n)."""
-        rank_of, rules, size = self._ranks.get, self._rules, len(word)
+        ranks, rules, size = self._ranks, self._rules, len(word)
         # The last entry is the neighbour of both ends, as position `size` and as position -1.
         symbols = [*map(self._byte_ids.__getitem__, word), _NO_SYMBOL]
-        before, after = list(range(-1, size)), list(range(1, size + 2))
-        ranks = enumerate(map(rank_of, pairwise(symbols)))
+        before, after = [*range(-1, size)], [*range(1, size + 2)]
         # One number holds both the rank and the position, which compares faster than a pair.
-        queue = [rank * size + at for at, rank in ranks if rank is not None]
+        queue = [
+            rank * size + at
+            for at in range(size - 1)
+            if (rank := ranks[symbols[at]].get(symbols[at + 1])) is not None
+        ]
         heapify(queue)
         while queue:
             rank, at = divmod(heappop(queue), size)
@@ -129,9 +142,9 @@ class Codec:
             symbols[at], symbols[absorbed] = merged, _NO_SYMBOL
             previous, following = before[at], after[absorbed]
             after[at], before[following] = following, at
-            if (rank := rank_of((symbols[previous], merged))) is not None:
+            if (rank := ranks[symbols[previous]].get(merged)) is not None:
                 heappush(queue, rank * size + previous)
-            if (rank := rank_of((merged, symbols[following]))) is not None:
+            if (rank := ranks[merged].get(symbols[following])) is not None:
                 heappush(queue, rank * size + at)
         return pack([symbol for symbol in symbols if symbol != _NO_SYMBOL])
 
@@ -144,10 +157,3 @@ def _checked_vocabulary(path: str) -> str:
     if not is_byte_level(settings) or "merges" not in model or any(map(model.get, variants)):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
     return definition
-
-
-def _byte_of_character() -> dict[str, int]:
-    """Vocabularies spell visible Latin-1 bytes as themselves, and the others from U+0100 on."""
-    visible = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
-    others = [byte for byte in range(256) if byte not in visible]
-    return {chr(b): b for b in visible} | {chr(256 + n): b for n, b in enumerate(others)}

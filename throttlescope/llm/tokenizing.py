@@ -102,7 +102,7 @@ def build_encoder(definition: str) -> Encoder:
         return merge(word) if lowered == word else words[lowered] + words[punctuation]
 
     if is_byte_level(settings):
-        return SpacedWords(encode, settings).encode
+        return SpacedWords(encode, merge, settings).encode
     if _has_word_ends(settings):
         words = WordCache(encode_word)
         return lambda text: b"".join(map(words.__getitem__, text.split()))
@@ -132,18 +132,30 @@ class WordCache(dict):
 
 
 class SpacedWords:
-    """Caches a byte-level encoder, which starts afresh at a space before a visible character."""
+    """Caches a byte-level encoder, which starts afresh at a space before a visible character.
 
-    def __init__(self, encode: Callable[[bytes], bytes], settings: dict):
+    `encode` takes any text, and `merge` one that is known to be a single word.
+    """
+
+    def __init__(self, encode: Encoder, merge: Encoder, settings: dict):
         reserved = bytes(token["content"].encode()[0] for token in settings["added_tokens"])
         leads = re.escape(_VISIBLE_LEADS.translate(None, reserved))
         self._split = re.compile(b" (?=[" + leads + b"])").split
-        self._encode = encode
-        self.after_space = WordCache(lambda word: encode(b" " + word))
+        self._encode, self._merge = encode, merge
+        self._words = WordCache(self._encode_after_space)
+        self._punctuation = WordCache(merge, _CACHED_WORDS // 100)
 
     def encode(self, text: bytes) -> bytes:
         first, *others = self._split(text)
-        return self._encode(first) + b"".join(map(self.after_space.__getitem__, others))
+        return self._encode(first) + b"".join(map(self._words.__getitem__, others))
+
+    def _encode_after_space(self, word: bytes) -> bytes:
+        if not (plain := _plain_word(word)):
+            return self._encode(b" " + word)
+        letters, punctuation = plain.groups()
+        if punctuation:
+            return self._words[letters] + self._punctuation[punctuation]
+        return self._merge(b" " + word)
 
 
 def is_byte_level(settings: dict) -> bool:
