@@ -92,6 +92,15 @@ def test_folder_gives_every_pending_file_under_its_relative_path(spark, tmp_path
     assert pending(*paths, "empty.tgz") == ([], [])
 
 
+def test_a_folder_that_only_spark_can_reach(spark, tmp_path):
+    (tmp_path / "2013").mkdir()
+    (tmp_path / "2013" / "a.tgz").write_bytes(SOUND)
+    mount = "fs.viewfs.mounttable.archives.link./landing"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    found = archives.read_archive_folder(spark, "viewfs://archives/landing")
+    assert tuples(found, "archive_path", "content") == [("2013/a.tgz", SOUND)]
+
+
 def test_an_archive_too_large_to_hold_is_streamed(spark, tmp_path):
     (tmp_path / "large.tgz").write_bytes(SOUND)
     (tmp_path / "cut.tgz").write_bytes(SOUND[:-5])

@@ -42,8 +42,11 @@ def import_history(store: Store, tests: DataFrame, geography: Geography) -> None
         raise ValueError("tests with ids of their own can only be imported into an empty history")
     with store.run() as run:
         run.notes[_IMPORTED] = True
-        numbering.forget_free_ids(run)
-        _write_history(run, tests, geography)
+        concurrently(
+            store.spark,
+            lambda: _write_history(run, tests, geography),
+            lambda: numbering.reserve_above(run, tests),
+        )
 
 
 def import_ledger(store: Store, ledger: DataFrame) -> None:

@@ -36,9 +36,9 @@ def fresh_ids(run: Run, task_rows: list[int]) -> str:
     return f"array({starts})[{_TASK}] + (serial & {2**_ROW_BITS - 1})"
 
 
-def forget_free_ids(run: Run) -> None:
-    """Give up the reserved range, for a run that stores tests with ids of their own."""
-    run.notes[_FREE_IDS] = [0, 0]
+def reserve_above(run: Run, tests: DataFrame) -> None:
+    """Let fresh ids follow those of the tests that a history is started with."""
+    run.notes[_FREE_IDS] = _free_range(tests, needed=0)
 
 
 def _free_range(history: DataFrame, needed: int) -> tuple[int, int]:

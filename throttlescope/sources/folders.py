@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import SparkSession
 
 # How Hadoop describes an entry. Only a file has a length.
-_STATUS = re.compile(r"path=(.*); isDirectory=(?:true|false; length=(\d+));", re.DOTALL)
+_STATUS = re.compile(r"path=(.*/.*); isDirectory=(?:true|false; length=(\d+));", re.DOTALL)
 
 
 class Folder:
@@ -36,7 +36,7 @@ class Folder:
                 if size is None:
                     pending.append(self._java("org.apache.hadoop.fs.Path")(uri))
                 else:
-                    yield uri, int(size)
+                    yield uri, size
 
     def mark(self, name: str) -> None:
         """Create an empty file, failing if it exists."""
@@ -70,11 +70,16 @@ class Folder:
     def _entry(self, name: str):
         return self._path.suffix(f"/{name}")
 
-    def _entries(self, path) -> list[tuple[str, str | None]]:
+    def _entries(self, path) -> list[tuple[str, int | None]]:
+        """The address of each entry, with its size unless it is a folder."""
+        entries = self._files.listStatus(path)
         # One joined text crosses from the JVM far faster than thousands of entries.
-        entries = self._java("scala.Predef").genericWrapArray(self._files.listStatus(path))
-        described = filter(None, entries.mkString("\0").split("\0"))
-        return [_STATUS.search(entry).groups() for entry in described]
+        joined = self._java("scala.Predef").genericWrapArray(entries).mkString("\0")
+        described = [_STATUS.search(entry) for entry in joined.split("\0") if entry]
+        if all(described):
+            return [(match[1], match[2] and int(match[2])) for match in described]
+        # Entries of a mounted file system do not describe themselves.
+        return [(e.getPath().toString(), None if e.isDirectory() else e.getLen()) for e in entries]
 
     def _java(self, class_name: str):
         return getattr(self._jvm, class_name)
