@@ -94,7 +94,15 @@ def test_a_backlog_comes_in_batches_that_write_only_their_own_addresses(
     scratch = Path(spark.conf.get("spark.checkpoint.dir"))
     before = {*scratch.glob("staged-*"), *scratch.glob("table-*")}
     small_broadcasts = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"})
-    with small_broadcasts, mock.patch.object(monitors, "MERGE_EVERY", 2):
+    locate, located = monitors.locate_country, []
+
+    def count_and_locate(changes, ranges):
+        changes = changes.checkpoint()
+        located.append(changes.count())
+        return locate(changes, ranges)
+
+    observed = mock.patch.multiple(monitors, MERGE_EVERY=2, locate_country=count_and_locate)
+    with small_broadcasts, observed:
         for backlog in ([table[20:9000], table[9000:9900], table[9900:]], [last]):
             for part in backlog:
                 pq.write_table(part, landing / f"{len(part)}.parquet")
@@ -104,10 +112,12 @@ def test_a_backlog_comes_in_batches_that_write_only_their_own_addresses(
             for stream in (countries, testers):
                 stream.awaitTermination()
                 assert len(stream.recentProgress) == len(backlog)
-    for changes in (monitors.LIVE_SUMS, monitors.FREQUENT_TESTERS):
-        _, newest = store.versions(changes.name)
-        written = {ip for (ip,) in tuples(store.read_versions(changes, [newest]), "ip")}
-        assert written and written <= set(last["ip"].to_pylist())
+    addresses = set(last["ip"].to_pylist())
+    assert 0 < countries.lastProgress.stateOperators[0].numRowsUpdated <= len(addresses)
+    assert 0 < located[-1] <= 2 * len(addresses)
+    _, newest = store.versions(monitors.FREQUENT_TESTERS.name)
+    written = tuples(store.read_versions(monitors.FREQUENT_TESTERS, [newest]), "ip")
+    assert written and {ip for (ip,) in written} <= addresses
     found = dicts(store.read(monitors.LIVE_COUNTRY_RATES))
     assert_same_rows(found, sample.plain("shaping_by_country"))
     found = dicts(monitors.frequent_testers(store))

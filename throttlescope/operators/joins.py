@@ -103,9 +103,9 @@ def without_known(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> Data
 
     A small delivery is checked against a large stored table without shuffling that table.
     """
-    known = project(known, *key)
-    if not fits_broadcast(known) and fits_broadcast(rows):
-        known = known.join(F.broadcast(project(rows, *key)), list(key), "left_semi")
+    known, sought = project(known, *key), project(rows, *key)
+    if not fits_broadcast(known) and fits_broadcast(sought):
+        known = known.join(F.broadcast(sought), list(key), "left_semi")
     return rows.join(known, list(key), "left_anti")
 
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from throttlescope.operators.frames import derive, keep_parsed, with_nulls
-from throttlescope.operators.joins import without_known
+from throttlescope.operators.frames import derive, keep_parsed, project, with_nulls
+from throttlescope.operators.joins import narrowed, without_known
 from throttlescope.plans.warehouse import QUARANTINE
 from throttlescope.sources.archives import parse_archives
 from throttlescope.sources.batches import parse_lines
@@ -37,12 +37,10 @@ def _rejects(described: DataFrame, rejected: str) -> DataFrame:
 def add_rejects(run: Run, rejects: DataFrame) -> None:
     """Add to the quarantine those rejects that it does not hold yet."""
     position = "coalesce(line_no, member_no, 0)"
-    unknown = without_known(
-        derive(rejects, position=position),
-        derive(run.store.read(QUARANTINE), position=position),
-        ["source_kind", "origin", "position"],
-    )
-    run.write(QUARANTINE, unknown)
+    stored = project(run.store.read(QUARANTINE), "source_kind", "origin", position=position)
+    with narrowed(stored, rejects, "origin") as known:
+        unknown = without_known(derive(rejects, position=position), known, known.columns)
+        run.save(QUARANTINE, unknown)
 
 
 def quarantine_rejects(store: Store, archives: DataFrame, batch_lines: DataFrame) -> DataFrame:

@@ -1,7 +1,5 @@
 """Result tables that follow a stream of tests. A batch writes only what it has changed."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,7 +17,6 @@ from throttlescope.streaming.triggers import once_per_batch, start_stream
 
 LIVE_COUNTRY_RATES = Table("live_country_rates", COUNTRY_RATES)
 LIVE_TOTALS = Table("live_country_totals", {**grid.COUNTRY, **grid.TOTALS})
-LIVE_SUMS = Table("live_address_sums", {"ip": "string", **grid.SUMS}, cumulative=True)
 
 # The changes of this many batches are merged, so that a table's files do not grow without end.
 MERGE_EVERY = 64
@@ -59,41 +56,37 @@ def track_country_rates(
 ) -> StreamingQuery:
     """Keep `LIVE_COUNTRY_RATES` equal to the batch result over all tests so far.
 
-    A batch stores the sums of its own addresses. It takes those addresses out of the totals per
-    country with their earlier rates, and puts them back with the new ones.
+    The stream's state is a few sums per address. A batch takes its own addresses out of the totals
+    per country with their earlier rates, and puts them back with the new ones.
     """
 
-    def add_tests(run: Run, batch: DataFrame) -> None:
-        with (
-            staged(rates.sum_tests(batch, ["ip"])) as added,
-            narrowed(store.read(LIVE_SUMS), added, "ip") as stored,
-        ):
-            changes = locate_country(_rate_changes(stored, added), country_ranges)
-            differences = grid.add_addresses(changes, list(grid.COUNTRY))
-            totals = grid.merge_totals(store.read(LIVE_TOTALS), differences, list(grid.COUNTRY))
-            totals = run.write(LIVE_TOTALS, totals)
-            run.save(LIVE_COUNTRY_RATES, grid.country_results(totals, by=()))
-            _add_changes(run, LIVE_SUMS, added, lambda sums: rates.merge_sums(sums, ["ip"]))
+    def add_changes(run: Run, changes: DataFrame) -> None:
+        sums = rates.merge_sums(changes, ["ip", "sign"]).where("number_tests > 0")
+        located = locate_country(rates.rates_of_sums(sums), country_ranges)
+        differences = grid.add_addresses(located, list(grid.COUNTRY))
+        totals = grid.merge_totals(store.read(LIVE_TOTALS), differences, list(grid.COUNTRY))
+        run.save(LIVE_COUNTRY_RATES, grid.country_results(run.write(LIVE_TOTALS, totals), by=()))
 
     name = LIVE_COUNTRY_RATES.name
-    apply_batch = once_per_batch(store, name, add_tests)
-    return start_stream(plausible(tests), store, name, apply_batch, every)
+    apply_batch = once_per_batch(store, name, add_changes)
+    return start_stream(_sum_changes(plausible(tests)), store, name, apply_batch, every, "update")
 
 
-def _rate_changes(stored: DataFrame, added: DataFrame) -> DataFrame:
-    """The rates of each address in `added`: with `sign` -1 as they were, and 1 as they are now."""
-    earlier = lookup_join(stored, added.select("ip"), "ip", "left_semi")
-    signed = derive(earlier, sign="explode(array(-1, 1))").unionByName(derive(added, sign=1))
-    return rates.rates_of_sums(rates.merge_sums(signed, ["ip", "sign"]))
+def _sum_changes(tests: DataFrame) -> DataFrame:
+    """Rows that add up to a changed address's sums: by `sign` 1 as they are, by -1 as they were.
 
-
-def _add_changes(
-    run: Run, table: Table, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]
-) -> None:
-    if len(run.store.versions(table.name)) < MERGE_EVERY:
-        run.save(table, changes)
-    else:
-        run.replace(table, merge(run.store.read(table).union(conform(changes, table.columns))))
+    Spark emits only the new sums. The earlier ones are these less the batch's own tests.
+    """
+    running = derive(rates.sum_tests(tests, ["ip"]), sign="explode(array(-1, 1))")
+    undone = project(
+        tests,
+        "ip",
+        **{f"{rate}_sum": f"-{value}" for rate, value in rates.RATE_INPUTS.items()},
+        **{f"{rate}_count": f"nvl2({value}, -1, 0)" for rate, value in rates.RATE_INPUTS.items()},
+        number_tests=-1,
+        sign=-1,
+    )
+    return running.unionByName(undone, allowMissingColumns=True)
 
 
 def track_frequent_testers(
@@ -115,8 +108,7 @@ def track_frequent_testers(
             narrowed(address_isps.select("ip"), judged, "ip") as with_isp,
             store.run() as run,
         ):
-            kept = lookup_join(judged, with_isp, "ip", "left_semi")
-            _add_changes(run, FREQUENT_TESTERS, kept, _newest_counts)
+            _store_counts(run, lookup_join(judged, with_isp, "ip", "left_semi"))
 
     testers = reliability.frequent_testers(plausible(tests), min_tests)
     return start_stream(testers, store, FREQUENT_TESTERS.name, apply_batch, every, "update")
@@ -127,6 +119,14 @@ def frequent_testers(store: Store) -> DataFrame:
     return _newest_counts(store.read(FREQUENT_TESTERS))
 
 
+def _store_counts(run: Run, changed: DataFrame) -> None:
+    if len(run.store.versions(FREQUENT_TESTERS.name)) < MERGE_EVERY:
+        run.save(FREQUENT_TESTERS, changed)
+    else:
+        changes = run.store.read(FREQUENT_TESTERS).union(conform(changed, FREQUENT_TESTERS.columns))
+        run.replace(FREQUENT_TESTERS, _newest_counts(changes))
+
+
 def _newest_counts(changes: DataFrame) -> DataFrame:
     return first_per_key(derive(changes, age="-n_tests"), ["ip"], ["age"]).drop("age")
 

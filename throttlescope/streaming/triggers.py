@@ -18,6 +18,9 @@ def once_per_batch(
             with store.run() as run:
                 run.notes[name] = batch_id
                 change(run, batch)
+        else:
+            # Spark moves a stream's state on only as far as the batch is read.
+            batch.write.format("noop").mode("append").save()
 
     return apply_batch
 
