@@ -31,6 +31,8 @@ SINGLE_PASS = [
     "shaping_by_isp",
     "isp_remap_impact",
     "repeat_tester_country_rates",
+    "shaping_change_by_isp",
+    "server_bias_audit",
     "dataset_summary",
     "capacity_ecdf",
     "kernel_density",

@@ -8,6 +8,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 
 from throttlescope.queries import (
+    contrasts,
     descriptive,
     dimensions,
     hypotheses,
@@ -36,6 +37,7 @@ _MODULES = (
     descriptive,
     reliability,
     hypotheses,
+    contrasts,
     models,
     streams,
     upkeep,
