@@ -11,7 +11,9 @@
 
 Step 5 makes the result complete for verbatim repeats: each of their words is reported in every
 document but the first that holds them. A near copy is found with the usual min-hash probability,
-which at the default settings is 97% for the shortest and least similar ones.
+which at the default settings is 97% for the shortest and least similar ones. That chance falls, and
+step 5 costs more, the more of its shingles also occur in earlier, unrelated texts. A corpus in
+which most shingles recur therefore calls for longer ones.
 """
 
 from pyspark.sql import DataFrame
