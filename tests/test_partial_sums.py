@@ -10,8 +10,8 @@ from tests.support import (
     frame,
     make_ranges,
     numbered,
-    settings,
     tuples,
+    without_broadcasts,
 )
 from throttlescope import schemas
 from throttlescope.operators import grid
@@ -38,7 +38,7 @@ def test_only_new_and_recent_tests_are_summed_again(spark, store):
         lookups.import_networks(store, frame(spark, schemas.IP_AS, [record]))
 
     def tests_summed(as_of: datetime, unanswered: list[int]) -> int:
-        with mock.patch.object(sums, "sum_tests", wraps=sums.sum_tests) as summing:
+        with mock.patch.object(grid, "with_recency", wraps=grid.with_recency) as summing:
             with store.run() as run:
                 totals = sums.update_totals(run, as_of)
         history = store.read(HISTORY)
@@ -61,12 +61,12 @@ def test_only_new_and_recent_tests_are_summed_again(spark, store):
     # unlocated address with the earliest test gets a country.
     deliver("2.csv", 2, (1, "2012-06-02"), (4, "2015-06-01"))
     assert maintenance.compact_history(store)
-    assert tests_summed(datetime(2015, 7, 1), unanswered=[2, 3, 4]) == 3
+    with without_broadcasts(spark):
+        assert tests_summed(datetime(2015, 7, 1), unanswered=[2, 3, 4]) == 3
 
     # The registry answers for an address with tests before and after the allocation.
     answer(2)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
-        assert tests_summed(datetime(2016, 1, 1), unanswered=[3, 4]) == 0
+    assert tests_summed(datetime(2016, 1, 1), unanswered=[3, 4]) == 0
 
     maintenance.relocate_history(store, make_ranges(spark, [(3, 4, "XB")]), no_zones)
     assert tests_summed(datetime(2015, 7, 1), unanswered=[3, 4]) == 10

@@ -120,6 +120,18 @@ def _value_bytes(value: str, dtype: DataType) -> str:
     return "8"
 
 
+def gathered_by(frame: DataFrame, column: str) -> DataFrame:
+    """Bring the rows of each value together, so that a write partitioned by it makes few files.
+
+    Spark splits a value that is too large for one task. A small input still uses all cores, since
+    creating its files takes longer than filling them.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if input_bytes(frame) < cores * _SMALLEST_SPLIT_BYTES:
+        return frame.repartition(cores, column)
+    return frame.hint("rebalance", column)
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Use all cores for costly row-wise work on an input that is too small to be split.
 

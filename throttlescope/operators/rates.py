@@ -48,6 +48,13 @@ EXTENT_OF_GROUPS = {
     "end_date": "max(end_date)",
 }
 
+# The same sums and counts for a single test, without aggregating.
+SUMS_OF_ONE_TEST = {
+    **{f"{rate}_sum": value for rate, value in RATE_INPUTS.items()},
+    **{f"{rate}_count": f"nvl2({value}, 1L, 0L)" for rate, value in RATE_INPUTS.items()},
+    "number_tests": "1L",
+}
+
 
 def address_rates(tests: DataFrame, by: Sequence[str] = (), **more: str) -> DataFrame:
     """The five rates, the test count and the date span of each address, split further `by`.

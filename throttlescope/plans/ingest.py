@@ -10,7 +10,7 @@ from itertools import accumulate, groupby
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from throttlescope.operators.frames import derive, project, with_nulls
+from throttlescope.operators.frames import derive, gathered_by, project, with_nulls
 from throttlescope.operators.geo import attach_local_time
 from throttlescope.operators.joins import lookup_join
 from throttlescope.operators.logs import DEFAULT_TOOL
@@ -123,5 +123,4 @@ def _write_history(run: Run, tests: DataFrame, geography: Geography) -> None:
         located = lookup_join(tests, project(addresses, "ip", "country_code"), "ip")
         graded = grade_quality(attach_local_time(located, geography.time_zones))
         dated = derive(graded, ingest_run=run.number, month=month_of("date_test"))
-        # Spark splits a month that is too large for one task.
-        run.save(HISTORY, with_nulls(dated.hint("rebalance", "month"), HISTORY.columns))
+        run.save(HISTORY, with_nulls(gathered_by(dated, "month"), HISTORY.columns))

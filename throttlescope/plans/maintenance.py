@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import DataFrame, Row
 
 from throttlescope.operators import geo
-from throttlescope.operators.frames import aggregate, derive, first_per_key, project
+from throttlescope.operators.frames import aggregate, derive, first_per_key, gathered_by, project
 from throttlescope.plans import lookups, publish, sums
 from throttlescope.plans.warehouse import (
     HISTORY,
@@ -72,7 +72,7 @@ def deduplicate_history(store: Store) -> None:
     """Keep only the copy with the lowest id of each test that was loaded more than once."""
     distinct = first_per_key(store.read(HISTORY), list(TEST_FIELDS), ["test_id"])
     with store.run() as run:
-        run.replace(HISTORY, distinct.hint("rebalance", "month"))
+        run.replace(HISTORY, gathered_by(distinct, "month"))
         sums.discard_sums(run)
         publish.discard_open_csv(run)
 

@@ -13,11 +13,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from throttlescope.operators import grid
-from throttlescope.operators.frames import derive, project
-from throttlescope.operators.joins import lookup_join, narrowed
+from throttlescope.operators.frames import aggregate, derive, project
+from throttlescope.operators.joins import dimension_join, fits_broadcast, lookup_join
 from throttlescope.operators.networks import address_networks, attach_network
 from throttlescope.operators.quality import PERIODS, filter_period
-from throttlescope.operators.rates import merge_sums, sum_tests
+from throttlescope.operators.rates import SUMS_OF_ONE_TEST, merge_sums, sum_tests
 from throttlescope.plans.warehouse import HISTORY, IP_AS, IP_LOCATIONS, history_since
 from throttlescope.runtime import concurrently, staged
 from throttlescope.schemas import GRID_CELL
@@ -36,6 +36,7 @@ COUNTRY_TOTALS = Table("country_totals", {**GRID_CELL, **grid.COUNTRY, **grid.TO
 NETWORK_TOTALS = Table("network_totals", {**GRID_CELL, **grid.NETWORK, **grid.TOTALS})
 
 _ALL_DATA, _WIDEST_TRAILING, *_ = PERIODS
+_KEY = ("ip", "origin", "recency", "doubt")
 _LOOKED_UP = (*grid.COUNTRY, *grid.NETWORK, "answered", "allocated")
 
 
@@ -93,30 +94,38 @@ def _sums_in_play(store: Store, covered: int, as_of: datetime) -> Iterator[DataF
     if covered:
         recent = filter_period(store.read(HISTORY), _WIDEST_TRAILING, as_of)
         tests = tests.union(derive(recent.where(f"ingest_run <= {covered}"), origin="'recent'"))
-    key = ["ip", "origin", "recency", "doubt"]
-    days = sum_tests(derive(grid.with_recency(tests, as_of), day="date(date_test)"), [*key, "day"])
-    days = days.drop("day")
     places = project(store.read(IP_LOCATIONS), "ip", *grid.COUNTRY)
     networks = derive(address_networks(store.read(IP_AS)), has_answer=True)
+    dated = derive(grid.with_recency(tests, as_of), day="date(date_test)")
+    if fits_broadcast(places) and fits_broadcast(networks):
+        days = project(dated, *_KEY, **SUMS_OF_ONE_TEST, begin_date="day", end_date="day")
+    else:
+        # Before a join that shuffles, this leaves even the busiest address with few rows.
+        days = sum_tests(dated, [*_KEY, "day"]).drop("day")
     with ExitStack() as scratch:
         hold = scratch.enter_context
         if covered:
             days = hold(staged(days))
-            days = days.unionByName(hold(staged(_stored_sums(store, days, scratch))))
-            places, networks = (hold(narrowed(table, days, "ip")) for table in (places, networks))
+            in_play = hold(staged(_addresses_in_play(store, days)))
+            stored = _of_addresses(store.read(ADDRESS_SUMS), in_play.where("changed"))
+            days = days.unionByName(derive(stored, origin="'stored'", recency=1))
+            places, networks = _of_addresses(places, in_play), _of_addresses(networks, in_play)
         located = lookup_join(days, places, "ip", "left")
         joined = attach_network(located, networks, "left", day="end_date")
         spans = derive(joined, answered="has_answer IS TRUE", day="if(answered, NULL, end_date)")
-        sums = merge_sums(spans, [*key, *_LOOKED_UP, "day"]).drop("day")
+        sums = merge_sums(spans, [*_KEY, *_LOOKED_UP, "day"]).drop("day")
         yield derive(hold(staged(sums)), sign=1, first_period="if(origin = 'recent', 2, 1)")
 
 
-def _stored_sums(store: Store, days: DataFrame, scratch: ExitStack) -> DataFrame:
-    tested = days.where("origin = 'new'").select("ip")
-    changed = tested.union(store.read(OPEN_ADDRESSES).select("ip")).distinct()
-    changed = scratch.enter_context(staged(changed))
-    candidates = scratch.enter_context(narrowed(store.read(ADDRESS_SUMS), changed, "ip"))
-    return derive(lookup_join(candidates, changed, "ip", "left_semi"), origin="'stored'", recency=1)
+def _addresses_in_play(store: Store, days: DataFrame) -> DataFrame:
+    """The addresses of `days` and the open ones; `changed` unless they have only recent tests."""
+    tested = project(days, "ip", changed="origin = 'new'")
+    still_open = project(store.read(OPEN_ADDRESSES), "ip", changed=True)
+    return aggregate(tested.union(still_open), ["ip"], changed="any(changed)")
+
+
+def _of_addresses(table: DataFrame, addresses: DataFrame) -> DataFrame:
+    return dimension_join(table, addresses.select("ip"), "ip", "left_semi")
 
 
 def _withdrawn(store: Store, sums: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from throttlescope import schemas
 from throttlescope.operators.intervals import SEGMENTS, disjoint_segments
+from throttlescope.runtime import concurrently
 from throttlescope.sources import feeds
 from throttlescope.sources.store import Run, Store, Table
 
@@ -72,11 +73,16 @@ class Geography:
 
 def write_edition(run: Run, feed: feeds.Feed, rows: DataFrame) -> DataFrame:
     """Replace a lookup table. Returns what lookups read: its segments, or else the table itself."""
-    stored = run.write(feed.table, rows)
-    if segments := _SEGMENTS_OF.get(feed.name):
-        payload = [name for name in segments.columns if name not in SEGMENTS]
-        return run.write(segments, disjoint_segments(stored, payload))
-    return stored
+    if feed.name not in _SEGMENTS_OF:
+        return run.write(feed.table, rows)
+    table = _SEGMENTS_OF[feed.name]
+    payload = [name for name in table.columns if name not in SEGMENTS]
+    segments, _ = concurrently(
+        rows.sparkSession,
+        lambda: run.write(table, disjoint_segments(rows, payload)),
+        lambda: run.save(feed.table, rows),
+    )
+    return segments
 
 
 def stored_isp_tables(store: Store) -> tuple[DataFrame, DataFrame]:

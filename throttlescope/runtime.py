@@ -24,6 +24,8 @@ _SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The reports and every batch of a stream use more generated classes than Spark keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing the months of one run of the history takes less time than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Streams keep state for every address, which need not fit in the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

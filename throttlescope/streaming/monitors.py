@@ -78,14 +78,8 @@ def _sum_changes(tests: DataFrame) -> DataFrame:
     Spark emits only the new sums. The earlier ones are these less the batch's own tests.
     """
     running = derive(rates.sum_tests(tests, ["ip"]), sign="explode(array(-1, 1))")
-    undone = project(
-        tests,
-        "ip",
-        **{f"{rate}_sum": f"-{value}" for rate, value in rates.RATE_INPUTS.items()},
-        **{f"{rate}_count": f"nvl2({value}, -1, 0)" for rate, value in rates.RATE_INPUTS.items()},
-        number_tests=-1,
-        sign=-1,
-    )
+    negated = {name: f"-{value}" for name, value in rates.SUMS_OF_ONE_TEST.items()}
+    undone = project(tests, "ip", **negated, sign=-1)
     return running.unionByName(undone, allowMissingColumns=True)
 
 
