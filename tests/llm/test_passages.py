@@ -104,11 +104,12 @@ def test_windows_hold_every_passage_once_under_its_min_hash(spark):
 
 def test_removal_keeps_the_first_copy_and_all_original_text(spark, without_broadcasts):
     shared, twice = "é " + prose(70, "shared"), prose(60, "twice")
-    rows = [(n, f"é {prose(20, n)}\n{shared}\n{prose(20, -n)}") for n in range(1, 700)]
+    rows = [(n, f"é {prose(20, n)}{n}\n{shared}\n{n}{prose(20, -n)}") for n in range(1, 700)]
     rows += [(800, shared.replace(" ", "\n")), (801, None), (802, ""), (None, shared)]
     rows += [(803, f"{twice} {twice}"), (804, f"{shared} {prose(30, 804)} {shared}")]
     found = by_id(passages.remove_repeated_passages(frame(spark, rows)))
     assert found.keys() == {doc_id for doc_id, _ in rows} - {800}
     assert all(found[n].text == dict(rows)[n] for n in (1, 801, 802, 803, None))
-    assert all(found[n].text == f"é {prose(20, n)}\n\n{prose(20, -n)}" for n in range(2, 700))
+    for n in range(2, 700):
+        assert found[n].text == f"é {prose(20, n)}{n}\n\n{n}{prose(20, -n)}"
     assert found[804].text == f" {prose(30, 804)} " and found[2].n_chars == len(found[2].text)
