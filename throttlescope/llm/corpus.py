@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 
 from throttlescope.operators.frames import project, spread
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def texts(documents: DataFrame, **columns: str) -> DataFrame:
-    """`doc_id`, the named expressions and a `text` that is never null, on all cores."""
+    """`doc_id`, the named expressions and a `text` that is never null, on all cores.
+
+    Each batch for Python is held several times outside the heap. Unless the session has chosen a
+    size for them, they are therefore limited to 4 MB.
+    """
+    settings = documents.sparkSession.conf
+    settings.set(_BATCH_BYTES, settings.get(_BATCH_BYTES, "4m"))
     chosen = {"doc_id": "CAST(doc_id AS bigint)", **columns, "text": "coalesce(text, '')"}
     return spread(project(documents, **chosen))
 
