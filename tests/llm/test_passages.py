@@ -73,6 +73,35 @@ def test_earlier_fragments_hide_no_passage(spark):
     assert sorted((row.doc_id, row.source_id) for row in rows) == [(4, 3), (5, 3)]
 
 
+def scattered(passage: list[str], starts: range, seed: object) -> str:
+    """An unrelated text that holds single shingles of a passage, far from each other."""
+    return " ".join(" ".join([*passage[n : n + 5], prose(50, (seed, n))]) for n in starts)
+
+
+def test_a_repeat_is_found_although_most_of_its_shingles_are_older(spark):
+    corpus = {}
+    for n in range(40):
+        passage = words(50, n)
+        corpus[n] = scattered(passage, range(35), n)
+        corpus[1000 + n] = corpus[2000 + n] = " ".join(passage)
+    rows = passages.repeated_passages(frame(spark, corpus)).collect()
+    assert sorted((row.source_id, row.doc_id) for row in rows) == [
+        (1000 + n, 2000 + n) for n in range(40)
+    ]
+
+
+def test_near_copies_are_found_although_all_their_shingles_are_older(spark, without_broadcasts):
+    corpus = {}
+    for n in range(100):
+        passage = words(60, n)
+        corpus[n] = scattered(passage, range(56), n)
+        corpus[1000 + n] = " ".join([*words(40, f"a{n}"), *passage, *words(40, f"b{n}")])
+        corpus[2000 + n] = " ".join([*passage[:30], "changed", *passage[31:], *words(40, f"c{n}")])
+    rows = passages.repeated_passages(frame(spark, corpus)).collect()
+    assert all(row.doc_id == row.source_id + 1000 >= 2000 for row in rows)
+    assert len({row.doc_id for row in rows}) >= 93
+
+
 def test_near_copies_are_found_and_rewrites_are_not(spark):
     corpus = {}
     for n in range(200):

@@ -3,17 +3,18 @@
 1. Each text is reduced to its compact windows under a few hash functions.
 2. A window is paired with the earliest window of the same signature. A passage in a million
    documents thus gives a million pairs, not their square.
-3. An interval join merges the overlapping windows of two documents into a candidate, and tells
+3. The earliest window may share no more than one shingle with the later ones. Two overlapping
+   windows with different sources are therefore also paired with the earliest text that has both.
+4. An interval join merges the overlapping windows of two documents into a candidate, and tells
    whether enough hash functions agree on some passage in it.
-4. Only the candidates are cut from the texts, and verified by their exact Jaccard similarity.
-5. The earliest window may share no more than one shingle with the later ones. What a source does
-   not explain is therefore matched among those later windows, by hashes of whole passages.
+5. Only the candidates are cut from the texts, and verified by their exact Jaccard similarity.
+6. What a source does not explain is matched among the later windows, by hashes of whole passages.
 
-Step 5 makes the result complete for verbatim repeats: each of their words is reported in every
+Step 6 makes the result complete for verbatim repeats: each of their words is reported in every
 document but the first that holds them. A near copy is found with the usual min-hash probability,
-which at the default settings is 97% for the shortest and least similar ones. That chance falls, and
-step 5 costs more, the more of its shingles also occur in earlier, unrelated texts. A corpus in
-which most shingles recur therefore calls for longer ones.
+which at the default settings is 97% for the shortest and least similar ones. By step 3 that holds
+even where each of its shingles occurs in some earlier text, as in a large corpus. The chance falls
+only if an earlier text holds much of the passage, yet too little to be similar itself.
 """
 
 from pyspark.sql import DataFrame
@@ -28,6 +29,8 @@ from throttlescope.runtime import materialize, releasing_shuffles, staged
 
 _PAIR = ("doc_id", "source_id")
 _MATCH = ("doc_id", "start", "end", "source_id", "source_start", "source_end", "similarity")
+_WINDOW = ("doc_id", "function", "start", "slack", "end", "members")
+_SOURCE = ("source_id", "source_start", "source_end")
 _EXTENT = {
     "start": "min(start)",
     "end": "max(end)",
@@ -35,6 +38,9 @@ _EXTENT = {
     "source_end": "max(source_end)",
 }
 
+# Stands for the hash function of a window that joins those of two functions.
+_JOINT = -1
+
 
 def repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """One row per passage of `doc_id` that repeats one of a document with a smaller id.
@@ -52,8 +58,11 @@ def repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -
     identified = texts(documents.where("doc_id IS NOT NULL"))
     encoded = project(identified, "doc_id", text="CAST(text AS binary)")
     with releasing_shuffles(documents.sparkSession):
-        with staged(compact_windows(encoded, rule)) as windows:
-            candidates = materialize(_join_intervals(_with_earliest(windows), rule))
+        with (
+            staged(compact_windows(encoded, rule)) as windows,
+            staged(_overlapping(_with_earliest(windows), rule)) as shared,
+        ):
+            candidates = materialize(_join_intervals(_with_joint_windows(shared), rule))
         with staged(_cut_excerpts(candidates, encoded)) as excerpts:
             compared = verify_candidates(_with_excerpts(candidates, excerpts), rule)
             with staged(compared) as findings:
@@ -102,16 +111,49 @@ def _with_earliest(rows: DataFrame) -> DataFrame:
         source_end="earliest.start + earliest.length",
     )
     paired = lookup_join(rows, materialize(sources), "signature", identity="doc_id")
-    later = paired.where("doc_id != source_id OR start != source_start")
-    return derive(later, end="start + length")
+    return derive(paired, end="start + length")
+
+
+def _overlapping(shared: DataFrame, rule: PassageRule) -> DataFrame:
+    """The windows that can gather enough votes, since they share a passage with another one.
+
+    `joints` are the unions of a window with those before it whose sources lie elsewhere. Only the
+    latest window of each function can overlap it, so there is at most one per function.
+    """
+    in_order = "PARTITION BY doc_id ORDER BY start, function"
+    window = f"struct(signature, start, slack, end, members, {', '.join(_SOURCE)})"
+    latest = ", ".join(
+        f"""last(if(function = {function}, {window}, NULL)) IGNORE NULLS
+            OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+        for function in range(rule.hash_functions)
+    )
+    swept = derive(shared, latest=f"array({latest})", next_start=f"lead(start) OVER ({in_order})")
+    met = derive(swept, met="filter(latest, other -> other.start + other.slack >= start)")
+    if rule.min_votes > 1:
+        met = met.where("size(met) > 0 OR next_start <= start + slack")
+    elsewhere = """greatest(members, other.members) > 2 AND (other.source_id != source_id
+        OR other.source_start > source_end OR other.source_end < source_start)"""
+    union = """named_struct('signature', signature ^ other.signature,
+        'start', other.start, 'length', greatest(end, other.end) - other.start)"""
+    joints = f"transform(filter(met, other -> {elsewhere}), other -> {union})"
+    return project(met, *_WINDOW, *_SOURCE, joints=joints)
+
+
+def _with_joint_windows(shared: DataFrame) -> DataFrame:
+    """All single and joint windows that have an earlier source."""
+    joint = _with_earliest(project(shared, "doc_id", "inline(joints)")).where("doc_id != source_id")
+    joint = derive(joint, function=f"{_JOINT}Y", slack=0).select(*_WINDOW, *_SOURCE)
+    single = shared.where("doc_id != source_id OR start != source_start")
+    return single.drop("joints").unionByName(joint)
 
 
 def _join_intervals(pairs: DataFrame, rule: PassageRule) -> DataFrame:
     """Merge windows that overlap in both documents into candidates.
 
     The starts of one function's windows never overlap, so a candidate is `voted` if some start
-    lies in `min_votes` windows. Its `open_ranges`, as alternating bounds, are the starts of the
-    first function's windows that have further partners besides the source.
+    lies in `min_votes` windows, or if it has a joint one. The first function's windows are searched
+    for verbatim repeats whatever the vote. The `open_ranges`, as alternating bounds, are the starts
+    of those that have further partners besides the source.
     """
     in_order = "PARTITION BY doc_id, source_id ORDER BY start, function"
     apart = f"""start > max(end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
@@ -121,6 +163,7 @@ def _join_intervals(pairs: DataFrame, rule: PassageRule) -> DataFrame:
     runs = aggregate(
         derive(derive(pairs, apart=apart), run=run),
         [*_PAIR, "run"],
+        first_function="min(function)",
         firsts="sort_array(collect_list(start))",
         lasts="sort_array(collect_list(start + slack))",
         open_ranges="""flatten(sort_array(collect_set(array(start, start + slack + 1))
@@ -128,9 +171,10 @@ def _join_intervals(pairs: DataFrame, rule: PassageRule) -> DataFrame:
         **_EXTENT,
     )
     stacked = f"transform(lasts, (last, n) -> get(firsts, n + {rule.min_votes - 1}) <= last)"
-    voted = f"doc_id != source_id AND array_contains({stacked}, true) IS TRUE"
-    candidates = project(runs, *_PAIR, *_EXTENT, "open_ranges", voted=voted)
-    return candidates.where("voted OR size(open_ranges) > 0")
+    enough = f"first_function = {_JOINT} OR array_contains({stacked}, true) IS TRUE"
+    candidates = derive(runs, voted=f"doc_id != source_id AND ({enough})")
+    wanted = candidates.where("voted OR first_function = 0")
+    return wanted.select(*_PAIR, *_EXTENT, "open_ranges", "voted")
 
 
 def _cut_excerpts(candidates: DataFrame, encoded: DataFrame) -> DataFrame:

@@ -5,6 +5,10 @@ go to the outer branch, and those within the radius plus `reach` to the inner on
 inequality, two fingerprints at most `reach` bits apart then share a branch, so no pair across
 branches has to be compared. The upper levels deal the corpus into shards; the lower ones run
 inside the task that holds a shard.
+
+The near copies of one text form a cloud that is hardly wider than `reach`, so that most of it lies
+in both branches of any vantage point. Such a node deals the bits into `reach + 1` blocks instead,
+and has branches for the values of each block: two close fingerprints agree in at least one.
 """
 
 import math
@@ -28,11 +32,11 @@ _LEAF_SIZE = 256
 _LEVELS_PER_PASS = 6
 _SAMPLE_PER_SHARD = 4096
 _VANTAGE_TRIALS = 3
+_SHARDS_PER_BLOCK = 64
 
 # The share of a node's fingerprints in its larger branch: as a rule, and at most for a split to
-# make shards smaller or to save comparisons.
+# save comparisons.
 _USUAL_SHARE = 0.6
-_SHRINKING_SHARE = 0.9
 _SAVING_SHARE = 0.7
 
 
@@ -40,7 +44,7 @@ def deal_into_shards(points: DataFrame, reach: int, max_size: int = MAX_SHARD_SI
     """Repeat each row for every `shard` that its `fingerprint` falls in.
 
     Fingerprints must be distinct. Any two within `reach` bits of each other share a shard. Shards
-    are split until they hold at most `max_size` rows or no vantage point separates them.
+    are split until they hold at most `max_size` rows, which must exceed 2 ** `reach`.
     """
     dealt = derive(points, shard="0L")
     largest = points.count()
@@ -63,41 +67,63 @@ def close_pairs(fingerprints: np.ndarray, reach: int) -> Iterator[np.ndarray]:
     The smaller position comes first. A pair that shares several leaves comes once for each.
     """
     fingerprints = fingerprints.view(np.uint64)
-    pending = [np.arange(len(fingerprints))]
-    while pending:
-        members = pending.pop()
+    for members in leaves(fingerprints, reach):
         points = fingerprints[members]
-        if len(points) > _LEAF_SIZE and (split := _best_split(points, reach, _SAVING_SHARE)):
-            pending += [members[branch] for branch in _branches(points, *split, reach)]
-            continue
         for start in range(0, len(points), _LEAF_SIZE):
             differing = np.bitwise_count(points[start : start + _LEAF_SIZE, None] ^ points[start:])
             pairs = np.array(np.divmod(np.flatnonzero(differing <= reach), differing.shape[1]))
             yield members[start + pairs[:, pairs[0] < pairs[1]]]
 
 
+def leaves(fingerprints: np.ndarray, reach: int) -> Iterator[np.ndarray]:
+    """The ascending positions in each leaf of a tree that is split while that saves comparisons."""
+    pending = [np.arange(len(fingerprints))]
+    while pending:
+        members = pending.pop()
+        points = fingerprints[members]
+        if len(points) <= _LEAF_SIZE:
+            branches = ()
+        elif split := _best_split(points, reach):
+            branches = _branches(points, *split, reach)
+        else:
+            branches = _block_branches(points, reach)
+        pending += [members[branch] for branch in branches]
+        if not branches:
+            yield members
+
+
 def _split_shards(dealt: DataFrame, crowded: DataFrame, levels: int, reach: int) -> DataFrame:
     """Fit a subtree to each crowded shard, and send its rows to the leaves."""
 
     def fit(sample: pa.Table) -> pa.Table:
         points = np.sort(sample["fingerprint"].to_numpy()).view(np.uint64)
         vantages, radii = _fit_subtree(points, levels, reach)
-        return pa.table({"shard": sample["shard"][:1], "vantages": [vantages], "radii": [radii]})
+        blocks = _bit_blocks(points, reach).view(np.int64) if radii[1] < 0 else None
+        return pa.table(
+            {
+                "shard": sample["shard"][:1],
+                "vantages": [vantages],
+                "radii": [radii],
+                "blocks": pa.array([blocks], pa.list_(pa.int64())),
+            }
+        )
 
     counted = lookup_join(dealt, materialize(crowded), "shard", identity="fingerprint")
     sample = counted.where(f"pmod(xxhash64(fingerprint), members) < {_SAMPLE_PER_SHARD}")
     trees = sample.groupBy("shard").applyInArrow(
-        fit, "shard bigint, vantages array<bigint>, radii array<tinyint>"
+        fit, "shard bigint, vantages array<bigint>, radii array<tinyint>, blocks array<bigint>"
     )
     distance = "bit_count(fingerprint ^ vantages[node])"
     children = f"""CASE WHEN coalesce(radii[node], -1) < 0 THEN array(node)
         WHEN {distance} <= radii[node] THEN array(2 * node)
         WHEN {distance} <= radii[node] + {reach} THEN array(2 * node, 2 * node + 1)
         ELSE array(2 * node + 1) END"""
-    leaves = f"""aggregate(sequence(1, {levels}), array(1),
+    by_distance = f"""aggregate(sequence(1, {levels}), array(1),
         (nodes, level) -> flatten(transform(nodes, node -> {children})))"""
+    by_block = f"""transform(blocks,
+        block -> xxhash64(block, pmod(xxhash64(fingerprint & block), {_SHARDS_PER_BLOCK})))"""
     placed = lookup_join(dealt, materialize(trees), "shard", "left", identity="fingerprint")
-    routed = project(placed, *dealt.columns, leaf=f"explode({leaves})")
+    routed = project(placed, *dealt.columns, leaf=f"explode(coalesce({by_block}, {by_distance}))")
     return project(routed, *dealt.drop("shard").columns, shard="xxhash64(shard, leaf)")
 
 
@@ -107,16 +133,16 @@ def _fit_subtree(points: np.ndarray, levels: int, reach: int) -> tuple[np.ndarra
     pending = [(1, points)]
     while pending:
         node, points = pending.pop()
-        if node < len(radii) and (split := _best_split(points, reach, _SHRINKING_SHARE)):
+        if node < len(radii) and (split := _best_split(points, reach)):
             vantages[node], radii[node] = split
             inner, outer = _branches(points, *split, reach)
             pending += [(2 * node, points[inner]), (2 * node + 1, points[outer])]
     return vantages.view(np.int64), radii
 
 
-def _best_split(points: np.ndarray, reach: int, max_share: float) -> tuple[np.uint64, int] | None:
+def _best_split(points: np.ndarray, reach: int) -> tuple[np.uint64, int] | None:
     """The vantage point and radius whose larger branch is smallest, if it is small enough."""
-    best, smallest = None, max_share * len(points)
+    best, smallest = None, _SAVING_SHARE * len(points)
     for vantage in points[:: math.ceil(len(points) / _VANTAGE_TRIALS)]:
         within = np.bincount(np.bitwise_count(points ^ vantage), minlength=65 + reach).cumsum()
         larger = np.maximum(within[reach:], len(points) - within[:65])
@@ -130,3 +156,25 @@ def _branches(
 ) -> tuple[np.ndarray, np.ndarray]:
     distances = np.bitwise_count(points ^ vantage)
     return distances <= radius + reach, distances > radius
+
+
+def _bit_blocks(points: np.ndarray, reach: int) -> np.ndarray:
+    """`reach + 1` disjoint masks, which take turns at the bits that vary most among the points."""
+    bits = np.uint64(1) << np.arange(64, dtype=np.uint64)
+    imbalance = [abs(2 * np.count_nonzero(points & bit) - len(points)) for bit in bits]
+    bits = bits[np.argsort(imbalance, kind="stable")]
+    return np.array([bits[turn :: reach + 1].sum() for turn in range(reach + 1)])
+
+
+def _block_branches(points: np.ndarray, reach: int) -> list[np.ndarray]:
+    """The positions with each value of each block, or none if that saves no comparisons.
+
+    Rare values share a branch, up to the size of a leaf.
+    """
+    branches, half = [], _LEAF_SIZE // 2
+    for block in _bit_blocks(points, reach):
+        order = np.argsort(points & block)
+        _, starts, sizes = np.unique(points[order] & block, return_index=True, return_counts=True)
+        cuts = starts[1:][(np.diff(starts // half) > 0) | (sizes[1:] > half)]
+        branches += map(np.sort, np.split(order, cuts))
+    return branches if sum(len(branch) ** 2 for branch in branches) < len(points) ** 2 else []
