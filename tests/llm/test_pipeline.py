@@ -15,9 +15,9 @@ from throttlescope.runtime import materialize
 
 # Names that the operators use for their own working columns and results.
 CLASHING = (
-    "fingerprint component_id unwanted_id copy_number edited_text owner_id spans start end content "
+    "fingerprint component_id listed_id copy_number edited_text owner_id spans start end content "
     "words lines host path features blank kept score quality label n_words n_tokens subset ids "
-    "length secrets _salt _key"
+    "length secrets copies _salt _key"
 ).split()
 
 # Each report, with the number of rows that it gives for the awkward table.

@@ -6,7 +6,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from throttlescope.operators.frames import project, spread
+from throttlescope.operators.frames import aggregate, project, spread
+from throttlescope.runtime import materialize
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -51,16 +52,27 @@ def unused_name(frame: DataFrame, name: str) -> str:
 
 def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose `doc_id` is not among the unwanted. Rows without an id stay."""
-    name = unused_name(documents, "unwanted_id")
-    ids = project(unwanted, **{name: "doc_id"})
-    return documents.join(ids, F.col("doc_id") == F.col(name), "left_anti")
+    return _join_ids(documents, unwanted, "left_anti")
 
 
-def once_per_id(documents: DataFrame) -> DataFrame:
-    """Of the rows that share a `doc_id`, the one whose text sorts first."""
+def first_of_repeated(documents: DataFrame) -> DataFrame:
+    """For each `doc_id` that several rows share, the row whose text sorts first, with null last.
+
+    Those ids are found from their column alone, so that only their own texts are sorted.
+    """
+    counts = aggregate(documents.select("doc_id"), ["doc_id"], copies="count(doc_id)")
+    rows = _join_ids(documents, materialize(counts.where("copies > 1")), "left_semi")
     name = unused_name(documents, "copy_number")
     number = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text")))
-    return documents.withColumn(name, number).where(f"{name} = 1").drop(name)
+    return materialize(rows.withColumn(name, number).where(f"{name} = 1").drop(name))
+
+
+def once_per_id(documents: DataFrame) -> DataFrame:
+    """Reduce the rows that share a `doc_id` to the `first_of_repeated`. Rows without an id stay."""
+    firsts = first_of_repeated(documents)
+    if firsts.isEmpty():
+        return documents
+    return where_identified(documents, lambda rows: without_ids(rows, firsts)).union(firsts)
 
 
 def where_identified(documents: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -76,3 +88,8 @@ def with_edited_text(documents: DataFrame, edited: Column) -> DataFrame:
         length = F.length(name).cast(documents.schema["n_chars"].dataType)
         changes["n_chars"] = F.coalesce(length, "n_chars")
     return documents.withColumn(name, edited).withColumns(changes).drop(name)
+
+
+def _join_ids(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    name = unused_name(documents, "listed_id")
+    return documents.join(project(listed, **{name: "doc_id"}), F.col("doc_id") == F.col(name), how)

@@ -101,12 +101,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest id of each group, once even if its row is repeated.
 
-    All texts without words, null ones included, form one group. Rows without an id stay, and so do
-    further columns.
+    An id with several texts stands for the one that sorts first. All texts without words, null ones
+    included, form one group. Rows without an id stay, and so do further columns.
     """
+    documents = once_per_id(documents)
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
     copies = materialize(groups.where("doc_id != component_id").select("doc_id"))
-    return where_identified(documents, lambda rows: once_per_id(without_ids(rows, copies)))
+    return where_identified(documents, lambda rows: without_ids(rows, copies))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
