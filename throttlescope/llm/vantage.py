@@ -46,8 +46,9 @@ def deal_into_shards(points: DataFrame, reach: int, max_size: int = MAX_SHARD_SI
     Fingerprints must be distinct. Any two within `reach` bits of each other share a shard. Shards
     are split until they hold at most `max_size` rows, which must exceed 2 ** `reach`.
     """
-    dealt = derive(points, shard="0L")
-    largest = points.count()
+    # Written out, since Spark would plan the joins on a constant key as nested loops.
+    dealt = materialize(derive(points, shard="0L"))
+    largest = dealt.count()
     cores = points.sparkSession.sparkContext.defaultParallelism
     size = min(max_size, max(largest // cores, _MIN_SHARD_SIZE))
     sizes = aggregate(dealt, ["shard"], members="count(*)")
