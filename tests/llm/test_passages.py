@@ -2,7 +2,7 @@
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -142,3 +142,14 @@ def test_removal_keeps_the_first_copy_and_all_original_text(spark, without_broad
     for n in range(2, 700):
         assert found[n].text == f"é {prose(20, n)}{n}\n\n{n}{prose(20, -n)}"
     assert found[804].text == f" {prose(30, 804)} " and found[2].n_chars == len(found[2].text)
+
+
+def test_only_the_first_text_of_an_id_is_searched_and_cut(spark):
+    shared, other = f"a {prose(70, 'shared')}", "é" * 2000
+    rows = [(1, shared), (1, "z"), (2, f"{shared} rest"), (2, f"{shared} rest"), (2, other)]
+    rows += [(2, None), (3, f"{shared} more")]
+    found = passages.repeated_passages(frame(spark, rows)).collect()
+    assert sorted(found) == [(n, 0, len(shared), 1, 0, len(shared), 1.0) for n in (2, 3)]
+    kept = passages.remove_repeated_passages(frame(spark, rows)).select("doc_id", "text").collect()
+    expected = [*rows[:2], (2, " rest"), (2, " rest"), (2, other), (2, None), (3, " more")]
+    assert Counter(map(tuple, kept)) == Counter(expected)

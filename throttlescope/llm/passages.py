@@ -21,7 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from throttlescope.llm.compact_windows import PassageRule, compact_windows
-from throttlescope.llm.corpus import let, texts, unused_name, where_identified, with_edited_text
+from throttlescope.llm.corpus import (
+    first_of_repeated,
+    let,
+    once_per_id,
+    texts,
+    unused_name,
+    where_identified,
+    with_edited_text,
+)
 from throttlescope.llm.passage_checks import verify_candidates
 from throttlescope.operators.frames import aggregate, derive, project
 from throttlescope.operators.joins import lookup_join
@@ -50,12 +58,13 @@ def repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -
     similarity. The passages of a document may overlap, but none lies inside another.
 
     Case in A-Z and the kind of white space are ignored. Repeats within one document do not count,
-    and so neither do repeated rows. Rows without an id take no part.
+    and so neither do repeated rows. An id with several texts stands for the one that sorts first.
+    Rows without an id take no part.
 
     A null text counts as empty and a long one is read whole. Further columns are ignored, and an
     empty table gives no rows.
     """
-    identified = texts(documents.where("doc_id IS NOT NULL"))
+    identified = texts(once_per_id(documents.select("doc_id", "text").where("doc_id IS NOT NULL")))
     encoded = project(identified, "doc_id", text="CAST(text AS binary)")
     with releasing_shuffles(documents.sparkSession):
         with (
@@ -74,21 +83,24 @@ def repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -
 def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """Cut the `repeated_passages` out, and drop the documents that this leaves without words.
 
-    All other rows stay as they are, also those that had no words or have no id. Further columns
-    stay too, but for `n_chars`, which follows the text.
+    All other rows stay as they are, also those that had no words, have no id or are a further text
+    of their id. Further columns stay too, but for `n_chars`, which follows the text.
     """
-    owner, spans = unused_name(documents, "owner_id"), unused_name(documents, "spans")
-    found = project(repeated_passages(documents, rule), "start", "end", **{owner: "doc_id"})
-    cuts = aggregate(found, [owner], **{spans: "sort_array(collect_list(struct(start, end)))"})
-    cuts = materialize(cuts)
+    owner, spans, content = (unused_name(documents, n) for n in ("owner_id", "spans", "content"))
+    found = repeated_passages(documents, rule)
+    cuts = aggregate(found, ["doc_id"], spans="sort_array(collect_list(struct(start, end)))")
+    firsts = first_of_repeated(documents.select("doc_id", "text"))
+    searched = project(firsts, "doc_id", content="xxhash64(text)")
+    cuts = materialize(cuts.join(searched, "doc_id", "left").toDF(owner, spans, content))
+    same_text = F.expr(f"doc_id = {owner} AND ({content} IS NULL OR {content} = xxhash64(text))")
     between = f"""zip_with(array_prepend({spans}.end, 0), {spans}.start, (kept_from, kept_to) ->
         string(substr(utf8, int(kept_from) + 1, int(nvl(kept_to, length(utf8)) - kept_from))))"""
     rest = let("utf8", "binary(text)", f"array_join({between}, '')")
 
     def cut(rows: DataFrame) -> DataFrame:
-        joined = rows.join(cuts, F.col("doc_id") == F.col(owner), "left")
+        joined = rows.join(cuts, same_text, "left")
         edited = with_edited_text(joined, F.expr(f"if({spans} IS NULL, NULL, {rest})"))
-        return edited.where(rf"{spans} IS NULL OR text RLIKE r'\S'").drop(owner, spans)
+        return edited.where(rf"{spans} IS NULL OR text RLIKE r'\S'").drop(owner, spans, content)
 
     return where_identified(documents, cut)
 
