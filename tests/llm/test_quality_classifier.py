@@ -9,6 +9,7 @@ import pytest
 from tests.llm.corpora import by_id, frame, prose
 from throttlescope.llm import quality_classifier, queries
 from throttlescope.llm.quality_classifier import classify_quality, shrink_by_site
+from throttlescope.llm.quality_model import FEATURES, fit_quality_model
 
 
 def evidence(spark, rows: list[tuple[str | None, str | None, float]]):
@@ -27,6 +28,16 @@ def test_accuracy_on_held_out_labels(spark, data_root):
     assert np.mean([found[row.doc_id].kept == row.quality for row in held_out]) >= 0.98
 
 
+def test_a_repeated_row_with_repeated_labels_is_one_example(spark):
+    def fitted(rows: int):
+        ids = spark.range(rows).selectExpr("least(id, 9) AS doc_id")
+        features = f"array_repeat(float(doc_id / 10), {len(FEATURES)}) AS features"
+        labels = ids.selectExpr("doc_id", "int(doc_id > 4) AS quality")
+        return fit_quality_model(ids.selectExpr("doc_id", features), labels)
+
+    assert fitted(200_000) == fitted(10)
+
+
 def test_sites_improve_weak_evidence(spark, without_broadcasts):
     generator = np.random.default_rng(0)
     rows, truth = [], []

@@ -76,7 +76,10 @@ def classify_quality(
 
 
 def drop_low_quality(documents: DataFrame, labels: DataFrame, **options: object) -> DataFrame:
-    """The documents that `classify_quality` does not reject. Rows without an id stay."""
+    """The documents that `classify_quality` does not reject.
+
+    Rows without an id stay. Those that share one go together if any of them is rejected.
+    """
     verdicts = classify_quality(documents, labels, **options)
     return without_ids(documents, materialize(verdicts.where("NOT kept").select("doc_id")))
 

@@ -71,9 +71,9 @@ def fit_quality_model(
     several for one document are averaged. Without any, the model finds every document good.
     """
     known = labels.selectExpr("doc_id", "CAST(quality AS double) AS good").where("good IN (0, 1)")
-    examples = aggregate(
-        described.join(known, "doc_id"), ["doc_id"], good="avg(good)", features="min(features)"
-    )
+    # One verdict per id, so that repeated rows and repeated labels do not multiply in the join.
+    labelled = described.join(aggregate(known, ["doc_id"], good="avg(good)"), "doc_id")
+    examples = aggregate(labelled, ["doc_id", "good"], features="min(features)")
     sample = hash_sample(examples, "doc_id", max_rows, examples.count())
     if not sample.num_rows:
         return QualityModel(1.0, (0.0,) * len(FEATURES))
