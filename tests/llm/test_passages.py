@@ -115,6 +115,62 @@ def test_near_copies_are_found_and_rewrites_are_not(spark):
     assert len(rows) >= 190
 
 
+def revised(passage: list[str], changes: dict[int, str]) -> list[str]:
+    return [changes.get(n, word) for n, word in enumerate(passage)]
+
+
+def similar_pairs(corpus: dict[int, str]) -> set[tuple[int, int]]:
+    """Each document with every earlier one that is similar enough as a whole, by brute force."""
+    tokens = {doc_id: text.split() for doc_id, text in corpus.items()}
+    held = {n: {tuple(t[k : k + 5]) for k in range(len(t) - 4)} for n, t in tokens.items()}
+    pairs = ((a, b) for a in held for b in held if b < a)
+    return {(a, b) for a, b in pairs if len(held[a] & held[b]) / len(held[a] | held[b]) >= 0.8}
+
+
+def votes(text: str, other: str, rule: PassageRule) -> int:
+    """The most min-hashes on which any shortest passages of two texts agree."""
+
+    def min_hashes(text: str) -> np.ndarray:
+        shingles = sequence_hashes(Words.of(pa.array([text.encode()])).hashes, rule.shingle_words)
+        shortest = np.lib.stride_tricks.sliding_window_view(shingles, rule.min_shingles)
+        return np.array([mix(shortest, n).min(axis=1) for n in range(rule.hash_functions)])
+
+    return (min_hashes(text)[:, :, None] == min_hashes(other)[:, None]).sum(axis=0).max()
+
+
+def assert_equal_to_brute_force(rows: list, corpus: dict[int, str]) -> None:
+    rule, similar = PassageRule(), similar_pairs(corpus)
+    voted = {(a, b) for a, b in similar if votes(corpus[a], corpus[b], rule) >= rule.min_votes}
+    found = {(row.doc_id, row.source_id) for row in rows}
+    assert voted - found == set() and found <= similar
+    assert len(found) >= 0.95 * len(similar)
+
+
+def test_a_third_revision_is_matched_with_the_second(spark):
+    corpus = {}
+    for n in range(100):
+        revisions = [{}, {20: "second"}, {20: "second", 40: "third"}]
+        for k, changes in enumerate(revisions):
+            corpus[1000 * k + n] = " ".join(revised(words(60, n), changes))
+    rows = passages.repeated_passages(frame(spark, corpus)).collect()
+    assert_equal_to_brute_force(rows, corpus)
+
+
+def test_the_one_similar_variant_is_found_among_many(spark, without_broadcasts):
+    template = words(60, "template")
+    corpus = {n: " ".join(revised(template, {20: f"a{n}", 40: f"b{n}"})) for n in range(200)}
+    for n in range(100, 200):
+        corpus[1000 + n] = " ".join(revised(template, {20: f"a{n}", 40: f"c{n}"}))
+    # Every shingle that the last two share has more holders than are tried at first.
+    for n in range(60):
+        changes = {8: f"d{n}", 20: "late", 32: f"e{n}", 40: f"f{n}", 50: f"g{n}"}
+        corpus[2000 + n] = " ".join(revised(template, changes))
+    for n in (3000, 3001):
+        corpus[n] = " ".join(revised(template, {20: "late", 40: f"h{n}"}))
+    rows = passages.repeated_passages(frame(spark, corpus)).collect()
+    assert_equal_to_brute_force(rows, corpus)
+
+
 def test_windows_hold_every_passage_once_under_its_min_hash(spark):
     text, rule = f"{prose(400, 0)} {'ab ' * 300}".encode(), PassageRule()
     encoded = spark.createDataFrame(pa.table({"doc_id": [1], "text": [text]}))

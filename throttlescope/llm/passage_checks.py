@@ -79,7 +79,7 @@ def _findings(
         if np.array_equal(own.passages, source.passages):
             yield match(0, len(own.starts), 0, len(source.starts)), 1.0
             return
-        copied_from = _first_places(own.passages, source.passages)
+        copied_from = first_places(own.passages, source.passages)
         unreported = copied_from >= 0
         for span, similarity in _similar_spans(own, source, rule) if voted else ():
             unreported[span[0] : span[1] - rule.min_words + 1] = False
@@ -105,7 +105,7 @@ def _similar_spans(
     half a passage of original text with it, it is split where the shared shingles lie furthest
     apart.
     """
-    places = _first_places(own.shingles, source.shingles)
+    places = first_places(own.shingles, source.shingles)
     pending = [np.flatnonzero(places >= 0)]
     while pending:
         shared = pending.pop()
@@ -127,7 +127,7 @@ def _similar_spans(
             pending += np.split(shared, [cuts[len(cuts) // 2]])
 
 
-def _first_places(values: np.ndarray, among: np.ndarray) -> np.ndarray:
+def first_places(values: np.ndarray, among: np.ndarray) -> np.ndarray:
     """Where each value first occurs in `among`, or -1."""
     order = np.argsort(among, kind="stable")
     places = order.take(np.searchsorted(among[order], values), mode="clip")

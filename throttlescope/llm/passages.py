@@ -9,12 +9,14 @@
    whether enough hash functions agree on some passage in it.
 5. Only the candidates are cut from the texts, and verified by their exact Jaccard similarity.
 6. What a source does not explain is matched among the later windows, by hashes of whole passages.
+7. Where min-hashes have further holders, words that are still unreported are sought in those too,
+   until one of them verifies or none is left.
 
 Step 6 makes the result complete for verbatim repeats: each of their words is reported in every
 document but the first that holds them. A near copy is found with the usual min-hash probability,
 which at the default settings is 97% for the shortest and least similar ones. By step 3 that holds
-even where each of its shingles occurs in some earlier text, as in a large corpus. The chance falls
-only if an earlier text holds much of the passage, yet too little to be similar itself.
+even where each of its shingles occurs in some earlier text, as in a large corpus, and by step 7
+where an earlier text holds much of the passage, yet too little to be similar itself.
 """
 
 from pyspark.sql import DataFrame
@@ -31,6 +33,7 @@ from throttlescope.llm.corpus import (
     with_edited_text,
 )
 from throttlescope.llm.passage_checks import verify_candidates
+from throttlescope.llm.passage_variants import with_variant_matches
 from throttlescope.operators.frames import aggregate, derive, project
 from throttlescope.operators.joins import lookup_join
 from throttlescope.runtime import materialize, releasing_shuffles, staged
@@ -39,6 +42,7 @@ _PAIR = ("doc_id", "source_id")
 _MATCH = ("doc_id", "start", "end", "source_id", "source_start", "source_end", "similarity")
 _WINDOW = ("doc_id", "function", "start", "slack", "end", "members")
 _SOURCE = ("source_id", "source_start", "source_end")
+_CROWDED = ("crowded_start", "crowded_end")
 _EXTENT = {
     "start": "min(start)",
     "end": "max(end)",
@@ -72,12 +76,16 @@ def repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -
             staged(_overlapping(_with_earliest(windows), rule)) as shared,
         ):
             candidates = materialize(_join_intervals(_with_joint_windows(shared), rule))
-        with staged(_cut_excerpts(candidates, encoded)) as excerpts:
+        regions = materialize(_crowded_regions(candidates))
+        with staged(_cut_excerpts(candidates, regions, encoded)) as excerpts:
             compared = verify_candidates(_with_excerpts(candidates, excerpts), rule)
             with staged(compared) as findings:
                 verified = findings.where("similarity > 0").select(*_MATCH)
                 others = _match_among_themselves(findings.where("similarity = 0"))
-                return materialize(_outermost(verified.unionByName(others)))
+                found = materialize(verified.unionByName(others))
+            placed = derive(regions, place=_place("doc_id", "start", "end"))
+            found = with_variant_matches(found, placed.join(excerpts, "place"), rule)
+        return materialize(_outermost(found))
 
 
 def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -131,6 +139,8 @@ def _overlapping(shared: DataFrame, rule: PassageRule) -> DataFrame:
 
     `joints` are the unions of a window with those before it whose sources lie elsewhere. Only the
     latest window of each function can overlap it, so there is at most one per function.
+    `crowded_start` and `crowded_end` bound its union with those of the same source, if both have
+    further holders.
     """
     in_order = "PARTITION BY doc_id ORDER BY start, function"
     window = f"struct(signature, start, slack, end, members, {', '.join(_SOURCE)})"
@@ -148,15 +158,25 @@ def _overlapping(shared: DataFrame, rule: PassageRule) -> DataFrame:
     union = """named_struct('signature', signature ^ other.signature,
         'start', other.start, 'length', greatest(end, other.end) - other.start)"""
     joints = f"transform(filter(met, other -> {elsewhere}), other -> {union})"
-    return project(met, *_WINDOW, *_SOURCE, joints=joints)
+    crowd = f"filter(met, other -> least(members, other.members) > 2 AND NOT ({elsewhere}))"
+    if rule.min_votes == 1:
+        crowd = f"filter(array({window}), other -> members > 2)"
+    return project(
+        derive(met, crowd=crowd),
+        *_WINDOW,
+        *_SOURCE,
+        joints=joints,
+        crowded_start="array_min(crowd.start)",
+        crowded_end="if(size(crowd) > 0, greatest(end, array_max(crowd.end)), NULL)",
+    )
 
 
 def _with_joint_windows(shared: DataFrame) -> DataFrame:
     """All single and joint windows that have an earlier source."""
     joint = _with_earliest(project(shared, "doc_id", "inline(joints)")).where("doc_id != source_id")
-    joint = derive(joint, function=f"{_JOINT}Y", slack=0).select(*_WINDOW, *_SOURCE)
+    joint = derive(joint, function=f"{_JOINT}Y", slack=0, crowded_start="start", crowded_end="end")
     single = shared.where("doc_id != source_id OR start != source_start")
-    return single.drop("joints").unionByName(joint)
+    return single.drop("joints").unionByName(joint.select(*_WINDOW, *_SOURCE, *_CROWDED))
 
 
 def _join_intervals(pairs: DataFrame, rule: PassageRule) -> DataFrame:
@@ -180,19 +200,36 @@ def _join_intervals(pairs: DataFrame, rule: PassageRule) -> DataFrame:
         lasts="sort_array(collect_list(start + slack))",
         open_ranges="""flatten(sort_array(collect_set(array(start, start + slack + 1))
             FILTER (WHERE function = 0 AND members > 2)))""",
+        crowded_start="min(crowded_start)",
+        crowded_end="max(crowded_end)",
         **_EXTENT,
     )
     stacked = f"transform(lasts, (last, n) -> get(firsts, n + {rule.min_votes - 1}) <= last)"
     enough = f"first_function = {_JOINT} OR array_contains({stacked}, true) IS TRUE"
     candidates = derive(runs, voted=f"doc_id != source_id AND ({enough})")
-    wanted = candidates.where("voted OR first_function = 0")
-    return wanted.select(*_PAIR, *_EXTENT, "open_ranges", "voted")
+    wanted = candidates.where("voted OR first_function = 0 OR crowded_start IS NOT NULL")
+    return wanted.select(*_PAIR, *_EXTENT, *_CROWDED, "open_ranges", "voted")
+
+
+def _crowded_regions(candidates: DataFrame) -> DataFrame:
+    """The stretches of overlapping candidates in which more than two windows share min-hashes."""
+    both = """stack(2, doc_id, least(start, crowded_start), greatest(end, crowded_end),
+        source_id, source_start, source_end) AS (doc_id, start, end)"""
+    sides = project(candidates, both, crowded="crowded_start IS NOT NULL")
+    places = aggregate(sides, ["doc_id", "start"], end="max(end)", crowded="any(crowded)")
+    in_order = "PARTITION BY doc_id ORDER BY start"
+    apart = f"start > max(end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    runs = derive(derive(places, apart=apart), run=f"count_if(apart) OVER ({in_order})")
+    merged = aggregate(
+        runs, ["doc_id", "run"], start="min(start)", end="max(end)", crowded="any(crowded)"
+    )
+    return merged.where("crowded").select("doc_id", "start", "end")
 
 
-def _cut_excerpts(candidates: DataFrame, encoded: DataFrame) -> DataFrame:
-    """The `excerpt` at each `place` that any candidate needs, once however many need it."""
+def _cut_excerpts(candidates: DataFrame, regions: DataFrame, encoded: DataFrame) -> DataFrame:
+    """The `excerpt` at each `place` of a candidate or region, once however many need it."""
     both = "stack(2, doc_id, start, end, source_id, source_start, source_end)"
-    places = candidates.selectExpr(f"{both} AS (doc_id, start, end)")
+    places = candidates.selectExpr(f"{both} AS (doc_id, start, end)").union(regions)
     wanted = aggregate(places, ["doc_id"], wanted="collect_set(struct(start, end))")
     cut = project(
         encoded.join(wanted, "doc_id").selectExpr("doc_id", "text", "inline(wanted)"),
