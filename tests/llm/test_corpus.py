@@ -1,20 +1,23 @@
-"""Rows that share an id are reduced to one, and no other text is shuffled for it."""
+"""Rows that are equal in id and text are reduced to one, and no other text is shuffled for it."""
 
 import pytest
 
 from tests.llm.corpora import frame, physical_plan, prose
 from throttlescope.llm import simhash
-from throttlescope.llm.corpus import once_per_id
+from throttlescope.llm.corpus import DistinctTexts
 
 
 @pytest.mark.parametrize("broadcasts", [True, False])
-def test_the_first_text_of_each_id_stays(spark, request, broadcasts):
+def test_each_text_of_an_id_stays_once(spark, request, broadcasts):
     if not broadcasts:
         request.getfixturevalue("without_broadcasts")
     rows = [(1, "b"), (1, None), (1, "a"), (2, "c"), (3, None), (3, None), (None, "d"), (None, "d")]
-    kept = once_per_id(frame(spark, rows + [(4, "e")] * 500)).select("doc_id", "text").collect()
-    expected = [(1, "a"), (2, "c"), (3, None), (4, "e"), (None, "d"), (None, "d")]
-    assert sorted(map(tuple, kept), key=str) == expected
+    distinct = DistinctTexts(frame(spark, rows + [(4, "e")] * 500))
+    kept = distinct.rows.select("doc_id", "text").collect()
+    expected = [(1, "a"), (1, "b"), (1, None), (2, "c"), (3, None), (4, "e")]
+    assert sorted(map(tuple, kept), key=str) == [*expected, (None, "d"), (None, "d")]
+    numbered = dict(distinct.numbered().collect())
+    assert [numbered[n] for n in sorted(numbered)] == [text for _, text in expected]
 
 
 def test_dropping_few_copies_shuffles_no_other_text(spark):
@@ -28,4 +31,11 @@ def test_an_id_with_two_texts_takes_no_group_with_it(spark):
     first, second = f"a {prose(40, 1)}", f"b {prose(40, 2)}"
     rows = [(1, first), (2, first), (2, second), (3, second)]
     kept = simhash.drop_near_duplicates(frame(spark, rows)).select("doc_id", "text").collect()
-    assert sorted(kept) == [(1, first), (3, second)]
+    assert sorted(kept) == [(1, first), (2, second)]
+
+
+def test_unique_texts_of_one_id_all_stay(spark):
+    rows = [(2**63 - 1, prose(40, n)) for n in range(3)]
+    copy = (2**63 - 1, f"{prose(40, 0)} ")
+    kept = simhash.drop_near_duplicates(frame(spark, [copy, *rows]))
+    assert sorted(kept.select("doc_id", "text").collect()) == sorted(rows)

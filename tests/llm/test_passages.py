@@ -200,7 +200,18 @@ def test_removal_keeps_the_first_copy_and_all_original_text(spark, without_broad
     assert found[804].text == f" {prose(30, 804)} " and found[2].n_chars == len(found[2].text)
 
 
-def test_only_the_first_text_of_an_id_is_searched_and_cut(spark):
+def test_every_text_of_an_id_is_searched_and_cut(spark):
+    one, two = prose(70, "one"), prose(70, "two")
+    rows = [(1, "a"), (1, f"z {one}"), (2, f"a {two}"), (2, f"bb {one}"), (2, f"ccc {two}")]
+    assert sorted(passages.repeated_passages(frame(spark, rows)).collect()) == [
+        (2, 3, 3 + len(one), 1, 2, 2 + len(one), 1.0),
+        (2, 4, 4 + len(two), 2, 2, 2 + len(two), 1.0),
+    ]
+    kept = passages.remove_repeated_passages(frame(spark, rows)).select("doc_id", "text").collect()
+    assert sorted(kept) == [*rows[:3], (2, "bb "), (2, "ccc ")]
+
+
+def test_a_cut_applies_to_its_own_text_of_an_id_only(spark):
     shared, other = f"a {prose(70, 'shared')}", "é" * 2000
     rows = [(1, shared), (1, "z"), (2, f"{shared} rest"), (2, f"{shared} rest"), (2, other)]
     rows += [(2, None), (3, f"{shared} more")]

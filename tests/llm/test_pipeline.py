@@ -17,7 +17,7 @@ from throttlescope.runtime import materialize
 CLASHING = (
     "fingerprint component_id listed_id copy_number edited_text owner_id spans start end content "
     "words lines host path features blank kept score quality label n_words n_tokens subset ids "
-    "length secrets copies _salt _key"
+    "length secrets copies number _salt _key"
 ).split()
 
 # Each report, with the number of rows that it gives for the awkward table.

@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from throttlescope.operators.frames import aggregate, project, spread
+from throttlescope.operators.joins import lookup_join
 from throttlescope.runtime import materialize
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_KEY = "concat_ws(' ', doc_id, xxhash64(text))"
 
 
 def texts(documents: DataFrame, **columns: str) -> DataFrame:
@@ -55,24 +57,55 @@ def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     return _join_ids(documents, unwanted, "left_anti")
 
 
-def first_of_repeated(documents: DataFrame) -> DataFrame:
-    """For each `doc_id` that several rows share, the row whose text sorts first, with null last.
+class DistinctTexts:
+    """The documents of a corpus, where each different text of a `doc_id` is one of its own.
 
-    Those ids are found from their column alone, so that only their own texts are sorted.
+    `rows` has one row for each, and all rows without an id. Each has a number that follows the
+    order of ids and then of texts, with null last. It is the id itself if no id has several texts.
+    Shared ids are found from their column alone, so that only their own texts are sorted.
     """
-    counts = aggregate(documents.select("doc_id"), ["doc_id"], copies="count(doc_id)")
-    rows = _join_ids(documents, materialize(counts.where("copies > 1")), "left_semi")
-    name = unused_name(documents, "copy_number")
-    number = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text")))
-    return materialize(rows.withColumn(name, number).where(f"{name} = 1").drop(name))
-
-
-def once_per_id(documents: DataFrame) -> DataFrame:
-    """Reduce the rows that share a `doc_id` to the `first_of_repeated`. Rows without an id stay."""
-    firsts = first_of_repeated(documents)
-    if firsts.isEmpty():
-        return documents
-    return where_identified(documents, lambda rows: without_ids(rows, firsts)).union(firsts)
+
+    def __init__(self, documents: DataFrame):
+        self.rows, self._numbers = documents, None
+        counts = aggregate(documents.select("doc_id"), ["doc_id"], copies="count(doc_id)")
+        shared = materialize(counts.where("copies > 1"))
+        if shared.isEmpty():
+            return
+        name = unused_name(documents, "copy_number")
+        copy = F.row_number().over(Window.partitionBy("doc_id", "text").orderBy("doc_id"))
+        copies = _join_ids(documents, shared, "left_semi").withColumn(name, copy)
+        distinct = materialize(copies.where(f"{name} = 1").drop(name))
+        others = where_identified(documents, lambda rows: without_ids(rows, shared))
+        self.rows = others.union(distinct)
+        if distinct.count() > shared.count():
+            alone = project(others.where("doc_id IS NOT NULL"), "doc_id", key=_KEY, text="NULL")
+            keys = project(distinct, "doc_id", key=_KEY, text="text").union(alone)
+            ordered = keys.orderBy("doc_id", F.asc_nulls_last("text"))
+            numbers = project(ordered, "doc_id", "key", number="monotonically_increasing_id()")
+            self._numbers = materialize(numbers)
+
+    def numbered(self) -> DataFrame:
+        """The `text` of each document that has an id, with its number as `doc_id`."""
+        identified = self.rows.select("doc_id", "text").where("doc_id IS NOT NULL")
+        return project(self.with_number(identified, "number"), "number AS doc_id", "text")
+
+    def with_number(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add their numbers to rows of the corpus that have an id."""
+        if self._numbers is None:
+            return rows.withColumn(name, F.col("doc_id"))
+        key = unused_name(rows, f"{name}_key")
+        numbers = self._numbers.select("key", "number").toDF(key, name)
+        return rows.join(numbers, F.expr(f"{_KEY} = {key}")).drop(key)
+
+    def with_ids(self, rows: DataFrame, first: str, second: str) -> DataFrame:
+        """Turn the numbers in two columns back into ids."""
+        if self._numbers is None:
+            return rows
+        for column, other in ((first, second), (second, first)):
+            ids = self._numbers.select("number", "doc_id").toDF(column, "given_id")
+            joined = lookup_join(rows, ids, column, identity=other)
+            rows = joined.withColumn(column, F.col("given_id").cast("bigint")).drop("given_id")
+        return rows
 
 
 def where_identified(documents: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:

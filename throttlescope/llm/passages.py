@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 
 from throttlescope.llm.compact_windows import PassageRule, compact_windows
 from throttlescope.llm.corpus import (
-    first_of_repeated,
+    DistinctTexts,
     let,
-    once_per_id,
     texts,
     unused_name,
     where_identified,
@@ -55,21 +54,50 @@ _JOINT = -1
 
 
 def repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
-    """One row per passage of `doc_id` that repeats one of a document with a smaller id.
+    """One row per passage of `doc_id` that repeats one of an earlier document.
 
     `start` and the exclusive `end` are offsets in the UTF-8 bytes of the text, as are
     `source_start` and `source_end` in that of `source_id`. `similarity` is their exact Jaccard
     similarity. The passages of a document may overlap, but none lies inside another.
 
     Case in A-Z and the kind of white space are ignored. Repeats within one document do not count,
-    and so neither do repeated rows. An id with several texts stands for the one that sorts first.
+    and so neither do repeated rows. Documents are ordered by id and then by text: each different
+    text of an id is one of its own, with its own offsets, and may be the source of the next.
     Rows without an id take no part.
 
     A null text counts as empty and a long one is read whole. Further columns are ignored, and an
     empty table gives no rows.
     """
-    identified = texts(once_per_id(documents.select("doc_id", "text").where("doc_id IS NOT NULL")))
-    encoded = project(identified, "doc_id", text="CAST(text AS binary)")
+    distinct = DistinctTexts(documents.select("doc_id", "text"))
+    return distinct.with_ids(_search(distinct.numbered(), rule), *_PAIR)
+
+
+def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
+    """Cut the `repeated_passages` out, and drop the documents that this leaves without words.
+
+    All other rows stay as they are, also those that had no words or have no id. Further columns
+    stay too, but for `n_chars`, which follows the text.
+    """
+    owner, spans, number = (unused_name(documents, n) for n in ("owner_id", "spans", "number"))
+    distinct = DistinctTexts(documents.select("doc_id", "text"))
+    found = _search(distinct.numbered(), rule)
+    cuts = aggregate(found, ["doc_id"], spans="sort_array(collect_list(struct(start, end)))")
+    cuts = materialize(cuts.toDF(owner, spans))
+    between = f"""zip_with(array_prepend({spans}.end, 0), {spans}.start, (kept_from, kept_to) ->
+        string(substr(utf8, int(kept_from) + 1, int(nvl(kept_to, length(utf8)) - kept_from))))"""
+    rest = let("utf8", "binary(text)", f"array_join({between}, '')")
+
+    def cut(rows: DataFrame) -> DataFrame:
+        joined = distinct.with_number(rows, number).join(cuts, F.col(number) == cuts[owner], "left")
+        edited = with_edited_text(joined, F.expr(f"if({spans} IS NULL, NULL, {rest})"))
+        return edited.where(rf"{spans} IS NULL OR text RLIKE r'\S'").drop(owner, spans, number)
+
+    return where_identified(documents, cut)
+
+
+def _search(documents: DataFrame, rule: PassageRule) -> DataFrame:
+    """The repeated passages of documents that each have an id of their own."""
+    encoded = project(texts(documents), "doc_id", text="CAST(text AS binary)")
     with releasing_shuffles(documents.sparkSession):
         with (
             staged(compact_windows(encoded, rule)) as windows,
@@ -88,31 +116,6 @@ def repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -
         return materialize(_outermost(found))
 
 
-def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
-    """Cut the `repeated_passages` out, and drop the documents that this leaves without words.
-
-    All other rows stay as they are, also those that had no words, have no id or are a further text
-    of their id. Further columns stay too, but for `n_chars`, which follows the text.
-    """
-    owner, spans, content = (unused_name(documents, n) for n in ("owner_id", "spans", "content"))
-    found = repeated_passages(documents, rule)
-    cuts = aggregate(found, ["doc_id"], spans="sort_array(collect_list(struct(start, end)))")
-    firsts = first_of_repeated(documents.select("doc_id", "text"))
-    searched = project(firsts, "doc_id", content="xxhash64(text)")
-    cuts = materialize(cuts.join(searched, "doc_id", "left").toDF(owner, spans, content))
-    same_text = F.expr(f"doc_id = {owner} AND ({content} IS NULL OR {content} = xxhash64(text))")
-    between = f"""zip_with(array_prepend({spans}.end, 0), {spans}.start, (kept_from, kept_to) ->
-        string(substr(utf8, int(kept_from) + 1, int(nvl(kept_to, length(utf8)) - kept_from))))"""
-    rest = let("utf8", "binary(text)", f"array_join({between}, '')")
-
-    def cut(rows: DataFrame) -> DataFrame:
-        joined = rows.join(cuts, same_text, "left")
-        edited = with_edited_text(joined, F.expr(f"if({spans} IS NULL, NULL, {rest})"))
-        return edited.where(rf"{spans} IS NULL OR text RLIKE r'\S'").drop(owner, spans, content)
-
-    return where_identified(documents, cut)
-
-
 def _with_earliest(rows: DataFrame) -> DataFrame:
     """Pair each row with the first of its `signature`, if two documents or more have that."""
     groups = aggregate(

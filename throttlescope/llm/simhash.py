@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from throttlescope.llm.components import connected_components, smallest_reachable
-from throttlescope.llm.corpus import once_per_id, texts, where_identified, without_ids
+from throttlescope.llm.corpus import DistinctTexts, texts, unused_name, where_identified
 from throttlescope.llm.tasks import of_each_text
 from throttlescope.llm.vantage import MAX_SHARD_SIZE, close_pairs, deal_into_shards
 from throttlescope.operators.frames import aggregate, project
@@ -101,13 +101,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest id of each group, once even if its row is repeated.
 
-    An id with several texts stands for the one that sorts first. All texts without words, null ones
-    included, form one group. Rows without an id stay, and so do further columns.
+    Each different text of an id is a document of its own; if they tie, the one that sorts first
+    stays. All texts without words, null ones included, form one group. Rows without an id stay, and
+    so do further columns.
     """
-    documents = once_per_id(documents)
-    groups = near_duplicate_groups(documents, shingle_words, max_distance)
+    distinct, number = DistinctTexts(documents), unused_name(documents, "number")
+    groups = near_duplicate_groups(distinct.numbered(), shingle_words, max_distance)
     copies = materialize(groups.where("doc_id != component_id").select("doc_id"))
-    return where_identified(documents, lambda rows: without_ids(rows, copies))
+
+    def without_copies(rows: DataFrame) -> DataFrame:
+        rows = distinct.with_number(rows, number)
+        return rows.join(copies, rows[number] == copies["doc_id"], "left_anti").drop(number)
+
+    return where_identified(distinct.rows, without_copies)
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
