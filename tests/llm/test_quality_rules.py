@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from hashlib import sha256
 
 from tests.llm.corpora import by_id, frame, physical_plan, prose
 from throttlescope.llm import queries
@@ -66,6 +67,14 @@ def test_frequent_lines_go_on_their_own_host_only(spark, without_broadcasts):
     assert found[None].clean_text == prose(40, 52)
 
 
+def test_the_report_digests_the_cleaned_text(spark, tmp_path):
+    rows = [(n, f"{prose(40, n)}\n{FOOTER}") for n in range(5)] + [(5, prose(40, 5)), (6, None)]
+    frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(queries.quality_rule_verdicts(spark, str(tmp_path)))
+    for n, clean in enumerate([*(prose(40, n) for n in range(6)), ""]):
+        assert found[n].clean_sha256 == sha256(clean.encode()).hexdigest()
+
+
 def test_small_hosts_are_judged_by_share(spark):
     rows = [(n, f"{prose(40, n)}\n{FOOTER}", "en", None) for n in range(5)]
     rows += [(10 + n, f"{prose(40, n)}\n{FOOTER}", "en", "four") for n in range(4)]

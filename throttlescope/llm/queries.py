@@ -49,9 +49,9 @@ def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's measures, its share of boilerplate, and whether the rules keep it."""
-    documents = read_table(spark, folder)
-    return quality_rules.apply_quality_rules(documents, SITE["host"]).drop("clean_text")
+    """Each document's measures, its verdict, and a digest of its text without boilerplate."""
+    judged = quality_rules.apply_quality_rules(read_table(spark, folder), SITE["host"])
+    return project(judged, *judged.drop("clean_text").columns, clean_sha256="sha2(clean_text, 256)")
 
 
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
