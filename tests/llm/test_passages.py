@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import by_id, frame, prose, words
-from throttlescope.llm import passages, queries
+from throttlescope.llm import passage_checks, passage_tiles, passage_variants, passages, queries
 from throttlescope.llm.compact_windows import PassageRule, compact_windows
 from throttlescope.llm.shingles import Words, mix, sequence_hashes
 
@@ -171,6 +171,71 @@ def test_the_one_similar_variant_is_found_among_many(spark, without_broadcasts):
     assert_equal_to_brute_force(rows, corpus)
 
 
+@pytest.fixture
+def compared_variants(monkeypatch) -> list[int]:
+    """How many pairs of variants each pass compares by their texts."""
+    counts, verify = [], passage_variants.verify_candidates
+
+    def counting(pairs, rule):
+        counts.append(pairs.count())
+        return verify(pairs, rule)
+
+    monkeypatch.setattr(passage_variants, "verify_candidates", counting)
+    return counts
+
+
+def test_texts_of_repeated_words_are_not_compared_pair_by_pair(spark, compared_variants):
+    corpus = {n: " ".join([*["ha"] * 40, *[f"own{n}"] * 3, *["ho"] * 40]) for n in range(100)}
+    corpus[100] = corpus[99]
+    rows = passages.repeated_passages(frame(spark, corpus)).collect()
+    assert [(row.doc_id, row.source_id) for row in rows] == [(100, 99)]
+    assert sum(compared_variants) < len(corpus)
+
+
+def test_holders_of_only_one_of_two_adjacent_passages_are_ruled_out(spark, compared_variants):
+    head, body = words(30, "head"), words(80, "body")
+    corpus = {n: " ".join([*head, *body, f"own{n}"]) for n in range(60)}
+    for n in range(20):
+        notice = words(80, f"notice{n}")
+        corpus[100 + n] = corpus[200 + n] = " ".join(notice)
+        corpus[300 + n] = " ".join([*head, *notice, *body])
+    rows = passages.repeated_passages(frame(spark, corpus)).collect()
+    assert_sound_and_complete(rows, corpus, PassageRule())
+    assert sum(compared_variants) == 0
+
+
+def test_no_pair_is_lost_between_tiles(spark, monkeypatch):
+    monkeypatch.setattr(passage_tiles, "_TILE_BYTES", 100)
+    corpus = {}
+    for n in range(100):
+        for k, changes in enumerate([{}, {20: "second"}, {20: "second", 40: "third"}]):
+            corpus[1000 * k + n] = " ".join(revised(words(60, n), changes))
+    assert_equal_to_brute_force(passages.repeated_passages(frame(spark, corpus)).collect(), corpus)
+
+
+@pytest.mark.parametrize("shingle_words", [1, 3, 5])
+def test_no_word_of_a_match_is_ruled_out(shingle_words):
+    generator, matches = random.Random(shingle_words), 0
+    rule = PassageRule(min_words=16, shingle_words=shingle_words)
+    for _ in range(500):
+        runs = (words(generator.choice([1, 2, 9]), generator.randrange(12)) for _ in range(16))
+        text = [word for run in runs for word in run * generator.choice([1, 1, 2, 8])]
+        other = revised(text, {generator.randrange(len(text)): "other" for _ in range(8)})
+        texts = pa.array([" ".join(each).encode() for each in (text, other)])
+        own, source = passage_checks._excerpts(pa.array([2, 1]), pa.array([0, 0]), texts, rule)
+        held = np.isin(own.shingles, source.shingles)
+        hashes = Words.of(texts[:1]).hashes
+        matchable = passage_variants._matchable(hashes, own.shingles, held, rule)
+        known, entries = np.unique(own.shingles, return_inverse=True)
+        ranks = passage_tiles._ranks(known, source.shingles)[entries, None]
+        for (first, stop, *_), _ in passage_checks._similar_spans(own, source, rule):
+            assert matchable[first:stop].all()
+            for word in (first, generator.randrange(first, stop), stop - 1):
+                assert passage_tiles.Seeker(own.shingles, np.array([word]), rule).could_match(ranks)
+            matches += 1
+    assert matches > 300
+
+
 def test_windows_hold_every_passage_once_under_its_min_hash(spark):
     text, rule = f"{prose(400, 0)} {'ab ' * 300}".encode(), PassageRule()
     encoded = spark.createDataFrame(pa.table({"doc_id": [1], "text": [text]}))

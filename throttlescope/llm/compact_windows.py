@@ -46,6 +46,11 @@ class PassageRule:
     def min_shingles(self) -> int:
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def reach(self) -> int:
+        """The least distance of two shingles with half a passage between them."""
+        return self.shingle_words + (self.min_words + 1) // 2
+
 
 def compact_windows(encoded: DataFrame, rule: PassageRule) -> DataFrame:
     """The windows of each `doc_id` and its UTF-8 `text`, under each hash `function`.

@@ -2,8 +2,8 @@
 
 Equal excerpts count as one variant. A variant with unreported words is compared with more and more
 of the earlier ones that share a shingle near those words, until the words are reported or no
-variant is left that could match them. Shingles that the same variants hold form a circle, and are
-looked up as one.
+variant is left that could match them. Shingles that much the same variants hold form a circle, and
+are looked up as one.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from throttlescope.llm.compact_windows import PassageRule
 from throttlescope.llm.passage_checks import first_places, verify_candidates
+from throttlescope.llm.passage_tiles import promising_pairs, repetitions
 from throttlescope.llm.shingles import Words, sequence_hashes
 from throttlescope.llm.tasks import slices
 from throttlescope.operators.frames import aggregate, derive, project
@@ -22,11 +23,12 @@ from throttlescope.operators.joins import lookup_join
 from throttlescope.runtime import materialize, staged
 
 # The largest circle that the first pass tries in full, and the factor by which each pass raises it.
+# Both are powers of two, as are the rounded sizes of the larger circles.
 _FIRST_HOLDERS = 8
 _GROWTH = 16
 
 _LOTS = 2**30
-_SEEKER = ("variant", "doc_id", "start", "excerpt")
+_SEEKER = ("variant", "doc_id", "start", "excerpt", "size")
 _OPEN = ("shingle", "circle", "holders")
 
 
@@ -39,11 +41,14 @@ def with_variant_matches(found: DataFrame, regions: DataFrame, rule: PassageRule
 
         variants = keep(_variants(regions))
         shingles = _shingles(variants, rule)
+        # In a cloud of near copies each shingle lacks a few other holders, but seldom the extremes.
+        few, rounded = f"count(*) <= {_FIRST_HOLDERS}", "shiftleft(1L, length(bin(count(*) - 1)))"
+        extremes = f"xxhash64(min(variant), max(variant), {rounded})"
         counts = aggregate(
             shingles,
             ["shingle"],
-            circle="bit_xor(variant)",
-            holders="count(*)",
+            circle=f"if({few}, bit_xor(variant), {extremes})",
+            holders=f"if({few}, count(*), {rounded})",
             first_id="min(doc_id)",
         )
         shared = keep(counts.where("holders > 1"))
@@ -53,14 +58,15 @@ def with_variant_matches(found: DataFrame, regions: DataFrame, rule: PassageRule
             circles="collect_set(struct(circle, holders))",
             older=f"collect_list(struct({', '.join(_OPEN)})) FILTER (WHERE doc_id > first_id)",
         )
-        held = keep(held)
-        holdings = project(held, "variant", "doc_id", "inline(circles)")
+        held = keep(held.join(variants.select("variant", "size"), "variant"))
+        holdings = project(held, "variant", "doc_id", "size", "inline(circles)")
         older = held.where("size(older) > 0").select("variant", *(f"older.{c}" for c in _OPEN))
         seekers = variants.join(older, "variant")
         limit = _FIRST_HOLDERS
         while not (seekers := keep(_with_probes(seekers, found, limit, rule))).isEmpty():
-            with staged(_pairs(seekers, holdings, limit)) as pairs:
-                matches = verify_candidates(_with_texts(pairs, seekers, variants), rule)
+            with promising_pairs(seekers, _drawn(holdings, limit), variants, rule) as pairs:
+                voted = derive(pairs, voted="true", open_ranges="CAST(array() AS array<int>)")
+                matches = verify_candidates(voted, rule)
                 found = found.union(materialize(matches.select(*found.columns)))
             limit *= _GROWTH
         return found
@@ -71,7 +77,7 @@ def _variants(regions: DataFrame) -> DataFrame:
     places = aggregate(regions, ["doc_id", "excerpt"], starts="collect_list(start)")
     firsts = aggregate(places, ["excerpt"], earliest="min(struct(doc_id, starts))")
     rows = project(firsts, "earliest.doc_id", "excerpt", start="explode(earliest.starts)")
-    return derive(rows, variant="xxhash64(excerpt, start)")
+    return derive(rows, variant="xxhash64(excerpt, start)", size="length(excerpt)")
 
 
 def _shingles(variants: DataFrame, rule: PassageRule) -> DataFrame:
@@ -93,6 +99,7 @@ def _with_probes(seekers: DataFrame, found: DataFrame, limit: int, rule: Passage
 
     A variant lists each `shingle` that is open, which means that some of its `holders` have not
     been tried. A probed `circle` with at most `limit` of them is closed by this pass.
+    `sought` are the places of the words that a match could add.
     """
 
     def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,16 +110,16 @@ def _with_probes(seekers: DataFrame, found: DataFrame, limit: int, rule: Passage
                 spans = np.searchsorted(words.starts[low:high], np.reshape(reported or [], (-1, 2)))
                 unreported = ~_covered(*spans.T, high - low)
                 listed = np.array([rows[name][n].values.to_numpy() for name in _OPEN])
-                probes = _probes(words.hashes[low:high], listed, unreported, limit, rule)
+                probes, sought = _probes(words.hashes[low:high], listed, unreported, limit, rule)
                 if probes.size:
                     _, circles, holders = listed
                     stays = (holders > limit) | ~np.isin(circles, probes)
                     chosen.append(n)
-                    states.append((*(values[stays] for values in listed), probes))
+                    states.append((*(values[stays] for values in listed), probes, sought))
             if chosen:
                 lists = [pa.array(column, pa.list_(pa.int64())) for column in zip(*states)]
                 columns = [*rows.select(_SEEKER).take(chosen).columns, *lists]
-                yield pa.record_batch(columns, [*_SEEKER, *_OPEN, "probes"])
+                yield pa.record_batch(columns, [*_SEEKER, *_OPEN, "probes", "sought"])
 
     spans = aggregate(found, ["doc_id"], spans="collect_set(struct(start, end))")
     inside = "filter(spans, s -> s.end > start AND s.start < start + length(excerpt))"
@@ -120,40 +127,37 @@ def _with_probes(seekers: DataFrame, found: DataFrame, limit: int, rule: Passage
     joined = seekers.join(spans, "doc_id", "left")
     return project(joined, *_SEEKER, *_OPEN, reported=reported).mapInArrow(
         probe,
-        """variant bigint, doc_id bigint, start int, excerpt binary,
-        shingle array<bigint>, circle array<bigint>, holders array<bigint>, probes array<bigint>""",
+        """variant bigint, doc_id bigint, start int, excerpt binary, size int,
+        shingle array<bigint>, circle array<bigint>, holders array<bigint>,
+        probes array<bigint>, sought array<bigint>""",
     )
 
 
 def _probes(
     words: np.ndarray, listed: np.ndarray, unreported: np.ndarray, limit: int, rule: PassageRule
-) -> np.ndarray:
-    """The circles in which to seek a source for the unreported words in this pass.
+) -> tuple[np.ndarray, np.ndarray]:
+    """The circles in which to seek a source in this pass, and the unreported words it could match.
 
     A source must hold an open shingle on either side of a word, so the rarer side is enough. Of the
     circles above the limit there, the smallest is tried in part, and all stay open for later.
     """
+    nothing = np.empty(0, np.int64)
     if not unreported.any() or not listed.size:
-        return np.empty(0, np.int64)
+        return nothing, nothing
     shingles = sequence_hashes(words, rule.shingle_words).view(np.int64)
     entries = first_places(shingles, listed[0])
     matchable = _matchable(words, shingles, entries >= 0, rule)
     if not (sought := np.flatnonzero(matchable & unreported)).size:
-        return np.empty(0, np.int64)
+        return nothing, nothing
     _, circles, holders = listed[:, entries] * ((entries >= 0) & matchable[: len(shingles)])
     totals = np.append(0, np.cumsum(holders))
-    offsets = np.array([[-_reach(rule), 1], [1 - rule.shingle_words, _reach(rule)]])
+    offsets = np.array([[-rule.reach, 1], [1 - rule.shingle_words, rule.reach]])
     left, right = (sought + offsets[:, :, None]).clip(0, len(shingles))
     rarer = np.where(np.diff(totals[left], axis=0) < np.diff(totals[right], axis=0), left, right)
     near = np.flatnonzero(_covered(*rarer, len(shingles)) & (holders > 0))
     small, large = near[holders[near] <= limit], near[holders[near] > limit]
-    smallest = [run[holders[run].argmin()] for run in _runs(large, _reach(rule))]
-    return np.unique(circles[[*small, *smallest]])
-
-
-def _reach(rule: PassageRule) -> int:
-    """The least distance of two shingles with half a passage between them."""
-    return rule.shingle_words + (rule.min_words + 1) // 2
+    smallest = [run[holders[run].argmin()] for run in _runs(large, rule.reach)]
+    return np.unique(circles[[*small, *smallest]]), sought
 
 
 def _runs(places: np.ndarray, distance: int) -> list[np.ndarray]:
@@ -168,36 +172,40 @@ def _matchable(
     A match runs from one open shingle to another, without half a passage of original text between
     two. No source is more similar to such a span than one that holds all its open shingles.
     """
-    balance, allowance = _similarity_balance(words, shingles, is_open, rule)
-    matchable = np.zeros(len(words), bool)
-    for run in _runs(np.flatnonzero(is_open), _reach(rule)):
-        if run[-1] - run[0] + 1 >= rule.min_shingles:
+    runs = _runs(np.flatnonzero(is_open), rule.reach)
+    runs = [run for run in runs if run[-1] - run[0] + 1 >= rule.min_shingles]
+    matchable = np.full(len(words), bool(runs))
+    for balance, allowance in _similarity_balances(words, shingles, is_open, rule) if runs else ():
+        spans = []
+        for run in runs:
             best_from_end = np.maximum.accumulate(balance[run + 1][::-1])
-            last = len(run) - 1 - np.searchsorted(best_from_end, balance[run] - allowance)
+            last = len(run) - 1 - np.searchsorted(best_from_end, balance[run] - allowance[run])
             fits = (last >= 0) & (run[last] - run + 1 >= rule.min_shingles)
-            matchable |= _covered(run[fits], run[last[fits]] + rule.shingle_words, len(words))
+            spans.append((run[fits], run[last[fits]] + rule.shingle_words))
+        matchable &= _covered(*np.hstack(spans), len(words))
     return matchable
 
 
-def _similarity_balance(
+def _similarity_balances(
     words: np.ndarray, shingles: np.ndarray, is_open: np.ndarray, rule: PassageRule
-) -> tuple[np.ndarray, float]:
-    """Running totals that fall by no more than the allowance over any span that could match.
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Running totals that fall by no more than its start's allowance over a span that could match.
 
-    They bound the intersection less `min_similarity` times the union from above. Where the last two
-    words of an open shingle only ever begin a closed one, a source goes on with a shingle of its
-    own, which enlarges the union. The allowance is for the end of the source's span.
+    They bound the intersection less `min_similarity` times the union from above. The second totals
+    use that a source goes on with a shingle of its own, which enlarges the union, where the last
+    two words of an open shingle only ever begin a closed one. Their further allowance is for the
+    end of the source's span.
     """
-    step = max(rule.shingle_words - 2, 0)
-    union = is_open.astype(np.int64)
-    union[np.unique(shingles, return_index=True)[1]] = 1
-    if step:
+    first, fresh, carried = repetitions(shingles, rule)
+    gains = np.where(is_open, (1.0 - rule.min_similarity) * fresh, -rule.min_similarity * first)
+    allowance = (1 - rule.min_similarity) * carried + 1e-6
+    yield np.append(0, np.cumsum(gains)), allowance
+    if (step := rule.shingle_words - 2) > 0:
         pairs = sequence_hashes(words, 2)
         _, kinds, counts = np.unique(pairs, return_inverse=True, return_counts=True)
         single = counts[kinds[step : len(shingles)]] == 1
-        union[:-step] += is_open[:-step] & ~is_open[step:] & single
-    balance = np.cumsum(is_open) - rule.min_similarity * np.cumsum(union)
-    return np.append(0, balance), step * rule.min_similarity + 1e-6
+        gains[:-step] -= rule.min_similarity * (is_open[:-step] & ~is_open[step:] & single)
+        yield np.append(0, np.cumsum(gains)), allowance + step * rule.min_similarity
 
 
 def _covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
@@ -206,22 +214,10 @@ def _covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(begun - ended)[:size] > 0
 
 
-def _pairs(seekers: DataFrame, holdings: DataFrame, limit: int) -> DataFrame:
-    """Pair each probe with its earlier holders: all, or a few by lot if its circle stays open.
+def _drawn(holdings: DataFrame, limit: int) -> DataFrame:
+    """The holders to try in each circle: all, or a few by lot if the circle stays open.
 
     A variant draws the same lot in all its circles, so the probes mostly agree on their sources.
     """
     by_lot = f"pmod(variant, {_LOTS}) / {_LOTS} * holders < {limit} / 4"
-    drawn = holdings.where(f"holders <= {limit} OR {by_lot}")
-    sources = project(drawn, "circle", source="variant", source_id="doc_id")
-    probes = project(seekers, "variant", "doc_id", circle="explode(probes)")
-    met = lookup_join(probes, sources, "circle", identity="variant")
-    return met.where("source_id < doc_id").select("variant", "source").distinct()
-
-
-def _with_texts(pairs: DataFrame, seekers: DataFrame, variants: DataFrame) -> DataFrame:
-    names = ("source", "source_id", "source_start", "source_excerpt")
-    sources = variants.select(*_SEEKER).toDF(*names)
-    with_source = lookup_join(pairs, sources, "source", identity="variant")
-    both = with_source.join(seekers.select(*_SEEKER), "variant")
-    return derive(both, voted="true", open_ranges="CAST(array() AS array<int>)")
+    return holdings.where(f"holders <= {limit} OR {by_lot}").drop("holders")

@@ -35,7 +35,7 @@ from throttlescope.llm.passage_checks import verify_candidates
 from throttlescope.llm.passage_variants import with_variant_matches
 from throttlescope.operators.frames import aggregate, derive, project
 from throttlescope.operators.joins import lookup_join
-from throttlescope.runtime import materialize, releasing_shuffles, staged
+from throttlescope.runtime import hashing_joins, materialize, releasing_shuffles, staged
 
 _PAIR = ("doc_id", "source_id")
 _MATCH = ("doc_id", "start", "end", "source_id", "source_start", "source_end", "similarity")
@@ -98,7 +98,7 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
 def _search(documents: DataFrame, rule: PassageRule) -> DataFrame:
     """The repeated passages of documents that each have an id of their own."""
     encoded = project(texts(documents), "doc_id", text="CAST(text AS binary)")
-    with releasing_shuffles(documents.sparkSession):
+    with releasing_shuffles(documents.sparkSession), hashing_joins(documents.sparkSession):
         with (
             staged(compact_windows(encoded, rule)) as windows,
             staged(_overlapping(_with_earliest(windows), rule)) as shared,

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,6 +17,7 @@ T = TypeVar("T")
 MAX_CONCURRENT_ACTIONS = 8
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_HASH_JOIN_BYTES = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -93,19 +94,28 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
         Folder(frame.sparkSession, path).remove()
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Let Spark drop the shuffle files of each action in the block as soon as it has ended.
 
     Otherwise they fill the executors' disks until the next garbage collection. This suits a chain
     of steps that each write their result, since nothing reads their shuffles again.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    return _setting(spark, _SHUFFLE_CLEANUP, "true")
+
+
+def hashing_joins(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let the block's joins skip their sorts where all partitions of one side turn out small."""
+    return _setting(spark, _HASH_JOIN_BYTES, "64m")
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(name, before)
 
 
 def _written_to(path: str, frame: DataFrame) -> DataFrame:
