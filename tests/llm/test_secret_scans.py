@@ -29,7 +29,7 @@ def scanner(ranks) -> secret_scans.Scanner:
 
 def plain_base(text: str) -> list[tuple[str, int, int]]:
     assignments = re.finditer(ASSIGNMENT, text, re.IGNORECASE | re.ASCII)
-    found = [("assign", *match.span(2)) for match in assignments if len(match[2]) >= 6]
+    found = [("assign", *match.span()) for match in assignments if len(match[2]) >= 6]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(found, key=lambda span: span[1])
@@ -45,6 +45,13 @@ def test_spans_of_the_corpus(spark, corpus, corpus_folder):
         assert row[1:] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
 
 
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tmp_path):
+    frame(spark, [(1, f"é Token = '{'0a' * 12}'")]).write.parquet(f"{tmp_path}/documents.parquet")
+    listed = "assign:2:35,hex:11:35"
+    digest = hashlib.sha256(listed.encode()).hexdigest()
+    assert queries.secret_spans(spark, str(tmp_path)).collect() == [(1, 1, 0, 1, digest, listed)]
+
+
 @pytest.mark.parametrize(
     "text",
     [

@@ -65,8 +65,8 @@ def find_secrets(
     """`doc_id` and its `secrets` for every row, with `ranks` naming a tiktoken rank file.
 
     Each secret has a `kind`, and a `start` and exclusive `end` in code points; for an assignment
-    these enclose the value. Secrets are ordered by start, and on ties by kind as listed above.
-    Those of different fixed kinds may overlap. An empty text has none.
+    these enclose the keyword and the value. Secrets are ordered by start, and on ties by kind as
+    listed above. Those of different kinds may overlap. An empty text has none.
 
     Every row is scanned, repeated or without an id. A null text counts as empty and a long one is
     read whole. Further columns are ignored, and an empty table gives no rows.
@@ -84,14 +84,14 @@ def mask_secrets(
 ) -> DataFrame:
     """Every row, with each secret or overlapping group of them replaced by `mask`.
 
-    Texts without secrets, null ones included, stay as they are. Further columns stay too, but for
-    `n_chars`, which follows the text.
+    Of an assignment only the value is replaced. Texts without secrets, null ones included, stay as
+    they are. Further columns stay too, but for `n_chars`, which follows the text.
     """
     scanner = PerWorker(documents.sparkSession, partial(Scanner, test=test), read_vocabulary(ranks))
 
     def masked(data: bytes) -> str | None:
         text, parts, position = data.decode(errors="replace"), [], 0
-        for _, start, end in scanner.get().spans(text):
+        for _, start, end in scanner.get().spans(text, values_only=True):
             if start >= position:
                 parts += [text[position:start], mask]
             position = max(position, end)
@@ -117,14 +117,16 @@ class Scanner:
         self._runs = re.compile(rf"[A-Za-z0-9+/_-]{{{test.min_length},}}={{0,2}}")
         self._harmless = re.compile("|".join(_HARMLESS_FORMS), re.ASCII).fullmatch
 
-    def spans(self, text: str) -> list[tuple[str, int, int]]:
-        found = [
-            (kind, *match.span(1))
+    def spans(self, text: str, values_only: bool = False) -> list[tuple[str, int, int]]:
+        """Each match's kind, start and end. `values_only` narrows an assignment to its value."""
+        matches = [
+            (kind, match)
             for kind, (pattern, min_length) in self._patterns.items()
             for match in pattern.finditer(text)
             if len(match[1]) >= min_length
         ]
-        known = {(start, end) for _, start, end in found}
+        found = [(kind, *match.span(1 if values_only else 0)) for kind, match in matches]
+        known = {match.span(1) for _, match in matches}
         found += [
             (RANDOM_KIND, *run.span())
             for run in self._runs.finditer(text)
