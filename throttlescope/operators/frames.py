@@ -15,6 +15,12 @@ _SMALLEST_SPLIT_BYTES = 4 * 2**20
 # Less compressed input than this is not worth a task of its own.
 _SMALLEST_TASK_BYTES = 128 * 2**10
 
+# Stored rows can take fifty times their size in the hash tables and sorts of one task.
+_PART_BYTES = 8 * 2**20
+
+# Spark reports about this size or more for a source that it knows nothing about.
+_UNKNOWN_BYTES = 2**62
+
 # What a hash table takes for each row besides its values.
 _ENTRY_BYTES = 64
 
@@ -132,6 +138,18 @@ def gathered_by(frame: DataFrame, column: str) -> DataFrame:
     return frame.hint("rebalance", column)
 
 
+def in_small_parts(frame: DataFrame, *key: str) -> DataFrame:
+    """Shuffle by `key` into parts whose number grows with the input, so that their size does not.
+
+    Spark sizes tasks by compressed bytes, which says little about steps that hold nearly every row
+    in memory. An aggregation that includes the key then runs after this shuffle and needs no other.
+    """
+    size = input_bytes(frame)
+    if frame.sparkSession.sparkContext.defaultParallelism * _PART_BYTES < size < _UNKNOWN_BYTES:
+        return frame.repartition(size // _PART_BYTES, *key)
+    return frame.repartition(*key)
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Use all cores for costly row-wise work on an input that is too small to be split.
 

@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from throttlescope.functions.syntax import as_rows, text, total_of
-from throttlescope.operators.frames import aggregate, derive, project
+from throttlescope.operators.frames import aggregate, derive, in_small_parts, project
 from throttlescope.operators.networks import attach_isp
 from throttlescope.operators.quality import DOUBT, PERIODS, TIERS, in_period
 from throttlescope.operators.rates import (
@@ -127,8 +127,8 @@ def _address_cells(sums: DataFrame, attributes: Sequence[str], rule: str = "true
         for tier, doubt in TIERS.items()
     )
     # Shuffling before the copies are made spares the aggregation from shuffling them. Spark leaves
-    # this shuffle out for sums that come straight from a join on the address.
-    members = project(derive(sums, **defaults).repartition("ip"), "*", cells).where(
+    # this shuffle out for sums that already lie in the same parts.
+    members = project(in_small_parts(derive(sums, **defaults), "ip"), "*", cells).where(
         f"period_no BETWEEN first_period AND recency AND doubt <= max_doubt AND ({rule})"
     )
     keys = ["ip", "sign", *GRID_CELL, *attributes]
