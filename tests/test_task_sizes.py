@@ -6,8 +6,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.support import without_broadcasts
 from throttlescope import schemas
-from throttlescope.operators import grid
+from throttlescope.operators import grid, rates
 from throttlescope.operators.frames import conform, project
 from throttlescope.operators.quality import grade_quality
 
@@ -47,3 +48,9 @@ def test_network_rates_are_built_in_small_parts(rows_of, assert_tasks_grow):
         return grid.network_totals(grid.partial_sums_by_network(grade_quality(tests), ip_as, AS_OF))
 
     assert_tasks_grow(totals, "ip")
+
+
+def test_daily_sums_meet_their_networks_in_small_parts(spark, rows_of, assert_tasks_grow):
+    ip_as = rows_of(schemas.IP_AS, 10)
+    with without_broadcasts(spark):
+        assert_tasks_grow(lambda tests: rates.sums_by_network(tests, ip_as), "ip")

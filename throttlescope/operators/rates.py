@@ -16,7 +16,7 @@ from throttlescope.functions.measures import (
     speed_reduction,
 )
 from throttlescope.functions.syntax import as_rows, text
-from throttlescope.operators.frames import aggregate, derive, project
+from throttlescope.operators.frames import aggregate, derive, in_small_parts, project
 from throttlescope.operators.joins import fits_broadcast
 from throttlescope.operators.networks import address_networks, attach_isp, attach_network
 from throttlescope.operators.quality import MIN_REPEATS, REPORT_TIER, filter_quality
@@ -105,7 +105,7 @@ def sums_by_network(tests: DataFrame, ip_as: DataFrame, by: Sequence[str] = ())
     if fits_broadcast(networks):
         return sum_tests(attach_network(tests, networks), key)
     days = sum_tests(derive(tests, day="date(date_test)"), ["ip", *by, "day"])
-    return merge_sums(attach_network(days, networks, day="day"), key)
+    return merge_sums(attach_network(in_small_parts(days, "ip"), networks, day="day"), key)
 
 
 def rates_of_sums(sums: DataFrame) -> DataFrame:
