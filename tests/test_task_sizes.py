@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tests.support import without_broadcasts
 from throttlescope import schemas
 from throttlescope.operators import grid, rates
-from throttlescope.operators.frames import conform, project
+from throttlescope.operators.frames import conform, derive, project
 from throttlescope.operators.quality import grade_quality
 
 AS_OF = datetime(2015, 7, 20)
@@ -54,3 +54,11 @@ def test_daily_sums_meet_their_networks_in_small_parts(spark, rows_of, assert_ta
     ip_as = rows_of(schemas.IP_AS, 10)
     with without_broadcasts(spark):
         assert_tasks_grow(lambda tests: rates.sums_by_network(tests, ip_as), "ip")
+
+
+def test_country_rates_are_built_in_small_parts(assert_tasks_grow):
+    def countries(tests):
+        sums = grid.partial_sums(grade_quality(tests), AS_OF)
+        return grid.country_grid(derive(sums, country_code="left(ip, 2)", country_name="''"))
+
+    assert_tasks_grow(countries, "ip")
