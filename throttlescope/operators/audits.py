@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from throttlescope.functions.syntax import as_rows, text
-from throttlescope.operators.frames import aggregate, derive, project
+from throttlescope.operators.frames import aggregate, derive, in_small_parts, project
 from throttlescope.operators.geo import locate_city_block, locate_country
 from throttlescope.operators.joins import dimension_join, lookup_join
 from throttlescope.operators.networks import address_networks
@@ -94,5 +94,7 @@ def unmapped_networks(
 
 def drop_duplicate_tests(tests: DataFrame) -> DataFrame:
     """One row per distinct test, under its lowest id, with the number of times it was loaded."""
-    distinct = aggregate(tests, TEST_FIELDS, test_id="min(test_id)", n_copies="count(*)")
+    # Nearly all tests differ, so summing them up before the shuffle would only hold whole splits.
+    parts = in_small_parts(tests, *TEST_FIELDS)
+    distinct = aggregate(parts, TEST_FIELDS, test_id="min(test_id)", n_copies="count(*)")
     return project(distinct, "test_id", *TEST_FIELDS, "n_copies")
