@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tests.support import without_broadcasts
 from throttlescope import schemas
-from throttlescope.operators import audits, grid, rates
+from throttlescope.operators import audits, comparison, grid, rates
 from throttlescope.operators.frames import conform, derive, project
 from throttlescope.operators.quality import grade_quality
 
@@ -66,3 +66,7 @@ def test_country_rates_are_built_in_small_parts(assert_tasks_grow):
 
 def test_duplicates_are_dropped_in_small_parts(assert_tasks_grow):
     assert_tasks_grow(audits.drop_duplicate_tests, "date_test")
+
+
+def test_capacities_are_counted_in_small_parts(assert_tasks_grow):
+    assert_tasks_grow(comparison.sample_ranks, "value")

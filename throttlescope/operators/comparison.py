@@ -18,7 +18,7 @@ from throttlescope.functions.distributions import (
 from throttlescope.functions.measures import hundredths
 from throttlescope.functions.syntax import as_rows, text
 from throttlescope.operators.association import group_keys, with_overall
-from throttlescope.operators.frames import aggregate, derive, project
+from throttlescope.operators.frames import aggregate, derive, in_small_parts, project
 from throttlescope.operators.ranks import running_totals
 from throttlescope.schemas import DIRECTIONS
 
@@ -119,10 +119,12 @@ def variance_f_test(moments: DataFrame, by: str | None = None) -> DataFrame:
 def sample_ranks(tests: DataFrame, by: str | None = None) -> DataFrame:
     """Each distinct capacity with its count in both samples, and their running totals."""
     samples = _samples(tests, by)
-    # Tests in neither sample count for nothing at the value 0, so that their group keeps a row.
-    placed = project(samples, *_keys(by), "shaped", value="if(shaped IS NULL, 0, value)")
+    # Tests in neither sample stay and count for nothing, so that their group keeps a row.
+    placed = project(samples, *_keys(by), "shaped", value="nvl(value, 0)")
+    # Few capacities recur within a split, so counting before the shuffle would only hold it whole.
+    parts = in_small_parts(placed, *_keys(by), "value")
     counts = {f"n_{sample}": f"count_if({member})" for sample, member in _SAMPLES.items()}
-    return running_totals(aggregate(placed, [*_keys(by), "value"], **counts), _keys(by), _SIZES)
+    return running_totals(aggregate(parts, [*_keys(by), "value"], **counts), _keys(by), _SIZES)
 
 
 def rank_sum_test(ranked: DataFrame, by: str | None = None) -> DataFrame:
