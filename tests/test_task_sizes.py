@@ -70,3 +70,7 @@ def test_duplicates_are_dropped_in_small_parts(assert_tasks_grow):
 
 def test_capacities_are_counted_in_small_parts(assert_tasks_grow):
     assert_tasks_grow(comparison.sample_ranks, "value")
+
+
+def test_bands_of_capacities_are_sorted_in_small_parts(assert_tasks_grow):
+    assert_tasks_grow(comparison.sample_ranks, "band")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from throttlescope.operators.frames import aggregate, derive, project
+from throttlescope.operators.frames import aggregate, derive, in_small_parts, project
 
 # A band holds at most 2^15 distinct values, and capacities in hundredths fill under 2^20 bands.
 BAND_BITS = 15
@@ -32,7 +32,7 @@ def running_totals(counts: DataFrame, by: Sequence[str], weights: Sequence[str])
     )
     so_far = f"OVER (PARTITION BY band, {group} ORDER BY value ROWS UNBOUNDED PRECEDING)"
     return project(
-        banded.unionByName(openings, allowMissingColumns=True),
+        in_small_parts(banded.unionByName(openings, allowMissingColumns=True), "band", *by),
         *counts.columns,
         **{f"{weight}_upto": f"sum({weight}) {so_far}" for weight in weights},
         **{f"{weight}_total": f"max({weight}_carried) {so_far}" for weight in weights},
