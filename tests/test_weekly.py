@@ -17,15 +17,17 @@ from tests.support import (
     frame,
     make_archive,
     make_geography,
+    make_tests,
     numbered,
+    settings,
     tuples,
 )
 from throttlescope import schemas
 from throttlescope.plans import ingest, publish, weekly
 from throttlescope.plans.reconciliation import reconcile_archives
-from throttlescope.plans.warehouse import HISTORY, QUARANTINE, write_edition
+from throttlescope.plans.warehouse import HISTORY, QUARANTINE, Geography, write_edition
 from throttlescope.sources import archives, batches, feeds
-from throttlescope.sources.store import Store
+from throttlescope.sources.store import Run, Store
 
 SOUND = make_archive([(MEMBER, LOG)])
 
@@ -98,3 +100,25 @@ def test_every_file_of_a_folder_is_ingested_or_quarantined(spark, store, tmp_pat
         ("old.tgz", "finished_before", True, 0, 0, None),
     ]
     assert set(Path(store.root).rglob("*")) == before
+
+
+def test_an_import_with_many_addresses_is_shuffled_by_month_alone(spark, store, tmp_path, capsys):
+    def on_disk(name, rows):
+        rows.write.parquet(str(tmp_path / name))
+        return spark.read.parquet(str(tmp_path / name))
+
+    def explaining(run, table, rows):
+        if table is HISTORY:
+            rows.explain()
+        return save(run, table, rows)
+
+    given, save = make_geography(spark), Run.save
+    places = Geography(on_disk("ranges", given.country_ranges), on_disk("zones", given.time_zones))
+    tests = on_disk("tests", make_tests(spark, [{}, {}, {"ip": "198.51.100.1"}, {"ip": "x"}]))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        with mock.patch.object(Run, "save", explaining):
+            ingest.import_history(store, tests, places)
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(month" in plan and "hashpartitioning(ip" not in plan
+    countries = Counter(tuples(store.read(HISTORY), "ip", "country_code"))
+    assert countries == {("192.0.2.1", "XA"): 2, ("198.51.100.1", None): 1, ("x", None): 1}

@@ -11,13 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from throttlescope.operators.frames import derive, gathered_by, project, with_nulls
-from throttlescope.operators.geo import attach_local_time
-from throttlescope.operators.joins import lookup_join
+from throttlescope.operators.geo import attach_local_time, locate_country
+from throttlescope.operators.joins import DIMENSION_BROADCAST_BYTES, fits_broadcast, lookup_join
 from throttlescope.operators.logs import DEFAULT_TOOL
 from throttlescope.operators.quality import grade_quality, month_of
 from throttlescope.plans import numbering, quarantine
 from throttlescope.plans.lookups import locating
-from throttlescope.plans.warehouse import ARCHIVE_LEDGER, BATCH_LEDGER, HISTORY, Geography
+from throttlescope.plans.warehouse import (
+    ARCHIVE_LEDGER,
+    BATCH_LEDGER,
+    HISTORY,
+    IP_LOCATIONS,
+    Geography,
+)
 from throttlescope.runtime import concurrently, staged
 from throttlescope.sources.archives import (
     list_archive_folder,
@@ -119,8 +125,15 @@ def _ingest(
 
 def _write_history(run: Run, tests: DataFrame, geography: Geography) -> None:
     """Grade and locate tests, and write them. An address keeps the country it was first given."""
+    all_unseen, ranges = not run.store.versions(IP_LOCATIONS.name), geography.country_ranges
     with locating(run, tests, geography) as addresses:
-        located = lookup_join(tests, project(addresses, "ip", "country_code"), "ip")
+        countries = project(addresses, "ip", "country_code")
+        too_many = all_unseen and not fits_broadcast(countries)
+        if too_many and fits_broadcast(ranges, DIMENSION_BROADCAST_BYTES):
+            # The ranges give what has just been stored, and need no shuffle of the whole history.
+            located = locate_country(tests.where("ip IS NOT NULL"), ranges)
+        else:
+            located = lookup_join(tests, countries, "ip")
         graded = grade_quality(attach_local_time(located, geography.time_zones))
         dated = derive(graded, ingest_run=run.number, month=month_of("date_test"))
         run.save(HISTORY, with_nulls(gathered_by(dated, "month"), HISTORY.columns))
