@@ -1,5 +1,6 @@
 """The weekly job as a whole: stopped at every commit, and fed from a folder of odd files."""
 
+import gzip
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -122,3 +123,14 @@ def test_an_import_with_many_addresses_is_shuffled_by_month_alone(spark, store,
     assert "hashpartitioning(month" in plan and "hashpartitioning(ip" not in plan
     countries = Counter(tuples(store.read(HISTORY), "ip", "country_code"))
     assert countries == {("192.0.2.1", "XA"): 2, ("198.51.100.1", None): 1, ("x", None): 1}
+
+
+def test_each_part_of_the_open_csv_is_compressed_and_has_the_header(spark, store):
+    for path in (ARCHIVE, f"again/{ARCHIVE}"):
+        delivered = frame(spark, schemas.ARCHIVES, [{"archive_path": path, "content": SOUND}])
+        ingest.ingest_archives(store, delivered, make_geography(spark))
+        with store.run() as run:
+            publish.update_open_csv(run)
+    files = [f for folder in store.versions(publish.CLEAN_CSV) for f in Path(folder).glob("part-*")]
+    texts = [gzip.decompress(file.read_bytes()).decode() for file in files]
+    assert texts == [f"{batches.HEADER}\n{CSV_LINE}\n"] * 2

@@ -79,8 +79,8 @@ def _read_files(store: Store, results: Results, folder: str) -> DataFrame:
 
 
 def export_clean_csv(run: Run, tests: DataFrame) -> None:
-    """Replace the open data set of all tests with their 17 fields."""
-    batches.write_clean_csv(tests, run.folder(CLEAN_CSV))
+    """Replace the compressed open data set of all tests with their 17 fields."""
+    batches.write_clean_csv(tests, run.folder(CLEAN_CSV), compression="gzip")
 
 
 def update_open_csv(run: Run) -> None:
@@ -94,7 +94,7 @@ def update_open_csv(run: Run) -> None:
     if not covered:
         export_clean_csv(run, tests)
     elif not tests.isEmpty():
-        batches.write_clean_csv(tests, run.folder(CLEAN_CSV, keeping=None))
+        batches.write_clean_csv(tests, run.folder(CLEAN_CSV, keeping=None), compression="gzip")
 
 
 def discard_open_csv(run: Run) -> None:

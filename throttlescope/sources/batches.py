@@ -111,7 +111,7 @@ def csv_line() -> str:
     return f"concat_ws(',', {', '.join(fields)})"
 
 
-def write_clean_csv(tests: DataFrame, path: str) -> None:
+def write_clean_csv(tests: DataFrame, path: str, compression: str = "none") -> None:
     """Write tests as CSV files that each start with the header, without a shuffle.
 
     Spark's CSV writer cannot quote by column, so the lines are written as text, and the first row
@@ -123,7 +123,8 @@ def write_clean_csv(tests: DataFrame, path: str) -> None:
     lines = project(tests, line=f"{header} || {csv_line()}")
     if tests.isEmpty():
         lines = tests.sparkSession.sql(f"SELECT {text(HEADER)}")
-    lines.write.option("maxRecordsPerFile", 0).text(path)
+    writer = lines.write.option("maxRecordsPerFile", 0).option("zlib.compress.level", "BEST_SPEED")
+    writer.text(path, compression=compression)
 
 
 def read_clean_lines(spark: SparkSession, *paths: str) -> DataFrame:
