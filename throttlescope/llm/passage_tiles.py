@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 
 from throttlescope.llm.compact_windows import PassageRule
 from throttlescope.llm.shingles import Words, sequence_hashes
-from throttlescope.llm.tasks import SLICE_BYTES
 from throttlescope.operators.frames import aggregate, derive, project
 from throttlescope.operators.joins import lookup_join
 from throttlescope.runtime import staged
@@ -27,8 +26,7 @@ _CELLS = 2**20
 _UNIT = 2**10
 _UNBRIDGEABLE = -(2**31)
 
-_TEXT = {"doc_id": "bigint", "start": "int", "excerpt": "binary"}
-_PAIR = _TEXT | {"source_id": "bigint", "source_start": "int", "source_excerpt": "binary"}
+_TEXT = ("variant", "doc_id", "start", "excerpt")
 _IDS = {"first_id": "min(if(seeks, NULL, doc_id))", "last_id": "max(if(seeks, doc_id, NULL))"}
 
 
@@ -49,7 +47,8 @@ def promising_pairs(
                 first + _screened(members.slice(first, count), rule)
                 for first, count in zip(np.cumsum(counts) - counts, counts)
             ]
-            yield from _with_texts(np.hstack(found), members)
+            own, other = members["variant"].to_numpy()[np.hstack(found)]
+            yield pa.record_batch({"variant": own, "source": other})
 
     probes = project(seekers, "variant", "doc_id", "size", circle="explode(probes)", seeks=True)
     both = probes.unionByName(derive(sources, seeks=False))
@@ -74,12 +73,12 @@ def promising_pairs(
             "doc_id",
             "seeks",
             tile="explode(tiles)",
-            member=f"struct({', '.join(_TEXT)}, size, if(seeks, sought, NULL) AS sought)",
+            member="struct(variant, doc_id, excerpt, if(seeks, sought, NULL) AS sought)",
         )
         tiles = aggregate(copies, ["circle", "tile"], members="collect_list(member)", **_IDS)
-        columns = ", ".join(f"{name} {dtype}" for name, dtype in _PAIR.items())
         filled = tiles.where("first_id < last_id").select("members")
-        yield filled.mapInArrow(screen, columns).distinct()
+        with staged(filled.mapInArrow(screen, "variant bigint, source bigint").distinct()) as pairs:
+            yield _with_texts(pairs, seekers, variants)
 
 
 def repetitions(shingles: np.ndarray, rule: PassageRule) -> tuple[np.ndarray, ...]:
@@ -161,8 +160,7 @@ def _ranks(known: np.ndarray, source: np.ndarray) -> np.ndarray:
     return ranks
 
 
-def _with_texts(pairs: np.ndarray, members: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    texts = members.select(list(_TEXT))
-    parts = np.cumsum(members["size"].to_numpy()[pairs].sum(axis=0)) // SLICE_BYTES
-    for own, other in np.split(pairs, np.flatnonzero(np.diff(parts)) + 1, axis=1):
-        yield pa.record_batch([*texts.take(own).columns, *texts.take(other).columns], list(_PAIR))
+def _with_texts(pairs: DataFrame, seekers: DataFrame, variants: DataFrame) -> DataFrame:
+    sources = variants.select(*_TEXT).toDF("source", "source_id", "source_start", "source_excerpt")
+    with_source = lookup_join(pairs, sources, "source", identity="variant")
+    return with_source.join(seekers.select(*_TEXT), "variant")
