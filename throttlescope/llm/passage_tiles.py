@@ -1,32 +1,42 @@
-"""Ruling out the pairs of variants that cannot match, many at a time.
+"""Ruling out the pairs of variants that cannot add to the result, many at a time.
 
 The seekers and the sources of a circle span a grid of pairs, which is cut into tiles of bounded
-size. A text is shuffled and hashed once per tile, not once per pair. Each pair of a tile gets an
-upper bound of its similarity, so the work on a circle still grows with its pairs, but slowly.
+size. A text is shuffled and hashed once per tile, not once per pair. A pair that shares several
+circles belongs to the least of them. There it gets an upper bound of its similarity, and is
+compared exactly if that allows a match. So the work on a circle still grows with its pairs, but
+slowly, and a seeker leaves a tile only with the best source of each of its outermost passages.
 """
 
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from throttlescope.llm.compact_windows import PassageRule
-from throttlescope.llm.shingles import Words, sequence_hashes
-from throttlescope.operators.frames import aggregate, derive, project
-from throttlescope.operators.joins import lookup_join
+from throttlescope.llm.passage_checks import Excerpts, compare
+from throttlescope.llm.shingles import mix
+from throttlescope.llm.tasks import SLICE_BYTES, stable_order
+from throttlescope.operators.frames import aggregate, derive, first_per_key, project
+from throttlescope.operators.joins import broadcast_if_small, lookup_join
 from throttlescope.runtime import staged
+from throttlescope.schemas import ddl
 
 # The text on each side of a tile, and how many shingles times sources a task holds at once.
 _TILE_BYTES = 2**18
 _CELLS = 2**20
 
+# How many shingles of the remaining pairs are compared at once.
+_COMPARED = 2**16
+
 # Bounds count in whole fractions of a shingle, which add up without rounding.
 _UNIT = 2**10
 _UNBRIDGEABLE = -(2**31)
 
-_TEXT = ("variant", "doc_id", "start", "excerpt")
+_TEXT = {"doc_id": "bigint", "start": "int", "excerpt": "binary"}
+_SOURCE = {"source_id": "bigint", "source_start": "int", "source_excerpt": "binary"}
 _IDS = {"first_id": "min(if(seeks, NULL, doc_id))", "last_id": "max(if(seeks, doc_id, NULL))"}
 
 
@@ -34,21 +44,20 @@ _IDS = {"first_id": "min(if(seeks, NULL, doc_id))", "last_id": "max(if(seeks, do
 def promising_pairs(
     seekers: DataFrame, sources: DataFrame, variants: DataFrame, rule: PassageRule
 ) -> Iterator[DataFrame]:
-    """Each seeker with every earlier source in its `probes` that could match a `sought` word.
+    """Each seeker with the earlier sources in its `probes` that could match a `sought` word.
 
-    `sources` lists the `variant`, `doc_id` and `size` of those to be tried in each `circle`.
+    A source is left out if others give all its matches or longer ones. `sources` lists the
+    `variant`, `doc_id` and `size` of those to be tried in each `circle`.
     """
 
     def screen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            members = pa.RecordBatch.from_struct_array(batch["members"].flatten())
-            counts = batch["members"].value_lengths().to_numpy()
-            found = [
-                first + _screened(members.slice(first, count), rule)
-                for first, count in zip(np.cumsum(counts) - counts, counts)
-            ]
-            own, other = members["variant"].to_numpy()[np.hstack(found)]
-            yield pa.record_batch({"variant": own, "source": other})
+        for tiles in _in_lots(batches):
+            members = pa.concat_batches([tile.members for tile in tiles]).select([*_TEXT])
+            texts = Excerpts.of(*members.columns, rule)
+            pairs = _with_outermost_match(texts, _screened(tiles, texts, rule), rule)
+            for some in _portions(texts, pairs):
+                own, other = (members.take(side).columns for side in pairs[:, some])
+                yield pa.record_batch([*own, *other], [*_TEXT, *_SOURCE])
 
     probes = project(seekers, "variant", "doc_id", "size", circle="explode(probes)", seeks=True)
     both = probes.unionByName(derive(sources, seeks=False))
@@ -57,28 +66,37 @@ def promising_pairs(
         ["circle"],
         height=f"ceil(sum(load) FILTER (WHERE seeks) / {_TILE_BYTES})",
         width=f"ceil(sum(load) FILTER (WHERE NOT seeks) / {_TILE_BYTES})",
+        roster="bit_xor(xxhash64(variant, seeks))",
         **_IDS,
     )
-    with staged(grids.where("first_id < last_id")) as grids:
+    distinct = first_per_key(grids.where("first_id < last_id"), ["roster"], ["circle"])
+    with staged(distinct.drop("roster")) as grids:
         placed = derive(
             lookup_join(both, grids, "circle", identity="variant"),
             line="pmod(xxhash64(variant), if(seeks, height, width))",
             tiles="""if(seeks, sequence(line * width, line * width + width - 1),
                 sequence(line, height * width - 1, width))""",
         ).where("if(seeks, doc_id > first_id, doc_id < last_id)")
-        texts = variants.join(seekers.select("variant", "sought"), "variant", "left")
-        copies = project(
-            placed.select("variant", "circle", "tiles", "seeks").join(texts, "variant"),
-            "circle",
-            "doc_id",
-            "seeks",
-            tile="explode(tiles)",
-            member="struct(variant, doc_id, excerpt, if(seeks, sought, NULL) AS sought)",
-        )
-        tiles = aggregate(copies, ["circle", "tile"], members="collect_list(member)", **_IDS)
-        filled = tiles.where("first_id < last_id").select("members")
-        with staged(filled.mapInArrow(screen, "variant bigint, source bigint").distinct()) as pairs:
-            yield _with_texts(pairs, seekers, variants)
+        seats = aggregate(placed, ["variant", "seeks"], seats="collect_list(struct(circle, tiles))")
+        with staged(seats) as seats:
+            unsought = derive(variants, sought="CAST(NULL AS array<bigint>)")
+            copies = _copies(seekers, seats, True).union(_copies(unsought, seats, False))
+            tiles = aggregate(copies, ["circle", "tile"], members="collect_list(member)", **_IDS)
+            filled = tiles.where("first_id < last_id").select("members")
+            yield filled.mapInArrow(screen, ddl(_TEXT | _SOURCE))
+
+
+def _copies(texts: DataFrame, seats: DataFrame, seeks: bool) -> DataFrame:
+    """A `member` for each tile of the seekers or of the sources, with its `lesser` circles."""
+    seated = texts.join(broadcast_if_small(seats.where(f"seeks = {seeks}")), "variant")
+    return project(
+        project(seated, *_TEXT, "sought", "seeks", "inline(seats)", circles="seats.circle"),
+        "circle",
+        "doc_id",
+        "seeks",
+        tile="explode(tiles)",
+        member=f"struct({', '.join(_TEXT)}, sought, filter(circles, c -> c < circle) AS lesser)",
+    )
 
 
 def repetitions(shingles: np.ndarray, rule: PassageRule) -> tuple[np.ndarray, ...]:
@@ -87,7 +105,7 @@ def repetitions(shingles: np.ndarray, rule: PassageRule) -> tuple[np.ndarray, ..
     It is at least that of the `first` places in the span. It is at most that of the `fresh` ones,
     which repeat no shingle of the passage before them, plus those `carried` over its start.
     """
-    order = np.argsort(shingles, kind="stable")
+    order = stable_order(shingles)
     repeats = np.flatnonzero(shingles[order[1:]] == shingles[order[:-1]])
     before, again = order[repeats], order[repeats + 1]
     soon = again - before <= rule.min_shingles
@@ -127,40 +145,116 @@ class Seeker:
         return (held[: len(best)] & (best >= balance[: len(best)] - self._openings)).any(axis=0)
 
 
-def _screened(tile: pa.RecordBatch, rule: PassageRule) -> np.ndarray:
-    """The places in a tile of each promising pair: a row of seekers and a row of sources."""
-    words, ids = Words.of(tile["excerpt"]), tile["doc_id"].to_numpy()
-    hashes = sequence_hashes(words.hashes, rule.shingle_words)
-    stops = words.bounds[1:] - rule.shingle_words + 1
-    shingles = [hashes[low:high] for low, high in zip(words.bounds, stops)]
-    sought = tile["sought"]
-    seeks = sought.is_valid().to_numpy(zero_copy_only=False)
-    own, sources = np.flatnonzero(seeks), np.flatnonzero(~seeks)
-    seekers = [Seeker(shingles[n], sought[n].values.to_numpy(), rule) for n in own]
-    known, entries = np.unique(np.concatenate([shingles[n] for n in own]), return_inverse=True)
-    entries = np.split(entries, np.cumsum([len(shingles[n]) for n in own]))
-    at_once = max(_CELLS // max(len(known), *map(len, entries)), 1)
-    pairs = [np.empty((2, 0), np.int64)]
-    for some in np.split(sources[ids[sources].argsort()], range(at_once, len(sources), at_once)):
-        ranks = np.stack([_ranks(known, shingles[n]) for n in some], axis=1)
-        for n, seeker, rows in zip(own, seekers, entries):
-            if earlier := np.searchsorted(ids[some], ids[n]):
-                kept = some[:earlier][seeker.could_match(ranks[rows, :earlier])]
-                pairs.append(np.array([np.full_like(kept, n), kept]))
+class Tile(NamedTuple):
+    """The seekers followed by the sources, and for each seeker which sources are `due` here."""
+
+    members: pa.RecordBatch
+    due: np.ndarray
+
+
+def _in_lots(batches: Iterable[pa.RecordBatch]) -> Iterator[list[Tile]]:
+    """The tiles without their idle members. Small ones come together, to be hashed at once."""
+    lot, size = [], 0
+    for row in (row for batch in batches for row in batch["members"]):
+        members = pa.RecordBatch.from_struct_array(row.values)
+        seeks = members["sought"].is_valid().to_numpy(zero_copy_only=False)
+        own, sources = np.flatnonzero(seeks), np.flatnonzero(~seeks)
+        if (due := _due(members, own, sources)).any():
+            rows, columns = due.any(axis=1), due.any(axis=0)
+            involved = members.take(np.append(own[rows], sources[columns]))
+            lot.append(Tile(involved, due[rows][:, columns]))
+            size += involved["excerpt"].nbytes
+        if size >= SLICE_BYTES:
+            yield lot
+            lot, size = [], 0
+    if lot:
+        yield lot
+
+
+def _due(tile: pa.RecordBatch, own: np.ndarray, sources: np.ndarray) -> np.ndarray:
+    """For each seeker, which sources are earlier and do not meet it in a lesser circle."""
+    ids, lesser = tile["doc_id"].to_numpy(), tile["lesser"]
+    due = ids[own, None] > ids[sources]
+    theirs = lesser.take(sources)
+    circles, entries = np.unique(theirs.flatten().to_numpy(), return_inverse=True)
+    holders = theirs.value_parent_indices().to_numpy()
+    for row, n in zip(due, own if circles.size else ()):
+        met = np.isin(circles, lesser[n].values.to_numpy(), assume_unique=True)
+        row[holders[met[entries]]] = False
+    return due
+
+
+def _screened(tiles: list[Tile], texts: Excerpts, rule: PassageRule) -> np.ndarray:
+    """The due pairs that could match: a row of seekers and one of sources, as parts of `texts`."""
+    shingles, first, pairs = np.split(texts.shingles, texts.bounds[1:-1]), 0, []
+    for tile in tiles:
+        stop = first + len(tile.members)
+        pairs += [first + kept for kept in _within_bounds(tile, shingles[first:stop], rule)]
+        first = stop
     return np.hstack(pairs)
 
 
+def _within_bounds(
+    tile: Tile, shingles: list[np.ndarray], rule: PassageRule
+) -> Iterator[np.ndarray]:
+    (height, width), sought = tile.due.shape, tile.members["sought"]
+    seekers = [Seeker(shingles[n], sought[n].values.to_numpy(), rule) for n in range(height)]
+    kinds = [np.unique(each, return_inverse=True) for each in shingles[:height]]
+    known, entries = np.unique(np.concatenate([each for each, _ in kinds]), return_inverse=True)
+    entries = np.split(entries, np.cumsum([len(each) for each, _ in kinds]))
+    at_once = max(_CELLS // max(len(known), *map(len, shingles[:height])), 1)
+    for some in np.split(np.arange(width), range(at_once, width, at_once)):
+        ranks = np.stack([_ranks(known, shingles[height + n]) for n in some])
+        for n, (seeker, (_, kind)) in enumerate(zip(seekers, kinds, strict=True)):
+            if (tried := np.flatnonzero(tile.due[n, some])).size:
+                patterns, pattern = _patterns(ranks[tried[:, None], entries[n]])
+                kept = some[tried[seeker.could_match(patterns.T[kind])[pattern]]]
+                yield np.array([np.full_like(kept, n), height + kept])
+
+
+def _patterns(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of `ranks` that differ by more than an offset, and which of them each row is.
+
+    Sources that hold the same of a seeker's shingles in the same order need only one bound.
+    """
+    if len(ranks) == 1:
+        return ranks, np.zeros(1, np.int64)
+    from_last = np.where(ranks >= 0, ranks.max(axis=1, keepdims=True) - ranks, -1)
+    weights = mix(np.arange(ranks.shape[1], dtype=np.uint64)).view(np.int64)
+    _, firsts, pattern = np.unique(from_last @ weights, return_index=True, return_inverse=True)
+    return ranks[firsts], pattern
+
+
+def _portions(texts: Excerpts, pairs: np.ndarray) -> list[np.ndarray]:
+    """The numbers of the pairs, in portions of about `_COMPARED` shingles."""
+    load = np.cumsum(texts.sizes[pairs].sum(axis=0)) // _COMPARED
+    return np.split(np.arange(len(load)), np.flatnonzero(np.diff(load, prepend=-1)))[1:]
+
+
+def _with_outermost_match(texts: Excerpts, pairs: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """The pairs with a match that lies inside no other. Of equal ones, the most similar counts."""
+    if not pairs.size:
+        return pairs
+    found = []
+    for some in _portions(texts, pairs):
+        compared = compare(*map(texts.take, pairs[:, some]), np.ones(len(some), bool), rule)
+        found.append((some[compared.spans[0]], *compared.spans[1:4], compared.similarity))
+    pair, start, end, source_start, similarity = map(np.concatenate, zip(*found, strict=True))
+    own, source = pairs[:, pair]
+    order = np.lexsort((source_start, texts.doc_ids[source], -similarity, -end, start, own))
+    reached = np.maximum.accumulate(((own << 32) + end)[order])
+    return pairs[:, np.unique(pair[order[np.diff(reached, prepend=0) > 0]])]
+
+
 def _ranks(known: np.ndarray, source: np.ndarray) -> np.ndarray:
     """For each of the sorted `known` shingles, the distinct ones before it in the source, or -1."""
-    distinct = source[np.sort(np.unique(source, return_index=True)[1])]
-    places = np.searchsorted(known, distinct)
-    held = np.flatnonzero(known.take(places, mode="clip") == distinct)
+    order = stable_order(source)
+    ordered = source[order]
+    new, first = np.ones((2, len(source)), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    first[order] = new
+    places = np.searchsorted(known, ordered)
+    held = np.flatnonzero(new & (known.take(places, mode="clip") == ordered))
     ranks = np.full(len(known), -1)
-    ranks[places[held]] = held
+    ranks[places[held]] = first.cumsum()[order[held]] - 1
     return ranks
-
-
-def _with_texts(pairs: DataFrame, seekers: DataFrame, variants: DataFrame) -> DataFrame:
-    sources = variants.select(*_TEXT).toDF("source", "source_id", "source_start", "source_excerpt")
-    with_source = lookup_join(pairs, sources, "source", identity="variant")
-    return with_source.join(seekers.select(*_TEXT), "variant")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from throttlescope.llm.compact_windows import PassageRule
-from throttlescope.llm.passage_checks import first_places, verify_candidates
+from throttlescope.llm.passage_checks import covered, first_places, verify_candidates
 from throttlescope.llm.passage_tiles import promising_pairs, repetitions
 from throttlescope.llm.shingles import Words, sequence_hashes
 from throttlescope.llm.tasks import slices
@@ -86,10 +86,11 @@ def _shingles(variants: DataFrame, rule: PassageRule) -> DataFrame:
             words = Words.of(rows["excerpt"])
             hashes = sequence_hashes(words.hashes, rule.shingle_words).view(np.int64)
             stops = words.bounds[1:] - rule.shingle_words + 1
-            held = [np.unique(hashes[low:high]) for low, high in zip(words.bounds, stops)]
-            owners = np.repeat(np.arange(len(held)), list(map(len, held)))
-            keys = rows.select(["variant", "doc_id"]).take(owners)
-            yield keys.append_column("shingle", pa.array(np.concatenate(held)))
+            held = np.concatenate([np.sort(hashes[a:b]) for a, b in zip(words.bounds, stops)])
+            owners = np.repeat(np.arange(len(stops)), stops - words.bounds[:-1])
+            new = np.append(True, (held[1:] != held[:-1]) | (owners[1:] != owners[:-1]))
+            keys = rows.select(["variant", "doc_id"]).take(owners[new])
+            yield keys.append_column("shingle", pa.array(held[new]))
 
     return variants.mapInArrow(distinct, "variant bigint, doc_id bigint, shingle bigint")
 
@@ -108,7 +109,7 @@ def _with_probes(seekers: DataFrame, found: DataFrame, limit: int, rule: Passage
             details = zip(words.bounds, words.bounds[1:], rows["reported"].to_pylist())
             for n, (low, high, reported) in enumerate(details):
                 spans = np.searchsorted(words.starts[low:high], np.reshape(reported or [], (-1, 2)))
-                unreported = ~_covered(*spans.T, high - low)
+                unreported = ~covered(*spans.T, high - low)
                 listed = np.array([rows[name][n].values.to_numpy() for name in _OPEN])
                 probes, sought = _probes(words.hashes[low:high], listed, unreported, limit, rule)
                 if probes.size:
@@ -146,6 +147,9 @@ def _probes(
         return nothing, nothing
     shingles = sequence_hashes(words, rule.shingle_words).view(np.int64)
     entries = first_places(shingles, listed[0])
+    runs = _runs(np.flatnonzero(entries >= 0), rule.reach)
+    if not any(unreported[run[0] : run[-1] + rule.shingle_words].any() for run in runs):
+        return nothing, nothing
     matchable = _matchable(words, shingles, entries >= 0, rule)
     if not (sought := np.flatnonzero(matchable & unreported)).size:
         return nothing, nothing
@@ -154,7 +158,7 @@ def _probes(
     offsets = np.array([[-rule.reach, 1], [1 - rule.shingle_words, rule.reach]])
     left, right = (sought + offsets[:, :, None]).clip(0, len(shingles))
     rarer = np.where(np.diff(totals[left], axis=0) < np.diff(totals[right], axis=0), left, right)
-    near = np.flatnonzero(_covered(*rarer, len(shingles)) & (holders > 0))
+    near = np.flatnonzero(covered(*rarer, len(shingles)) & (holders > 0))
     small, large = near[holders[near] <= limit], near[holders[near] > limit]
     smallest = [run[holders[run].argmin()] for run in _runs(large, rule.reach)]
     return np.unique(circles[[*small, *smallest]]), sought
@@ -182,7 +186,7 @@ def _matchable(
             last = len(run) - 1 - np.searchsorted(best_from_end, balance[run] - allowance[run])
             fits = (last >= 0) & (run[last] - run + 1 >= rule.min_shingles)
             spans.append((run[fits], run[last[fits]] + rule.shingle_words))
-        matchable &= _covered(*np.hstack(spans), len(words))
+        matchable &= covered(*np.hstack(spans), len(words))
     return matchable
 
 
@@ -208,12 +212,6 @@ def _similarity_balances(
         yield np.append(0, np.cumsum(gains)), allowance + step * rule.min_similarity
 
 
-def _covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
-    """Which of `size` places lie in any of the ranges."""
-    begun, ended = (np.bincount(ends.clip(0, size), minlength=size + 1) for ends in (starts, stops))
-    return np.cumsum(begun - ended)[:size] > 0
-
-
 def _drawn(holdings: DataFrame, limit: int) -> DataFrame:
     """The holders to try in each circle: all, or a few by lot if the circle stays open.
 

@@ -34,7 +34,7 @@ from throttlescope.llm.corpus import (
 from throttlescope.llm.passage_checks import verify_candidates
 from throttlescope.llm.passage_variants import with_variant_matches
 from throttlescope.operators.frames import aggregate, derive, project
-from throttlescope.operators.joins import lookup_join
+from throttlescope.operators.joins import broadcast_if_small, lookup_join
 from throttlescope.runtime import hashing_joins, materialize, releasing_shuffles, staged
 
 _PAIR = ("doc_id", "source_id")
@@ -82,7 +82,7 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     distinct = DistinctTexts(documents.select("doc_id", "text"))
     found = _search(distinct.numbered(), rule)
     cuts = aggregate(found, ["doc_id"], spans="sort_array(collect_list(struct(start, end)))")
-    cuts = materialize(cuts.toDF(owner, spans))
+    cuts = broadcast_if_small(materialize(cuts.toDF(owner, spans)))
     between = f"""zip_with(array_prepend({spans}.end, 0), {spans}.start, (kept_from, kept_to) ->
         string(substr(utf8, int(kept_from) + 1, int(nvl(kept_to, length(utf8)) - kept_from))))"""
     rest = let("utf8", "binary(text)", f"array_join({between}, '')")

@@ -55,6 +55,15 @@ def slices(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[pa.Reco
             yield batch.slice(start, count)
 
 
+def stable_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable `argsort` of 64-bit hashes, by a faster sort with their places as low bits."""
+    bits = len(hashes).bit_length()
+    tagged = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=hashes.dtype))
+    order = tagged.view(np.int64) & (2**bits - 1)
+    # Only hashes that differ in nothing but the low bits are still out of order.
+    return order[hashes[order].argsort(kind="stable")]
+
+
 def concatenated_ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """For each start, that number and its successors, `counts` in all."""
     before = np.cumsum(counts) - counts

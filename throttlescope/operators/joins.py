@@ -46,6 +46,11 @@ def fits_broadcast(frame: DataFrame, allowance: int = 0) -> bool:
     return surely_small or memory_bytes(frame) <= MAX_BROADCAST_BYTES
 
 
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Mark a stored, narrow frame for broadcast if it fits, to spare far wider rows a shuffle."""
+    return F.broadcast(frame) if fits_broadcast(frame, DIMENSION_BROADCAST_BYTES) else frame
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", identity: str | None = None
 ) -> DataFrame:
