@@ -1,16 +1,17 @@
 """The passage search moves and stores little, and its shortcuts lose nothing."""
 
 import random
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 
-from tests.llm.corpora import words
+from tests.llm.corpora import frame, words
 from tests.llm.test_passages import revised
-from throttlescope.llm import passage_tiles
+from throttlescope.llm import passage_tiles, passages
 from throttlescope.llm.compact_windows import PassageRule
 from throttlescope.llm.passage_checks import Excerpts, compare
-from throttlescope.llm.tasks import stable_order
+from throttlescope.llm.tasks import stable_order, whole_groups
 from throttlescope.operators.frames import derive, project
 
 
@@ -35,6 +36,21 @@ def test_a_cloud_of_near_copies_gives_one_pair_per_copy(spark):
     assert pairs_with(uneven) == sorted(with_first + with_second)
 
 
+def test_windows_of_unrelated_texts_are_never_stored(spark, monkeypatch):
+    stored, staged = [], passages.staged
+
+    @contextmanager
+    def counting(rows):
+        with staged(rows) as copy:
+            stored.append(copy.count())
+            yield copy
+
+    monkeypatch.setattr(passages, "staged", counting)
+    corpus = {n: " ".join(words(200, n)) for n in range(20)}
+    assert passages.repeated_passages(frame(spark, corpus)).isEmpty()
+    assert set(stored) == {0}
+
+
 def test_pairs_that_are_compared_together_do_not_affect_each_other():
     generator, rule = random.Random(0), PassageRule(min_words=12, shingle_words=3)
     texts = [" ".join(generator.choices("aaab", k=generator.randint(12, 60))) for _ in range(20)]
@@ -50,6 +66,12 @@ def test_pairs_that_are_compared_together_do_not_affect_each_other():
     assert len(alone) > 100 and sorted(matches(pairs)) == sorted(alone)
 
 
+def test_a_group_that_spans_batches_comes_whole():
+    batches = [pa.record_batch({"key": keys}) for keys in ([1, 2], [2, 2], [2, 3], [4])]
+    found = [batch["key"].to_pylist() for batch in whole_groups(batches, "key")]
+    assert found == [[1], [2, 2, 2, 2], [3, 4]]
+
+
 def test_hashes_that_differ_only_in_their_low_bits_are_ordered():
     hashes = np.random.default_rng(0).integers(-50, 50, 1000)
     for values in (hashes, hashes.view(np.uint64), hashes[:0]):

@@ -19,6 +19,9 @@ even where each of its shingles occurs in some earlier text, as in a large corpu
 where an earlier text holds much of the passage, yet too little to be similar itself.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +36,14 @@ from throttlescope.llm.corpus import (
 )
 from throttlescope.llm.passage_checks import verify_candidates
 from throttlescope.llm.passage_variants import with_variant_matches
+from throttlescope.llm.window_overlaps import overlapping
 from throttlescope.operators.frames import aggregate, derive, project
-from throttlescope.operators.joins import broadcast_if_small, lookup_join
+from throttlescope.operators.joins import (
+    broadcast_if_small,
+    hot_key_sample,
+    lookup_join,
+    salts_by_sample,
+)
 from throttlescope.runtime import hashing_joins, materialize, releasing_shuffles, staged
 
 _PAIR = ("doc_id", "source_id")
@@ -49,6 +58,19 @@ _EXTENT = {
     "source_end": "max(source_end)",
 }
 
+# What the rows of one signature have in common, and what each of them learns from that.
+_GROUP = {
+    "earliest": "min(struct(doc_id, start, length))",
+    "last_id": "max(doc_id)",
+    "members": "count(*)",
+}
+_IS_SHARED = "last_id > earliest.doc_id"
+_EARLIEST = {
+    "source_id": "earliest.doc_id",
+    "source_start": "earliest.start",
+    "source_end": "earliest.start + earliest.length",
+}
+
 # Stands for the hash function of a window that joins those of two functions.
 _JOINT = -1
 
@@ -100,8 +122,8 @@ def _search(documents: DataFrame, rule: PassageRule) -> DataFrame:
     encoded = project(texts(documents), "doc_id", text="CAST(text AS binary)")
     with releasing_shuffles(documents.sparkSession), hashing_joins(documents.sparkSession):
         with (
-            staged(compact_windows(encoded, rule)) as windows,
-            staged(_overlapping(_with_earliest(windows), rule)) as shared,
+            _paired_windows(encoded, rule) as paired,
+            staged(overlapping(paired, rule)) as shared,
         ):
             candidates = materialize(_join_intervals(_with_joint_windows(shared), rule))
         regions = materialize(_crowded_regions(candidates))
@@ -116,64 +138,31 @@ def _search(documents: DataFrame, rule: PassageRule) -> DataFrame:
         return materialize(_outermost(found))
 
 
+@contextmanager
+def _paired_windows(encoded: DataFrame, rule: PassageRule) -> Iterator[DataFrame]:
+    """`_with_earliest` for the windows, which are shuffled once and stored only if they are shared.
+
+    Signatures too common for one task are dealt over several, and paired afterwards.
+    """
+    windows = compact_windows(encoded, rule)
+    salts = salts_by_sample(compact_windows(hot_key_sample(encoded), rule), "signature")
+    salted = windows.withColumn("salt", F.when(salts > 1, F.pmod(F.xxhash64("doc_id"), salts)))
+    group = {name: f"{value} OVER (PARTITION BY signature, salt)" for name, value in _GROUP.items()}
+    kept = derive(salted, **group).where(f"salt IS NOT NULL OR {_IS_SHARED}")
+    with staged(project(kept, *salted.columns, "members", **_EARLIEST)) as kept:
+        rare = derive(kept.where("salt IS NULL").drop("salt"), end="start + length")
+        common = kept.where("salt IS NOT NULL").select(*windows.columns)
+        yield rare.unionByName(_with_earliest(common))
+
+
 def _with_earliest(rows: DataFrame) -> DataFrame:
     """Pair each row with the first of its `signature`, if two documents or more have that."""
-    groups = aggregate(
-        rows,
-        ["signature"],
-        earliest="min(struct(doc_id, start, length))",
-        last_id="max(doc_id)",
-        members="count(*)",
-    )
-    sources = project(
-        groups.where("last_id > earliest.doc_id"),
-        "signature",
-        "members",
-        source_id="earliest.doc_id",
-        source_start="earliest.start",
-        source_end="earliest.start + earliest.length",
-    )
+    groups = aggregate(rows, ["signature"], **_GROUP)
+    sources = project(groups.where(_IS_SHARED), "signature", "members", **_EARLIEST)
     paired = lookup_join(rows, materialize(sources), "signature", identity="doc_id")
     return derive(paired, end="start + length")
 
 
-def _overlapping(shared: DataFrame, rule: PassageRule) -> DataFrame:
-    """The windows that can gather enough votes, since they share a passage with another one.
-
-    `joints` are the unions of a window with those before it whose sources lie elsewhere. Only the
-    latest window of each function can overlap it, so there is at most one per function.
-    `crowded_start` and `crowded_end` bound its union with those of the same source, if both have
-    further holders.
-    """
-    in_order = "PARTITION BY doc_id ORDER BY start, function"
-    window = f"struct(signature, start, slack, end, members, {', '.join(_SOURCE)})"
-    latest = ", ".join(
-        f"""last(if(function = {function}, {window}, NULL)) IGNORE NULLS
-            OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-        for function in range(rule.hash_functions)
-    )
-    swept = derive(shared, latest=f"array({latest})", next_start=f"lead(start) OVER ({in_order})")
-    met = derive(swept, met="filter(latest, other -> other.start + other.slack >= start)")
-    if rule.min_votes > 1:
-        met = met.where("size(met) > 0 OR next_start <= start + slack")
-    elsewhere = """greatest(members, other.members) > 2 AND (other.source_id != source_id
-        OR other.source_start > source_end OR other.source_end < source_start)"""
-    union = """named_struct('signature', signature ^ other.signature,
-        'start', other.start, 'length', greatest(end, other.end) - other.start)"""
-    joints = f"transform(filter(met, other -> {elsewhere}), other -> {union})"
-    crowd = f"filter(met, other -> least(members, other.members) > 2 AND NOT ({elsewhere}))"
-    if rule.min_votes == 1:
-        crowd = f"filter(array({window}), other -> members > 2)"
-    return project(
-        derive(met, crowd=crowd),
-        *_WINDOW,
-        *_SOURCE,
-        joints=joints,
-        crowded_start="array_min(crowd.start)",
-        crowded_end="if(size(crowd) > 0, greatest(end, array_max(crowd.end)), NULL)",
-    )
-
-
 def _with_joint_windows(shared: DataFrame) -> DataFrame:
     """All single and joint windows that have an earlier source."""
     joint = _with_earliest(project(shared, "doc_id", "inline(joints)")).where("doc_id != source_id")
@@ -234,13 +223,11 @@ def _cut_excerpts(candidates: DataFrame, regions: DataFrame, encoded: DataFrame)
     both = "stack(2, doc_id, start, end, source_id, source_start, source_end)"
     places = candidates.selectExpr(f"{both} AS (doc_id, start, end)").union(regions)
     wanted = aggregate(places, ["doc_id"], wanted="collect_set(struct(start, end))")
-    cut = project(
+    return project(
         encoded.join(wanted, "doc_id").selectExpr("doc_id", "text", "inline(wanted)"),
-        "doc_id",
         place=_place("doc_id", "start", "end"),
         excerpt="substr(text, start + 1, end - start)",
     )
-    return aggregate(cut, ["doc_id", "place"], excerpt="max(excerpt)").drop("doc_id")
 
 
 def _with_excerpts(candidates: DataFrame, excerpts: DataFrame) -> DataFrame:

@@ -55,6 +55,19 @@ def slices(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[pa.Reco
             yield batch.slice(start, count)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by `key` anew, so that no key lies in two of them."""
+    held = []
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        if cut := np.searchsorted(keys, keys[-1]):
+            yield pa.concat_batches([*held, batch.slice(0, cut)])
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.concat_batches(held)
+
+
 def stable_order(hashes: np.ndarray) -> np.ndarray:
     """A stable `argsort` of 64-bit hashes, by a faster sort with their places as low bits."""
     bits = len(hashes).bit_length()

@@ -90,8 +90,18 @@ def salts_by_share(rows: DataFrame, key: str) -> Column:
     A key that fills under half a partition stays whole. As the shares add up to one, each partition
     accounts for at most 2 hot keys and 16 parts. They steer the shuffle and never affect a result.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = aggregate(rows.select(key).sample(_HOT_KEY_SAMPLE, seed=0), [key], n="count(*)")
+    return salts_by_sample(hot_key_sample(rows.select(key)), key)
+
+
+def hot_key_sample(rows: DataFrame) -> DataFrame:
+    """Enough of the rows to tell which keys would overfill a task."""
+    return rows.sample(_HOT_KEY_SAMPLE, seed=0)
+
+
+def salts_by_sample(sample: DataFrame, key: str) -> Column:
+    """`salts_by_share` for rows that are costly to compute, from those of a `hot_key_sample`."""
+    partitions = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = aggregate(sample, [key], n="count(*)")
     share = F.col("n") / aggregate(counts, [], total="sum(n)").scalar()
     sizes = counts.where(f"n >= {_MIN_SAMPLED}").select(key, (partitions * share).alias("filled"))
     keys_by_salts = defaultdict(list)
