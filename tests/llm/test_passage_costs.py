@@ -8,7 +8,7 @@ import pyarrow as pa
 
 from tests.llm.corpora import frame, words
 from tests.llm.test_passages import revised
-from throttlescope.llm import passage_tiles, passages
+from throttlescope.llm import passage_tiles, passage_variants, passages
 from throttlescope.llm.compact_windows import PassageRule
 from throttlescope.llm.passage_checks import Excerpts, compare
 from throttlescope.llm.tasks import stable_order, whole_groups
@@ -51,6 +51,31 @@ def test_windows_of_unrelated_texts_are_never_stored(spark, monkeypatch):
     assert set(stored) == {0}
 
 
+def test_the_variant_search_stores_only_what_it_still_needs(spark, monkeypatch):
+    live, beside, listing, staged = [], set(), set(), passages.staged
+
+    @contextmanager
+    def watching(rows):
+        with staged(rows) as copy:
+            if "older" in copy.columns:
+                beside.update(*live)
+                listing.update(row.doc_id for row in copy.collect() if row.older)
+            live.append(copy.columns)
+            yield copy
+            live.remove(copy.columns)
+
+    for module in (passages, passage_variants):
+        monkeypatch.setattr(module, "staged", watching)
+    template = words(200, "template")
+    corpus = {n: " ".join(revised(template, {100: f"own{n}"})) for n in range(20)}
+    corpus[20] = " ".join([*template[:150], *words(50, "ending")])
+    found = passages.repeated_passages(frame(spark, corpus)).select("doc_id", "source_id")
+    assert sorted(found.collect()) == [(n, 0) for n in range(1, 21)]
+    # Only the last text has words that a further source could explain.
+    assert listing == {20}
+    assert "variant" in beside and "place" not in beside
+
+
 def test_pairs_that_are_compared_together_do_not_affect_each_other():
     generator, rule = random.Random(0), PassageRule(min_words=12, shingle_words=3)
     texts = [" ".join(generator.choices("aaab", k=generator.randint(12, 60))) for _ in range(20)]

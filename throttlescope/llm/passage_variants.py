@@ -7,7 +7,7 @@ are looked up as one.
 """
 
 from collections.abc import Iterable, Iterator
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from throttlescope.llm.passage_tiles import promising_pairs, repetitions
 from throttlescope.llm.shingles import Words, sequence_hashes
 from throttlescope.llm.tasks import slices
 from throttlescope.operators.frames import aggregate, derive, project
-from throttlescope.operators.joins import lookup_join
+from throttlescope.operators.joins import broadcast_if_small, lookup_join
 from throttlescope.runtime import materialize, staged
 
 # The largest circle that the first pass tries in full, and the factor by which each pass raises it.
@@ -32,36 +32,40 @@ _SEEKER = ("variant", "doc_id", "start", "excerpt", "size")
 _OPEN = ("shingle", "circle", "holders")
 
 
-def with_variant_matches(found: DataFrame, regions: DataFrame, rule: PassageRule) -> DataFrame:
-    """Add to the matches `found` those among `regions`, each a `doc_id`, `start` and `excerpt`."""
+@contextmanager
+def distinct_variants(regions: DataFrame, found: DataFrame) -> Iterator[DataFrame]:
+    """Each `excerpt` of the regions in the first document that has it, stored for the block.
+
+    In the others it is a verbatim repeat. Copies are told by their digests, without moving texts.
+    A variant is `settled` if one of the matches `found` covers it, so that it can only be a source.
+    """
+    digests = project(regions, "doc_id", "start", "end", digest="unhex(sha2(excerpt, 256))")
+    places = aggregate(digests, ["doc_id", "digest"], places="collect_list(struct(start, end))")
+    firsts = aggregate(places, ["digest"], earliest="min(struct(doc_id, places))")
+    chosen = project(
+        _with_spans(project(firsts, "earliest.doc_id", "inline(earliest.places)"), found),
+        "doc_id",
+        "start",
+        settled="exists(spans, s -> s.start <= start AND s.end >= end) IS TRUE",
+    )
+    with staged(chosen) as chosen:
+        rows = regions.join(broadcast_if_small(chosen), ["doc_id", "start"])
+        variants = derive(rows, variant="xxhash64(excerpt, start)", size="length(excerpt)")
+        with staged(variants.select(*_SEEKER, "settled")) as variants:
+            yield variants
+
+
+def with_variant_matches(found: DataFrame, variants: DataFrame, rule: PassageRule) -> DataFrame:
+    """Add to the matches `found` those among the `distinct_variants`."""
     with ExitStack() as written:
 
         def keep(frame: DataFrame) -> DataFrame:
             return written.enter_context(staged(frame))
 
-        variants = keep(_variants(regions))
-        shingles = _shingles(variants, rule)
-        # In a cloud of near copies each shingle lacks a few other holders, but seldom the extremes.
-        few, rounded = f"count(*) <= {_FIRST_HOLDERS}", "shiftleft(1L, length(bin(count(*) - 1)))"
-        extremes = f"xxhash64(min(variant), max(variant), {rounded})"
-        counts = aggregate(
-            shingles,
-            ["shingle"],
-            circle=f"if({few}, bit_xor(variant), {extremes})",
-            holders=f"if({few}, count(*), {rounded})",
-            first_id="min(doc_id)",
-        )
-        shared = keep(counts.where("holders > 1"))
-        held = aggregate(
-            lookup_join(shingles, shared, "shingle", identity="variant"),
-            ["variant", "doc_id"],
-            circles="collect_set(struct(circle, holders))",
-            older=f"collect_list(struct({', '.join(_OPEN)})) FILTER (WHERE doc_id > first_id)",
-        )
-        held = keep(held.join(variants.select("variant", "size"), "variant"))
+        held = written.enter_context(_held_shingles(variants, rule))
         holdings = project(held, "variant", "doc_id", "size", "inline(circles)")
         older = held.where("size(older) > 0").select("variant", *(f"older.{c}" for c in _OPEN))
-        seekers = variants.join(older, "variant")
+        seekers = variants.where("NOT settled").join(older, "variant")
         limit = _FIRST_HOLDERS
         while not (seekers := keep(_with_probes(seekers, found, limit, rule))).isEmpty():
             with promising_pairs(seekers, _drawn(holdings, limit), variants, rule) as pairs:
@@ -72,12 +76,37 @@ def with_variant_matches(found: DataFrame, regions: DataFrame, rule: PassageRule
         return found
 
 
-def _variants(regions: DataFrame) -> DataFrame:
-    """Each excerpt in the first document that has it. In the others it is a verbatim repeat."""
-    places = aggregate(regions, ["doc_id", "excerpt"], starts="collect_list(start)")
-    firsts = aggregate(places, ["excerpt"], earliest="min(struct(doc_id, starts))")
-    rows = project(firsts, "earliest.doc_id", "excerpt", start="explode(earliest.starts)")
-    return derive(rows, variant="xxhash64(excerpt, start)", size="length(excerpt)")
+def _with_spans(rows: DataFrame, found: DataFrame) -> DataFrame:
+    spans = aggregate(found, ["doc_id"], spans="collect_set(struct(start, end))")
+    return rows.join(spans, "doc_id", "left")
+
+
+@contextmanager
+def _held_shingles(variants: DataFrame, rule: PassageRule) -> Iterator[DataFrame]:
+    """The `circles` of each variant and, unless it is settled, the shingles that are `older`."""
+    shingles = _shingles(variants, rule)
+    # In a cloud of near copies each shingle lacks a few other holders, but seldom the extremes.
+    few, rounded = f"count(*) <= {_FIRST_HOLDERS}", "shiftleft(1L, length(bin(count(*) - 1)))"
+    extremes = f"xxhash64(min(variant), max(variant), {rounded})"
+    counts = aggregate(
+        shingles,
+        ["shingle"],
+        circle=f"if({few}, bit_xor(variant), {extremes})",
+        holders=f"if({few}, count(*), {rounded})",
+        first_id="min(doc_id)",
+    )
+    with ExitStack() as written:
+        with staged(counts.where("holders > 1")) as shared:
+            held = aggregate(
+                lookup_join(shingles, shared, "shingle", identity="variant"),
+                ["variant"],
+                circles="collect_set(struct(circle, holders))",
+                older=f"""collect_list(struct({', '.join(_OPEN)}))
+                    FILTER (WHERE doc_id > first_id AND NOT settled)""",
+            )
+            sized = held.join(variants.select("variant", "doc_id", "size"), "variant")
+            held = written.enter_context(staged(sized))
+        yield held
 
 
 def _shingles(variants: DataFrame, rule: PassageRule) -> DataFrame:
@@ -89,10 +118,11 @@ def _shingles(variants: DataFrame, rule: PassageRule) -> DataFrame:
             held = np.concatenate([np.sort(hashes[a:b]) for a, b in zip(words.bounds, stops)])
             owners = np.repeat(np.arange(len(stops)), stops - words.bounds[:-1])
             new = np.append(True, (held[1:] != held[:-1]) | (owners[1:] != owners[:-1]))
-            keys = rows.select(["variant", "doc_id"]).take(owners[new])
+            keys = rows.select(["variant", "doc_id", "settled"]).take(owners[new])
             yield keys.append_column("shingle", pa.array(held[new]))
 
-    return variants.mapInArrow(distinct, "variant bigint, doc_id bigint, shingle bigint")
+    columns = "variant bigint, doc_id bigint, settled boolean, shingle bigint"
+    return variants.mapInArrow(distinct, columns)
 
 
 def _with_probes(seekers: DataFrame, found: DataFrame, limit: int, rule: PassageRule) -> DataFrame:
@@ -122,11 +152,11 @@ def _with_probes(seekers: DataFrame, found: DataFrame, limit: int, rule: Passage
                 columns = [*rows.select(_SEEKER).take(chosen).columns, *lists]
                 yield pa.record_batch(columns, [*_SEEKER, *_OPEN, "probes", "sought"])
 
-    spans = aggregate(found, ["doc_id"], spans="collect_set(struct(start, end))")
-    inside = "filter(spans, s -> s.end > start AND s.start < start + length(excerpt))"
+    inside = "filter(spans, s -> s.end > start AND s.start < start + size)"
     reported = f"transform({inside}, s -> array(s.start - start, s.end - start))"
-    joined = seekers.join(spans, "doc_id", "left")
-    return project(joined, *_SEEKER, *_OPEN, reported=reported).mapInArrow(
+    places = _with_spans(seekers.select("variant", "doc_id", "start", "size"), found)
+    joined = seekers.join(project(places, "variant", reported=reported), "variant")
+    return joined.select(*_SEEKER, *_OPEN, "reported").mapInArrow(
         probe,
         """variant bigint, doc_id bigint, start int, excerpt binary, size int,
         shingle array<bigint>, circle array<bigint>, holders array<bigint>,

@@ -20,7 +20,7 @@ where an earlier text holds much of the passage, yet too little to be similar it
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ from throttlescope.llm.corpus import (
     with_edited_text,
 )
 from throttlescope.llm.passage_checks import verify_candidates
-from throttlescope.llm.passage_variants import with_variant_matches
+from throttlescope.llm.passage_variants import distinct_variants, with_variant_matches
 from throttlescope.llm.window_overlaps import overlapping
 from throttlescope.operators.frames import aggregate, derive, project
 from throttlescope.operators.joins import (
@@ -51,6 +51,7 @@ _MATCH = ("doc_id", "start", "end", "source_id", "source_start", "source_end", "
 _WINDOW = ("doc_id", "function", "start", "slack", "end", "members")
 _SOURCE = ("source_id", "source_start", "source_end")
 _CROWDED = ("crowded_start", "crowded_end")
+_ROLES = {f"is_{role}": f"any(role = '{role}')" for role in ("own", "source", "region")}
 _EXTENT = {
     "start": "min(start)",
     "end": "max(end)",
@@ -120,7 +121,8 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
 def _search(documents: DataFrame, rule: PassageRule) -> DataFrame:
     """The repeated passages of documents that each have an id of their own."""
     encoded = project(texts(documents), "doc_id", text="CAST(text AS binary)")
-    with releasing_shuffles(documents.sparkSession), hashing_joins(documents.sparkSession):
+    spark = documents.sparkSession
+    with releasing_shuffles(spark), hashing_joins(spark), ExitStack() as written:
         with (
             _paired_windows(encoded, rule) as paired,
             staged(overlapping(paired, rule)) as shared,
@@ -133,9 +135,8 @@ def _search(documents: DataFrame, rule: PassageRule) -> DataFrame:
                 verified = findings.where("similarity > 0").select(*_MATCH)
                 others = _match_among_themselves(findings.where("similarity = 0"))
                 found = materialize(verified.unionByName(others))
-            placed = derive(regions, place=_place("doc_id", "start", "end"))
-            found = with_variant_matches(found, placed.join(excerpts, "place"), rule)
-        return materialize(_outermost(found))
+            variants = written.enter_context(distinct_variants(excerpts.where("is_region"), found))
+        return materialize(_outermost(with_variant_matches(found, variants, rule)))
 
 
 @contextmanager
@@ -219,22 +220,29 @@ def _crowded_regions(candidates: DataFrame) -> DataFrame:
 
 
 def _cut_excerpts(candidates: DataFrame, regions: DataFrame, encoded: DataFrame) -> DataFrame:
-    """The `excerpt` at each `place` of a candidate or region, once however many need it."""
-    both = "stack(2, doc_id, start, end, source_id, source_start, source_end)"
-    places = candidates.selectExpr(f"{both} AS (doc_id, start, end)").union(regions)
-    wanted = aggregate(places, ["doc_id"], wanted="collect_set(struct(start, end))")
-    return project(
+    """The `excerpt` at each `place` of a candidate or region, once however many need it.
+
+    Its roles let each reader shuffle only the excerpts that it needs.
+    """
+    both = "stack(2, doc_id, start, end, 'own', source_id, source_start, source_end, 'source')"
+    sides = candidates.selectExpr(f"{both} AS (doc_id, start, end, role)")
+    uses = sides.union(derive(regions, role="'region'"))
+    places = aggregate(uses, ["doc_id", "start", "end"], **_ROLES)
+    listed = f"collect_list(struct(start, end, {', '.join(_ROLES)}))"
+    wanted = aggregate(places, ["doc_id"], wanted=listed)
+    return derive(
         encoded.join(wanted, "doc_id").selectExpr("doc_id", "text", "inline(wanted)"),
         place=_place("doc_id", "start", "end"),
         excerpt="substr(text, start + 1, end - start)",
-    )
+    ).drop("text")
 
 
 def _with_excerpts(candidates: DataFrame, excerpts: DataFrame) -> DataFrame:
     sought = derive(candidates, place=_place("source_id", "source_start", "source_end"))
-    sources = project(excerpts, "place", source_excerpt="excerpt")
+    sources = project(excerpts.where("is_source"), "place", source_excerpt="excerpt")
+    own = excerpts.where("is_own").select("place", "excerpt")
     with_source = lookup_join(sought, sources, "place", identity="doc_id").drop("place")
-    return derive(with_source, place=_place("doc_id", "start", "end")).join(excerpts, "place")
+    return derive(with_source, place=_place("doc_id", "start", "end")).join(own, "place")
 
 
 def _place(*columns: str) -> str:
