@@ -36,6 +36,29 @@ def test_a_cloud_of_near_copies_gives_one_pair_per_copy(spark):
     assert pairs_with(uneven) == sorted(with_first + with_second)
 
 
+def test_a_text_is_copied_only_to_tiles_where_it_has_a_pair(spark, monkeypatch, without_broadcasts):
+    counts, copies = [], passage_tiles._copies
+
+    def counting(*arguments):
+        counts.append((copied := copies(*arguments)).count())
+        return copied
+
+    monkeypatch.setattr(passage_tiles, "_copies", counting)
+    template = words(100, "cloud")
+    texts = [" ".join(revised(template, {50: f"own{n}"})).encode() for n in range(80)]
+    rows = [(n, n, 0, text, len(text)) for n, text in enumerate(texts)]
+    columns = "variant bigint, doc_id bigint, start int, excerpt binary, size int"
+    variants = spark.createDataFrame(rows, columns).coalesce(1).localCheckpoint()
+    # The last circle holds all variants, and so all pairs of the smaller ones.
+    circles = "array(variant % 4, 10 + variant % 5, 99L)"
+    seekers = derive(variants, probes=circles, sought="array(50L)")
+    sources = project(variants, "variant", "doc_id", "size", circle=f"explode({circles})")
+    with passage_tiles.promising_pairs(seekers, sources, variants, PassageRule()) as pairs:
+        found = sorted(pairs.select("doc_id", "source_id").collect())
+    assert sum(counts) == len(texts)
+    assert found == [(n, 0) for n in range(1, 80)]
+
+
 def test_windows_of_unrelated_texts_are_never_stored(spark, monkeypatch):
     stored, staged = [], passages.staged
 

@@ -1,10 +1,11 @@
 """Ruling out the pairs of variants that cannot add to the result, many at a time.
 
 The seekers and the sources of a circle span a grid of pairs, which is cut into tiles of bounded
-size. A text is shuffled and hashed once per tile, not once per pair. A pair that shares several
-circles belongs to the least of them. There it gets an upper bound of its similarity, and is
-compared exactly if that allows a match. So the work on a circle still grows with its pairs, but
-slowly, and a seeker leaves a tile only with the best source of each of its outermost passages.
+size. A pair that shares several circles belongs to one of the largest, which leaves the others
+mostly idle. That is settled from ids alone, and a text is then shuffled only to the tiles in which
+it has a pair. There the pair gets an upper bound of its similarity, and is compared exactly if that
+allows a match. So the work on a circle still grows with its pairs, but slowly, and a seeker leaves
+a tile only with the best source of each of its outermost passages.
 """
 
 from collections.abc import Iterable, Iterator
@@ -37,6 +38,7 @@ _UNBRIDGEABLE = -(2**31)
 
 _TEXT = {"doc_id": "bigint", "start": "int", "excerpt": "binary"}
 _SOURCE = {"source_id": "bigint", "source_start": "int", "source_excerpt": "binary"}
+_SEAT = {"circle": "bigint", "tile": "bigint", "position": "int", "due": "binary"}
 _IDS = {"first_id": "min(if(seeks, NULL, doc_id))", "last_id": "max(if(seeks, doc_id, NULL))"}
 
 
@@ -66,6 +68,7 @@ def promising_pairs(
         ["circle"],
         height=f"ceil(sum(load) FILTER (WHERE seeks) / {_TILE_BYTES})",
         width=f"ceil(sum(load) FILTER (WHERE NOT seeks) / {_TILE_BYTES})",
+        magnitude="length(bin(count_if(seeks) * count_if(NOT seeks)))",
         roster="bit_xor(xxhash64(variant, seeks))",
         **_IDS,
     )
@@ -77,25 +80,65 @@ def promising_pairs(
             tiles="""if(seeks, sequence(line * width, line * width + width - 1),
                 sequence(line, height * width - 1, width))""",
         ).where("if(seeks, doc_id > first_id, doc_id < last_id)")
-        seats = aggregate(placed, ["variant", "seeks"], seats="collect_list(struct(circle, tiles))")
+        seats = _seats(placed).join(seekers.select("variant", "sought"), "variant", "left")
         with staged(seats) as seats:
-            unsought = derive(variants, sought="CAST(NULL AS array<bigint>)")
-            copies = _copies(seekers, seats, True).union(_copies(unsought, seats, False))
-            tiles = aggregate(copies, ["circle", "tile"], members="collect_list(member)", **_IDS)
-            filled = tiles.where("first_id < last_id").select("members")
-            yield filled.mapInArrow(screen, ddl(_TEXT | _SOURCE))
+            copies = _copies(variants, seats)
+            tiles = aggregate(copies, ["circle", "tile"], members="collect_list(member)")
+            yield tiles.select("members").mapInArrow(screen, ddl(_TEXT | _SOURCE))
 
 
-def _copies(texts: DataFrame, seats: DataFrame, seeks: bool) -> DataFrame:
-    """A `member` for each tile of the seekers or of the sources, with its `lesser` circles."""
-    seated = texts.join(broadcast_if_small(seats.where(f"seeks = {seeks}")), "variant")
-    return project(
-        project(seated, *_TEXT, "sought", "seeks", "inline(seats)", circles="seats.circle"),
-        "circle",
+def _seats(placed: DataFrame) -> DataFrame:
+    """The `seats` of each variant in those of its `tiles` where one of its pairs is due.
+
+    A source has a `position` there, and a seeker a bit for each position that is `due`.
+    """
+
+    def seat(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+        schema = pa.schema(zip(["variant", *_SEAT], types, strict=True))
+        for batch in batches:
+            if rows := [row for tile in zip(*batch.columns) for row in _taken_seats(*tile)]:
+                yield pa.record_batch(list(zip(*rows)), schema=schema)
+
+    entry = "struct(struct(-magnitude AS rank, circle) AS turn, tiles)"
+    entered = aggregate(placed, ["variant", "doc_id", "seeks"], entries=f"collect_list({entry})")
+    members = project(
+        derive(entered, turns="entries.turn").selectExpr("*", "inline(entries)"),
+        "turn.circle",
         "doc_id",
         "seeks",
         tile="explode(tiles)",
-        member=f"struct({', '.join(_TEXT)}, sought, filter(circles, c -> c < circle) AS lesser)",
+        member="struct(variant, doc_id, seeks, filter(turns, t -> t < turn).circle AS prior)",
+    )
+    tiles = aggregate(members, ["circle", "tile"], members="collect_list(member)", **_IDS)
+    filled = tiles.where("first_id < last_id").select("circle", "tile", "members")
+    taken = filled.mapInArrow(seat, ddl({"variant": "bigint"} | _SEAT))
+    return aggregate(taken, ["variant"], seats=f"collect_list(struct({', '.join(_SEAT)}))")
+
+
+def _taken_seats(circle: pa.Scalar, tile: pa.Scalar, listed: pa.ListScalar) -> Iterator[tuple]:
+    """One seat for each variant with a due pair in the tile, be it seeker, source or both."""
+    members = pa.RecordBatch.from_struct_array(listed.values)
+    seeks, variants = members["seeks"].to_numpy(zero_copy_only=False), members["variant"].to_numpy()
+    own, sources = np.flatnonzero(seeks), np.flatnonzero(~seeks)
+    due = _due(members, own, sources)
+    rows, columns = due.any(axis=1), due.any(axis=0)
+    packed = (row.tobytes() for row in np.packbits(due[rows][:, columns], axis=1))
+    bits = dict(zip(variants[own[rows]].tolist(), packed, strict=True))
+    positions = {variant: n for n, variant in enumerate(variants[sources[columns]].tolist())}
+    for variant in bits | positions:
+        yield variant, circle.as_py(), tile.as_py(), positions.get(variant), bits.get(variant)
+
+
+def _copies(variants: DataFrame, seats: DataFrame) -> DataFrame:
+    """A `member` with its text for each seat."""
+    seated = variants.select("variant", *_TEXT).join(broadcast_if_small(seats), "variant")
+    sought = "if(due IS NULL, NULL, sought) AS sought"
+    return project(
+        project(seated, *_TEXT, "sought", "inline(seats)"),
+        "circle",
+        "tile",
+        member=f"struct({', '.join(_TEXT)}, {sought}, position, due)",
     )
 
 
@@ -153,17 +196,15 @@ class Tile(NamedTuple):
 
 
 def _in_lots(batches: Iterable[pa.RecordBatch]) -> Iterator[list[Tile]]:
-    """The tiles without their idle members. Small ones come together, to be hashed at once."""
+    """The tiles of the rows. Small ones come together, to be hashed at once."""
     lot, size = [], 0
     for row in (row for batch in batches for row in batch["members"]):
         members = pa.RecordBatch.from_struct_array(row.values)
-        seeks = members["sought"].is_valid().to_numpy(zero_copy_only=False)
-        own, sources = np.flatnonzero(seeks), np.flatnonzero(~seeks)
-        if (due := _due(members, own, sources)).any():
-            rows, columns = due.any(axis=1), due.any(axis=0)
-            involved = members.take(np.append(own[rows], sources[columns]))
-            lot.append(Tile(involved, due[rows][:, columns]))
-            size += involved["excerpt"].nbytes
+        own, sources = (members.filter(members[name].is_valid()) for name in ("due", "position"))
+        bits = np.frombuffer(b"".join(own["due"].to_pylist()), np.uint8).reshape(len(own), -1)
+        due = np.unpackbits(bits, axis=1).view(bool)[:, sources["position"].to_numpy()]
+        lot.append(Tile(pa.concat_batches([own, sources]), due))
+        size += lot[-1].members["excerpt"].nbytes
         if size >= SLICE_BYTES:
             yield lot
             lot, size = [], 0
@@ -172,14 +213,14 @@ def _in_lots(batches: Iterable[pa.RecordBatch]) -> Iterator[list[Tile]]:
 
 
 def _due(tile: pa.RecordBatch, own: np.ndarray, sources: np.ndarray) -> np.ndarray:
-    """For each seeker, which sources are earlier and do not meet it in a lesser circle."""
-    ids, lesser = tile["doc_id"].to_numpy(), tile["lesser"]
+    """For each seeker, which sources are earlier and do not meet it in a prior circle."""
+    ids, prior = tile["doc_id"].to_numpy(), tile["prior"]
     due = ids[own, None] > ids[sources]
-    theirs = lesser.take(sources)
+    theirs = prior.take(sources)
     circles, entries = np.unique(theirs.flatten().to_numpy(), return_inverse=True)
     holders = theirs.value_parent_indices().to_numpy()
     for row, n in zip(due, own if circles.size else ()):
-        met = np.isin(circles, lesser[n].values.to_numpy(), assume_unique=True)
+        met = np.isin(circles, prior[n].values.to_numpy(), assume_unique=True)
         row[holders[met[entries]]] = False
     return due
 
